@@ -6,7 +6,7 @@ from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
 
-AREAS = ("sources", "transforms", "quality", "plans", "reports")
+AREAS = ("sources", "transforms", "quality", "plans", "reports", "analytics", "models", "streaming")
 
 
 def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:

@@ -46,7 +46,7 @@ class FileSystem:
             raise FileExistsError(path)
 
     def new_folder(self, parent: str, prefix: str) -> "OwnFolder":
-        path = f"{parent.rstrip('/')}/{prefix}-{uuid.uuid4().hex}"
+        path = f"{parent.rstrip('/')}/{prefix}{uuid.uuid4().hex}"
         return OwnFolder(path, self._fs, self._path(path))
 
 

@@ -25,7 +25,7 @@ def shared_root(spark: SparkSession) -> str:
 
 def _new_folder(spark: SparkSession) -> OwnFolder:
     root = shared_root(spark)
-    return FileSystem(spark, root).new_folder(root, "tillhouse")
+    return FileSystem(spark, root).new_folder(root, "tillhouse-")
 
 
 @contextmanager

@@ -32,12 +32,14 @@ def run_together(spark: SparkSession, jobs: Mapping[str, Callable[[], Any]]) ->
 
     Returns each job's result under its name. A failure is raised only after all jobs have ended.
     """
+    if len(jobs) <= 1:
+        return {name: job() for name, job in jobs.items()}
 
     def in_session(job: Callable[[], Any]) -> Any:
         spark._jvm.SparkSession.setActiveSession(spark._jsparkSession)
         return job()
 
-    with ThreadPoolExecutor(max_workers=max(len(jobs), 1)) as pool:
+    with ThreadPoolExecutor(max_workers=len(jobs)) as pool:
         running = {
             name: pool.submit(contextvars.copy_context().run, inheritable_thread_target(spark)(in_session), job)
             for name, job in jobs.items()

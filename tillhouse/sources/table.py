@@ -3,7 +3,7 @@
 Plain Parquet can't be rewritten while it is read, and shows half of a failed append. Here Spark
 writes each batch to a new folder, and the batch counts once a small version file lists that folder:
 
-    <table>/data-<id>/                 Parquet files of one write
+    <table>/write=<id>/                Parquet files of one write
     <table>/_versions/0000000007.json  the schema, the folders that make up the table, who wrote them
 
 A reader keeps the version it opened. Folders that the latest version doesn't list stay in place,
@@ -13,7 +13,8 @@ writer at a time.
 
 import json
 from collections.abc import Sequence
-from functools import reduce
+from contextlib import ExitStack
+from functools import partial, reduce
 from typing import Literal, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +23,7 @@ from pyspark.sql.types import StructType
 
 from tillhouse.files import FileSystem
 from tillhouse.operators.groups import join_back, latest_per_key
+from tillhouse.session import run_together
 
 Mode = Literal["append", "overwrite", "upsert"]
 
@@ -39,12 +41,26 @@ class WriteId(NamedTuple):
 class Table:
     """`schema` is DDL; without it the table takes the schema of its rows. `keys` are needed for upserts."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: str | None = None, keys: Sequence[str] = ()):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str | None = None,
+        keys: Sequence[str] = (),
+        partition_by: Sequence[str] = (),
+    ):
         self.spark = spark
         self.path = path
         self.name = path.rpartition("/")[2]
         self.files = FileSystem(spark, path)
-        self._empty = {"number": -1, "schema": schema, "keys": list(keys), "folders": [], "writers": {}}
+        self._empty = {
+            "number": -1,
+            "schema": schema,
+            "keys": list(keys),
+            "partition_by": list(partition_by),
+            "folders": [],
+            "writers": {},
+        }
 
     def create(self, starting_from: Sequence[str] = ()) -> "Table":
         """Create the table unless it exists. It can start as a copy of Parquet paths, which it only reads."""
@@ -56,7 +72,7 @@ class Table:
         version = self._latest()
         if version["schema"] is None:
             raise FileNotFoundError(f"No table at {self.path}")
-        scan = self.spark.read.schema(version["schema"]).parquet
+        scan = partial(self._scan, version)
         paths = self._paths(version)
         if not paths:
             return scan().limit(0)
@@ -71,12 +87,7 @@ class Table:
 
     def write(self, rows: DataFrame, mode: Mode, write_id: WriteId | None = None) -> "Table":
         """Append rows, replace the table by them, or replace the stored rows that have their keys."""
-        if not self.has(write_id):
-            with PendingWrite(self) as pending:
-                pending.stage(rows)
-                pending.publish(mode, write_id)
-        if mode == "upsert" and len(self._latest()["folders"]) > MAX_UPSERT_FOLDERS:
-            self.compact()
+        write_in_order([(self, rows, mode)], write_id)
         return self
 
     def compact(self) -> None:
@@ -91,7 +102,13 @@ class Table:
         """Folders of replaced versions and of killed writes. They can go once no reader or writer is active."""
         used = set(self._latest()["folders"])
         names = self.files.names(self.path)
-        return [f"{self.path}/{name}" for name in names if name.startswith("data-") and name not in used]
+        return [f"{self.path}/{name}" for name in names if name.startswith("write=") and name not in used]
+
+    def _scan(self, version: dict, *paths: str) -> DataFrame:
+        if not version["partition_by"] or not paths:
+            return self.spark.read.schema(version["schema"]).parquet(*paths)
+        reader = self.spark.read.schema(f"{version['schema']}, write string").option("basePath", self.path)
+        return reader.parquet(*paths).drop("write")
 
     def _paths(self, version: dict) -> list[str]:
         return [folder if "/" in folder else f"{self.path}/{folder}" for folder in version["folders"]]
@@ -114,7 +131,7 @@ class PendingWrite:
     def __init__(self, table: Table):
         self._table = table
         self._base = table._latest()
-        self._folder = table.files.new_folder(table.path, "data")
+        self._folder = table.files.new_folder(table.path, "write=")
         self._schema = table._empty["schema"]
         self._published = False
 
@@ -127,13 +144,12 @@ class PendingWrite:
 
     def stage(self, rows: DataFrame) -> DataFrame:
         """Write the rows in the table's types, unseen by its readers, and read them back."""
-        reader = self._table.spark.read
         if self._schema is None:
             self._schema = ", ".join(f"`{name}` {data_type}" for name, data_type in rows.dtypes)
         else:
             rows = rows.to(StructType.fromDDL(self._schema))
-        rows.write.parquet(self._folder.path)
-        return reader.schema(self._schema).parquet(self._folder.path)
+        rows.write.parquet(self._folder.path, partitionBy=self._base["partition_by"] or None)
+        return self._table._scan({**self._base, "schema": self._schema}, self._folder.path)
 
     def publish(self, mode: Mode, write_id: WriteId | None = None) -> None:
         """Make the staged rows part of the table. Fails if another write got there first."""
@@ -149,3 +165,22 @@ class PendingWrite:
             }
         )
         self._published = True
+        if mode == "upsert" and len(kept) >= MAX_UPSERT_FOLDERS:
+            self._table.compact()
+
+
+def write_in_order(writes: Sequence[tuple[Table, DataFrame, Mode]], write_id: WriteId | None = None) -> list[DataFrame]:
+    """Write to several tables at once, then publish them one after the other. Returns the written rows as stored.
+
+    Tables that have taken `write_id` before are left out.
+    """
+    due = [write for write in writes if not write[0].has(write_id)]
+    if not due:
+        return []
+    with ExitStack() as cleanup:
+        pending = {table.path: cleanup.enter_context(PendingWrite(table)) for table, _, _ in due}
+        jobs = {table.path: partial(pending[table.path].stage, rows) for table, rows, _ in due}
+        stored = run_together(due[0][0].spark, jobs)
+        for table, _, mode in due:
+            pending[table.path].publish(mode, write_id)
+    return list(stored.values())

@@ -14,7 +14,10 @@ class Warehouse:
         self.spark = spark
         self.path = path
         self.quarantine = Table(spark, f"{path}/quarantine", QUARANTINE)
-        self._tables = {spec.name: Table(spark, f"{path}/{spec.name}", spec.ddl) for spec in TABLES}
+        self._tables = {
+            spec.name: Table(spark, f"{path}/{spec.name}", spec.ddl, [spec.natural_key] if spec.natural_key else [])
+            for spec in TABLES
+        }
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Warehouse":
