@@ -1,14 +1,23 @@
 """Helpers that tests share."""
 
+import io
 import math
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
 import duckdb
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from tillhouse.plain_sql import statement
+from tillhouse.sources.folder import SCHEMAS
+
+# Plan small inputs as if they were large: many partitions, and nothing small enough to broadcast.
+CLUSTER_LIKE = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 _SPARK_TYPES = {"INTEGER": "int", "VARCHAR": "string", "TIMESTAMP": "timestamp_ntz"}
 
@@ -56,9 +65,35 @@ def assert_same_rows(actual: DataFrame | Iterable[Sequence], expected: DataFrame
     assert len(got) == len(wanted), f"{len(got)} rows instead of {len(wanted)}"
 
 
-def assert_matches_sql(result: DataFrame, name: str, data_dir: str) -> None:
-    """The result has the columns, types and rows of the SQL statement of that name."""
-    expected = duck(data_dir).sql(statement(name))
-    types = [_SPARK_TYPES.get(str(sql_type), str(sql_type).lower()) for sql_type in expected.types]
-    assert result.dtypes == list(zip(expected.columns, types)), f"{result.dtypes} != {expected.columns} {types}"
-    assert_same_rows(result, expected.fetchall())
+def sql_result(name: str, data_dir: str) -> tuple[list[tuple[str, str]], list[tuple]]:
+    """The columns, with their Spark types, and the rows of a plain SQL statement."""
+    with duck(data_dir) as connection:
+        result = connection.sql(statement(name))
+        types = [_SPARK_TYPES.get(str(sql_type), str(sql_type).lower()) for sql_type in result.types]
+        return list(zip(result.columns, types)), result.fetchall()
+
+
+def _arrow_table(rows: Iterable[Sequence | dict], schema: StructType) -> pa.Table:
+    records = [row if isinstance(row, dict) else dict(zip(schema.names, row, strict=True)) for row in rows]
+    return pa.Table.from_pylist(records, to_arrow_schema(schema))
+
+
+def frame(spark: SparkSession, schema: str, rows: Iterable[Sequence | dict]) -> DataFrame:
+    """Rows as a DataFrame. `schema` is DDL or a table's name; columns that a dict leaves out are null."""
+    struct = StructType.fromDDL(SCHEMAS.get(schema, schema))
+    return spark.createDataFrame(_arrow_table(rows, struct), struct)
+
+
+def write_data_folder(folder: Path, tables: Mapping[str, Iterable[Sequence | dict]]) -> str:
+    """Write a whole data folder; the tables that aren't given are empty. Needs a running session."""
+    for name, ddl in SCHEMAS.items():
+        pq.write_table(_arrow_table(tables.get(name, ()), StructType.fromDDL(ddl)), folder / f"{name}.parquet")
+    return str(folder)
+
+
+def final_plan(rows: DataFrame) -> str:
+    """Run a DataFrame and return the plan that adaptive execution settled on."""
+    rows.collect()
+    with redirect_stdout(io.StringIO()) as output:
+        rows.explain()
+    return output.getvalue()

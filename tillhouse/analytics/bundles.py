@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.analytics.baskets import MAX_PAIRED_LINES, basket_lines
-from tillhouse.operators.groups import join_back
 from tillhouse.scratch import materialize
 
 _MAX_PROBED_BASKETS = 32
+# A set is its highest product, `added`, and the sorted others, `base`.
+_SET = ["base", "added"]
 
 
 def frequent_sets(
@@ -32,45 +33,48 @@ def frequent_sets(
     oversized = items.groupBy("order_id").count().where(f"count > {max_expanded_size}")
     largest = oversized.orderBy(F.desc("count"), "order_id").take(min(needed - 1, _MAX_PROBED_BASKETS))
     is_probed = F.col("order_id").isin([row.order_id for row in largest])
-    baskets = items.where(~is_probed).groupBy("order_id").agg(F.expr("sort_array(collect_list(product_key)) AS rest"))
-    baskets = materialize(baskets.where("size(rest) > 1").drop("order_id"), "baskets")
+    found = items.where(~is_probed).selectExpr("order_id", "array()::array<bigint> AS base", "product_key AS added")
 
-    occurrences = _extended(baskets.selectExpr("array()::array<bigint> AS products", "rest"))
     levels = []
-    while True:
-        occurrences = _extended(occurrences)
-        counted = occurrences.groupBy("products").agg(F.expr("count(*) AS baskets"))
+    # A frequent set of k + 1 products has k + 1 frequent subsets of k.
+    while not levels or levels[-1].count() >= len(levels) + 2:
+        candidates = _grown(found)
+        counted = candidates.groupBy(*_SET).agg(F.expr("count(*) AS baskets"))
         if largest:
             counted = _plus_probed(counted.where(f"baskets >= {needed - len(largest)}"), items.where(is_probed))
         levels.append(materialize(counted.where(f"baskets >= {needed}"), "sets"))
-        # A frequent set of k + 1 products has k + 1 frequent subsets of k.
-        if levels[-1].count() < len(levels) + 2:
-            break
-        occurrences = occurrences.where("size(rest) > 0").join(levels[-1], "products", "left_semi")
+        found = candidates.join(levels[-1], _SET, "left_semi")
 
     return reduce(DataFrame.union, levels).selectExpr(
-        "array_join(products::array<string>, ',') AS product_keys",
-        "size(products) AS set_size",
+        "array_join(concat(base, array(added))::array<string>, ',') AS product_keys",
+        "size(base) + 1 AS set_size",
         "baskets",
         f"baskets / {total} AS support",
     )
 
 
-def _extended(occurrences: DataFrame) -> DataFrame:
-    """Grow each set by each of the higher products in the `rest` of its basket."""
-    return occurrences.selectExpr("*", "posexplode(rest) AS (index, added)").selectExpr(
-        "concat(products, array(added)) AS products", "slice(rest, index + 2, size(rest)) AS rest"
+def _grown(found: DataFrame) -> DataFrame:
+    """Within each basket, combine the frequent sets that differ only in their last product."""
+    siblings = found.groupBy("order_id", "base").agg(F.expr("sort_array(collect_list(added)) AS endings"))
+    return (
+        materialize(siblings.where("size(endings) > 1"), "siblings")
+        .selectExpr("*", "posexplode(endings) AS (index, ending)")
+        .selectExpr(
+            "order_id",
+            "concat(base, array(ending)) AS base",
+            "explode(slice(endings, index + 2, size(endings))) AS added",
+        )
     )
 
 
 def _plus_probed(counted: DataFrame, probed_items: DataFrame) -> DataFrame:
     """Add to each set's count the probed baskets that contain it."""
     containing = (
-        counted.selectExpr("products", "explode(products) AS product_key")
+        counted.selectExpr(*_SET, "explode(concat(base, array(added))) AS product_key")
         .join(probed_items, "product_key")
-        .groupBy("products", "order_id")
+        .groupBy(*_SET, "order_id")
         .count()
-        .where("count = size(products)")
-        .selectExpr("products", "1L AS baskets")
+        .where("count > size(base)")
+        .selectExpr(*_SET, "1L AS baskets")
     )
-    return counted.union(containing).groupBy("products").agg(F.expr("sum(baskets) AS baskets"))
+    return counted.union(containing).groupBy(*_SET).agg(F.expr("sum(baskets) AS baskets"))

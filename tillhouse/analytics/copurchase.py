@@ -42,29 +42,23 @@ def copurchase_rank(baskets: Baskets, iterations: int = 20, damping: float = 0.8
     pairs = materialize(baskets.small_pairs(), "pairs")
     products = materialize(_network_products(baskets, pairs), "network")
     size = max(products.count(), 1)
-    routes = _routes(baskets, pairs)
+    routes = join_back(_routes(baskets, pairs), products.drop("partners"), ["product_key"])
+    routes = materialize(routes.withColumn("share", F.expr("together / weight")).drop("together", "weight"), "routes")
 
-    scores = products.withColumn("score", F.lit(1 / size))
+    scores = products.selectExpr("product_key", f"1 / {size} AS score")
     for iteration in range(1, iterations + 1):
-        outgoing = scores.selectExpr("product_key", "score / weight AS unit")
         if size <= MAX_BROADCAST_SCORES:
-            flows = routes.join(F.broadcast(outgoing), "product_key")
+            flows = routes.join(F.broadcast(scores), "product_key")
         else:
-            flows = join_back(routes, outgoing, ["product_key"])
-        arrived = _delivered(baskets, flows.withColumn("flow", F.expr("unit * together")))
-        # The products ride along through the same shuffle, which saves joining them again.
+            flows = join_back(routes, scores, ["product_key"])
         scores = (
-            arrived.unionByName(products, allowMissingColumns=True)
+            _delivered(baskets, flows)
             .groupBy("product_key")
-            .agg(
-                F.expr("max(partners) AS partners"),
-                F.expr("max(weight) AS weight"),
-                F.expr(f"{(1 - damping) / size}D + {damping}D * sum(flow) AS score"),
-            )
+            .agg(F.expr(f"{(1 - damping) / size}D + {damping}D * sum(flow) AS score"))
         )
         if iteration % _ITERATIONS_PER_CHECKPOINT == 0:
             scores = materialize(scores, "scores")
-    return scores.select("product_key", "partners", "score")
+    return products.join(scores, "product_key").select("product_key", "partners", "score")
 
 
 def _network_products(baskets: Baskets, pairs: DataFrame) -> DataFrame:
@@ -96,10 +90,10 @@ def _routes(baskets: Baskets, pairs: DataFrame) -> DataFrame:
 
 
 def _delivered(baskets: Baskets, flows: DataFrame) -> DataFrame:
-    """Each `flow` at the product where it ends."""
+    """The `flow` of score along each route, at the product where it ends."""
     if not baskets.large:
-        return flows.selectExpr("partner_key AS product_key", "flow")
-    summed = flows.groupBy("partner_key", "order_id").agg(F.expr("sum(flow) AS flow"))
+        return flows.selectExpr("partner_key AS product_key", "score * share AS flow")
+    summed = flows.groupBy("partner_key", "order_id").agg(F.expr("sum(score * share) AS flow"))
     members = baskets.large.members.selectExpr("order_id", "NULL::bigint AS partner_key", "product_key")
     return join_back(summed, members, ["partner_key", "order_id"], "left").selectExpr(
         "coalesce(partner_key, product_key) AS product_key", "flow"

@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.amounts import money_sum
 from tillhouse.operators.components import component_roots
 from tillhouse.operators.groups import join_back
 from tillhouse.operators.ordering import with_running
@@ -28,7 +29,7 @@ def cohort_retention(facts: DataFrame) -> DataFrame:
     return (
         customer_lines(facts)
         .groupBy("user_key", F.expr("trunc(order_date, 'month') AS month"))
-        .agg(F.expr("sum(revenue) AS revenue"))
+        .agg(money_sum("revenue").alias("revenue"))
         .selectExpr("*", "min(month) OVER (PARTITION BY user_key) AS cohort_month")
         .groupBy(
             "cohort_month",
@@ -79,7 +80,7 @@ def rfm_scores(facts: DataFrame, levels: int = 5) -> DataFrame:
         .agg(
             F.expr("unix_date(max(order_date)) AS last_day"),
             F.expr("count(DISTINCT order_id) AS frequency"),
-            F.expr("coalesce(sum(revenue), 0) AS monetary"),
+            F.zeroifnull(money_sum("revenue")).alias("monetary"),
         )
     )
     buyers = materialize(buyers, "buyers")
@@ -127,7 +128,7 @@ def identity_groups(star: StarSchema, placeholder_phones: Sequence[str] = PLACEH
     roots = component_roots(linked.select("by_email", "by_phone"))
     nodes = linked.selectExpr("user_key", "user_id", "coalesce(by_email, by_phone, user_id) AS node")
     members = join_back(nodes, roots, ["node"], "left").selectExpr("user_key", "user_id", "coalesce(root, node) AS group_id")
-    spending = star.facts.groupBy("user_key").agg(F.expr("sum(revenue) AS revenue"))
+    spending = star.facts.groupBy("user_key").agg(money_sum("revenue").alias("revenue"))
     groups = (
         members.join(spending, "user_key", "left")
         .groupBy("group_id")

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.amounts import money_sum
 from tillhouse.operators.groups import join_back, top_per_group
 from tillhouse.operators.ordering import with_running
 from tillhouse.reports.totals import product_totals
@@ -16,9 +17,9 @@ def discount_cost(star: StarSchema) -> DataFrame:
         star.facts.where("quantity IS NOT NULL AND unit_price IS NOT NULL AND discount_amt IS NOT NULL")
         .groupBy("product_key", "discount_pct")
         .agg(
-            F.expr("sum(unit_price * quantity) AS gross_amount"),
-            F.expr("sum(discount_amt * quantity) AS discount_cost"),
-            F.expr("sum(discount_amt) AS reported_discount"),
+            money_sum("unit_price", times="quantity").alias("gross_amount"),
+            money_sum("discount_amt", times="quantity").alias("discount_cost"),
+            money_sum("discount_amt").alias("reported_discount"),
         )
     )
     return (
@@ -34,7 +35,7 @@ def category_leaders(star: StarSchema, count: int = 5) -> DataFrame:
     earnings = (
         star.with_date(star.facts.where("revenue IS NOT NULL"), "year")
         .groupBy("product_key", "year")
-        .agg(F.expr("sum(revenue) AS revenue"))
+        .agg(money_sum("revenue").alias("revenue"))
     )
     products = star.with_product(earnings, "product_id", "title", "category")
     leaders = top_per_group(products, ["year", "category"], [F.desc("revenue"), "product_id"], count)

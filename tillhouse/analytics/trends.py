@@ -3,6 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.amounts import money_sum
+from tillhouse.operators.summary import summarize
+from tillhouse.reports.totals import line_totals
 from tillhouse.star import StarSchema
 
 
@@ -12,7 +15,7 @@ def year_over_year(star: StarSchema) -> DataFrame:
         star.with_date(star.facts, "year", "month")
         .where("year IS NOT NULL AND month IS NOT NULL")
         .groupBy("product_key", "year", "month")
-        .agg(F.expr("sum(revenue) AS revenue"))
+        .agg(money_sum("revenue").alias("revenue"))
     )
     return (
         star.with_product(per_product, "category")
@@ -36,9 +39,7 @@ def daily_trend(star: StarSchema) -> DataFrame:
 
     The windows see one row per day, so their size is set by the calendar and not by the fact.
     """
-    sales = star.facts.groupBy("date_key").agg(
-        F.expr("count(DISTINCT order_id) AS orders"), F.expr("sum(revenue) AS revenue")
-    )
+    sales = line_totals(star.facts, "date_key")
     days = star.dates.join(sales, "date_key", "left").selectExpr(
         "full_date", "coalesce(orders, 0) AS orders", "coalesce(revenue, 0) AS revenue"
     )
@@ -57,15 +58,10 @@ def rollup(star: StarSchema) -> DataFrame:
 
     Orders and customers are counted afresh at each level, since one can belong to several rows below.
     """
-    lines = star.with_product(star.with_date(star.facts, "year", "quarter"), "category")
-    return (
-        lines.rollup("year", "quarter", "category")
-        .agg(
-            F.expr("3 - bit_count(grouping_id()) AS level"),
-            F.expr("count(DISTINCT order_id) AS orders"),
-            F.expr("count(DISTINCT user_key) AS customers"),
-            F.expr("sum(quantity) AS units"),
-            F.expr("sum(revenue) AS revenue"),
-        )
-        .select("level", "year", "quarter", "category", "orders", "customers", "units", "revenue")
+    return summarize(
+        star.with_product(star.with_date(star.facts, "year", "quarter"), "category"),
+        ["year", "quarter", "category"],
+        distinct={"orders": "order_id", "customers": "user_key"},
+        totals={"units": F.sum("quantity"), "revenue": money_sum("revenue")},
+        subtotals=True,
     )

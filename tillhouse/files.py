@@ -45,6 +45,11 @@ class FileSystem:
             self._fs.delete(draft, False)
             raise FileExistsError(path)
 
+    def move(self, source: str, target: str) -> None:
+        self._fs.mkdirs(self._path(target).getParent())
+        if not self._fs.rename(self._path(source), self._path(target)):
+            raise OSError(f"Could not move {source} to {target}")
+
     def new_folder(self, parent: str, prefix: str) -> "OwnFolder":
         path = f"{parent.rstrip('/')}/{prefix}{uuid.uuid4().hex}"
         return OwnFolder(path, self._fs, self._path(path))

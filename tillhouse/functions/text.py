@@ -3,9 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Unicode white space plus the separators U+001C to U+001F. The look-behind keeps the scan linear.
-_SPACE = r"[\p{IsWhite_Space}\x1c-\x1f]"
-_OUTER_SPACE = rf"^{_SPACE}+|(?<!{_SPACE}){_SPACE}++\z"
+# Unicode white space, and the separators U+001C to U+001F. The last of them is the ideographic space.
+_WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
 
 _CASED = r"\p{IsLowercase}\p{IsUppercase}\p{IsTitlecase}"
 _CASE_RUNS = rf"[{_CASED}]+|[^{_CASED}]+"
@@ -13,7 +12,7 @@ _CASE_RUNS = rf"[{_CASED}]+|[^{_CASED}]+"
 
 def strip(text: Column | str) -> Column:
     """Remove every kind of white space from both ends; `trim` removes only the plain space."""
-    return F.regexp_replace(text, _OUTER_SPACE, "")
+    return F.btrim(text, F.lit(_WHITE_SPACE))
 
 
 def normalize_email(email: Column | str) -> Column:

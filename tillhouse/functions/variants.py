@@ -1,4 +1,4 @@
-"""Reading loosely typed JSON through Spark's variant type.
+"""Reading loosely typed JSON through Spark's variant type. Fields are named by dotted paths.
 
 A struct schema can't tell an absent key from an explicit null, nor 7 from "7". In a variant an
 absent key is SQL null, while an explicit null is a value of its own.
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.amounts import decimal_text
 
-_END_OF_TEXT = "end of the parsed text"
+_END_MARKER = "end of the parsed text"
 
 
 def allow_repeated_keys(spark: SparkSession) -> None:
@@ -17,39 +17,44 @@ def allow_repeated_keys(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
-def json_array(text: Column | str) -> Column:
-    """The elements of a well-formed JSON array as variants; null for any other text.
+def json_array(text: Column | str, element_type: str = "variant") -> Column:
+    """The elements of a well-formed JSON array, null where they aren't of the type; null for any other text.
 
     Spark's parser stops after the first complete value and would accept `[1] junk`. Parsing the
     text inside an envelope that ends in a marker proves that all of it was read.
     """
-    envelope = F.try_parse_json(F.concat(F.lit('[{"elements":'), text, F.lit(f',"marker":"{_END_OF_TEXT}"}}]')))
-    parsed = envelope.try_cast("array<struct<elements:array<variant>, marker:string>>")
-    return F.get(F.filter(parsed, lambda it: it["marker"] == _END_OF_TEXT), 0)["elements"]
+    envelope = F.try_parse_json(F.concat(F.lit('[{"elements":'), text, F.lit(f',"{_END_MARKER}":[]}}]')))
+    parsed = envelope.try_cast(f"array<map<string, array<{element_type}>>>")
+    intact = F.filter(parsed, lambda members: (F.size(members) == 2) & F.map_contains_key(members, _END_MARKER))
+    return F.get(intact, 0)["elements"]
 
 
-def member(value: Column | str, path: str) -> Column:
-    """The value at a dotted path; SQL null if a key on the way is absent or its parent is no object."""
-    return F.try_variant_get(value, f"$.{path}", "variant")
+def json_array_size(text: Column | str) -> Column:
+    """The length of `json_array`, without the cost of copying the elements."""
+    return F.array_size(json_array(text, "boolean"))
 
 
-def is_object(value: Column) -> Column:
-    return value.try_cast("struct<id:boolean>").isNotNull()
+def _at(value: Column | str, path: str, data_type: str = "variant") -> Column:
+    return F.try_variant_get(value, f"$.{path}", data_type)
 
 
-def is_missing(value: Column) -> Column:
-    """Whether the key is absent or explicitly null."""
-    return value.isNull() | F.is_variant_null(value)
+def is_object(value: Column | str) -> Column:
+    return F.isnotnull(F.try_variant_get(value, "$", "struct<>"))
 
 
-def as_text(value: Column) -> Column:
-    """Text as it is and a number as its digits. An absent key gives '', but an explicit null stays null."""
-    return F.when(value.isNull(), "").otherwise(value.cast("string"))
+def raw_text_at(value: Column | str, path: str) -> Column:
+    """Text as it is and a number as its digits; null if the key is absent or null."""
+    return _at(value, path, "string")
 
 
-def as_filled_text(value: Column) -> Column:
-    """As `as_text`, but an explicit null gives '' too."""
-    return F.ifnull(value.cast("string"), F.lit(""))
+def text_at(value: Column | str, path: str) -> Column:
+    """As `raw_text_at`, but an absent key gives ''. An explicit null stays null."""
+    return F.ifnull(raw_text_at(value, path), F.when(F.isnull(_at(value, path)), ""))
+
+
+def filled_text_at(value: Column | str, path: str) -> Column:
+    """As `raw_text_at`, but never null."""
+    return F.ifnull(raw_text_at(value, path), F.lit(""))
 
 
 def as_integer(value: Column) -> Column:
@@ -57,11 +62,21 @@ def as_integer(value: Column) -> Column:
     return F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast("bigint"))
 
 
-def as_number(value: Column) -> Column:
+def integer_at(value: Column | str, path: str) -> Column:
+    return as_integer(_at(value, path))
+
+
+def number_at(value: Column | str, path: str) -> Column:
     """A JSON number as a double, else null."""
-    return F.when(F.schema_of_variant(value).rlike("^(BIGINT|DECIMAL|DOUBLE)"), value.try_cast("double"))
+    is_number = F.schema_of_variant(_at(value, path)).rlike("^(BIGINT|DECIMAL|DOUBLE)")
+    return F.when(is_number, _at(value, path, "double"))
 
 
-def as_loose_number(value: Column) -> Column:
+def loose_number_at(value: Column | str, path: str) -> Column:
     """A JSON number or a quoted plain decimal as a double, else null."""
-    return F.ifnull(as_number(value), decimal_text(value.cast("string")).cast("double"))
+    return F.ifnull(decimal_text(raw_text_at(value, path)).cast("double"), number_at(value, path))
+
+
+def objects_at(value: Column | str, path: str, *keys: str) -> Column:
+    """An array as structs of the given keys' variants, null for elements that are no objects; null if it is no array."""
+    return _at(value, path, f"array<struct<{', '.join(f'{key}:variant' for key in keys)}>>")

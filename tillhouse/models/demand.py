@@ -11,6 +11,7 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.operators.summary import summarize
 from tillhouse.scratch import materialize
 from tillhouse.star import StarSchema
 
@@ -23,8 +24,8 @@ _SHRINKAGE_ORDERS = 1000
 def daily_category_orders(star: StarSchema) -> DataFrame:
     """The distinct `orders` of each category on each `day` that has lines."""
     lines = star.with_product(star.facts, "category").where("order_date IS NOT NULL AND category IS NOT NULL")
-    orders = lines.groupBy("category", F.expr("order_date AS day")).agg(F.expr("count(DISTINCT order_id) AS orders"))
-    return materialize(orders, "daily_orders")
+    orders = summarize(lines, ["category", "order_date"], distinct={"orders": "order_id"})
+    return materialize(orders.withColumnRenamed("order_date", "day"), "daily_orders")
 
 
 def forecast(daily: DataFrame, cutoff: date, horizon_days: int = HORIZON_DAYS) -> DataFrame:

@@ -14,9 +14,9 @@ from tillhouse.operators.ordering import EVERY_ROW, number_rows
 from tillhouse.scratch import materialize
 
 # How many of a customer's preceding new products count as the company of a purchase.
-CONTEXT = 8
+CONTEXT = 4
 # The model keeps this many links per product, each seen at least MIN_SIGHTINGS times.
-LINKS_PER_PRODUCT = 20
+LINKS_PER_PRODUCT = 10
 MIN_SIGHTINGS = 3
 # Imaginary neutral sightings that damp the links of rarely bought products.
 DAMPING = 50
@@ -25,7 +25,7 @@ TASTE_WEIGHT = 3
 
 
 def recommend(lines: DataFrame, count: int = 10) -> DataFrame:
-    """For each customer in the lines, the `count` best of their products that the customer hasn't bought."""
+    """For each customer in the lines, the `count` best products that the customer hasn't bought."""
     first_bought = lines.groupBy("user_key", "product_key").agg(F.expr("min(order_date) AS first_bought"))
     purchases = number_rows(
         first_bought.withColumn("shuffled", F.xxhash64("user_key", "product_key")),
@@ -39,24 +39,18 @@ def recommend(lines: DataFrame, count: int = 10) -> DataFrame:
     popular = number_rows(shares, ["falling", "product_key"], rank=EVERY_ROW)
     customers = owned.groupBy("user_key").agg(F.expr("count(*) AS bought"))
 
-    by_taste = join_back(owned, product_links(purchases.rows, popular.rows), ["product_key"]).selectExpr(
-        "user_key", "linked_key AS product_key", "strength", "false AS is_owned"
-    )
+    purchase_weights = join_back(owned, customers, ["user_key"])
+    by_taste = purchase_weights.join(materialize(product_links(purchases.rows, popular.rows), "links"), "product_key")
     # However many of the leading products a customer has, this many of them hold `count` others.
-    by_popularity = (
-        customers.selectExpr("user_key", f"explode(sequence(1L, bought + {count})) AS rank")
-        .join(popular.rows, "rank")
-        .selectExpr("user_key", "product_key", "0D", "false")
-    )
-    candidates = (
-        by_taste.union(by_popularity)
-        .union(owned.selectExpr("user_key", "product_key", "0D", "true"))
+    leading = customers.selectExpr("user_key", f"explode(sequence(1L, bought + {count})) AS rank")
+    # An endless distaste rules out what a customer has, within the same shuffle.
+    scored = (
+        by_taste.selectExpr("user_key", "linked_key AS product_key", "share", "strength / bought AS taste")
+        .union(leading.join(popular.rows, "rank").selectExpr("user_key", "product_key", "share", "0D"))
+        .union(owned.selectExpr("user_key", "product_key", "0D", "double('-infinity')"))
         .groupBy("user_key", "product_key")
-        .agg(F.expr("sum(strength) AS strength"), F.expr("any(is_owned) AS is_owned"))
-        .where("NOT is_owned")
-    )
-    scored = join_back(candidates.join(popular.rows, "product_key"), customers, ["user_key"]).selectExpr(
-        "user_key", "product_key", f"share + {TASTE_WEIGHT} * strength / bought AS score"
+        .agg(F.expr(f"max(share) + {TASTE_WEIGHT} * sum(taste) AS score"))
+        .where("score > 0")
     )
     best = top_per_group(scored, ["user_key"], [F.desc("score"), "product_key"], count)
     return best.select("user_key", "place", "product_key", "score")
@@ -77,6 +71,7 @@ def product_links(purchases: DataFrame, popular: DataFrame) -> DataFrame:
         join_back(sightings.where(f"seen >= {MIN_SIGHTINGS}"), company, ["product_key"])
         .join(popular.selectExpr("product_key AS linked_key", "share"), "linked_key")
         .where("seen - company * share > 2 * sqrt(company * share)")
-        .selectExpr("product_key", "linked_key", f"(seen - company * share) / (company + {DAMPING}) AS strength")
+        .selectExpr("*", f"(seen - company * share) / (company + {DAMPING}) AS strength")
     )
-    return top_per_group(links, ["product_key"], [F.desc("strength"), "linked_key"], LINKS_PER_PRODUCT).drop("place")
+    strongest = top_per_group(links, ["product_key"], [F.desc("strength"), "linked_key"], LINKS_PER_PRODUCT)
+    return strongest.select("product_key", "linked_key", "share", "strength")

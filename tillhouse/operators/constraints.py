@@ -1,7 +1,7 @@
 """What a database's column types and constraints enforce, as DataFrame operators.
 
-Checked rows are *screened*: they carry a `reason` that is null if the row is good, and for the other
-rows the offending `record` as JSON. Nothing is dropped until `accepted` and `rejected` split them.
+Checked rows are *screened*: they carry a `reason` that is null if the row is good, and the `record`
+they came from, as a struct, variant or JSON text. Nothing is dropped until `accepted` and `rejected` split them.
 """
 
 from collections.abc import Mapping, Sequence
@@ -39,10 +39,17 @@ def misfits(rows: DataFrame, spec: TableSpec) -> dict[str, Column]:
 
 
 def screened(rows: DataFrame) -> DataFrame:
-    """Start screening: every row is good so far, and remembers how it looks now."""
-    if "reason" in rows.columns:
-        return rows
-    return rows.selectExpr("*", "CAST(NULL AS string) AS reason", "to_json(struct(*)) AS record")
+    """Start screening, unless it has begun: every row is good so far, and remembers how it looks now."""
+    starts = {"reason": "CAST(NULL AS string)", "record": "struct(*)"}
+    missing = [f"{value} AS {name}" for name, value in starts.items() if name not in rows.columns]
+    return rows.selectExpr("*", *missing) if missing else rows
+
+
+def reject(rows: DataFrame, *reasons: Column) -> DataFrame:
+    """Give each row that is good so far the first of the reasons that isn't null."""
+    # The one-element explode keeps later filters on `reason` from being pushed below this point, where
+    # they would repeat all the cleaning behind it and take the optimizer seconds to reason about.
+    return screened(rows).withColumn("reason", F.explode(F.array(F.coalesce("reason", *reasons))))
 
 
 def conform(rows: DataFrame, spec: TableSpec) -> DataFrame:
@@ -50,10 +57,9 @@ def conform(rows: DataFrame, spec: TableSpec) -> DataFrame:
 
     Numbers are rounded to the declared scale from their shortest decimal form, halves away from zero.
     """
-    rows = screened(rows)
     missing = [F.expr(f"IF({name} IS NULL, 'missing {name}', NULL)") for name in spec.required]
     unfit = [F.when(test, f"unfit {name}") for name, test in misfits(rows, spec).items()]
-    return rows.withColumns({**_conversions(rows, spec), "reason": F.coalesce("reason", *missing, *unfit)})
+    return reject(rows, *missing, *unfit).withColumns(_conversions(rows, spec))
 
 
 def reject_orphans(rows: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFrame:
@@ -69,13 +75,14 @@ def reject_orphans(rows: DataFrame, dimensions: Mapping[str, DataFrame]) -> Data
     return marked.selectExpr(
         *rows.columns,
         f"coalesce({', '.join(f'_unknown_{key}' for key in dimensions)}) AS reason",
-        f"to_json(struct({', '.join(rows.columns)})) AS record",
+        f"struct({', '.join(rows.columns)}) AS record",
     )
 
 
 def without_accepted_records(rows: DataFrame) -> DataFrame:
-    """Blank the JSON copy of good rows, before screened rows are shuffled or stored together."""
-    return rows.withColumn("record", F.expr("IF(reason IS NULL, NULL, record)"))
+    """Keep `record` only for bad rows, as JSON text, before screened rows are shuffled or stored together."""
+    text = "record" if dict(rows.dtypes)["record"] == "string" else "to_json(record)"
+    return rows.withColumn("record", F.expr(f"IF(reason IS NULL, NULL, {text})"))
 
 
 def accepted(rows: DataFrame) -> DataFrame:
@@ -84,7 +91,8 @@ def accepted(rows: DataFrame) -> DataFrame:
 
 def rejected(rows: DataFrame, source: str) -> DataFrame:
     """The bad rows in the shape of the quarantine table."""
-    return rows.where("reason IS NOT NULL").select(F.lit(source).alias("source"), "reason", "record")
+    bad = without_accepted_records(rows.where("reason IS NOT NULL"))
+    return bad.select(F.lit(source).alias("source"), "reason", "record")
 
 
 def orphans(rows: DataFrame, dimension: DataFrame, key: str) -> DataFrame:

@@ -18,7 +18,7 @@ def top_per_group(rows: DataFrame, keys: Sequence[str], order_by: Sequence[Colum
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], position: str) -> DataFrame:
     """The row with the highest `position` of every key."""
-    return top_per_group(rows, keys, [F.desc(position)], 1).drop("place")
+    return rows.groupBy(*keys).agg(F.expr(f"max_by(struct(*), {position}) AS latest")).select("latest.*")
 
 
 def join_back(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

@@ -80,8 +80,8 @@ def with_running(
     ranged = materialize(ranged.withColumns(within_range), "running")
 
     carried = _carried_into_ranges(ranged, partition_by, totals, previous)
-    if carried.num_rows:
-        carry = rows.sparkSession.createDataFrame(carried).selectExpr("struct(*) AS _carry")
+    if carried is not None:
+        carry = carried.selectExpr("struct(*) AS _carry")
         continues = " AND ".join(f"{name} <=> _carry.{name}" for name in ("_range", *partition_by))
         ranged = ranged.join(F.broadcast(carry), F.expr(continues), "left").withColumns(
             {
@@ -98,7 +98,7 @@ def _plus_carry(name: str) -> Column:
 
 def _carried_into_ranges(
     ranged: DataFrame, partition_by: Sequence[str], totals: Mapping[str, str], previous: Mapping[str, str]
-) -> pa.Table:
+) -> DataFrame | None:
     """One row per range but the first: the group that is open at its start, with that group's values so far."""
     at_group_ends = ranged.where("_ends_group").selectExpr(
         "_range",
@@ -107,10 +107,11 @@ def _carried_into_ranges(
         *(f"coalesce({value}, {name}) AS {name}" for name, value in previous.items()),
     )
     last_group = F.max_by(F.struct("*"), F.struct("_range", *partition_by)).alias("last")
-    ends = at_group_ends.groupBy("_range").agg(last_group).select("last.*").toArrow().sort_by("_range")
+    ends = at_group_ends.groupBy("_range").agg(last_group).select("last.*")
+    table = ends.toArrow()
 
     carried: list[dict] = []
-    for end, following in pairwise(ends.to_pylist()):
+    for end, following in pairwise(table.sort_by("_range").to_pylist()):
         state = {**end, "_range": following["_range"]}
         if carried and all(carried[-1][key] == end[key] for key in partition_by):
             for name in (*totals, *previous):
@@ -120,4 +121,6 @@ def _carried_into_ranges(
                 elif name in totals and earlier is not None:
                     state[name] += earlier
         carried.append(state)
-    return pa.Table.from_pylist(carried, ends.schema)
+    if not carried:
+        return None
+    return ranged.sparkSession.createDataFrame(pa.Table.from_pylist(carried, table.schema), ends.schema)

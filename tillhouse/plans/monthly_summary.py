@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.operators.groups import join_back
+from tillhouse.operators.summary import summarize
 from tillhouse.sources.table import Table
 
 _SCHEMA = "month_start date, lines bigint, orders bigint, units bigint, revenue decimal(38,2), refreshed boolean"
@@ -38,10 +39,6 @@ def _dated_lines(lines: DataFrame) -> DataFrame:
 
 
 def _per_month(lines: DataFrame, refreshed: bool) -> DataFrame:
-    return lines.groupBy("month_start").agg(
-        F.expr("count(*) AS lines"),
-        F.expr("count(DISTINCT order_id) AS orders"),
-        F.expr("coalesce(sum(quantity), 0) AS units"),
-        F.expr("coalesce(sum(revenue), 0) AS revenue"),
-        F.lit(refreshed).alias("refreshed"),
-    )
+    totals = {"lines": F.count("*"), "units": F.sum("quantity"), "revenue": F.sum("revenue")}
+    months = summarize(lines, ["month_start"], distinct={"orders": "order_id"}, totals=totals)
+    return months.fillna(0).withColumn("refreshed", F.lit(refreshed))

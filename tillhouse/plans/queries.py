@@ -16,7 +16,7 @@ from tillhouse.plans import exports, monthly_summary, publish, tables
 from tillhouse.plans.load import LoadOptions, load_from_api, load_warehouse
 from tillhouse.plans.strict import load_strictly
 from tillhouse.reports.dashboard import order_details
-from tillhouse.schemas import DIM_DATE, DIM_PRODUCT, DIM_USER, FACT_ORDERS, TABLES
+from tillhouse.schemas import DIM_DATE, DIM_PRODUCT, DIM_USER, DIMENSIONS, FACT_ORDERS, TABLES
 from tillhouse.scratch import scratch_path
 from tillhouse.sources.api import RecordedApi
 from tillhouse.sources.database import Database
@@ -121,7 +121,7 @@ def warehouse_database_load(spark: SparkSession, data_dir: str, url: str | None
     database = Database(spark, url) if url else Database.embedded(spark)
     star = read_star(spark, data_dir)
     publish.publish_warehouse(star, database)
-    publish.publish_dimensions(star, database)
+    publish.publish_warehouse(star, database, DIMENSIONS)
     return decimals_as_doubles(publish.control_totals(database.star()))
 
 

@@ -5,22 +5,22 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.amounts import mean_of
-from tillhouse.reports.totals import customer_sales, product_sales
+from tillhouse.reports.totals import customer_sales, line_totals, product_sales
 from tillhouse.schemas import TABLES
 from tillhouse.star import StarSchema
 
 
 def monthly_revenue(star: StarSchema) -> DataFrame:
     """Orders, units and revenue per calendar month, in date order."""
+    month = ("year", "month", "month_name")
     return (
-        star.with_date(star.facts, "year", "month", "month_name")
-        .groupBy("year", "month", "month_name")
-        .agg(
-            F.expr("count(DISTINCT order_id) AS total_orders"),
-            F.expr("sum(quantity) AS units_sold"),
-            F.expr("sum(revenue) AS total_revenue"),
-            mean_of("revenue", 2).alias("avg_line_revenue"),
+        line_totals(star.with_date(star.facts, *month), *month, means=["revenue"])
+        .selectExpr(
+            *month,
+            "orders AS total_orders",
+            "units AS units_sold",
+            "revenue AS total_revenue",
+            "avg_revenue AS avg_line_revenue",
         )
         .orderBy(F.asc_nulls_last("year"), F.asc_nulls_last("month"))
     )
@@ -29,14 +29,14 @@ def monthly_revenue(star: StarSchema) -> DataFrame:
 def category_revenue(star: StarSchema) -> DataFrame:
     """Sales per category, highest revenue first. An order counts once in each of its categories."""
     return (
-        star.with_product(star.facts, "category", "rating")
-        .groupBy("category")
-        .agg(
-            F.expr("count(DISTINCT order_id) AS orders"),
-            F.expr("sum(quantity) AS units_sold"),
-            F.expr("sum(revenue) AS total_revenue"),
-            mean_of("unit_price", 2).alias("avg_price"),
-            mean_of("rating", 2).alias("avg_rating"),
+        line_totals(star.with_product(star.facts, "category", "rating"), "category", means=["unit_price", "rating"])
+        .selectExpr(
+            "category",
+            "orders",
+            "units AS units_sold",
+            "revenue AS total_revenue",
+            "avg_unit_price AS avg_price",
+            "avg_rating",
         )
         .orderBy(F.desc_nulls_first("total_revenue"))
     )
@@ -60,12 +60,13 @@ def customer_summary(star: StarSchema) -> DataFrame:
 def discount_impact(star: StarSchema) -> DataFrame:
     """Sales per discount level. The discount total adds amounts per unit; `discount_cost` has the true cost."""
     return (
-        star.facts.groupBy("discount_pct")
-        .agg(
-            F.expr("count(DISTINCT order_id) AS orders"),
-            F.expr("sum(quantity) AS units_sold"),
-            F.expr("sum(discount_amt) AS total_discount_given"),
-            F.expr("sum(revenue) AS net_revenue"),
+        line_totals(star.facts, "discount_pct")
+        .selectExpr(
+            "discount_pct",
+            "orders",
+            "units AS units_sold",
+            "discounts AS total_discount_given",
+            "revenue AS net_revenue",
         )
         .orderBy(F.asc_nulls_last("discount_pct"))
     )
@@ -84,13 +85,8 @@ def best_rated_products(star: StarSchema) -> DataFrame:
 def yearly_revenue(star: StarSchema) -> DataFrame:
     """Revenue and orders per year. Despite its name, `avg_order_revenue` is the mean per line."""
     return (
-        star.with_date(star.facts, "year")
-        .groupBy("year")
-        .agg(
-            F.expr("sum(revenue) AS total_revenue"),
-            F.expr("count(DISTINCT order_id) AS total_orders"),
-            mean_of("revenue", 2).alias("avg_order_revenue"),
-        )
+        line_totals(star.with_date(star.facts, "year"), "year", means=["revenue"])
+        .selectExpr("year", "revenue AS total_revenue", "orders AS total_orders", "avg_revenue AS avg_order_revenue")
         .orderBy(F.asc_nulls_last("year"))
     )
 

@@ -3,10 +3,10 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.amounts import mean_of
+from tillhouse.functions.amounts import exact_mean
 from tillhouse.functions.dates import period_label
 from tillhouse.reports import analysis
-from tillhouse.reports.totals import customer_sales, product_sales
+from tillhouse.reports.totals import customer_sales, line_totals, product_sales
 from tillhouse.star import StarSchema
 
 RECENT_LINES = 200
@@ -64,12 +64,12 @@ def labelled(dataset: DataFrame, name: str) -> DataFrame:
 
 def store_kpis(star: StarSchema) -> DataFrame:
     """The headline figures over all lines, with or without dimension rows. Discounts are amounts per unit."""
-    return star.facts.agg(
-        F.expr("count(DISTINCT order_id) AS total_orders"),
-        F.expr("count(*) AS total_line_items"),
-        F.expr("sum(revenue) AS total_revenue"),
-        mean_of("revenue", 2).alias("avg_line_revenue"),
-        F.expr("sum(discount_amt) AS total_discounts"),
+    return line_totals(star.facts, means=["revenue"]).selectExpr(
+        "orders AS total_orders",
+        "coalesce(lines, 0) AS total_line_items",
+        "revenue AS total_revenue",
+        "avg_revenue AS avg_line_revenue",
+        "discounts AS total_discounts",
     )
 
 
@@ -122,7 +122,7 @@ def customer_kpis(customers: DataFrame) -> DataFrame:
     return customers.agg(
         F.expr("count(*) AS total_customers"),
         F.expr("max(lifetime_value) AS top_lifetime_value"),
-        mean_of("lifetime_value", 2).alias("avg_lifetime_value"),
+        exact_mean(F.sum("lifetime_value"), F.count("lifetime_value"), 2).alias("avg_lifetime_value"),
     )
 
 

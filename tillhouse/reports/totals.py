@@ -1,21 +1,41 @@
-"""Sales per product and per customer, on which many reports build.
+"""The sales totals on which the reports build.
 
-Lines are added up by their key before the dimension is joined. That shrinks the join from one row
-per line to one per key, and leaves nothing of a best seller's or the guest account's skew.
+Per product and per customer, lines are added up before the dimension is joined. That shrinks the join
+from one row per line to one per key, and leaves nothing of a best seller's or the guest account's skew.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.amounts import exact_mean
+from tillhouse.functions.amounts import exact_mean, money_sum
+from tillhouse.operators.summary import summarize
 from tillhouse.star import StarSchema
 
 
+def line_totals(lines: DataFrame, *keys: str, means: Sequence[str] = ()) -> DataFrame:
+    """Per group of lines: `orders`, `lines`, `units`, `revenue`, `discounts`, and `avg_<column>` for each of `means`.
+
+    Spark computes only the measures that the caller goes on to select.
+    """
+    totals = {
+        "lines": F.count("*"),
+        "units": F.sum("quantity"),
+        "revenue": money_sum("revenue"),
+        "discounts": money_sum("discount_amt"),
+        **{f"{column}_total": money_sum(column) for column in means},
+        **{f"{column}_count": F.count(column) for column in means},
+    }
+    summary = summarize(lines, keys, distinct={"orders": "order_id"}, totals=totals)
+    return summary.withColumns({f"avg_{column}": exact_mean(f"{column}_total", f"{column}_count", 2) for column in means})
+
+
 def product_totals(facts: DataFrame) -> DataFrame:
     """Additive measures per `product_key`."""
     return facts.groupBy("product_key").agg(
         F.expr("sum(quantity) AS units_sold"),
-        F.expr("sum(revenue) AS revenue"),
+        money_sum("revenue").alias("revenue"),
         F.expr("sum(discount_pct) AS discount_points"),
         F.expr("count(discount_pct) AS discount_lines"),
     )
@@ -39,7 +59,7 @@ def customer_sales(star: StarSchema, *attributes: str) -> DataFrame:
     totals = star.facts.groupBy("user_key").agg(
         F.expr("count(DISTINCT order_id) AS total_orders"),
         F.expr("sum(quantity) AS units_bought"),
-        F.expr("sum(revenue) AS lifetime_value"),
+        money_sum("revenue").alias("lifetime_value"),
         F.expr("min(order_date) AS first_order"),
         F.expr("max(order_date) AS last_order"),
     )

@@ -5,7 +5,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions.variants import allow_repeated_keys, as_integer, json_array, member
+from tillhouse.functions.variants import allow_repeated_keys, integer_at, is_object, json_array, json_array_size
 from tillhouse.operators.groups import top_per_group
 from tillhouse.operators.ordering import with_running
 from tillhouse.sources.api import FIRST_ERROR_STATUS, PAGE, PageSource, RetryPolicy
@@ -15,45 +15,57 @@ _LANDED = "pos bigint, page_no bigint, item_index int, record_id bigint, record
 
 
 class Extraction(NamedTuple):
-    """`pages` is the `page_report`. `records` has a row per array element, with a gapless `pos` per endpoint."""
+    """`pages` is the `page_report`. `responses` has each page's first success, with the `first_pos` of its records."""
 
     pages: DataFrame
-    records: DataFrame
+    responses: DataFrame
+
+    def elements(self, endpoint: str) -> DataFrame:
+        """The collection of one endpoint: each `element` with its gapless `pos`."""
+        elements = response_elements(self.responses.where(F.col("endpoint") == endpoint))
+        return elements.selectExpr("first_pos + item_index AS pos", "element")
+
+    def land(self, folder: str) -> None:
+        """Write all collections to a new folder as JSON Lines that keep `pos`, one subfolder per endpoint."""
+        records = verbatim_elements(self.responses).select(
+            "endpoint",
+            F.expr("first_pos + item_index AS pos"),
+            "page_no",
+            "item_index",
+            integer_at("element", "id").alias("record_id"),
+            "record",
+        )
+        records.write.partitionBy("endpoint").json(folder)
 
 
-def _body_elements(responses: DataFrame) -> Column:
+def _answer(responses: DataFrame) -> Column:
+    """The body, unless the status is an error."""
     allow_repeated_keys(responses.sparkSession)
-    return F.when(F.expr(f"status < {FIRST_ERROR_STATUS}"), json_array("body"))
+    return F.expr(f"IF(status < {FIRST_ERROR_STATUS}, body, NULL)")
 
 
 def with_record_count(responses: DataFrame) -> DataFrame:
     """Add `records`: the array length of a successful response, and null for a failed one."""
-    return responses.withColumn("records", F.array_size(_body_elements(responses)))
+    return responses.withColumn("records", json_array_size(_answer(responses)))
 
 
 def response_elements(responses: DataFrame) -> DataFrame:
-    """One row per array element of each successful response: `item_index`, `element` (variant) and `record` (text)."""
-    exploded = responses.select("*", F.posexplode(_body_elements(responses)).alias("item_index", "element"))
-    return exploded.drop("body").withColumn("record", F.to_json("element"))
+    """One row per array element of each successful response, with its `item_index` and the `element` as a variant."""
+    elements = F.posexplode(json_array(_answer(responses))).alias("item_index", "element")
+    return responses.select("*", elements).drop("body")
 
 
 def verbatim_elements(responses: DataFrame) -> DataFrame:
-    """As `response_elements`, for records that get stored: a second parse keeps 9.0 from becoming the integer 9."""
-    pairs = F.zip_with(
-        _body_elements(responses),
-        F.from_json("body", "array<string>"),
-        lambda element, text: F.struct(element.alias("element"), text.alias("text")),
-    )
-    return (
-        responses.select("*", F.posexplode(pairs).alias("item_index", "_pair"))
-        .selectExpr(
-            "*",
-            "_pair.element",
-            # The second parse has unquoted the strings and dropped the nulls.
-            "IF(_pair.text <=> CAST(_pair.element AS string), to_json(_pair.element), _pair.text) AS record",
-        )
-        .drop("body", "_pair")
-    )
+    """As `response_elements`, plus each element as JSON text in `record`.
+
+    The text comes from a second parse, since a variant would print 9.0 as the integer 9. That parse
+    unquotes strings and drops nulls, so these are printed from the variant.
+    """
+    both = F.arrays_zip(json_array(_answer(responses)), F.from_json("body", "array<string>"))
+    pairs = F.posexplode(both.cast("array<struct<element:variant, record:string>>")).alias("item_index", "_pair")
+    exploded = responses.select("*", pairs).select("*", "_pair.*").drop("body", "_pair")
+    is_json = is_object("element") | F.expr("record IS DISTINCT FROM string(element)")
+    return exploded.withColumn("record", F.when(is_json, F.col("record")).otherwise(F.to_json("element")))
 
 
 def distinct_responses(responses: DataFrame, endpoint: str | None = None) -> DataFrame:
@@ -91,17 +103,8 @@ def extract(source: PageSource, pages: DataFrame) -> Extraction:
     """
     responses = source.fetch(pages)
     report = with_running(page_report(responses, source.policy), ["endpoint"], ["page_no"], totals={"_end": "records"})
-    starts = report.where("records > 0").selectExpr(*_RESPONSE, "_end - records AS _start")
-    records = verbatim_elements(distinct_responses(responses).join(starts, _RESPONSE)).selectExpr(
-        "endpoint", "_start + item_index AS pos", "page_no", "item_index", "element", "record"
-    )
-    return Extraction(report.drop("_end"), records)
-
-
-def land_records(records: DataFrame, folder: str) -> None:
-    """Write extracted records to a new folder as JSON Lines that keep `pos`, one subfolder per endpoint."""
-    identified = records.withColumn("record_id", as_integer(member("element", "id")))
-    identified.drop("element").write.partitionBy("endpoint").json(folder)
+    starts = report.where("records > 0").selectExpr(*_RESPONSE, "_end - records AS first_pos")
+    return Extraction(report.drop("_end"), distinct_responses(responses).join(starts, _RESPONSE))
 
 
 def read_landed_records(spark: SparkSession, folder: str) -> DataFrame:

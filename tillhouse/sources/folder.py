@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.schemas import INPUTS, TABLES
 from tillhouse.star import StarSchema
 
-_SCHEMAS = {**INPUTS, **{spec.name: spec.ddl for spec in TABLES}}
+SCHEMAS = {**INPUTS, **{spec.name: spec.ddl for spec in TABLES}}
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -16,7 +16,7 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Scan a warehouse or input table with its declared schema."""
-    return spark.read.schema(_SCHEMAS[name]).parquet(table_path(data_dir, name))
+    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
 def read_star(spark: SparkSession, data_dir: str) -> StarSchema:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.scratch import scratch_path
 from tillhouse.sources.api import RecordedApi
-from tillhouse.sources.extract import extract, land_records, page_report, read_landed_records
+from tillhouse.sources.extract import extract, page_report, read_landed_records
 from tillhouse.sources.folder import read_table
 
 
@@ -12,7 +12,7 @@ def extract_endpoint_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fetch every page with retries, land each endpoint's records as JSON files, and read them back."""
     api = RecordedApi(read_table(spark, data_dir, "api_responses"))
     landing = scratch_path(spark, "landing")
-    land_records(extract(api, api.pages()).records, landing)
+    extract(api, api.pages()).land(landing)
     return read_landed_records(spark, landing)
 
 

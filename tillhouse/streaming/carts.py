@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.operators.constraints import accepted, rejected
+from tillhouse.operators.constraints import accepted, reject, rejected
 from tillhouse.schemas import QUARANTINE
 from tillhouse.sources.table import Table, WriteId, write_in_order
 from tillhouse.star import StarSchema
@@ -30,16 +30,14 @@ class CartFacts(StreamJob):
         self.quarantine = Table(spark, f"{folder}/quarantine", QUARANTINE)
 
     def store(self, batch: DataFrame, write_id: WriteId) -> None:
-        carts = look_up_users(batch, self.star.users).selectExpr(
-            "*",
-            "CASE WHEN id IS NULL THEN 'missing cart id' WHEN user_key IS NULL THEN 'unknown user' END AS reason",
-            "to_json(struct(*)) AS record",
+        carts = reject(
+            look_up_users(batch, self.star.users),
+            F.expr("CASE WHEN id IS NULL THEN 'missing cart id' WHEN user_key IS NULL THEN 'unknown user' END"),
         )
         orders = accepted(carts).selectExpr("pos", "id AS order_id", "user_key", "date(placed_at) AS order_date", "products")
-        items = look_up_products(cart_items(with_discounts(orders)), self.star.products).selectExpr(
-            "*",
-            "CASE WHEN product_key IS NULL THEN 'unknown product' WHEN unit_price IS NULL THEN 'no price' END AS reason",
-            "to_json(struct(*)) AS record",
+        items = reject(
+            look_up_products(cart_items(with_discounts(orders)), self.star.products),
+            F.expr("CASE WHEN product_key IS NULL THEN 'unknown product' WHEN unit_price IS NULL THEN 'no price' END"),
         )
         dropped = rejected(carts, "carts").union(rejected(items, "items"))
         lines = price_lines(accepted(items))

@@ -1,12 +1,12 @@
 """What all streaming jobs share: exactly-once writes, and replaying a stored table as a stream."""
 
 from abc import ABC, abstractmethod
-from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tillhouse.files import FileSystem
 from tillhouse.scratch import scratch_path, scratch_scope
 from tillhouse.sources.table import Mode, Table, WriteId
 
@@ -74,11 +74,12 @@ def replay(job: StreamJob, rows: DataFrame, position: str, batches: int = 3) ->
     The job is stopped after each slice and started again from its stored progress, as on a schedule.
     """
     spark = rows.sparkSession
-    inbox = scratch_path(spark, "inbox")
-    fractions = [index / batches for index in range(1, batches)]
-    cuts = rows.agg(F.percentile_approx(position, fractions)).first()[0] if fractions else None
-    for low, high in pairwise([None, *sorted(set(cuts or ())), None]):
-        within = F.lit(True) if low is None else F.col(position) > low
-        rows.where(within if high is None else within & (F.col(position) <= high)).write.parquet(inbox, "append")
-        job.start(spark.readStream.schema(rows.schema).parquet(inbox)).awaitTermination()
+    folder = scratch_path(spark, "replay")
+    files = FileSystem(spark, folder)
+    ends = rows.agg(F.percentile_approx(position, [(index + 1) / batches for index in range(batches)])).first()[0]
+    slice_no = sum(((F.col(position) > end).cast("int") for end in ends or ()), F.lit(0))
+    rows.withColumn("slice", F.format_string("%06d", slice_no)).write.parquet(f"{folder}/due", partitionBy="slice")
+    for index, name in enumerate(name for name in files.names(f"{folder}/due") if name.startswith("slice=")):
+        files.move(f"{folder}/due/{name}", f"{folder}/inbox/{index}")
+        job.start(spark.readStream.schema(rows.schema).parquet(f"{folder}/inbox/*")).awaitTermination()
     return job.result()

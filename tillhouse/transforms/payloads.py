@@ -1,6 +1,6 @@
 """Flattening loosely typed JSON from the API.
 
-Each function takes rows with an `element` (variant) and its `record` (text), and keeps their other columns.
+Each function takes rows with an `element` (variant) and keeps their other columns.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -9,84 +9,79 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import utc_timestamp
 from tillhouse.functions.text import normalize_email
 from tillhouse.functions.variants import (
-    as_filled_text,
     as_integer,
-    as_loose_number,
-    as_number,
-    as_text,
-    is_missing,
+    filled_text_at,
+    integer_at,
     is_object,
-    member,
+    loose_number_at,
+    number_at,
+    objects_at,
+    raw_text_at,
+    text_at,
 )
+from tillhouse.operators.constraints import reject
 from tillhouse.transforms.dimensions import clean_products
 
-
-def _field(path: str) -> Column:
-    return member("element", path)
-
-
-def _with_reason(parsed: DataFrame, id_column: str, unreadable: dict[str, Column]) -> DataFrame:
-    without_id = F.when(is_object(F.col("element")), f"missing {id_column}").otherwise("not an object")
-    reason = F.when(F.isnull(id_column), without_id)
-    for name, is_given in unreadable.items():
-        reason = reason.when(F.isnull(name) & is_given, f"unreadable {name}")
-    return parsed.withColumn("reason", reason).fillna(0.0, list(unreadable)).drop("element")
+_COORDINATES = {"lat": "address.geolocation.lat", "lng": "address.geolocation.long"}
 
 
 def parse_users(elements: DataFrame) -> DataFrame:
     """Screened users, at any length and unrounded. Absent text is ''; an explicit null stays null except in email."""
-    lat, lng = _field("address.geolocation.lat"), _field("address.geolocation.long")
     parsed = elements.withColumns(
         {
-            "user_id": as_integer(_field("id")),
-            "username": as_text(_field("username")),
-            "email": normalize_email(as_filled_text(_field("email"))),
-            "first_name": as_text(_field("name.firstname")),
-            "last_name": as_text(_field("name.lastname")),
-            "phone": as_text(_field("phone")),
-            "city": as_text(_field("address.city")),
-            "street": as_text(_field("address.street")),
-            "zipcode": as_text(_field("address.zipcode")),
-            "lat": as_loose_number(lat),
-            "lng": as_loose_number(lng),
+            "user_id": integer_at("element", "id"),
+            "username": text_at("element", "username"),
+            "email": normalize_email(filled_text_at("element", "email")),
+            "first_name": text_at("element", "name.firstname"),
+            "last_name": text_at("element", "name.lastname"),
+            "phone": text_at("element", "phone"),
+            "city": text_at("element", "address.city"),
+            "street": text_at("element", "address.street"),
+            "zipcode": text_at("element", "address.zipcode"),
+            **{name: loose_number_at("element", path) for name, path in _COORDINATES.items()},
         }
     )
-    return _with_reason(parsed, "user_id", {"lat": as_filled_text(lat) != "", "lng": as_filled_text(lng) != ""})
+    given = {name: filled_text_at("element", path) != "" for name, path in _COORDINATES.items()}
+    return _screen(parsed, "user_id", given)
 
 
 def parse_products(elements: DataFrame) -> DataFrame:
     """Screened products, without column limits. A price may be quoted, and is 0 if absent or null."""
-    price = _field("price")
     parsed = elements.withColumns(
         {
-            "product_id": as_integer(_field("id")),
-            "title": as_text(_field("title")),
-            "price": as_loose_number(price),
-            "category": as_filled_text(_field("category")),
-            "description": as_filled_text(_field("description")),
-            "image_url": as_text(_field("image")),
-            "rating": as_number(_field("rating.rate")),
-            "rating_count": as_number(_field("rating.count")).try_cast("int"),
+            "product_id": integer_at("element", "id"),
+            "title": text_at("element", "title"),
+            "price": loose_number_at("element", "price"),
+            "category": filled_text_at("element", "category"),
+            "description": filled_text_at("element", "description"),
+            "image_url": text_at("element", "image"),
+            "rating": number_at("element", "rating.rate"),
+            "rating_count": number_at("element", "rating.count").try_cast("int"),
         }
     )
-    return clean_products(_with_reason(parsed, "product_id", {"price": ~is_missing(price)}))
+    return clean_products(_screen(parsed, "product_id", {"price": F.isnotnull(raw_text_at("element", "price"))}))
 
 
 def parse_carts(elements: DataFrame) -> DataFrame:
     """The elements that are objects, in the shape of the cart feed. Ids and quantities are null unless integers."""
 
-    def item(value: Column) -> Column:
-        return F.struct(
-            as_integer(member(value, "productId")).alias("product_id"),
-            as_integer(member(value, "quantity")).alias("quantity"),
-        )
+    def typed(item: Column) -> Column:
+        return F.struct(as_integer(item["productId"]).alias("product_id"), as_integer(item["quantity"]).alias("quantity"))
 
-    carts = elements.where(is_object(F.col("element"))).withColumns(
+    carts = elements.where(is_object("element")).withColumns(
         {
-            "id": as_integer(_field("id")),
-            "user_id": as_integer(_field("userId")),
-            "placed_at": utc_timestamp(_field("date").cast("string")),
-            "products": F.transform(_field("products").try_cast("array<variant>"), item),
+            "id": integer_at("element", "id"),
+            "user_id": integer_at("element", "userId"),
+            "placed_at": utc_timestamp(raw_text_at("element", "date")),
+            "products": F.transform(objects_at("element", "products", "productId", "quantity"), typed),
         }
     )
-    return carts.drop("element", "record")
+    return carts.drop("element")
+
+
+def _screen(parsed: DataFrame, id_column: str, numbers_given: dict[str, Column]) -> DataFrame:
+    """Reject rows without an id, and those with a number that is given but unreadable. One that isn't given is 0."""
+    without_id = F.when(is_object("element"), f"missing {id_column}").otherwise("not an object")
+    unreadable = (F.when(F.isnull(name) & given, f"unreadable {name}") for name, given in numbers_given.items())
+    checked = reject(parsed.selectExpr("*", "element AS record"), F.when(F.isnull(id_column), without_id), *unreadable)
+    return checked.fillna(0.0, list(numbers_given)).drop("element")
