@@ -43,6 +43,11 @@ def empty_dir(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) ->
     return write_data_folder(tmp_path_factory.mktemp("empty"), {})
 
 
+@pytest.fixture(params=["ordinary", "odd"])
+def any_dir(request: pytest.FixtureRequest, data_root: str, odd_dir: str) -> str:
+    return odd_dir if request.param == "odd" else f"{data_root}/sf0.01"
+
+
 @pytest.fixture
 def like_a_cluster(spark: SparkSession) -> Iterator[None]:
     with session_settings(spark, CLUSTER_LIKE):

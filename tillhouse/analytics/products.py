@@ -123,3 +123,20 @@ def price_elasticity(star: StarSchema) -> DataFrame:
         )
         .selectExpr("category", "lines", "elasticity", "centre_y - elasticity * centre_x AS intercept")
     )
+
+
+def return_rates(star: StarSchema) -> DataFrame:
+    """Each sold product's returned units (negative quantities) per unit bought, next to its category's rate."""
+    per_product = star.facts.groupBy("product_key").agg(
+        F.expr("sum(greatest(quantity, 0)) AS units_bought"), F.expr("-sum(least(quantity, 0)) AS units_returned")
+    )
+    products = star.with_product(per_product, "product_id", "category")
+    usual = products.groupBy("category").agg(F.expr("try_divide(sum(units_returned), sum(units_bought)) AS category_rate"))
+    return join_back(products, usual, ["category"]).selectExpr(
+        "product_id",
+        "category",
+        "units_bought",
+        "units_returned",
+        "try_divide(units_returned, units_bought) AS return_rate",
+        "category_rate",
+    )

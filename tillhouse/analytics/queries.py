@@ -100,3 +100,13 @@ def approx_order_value_quantiles(spark: SparkSession, data_dir: str) -> DataFram
 def approx_best_sellers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The products on at least one in 200 order lines, with estimated counts."""
     return estimates.best_sellers(read_star(spark, data_dir).facts)
+
+
+def product_return_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each product is returned, compared with its category."""
+    return products.return_rates(read_star(spark, data_dir))
+
+
+def revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each category's yearly change in revenue, split into volume, price and product range."""
+    return decimals_as_doubles(trends.revenue_bridge(read_star(spark, data_dir)))

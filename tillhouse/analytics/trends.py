@@ -65,3 +65,40 @@ def rollup(star: StarSchema) -> DataFrame:
         totals={"units": F.sum("quantity"), "revenue": money_sum("revenue")},
         subtotals=True,
     )
+
+
+def revenue_bridge(star: StarSchema) -> DataFrame:
+    """Split each category's change in revenue from the year before into three effects that add up to it.
+
+    For products sold in both years, `volume_effect` values the extra units at the earlier mean price,
+    and `price_effect` is the rest. `range_effect` comes from products sold in only one of the years.
+    Returns are left out.
+    """
+    sales = (
+        star.facts.where("quantity > 0 AND revenue IS NOT NULL AND order_date IS NOT NULL")
+        .groupBy("product_key", F.expr("year(order_date) AS sold_in"))
+        .agg(F.expr("sum(quantity) AS units"), money_sum("revenue").alias("revenue"))
+    )
+    # Each year's sales appear twice: in their own year, and as the base of the next.
+    paired = (
+        sales.selectExpr("*", "explode(array(sold_in, sold_in + 1)) AS year")
+        .groupBy("product_key", "year")
+        .agg(
+            F.expr("sum(IF(year = sold_in, revenue, 0)) AS now"),
+            F.expr("sum(IF(year = sold_in, 0, revenue)) AS prior"),
+            F.expr("max(IF(year = sold_in, units, NULL)) / max(IF(year = sold_in, NULL, units)) AS growth"),
+        )
+    )
+    return (
+        star.with_product(paired, "category")
+        .groupBy("category", "year")
+        .agg(
+            F.expr("sum(prior) AS prior_revenue"),
+            F.expr("sum(now) AS revenue"),
+            F.expr("sum(prior * (growth - 1)) AS volume_effect"),
+            F.expr("sum(now - prior * growth) AS price_effect"),
+            F.expr("sum(IF(growth IS NULL, now - prior, 0)) AS range_effect"),
+        )
+        .where("prior_revenue != 0 AND revenue != 0")
+        .fillna(0, ["volume_effect", "price_effect"])
+    )

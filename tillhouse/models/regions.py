@@ -31,7 +31,8 @@ def region_centres(customers: DataFrame, regions: int = 8) -> list[tuple[float,
         .sortWithinPartitions("lat", "lng")
         .select(array_to_vector(F.array("lat", "lng")).alias("features"), "count")
     )
-    model = KMeans(k=regions, weightCol="count", seed=_SEED, maxIter=300).fit(points)
+    # The default solver fails when there are fewer distinct points than regions.
+    model = KMeans(k=regions, weightCol="count", seed=_SEED, maxIter=300, solver="row").fit(points)
     return sorted((round(float(lat), 6), round(float(lng), 6)) for lat, lng in model.clusterCenters())
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.amounts import discount_amount
+from tillhouse.functions.amounts import discount_amount, money_sum
 from tillhouse.schemas import FACT_ORDERS
 
 
@@ -43,3 +43,26 @@ def repeated_lines(facts: DataFrame) -> DataFrame:
             "revenue * (copies - 1) AS surplus_revenue",
         )
     )
+
+
+def conflicting_orders(facts: DataFrame) -> DataFrame:
+    """Order ids that stand for several purchases, each a customer on a day, which the reports count as one order.
+
+    Every load numbers its orders from 1, so appending a second load causes this.
+    """
+    purchases = (
+        facts.where("order_id IS NOT NULL AND user_key IS NOT NULL AND order_date IS NOT NULL")
+        .groupBy("order_id", "user_key", "order_date")
+        .agg(money_sum("revenue").alias("revenue"))
+    )
+    return (
+        purchases.groupBy("order_id")
+        .agg(
+            F.expr("count(*) AS purchases"),
+            F.expr("min(user_key) != max(user_key) AS several_customers"),
+            F.expr("min(order_date) AS first_date"),
+            F.expr("max(order_date) AS last_date"),
+            F.expr("sum(revenue) AS revenue"),
+        )
+        .where("purchases > 1")
+    )

@@ -63,3 +63,13 @@ def repeated_fact_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def payload_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every JSON path and type in the recorded responses, counted."""
     return drift.field_profile(read_table(spark, data_dir, "api_responses"))
+
+
+def order_id_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored order ids that were used for more than one customer or day."""
+    return decimals_as_doubles(audits.conflicting_orders(read_table(spark, data_dir, "fact_orders")))
+
+
+def cart_arrival_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per month, the carts that arrived days or weeks after they were placed, or before."""
+    return checks.arrival_delays(read_table(spark, data_dir, "raw_carts"))

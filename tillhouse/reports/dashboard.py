@@ -53,12 +53,16 @@ DISPLAY_LABELS = {
     },
 }
 
+_DISPLAY_RANKING = {"category_performance": "revenue", "product_ranking": "revenue", "customer_values": "lifetime_value"}
+
 _LISTING = ("title", "category", "price", "rating", "rating_count")
 
 
 def labelled(dataset: DataFrame, name: str) -> DataFrame:
-    """The display table of a dataset in `DISPLAY_LABELS`."""
+    """The display table of a dataset in `DISPLAY_LABELS`. It is ranked again, as files are read back in any order."""
     labels = DISPLAY_LABELS[name]
+    if name in _DISPLAY_RANKING:
+        dataset = dataset.orderBy(F.desc_nulls_first(_DISPLAY_RANKING[name]))
     return dataset.select(*labels).toDF(*labels.values())
 
 

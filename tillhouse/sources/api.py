@@ -135,6 +135,18 @@ class RecordedApi:
     responses: DataFrame
     policy: RetryPolicy = RetryPolicy()
 
+    @classmethod
+    def from_files(cls, spark: SparkSession, folder: str) -> "RecordedApi":
+        """Answer from saved bodies, one JSON array per file `<folder>/<endpoint>/<page number>.json`."""
+        responses = spark.read.text(f"{folder}/*/*.json", wholetext=True).selectExpr(
+            "concat('/', element_at(split(_metadata.file_path, '/'), -2)) AS endpoint",
+            "bigint(substring_index(_metadata.file_name, '.', 1)) AS page_no",
+            "1L AS response_id",
+            "200 AS status",
+            "value AS body",
+        )
+        return cls(responses)
+
     def pages(self) -> DataFrame:
         return self.responses.select(PAGE).distinct()
 

@@ -62,10 +62,14 @@ class Table:
             "writers": {},
         }
 
+    def exists(self) -> bool:
+        return self._latest()["number"] >= 0
+
     def create(self, starting_from: Sequence[str] = ()) -> "Table":
         """Create the table unless it exists. It can start as a copy of Parquet paths, which it only reads."""
-        if self._latest()["number"] < 0:
-            self._publish({**self._empty, "folders": list(starting_from)})
+        if not self.exists():
+            originals = [FileSystem(self.spark, path).qualify(path) for path in starting_from]
+            self._publish({**self._empty, "folders": originals})
         return self
 
     def read(self) -> DataFrame:

@@ -1,5 +1,7 @@
 """Jobs on the stream of carts."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +17,10 @@ LATE_AFTER_HOURS = 24
 
 
 class CartFacts(StreamJob):
-    """Appends a priced line for every item of every arriving cart, and quarantines the carts and items it drops."""
+    """Appends a priced line for every item of every arriving cart, and quarantines the carts and items it drops.
+
+    `open_star`, such as a warehouse's `star` method, is called for each batch to see the current dimensions.
+    """
 
     _LINES = """
         pos bigint, item_index int, order_id bigint, user_key bigint, product_key bigint, order_date date,
@@ -23,20 +28,21 @@ class CartFacts(StreamJob):
         net_price decimal(10,2), revenue decimal(20,2)
     """
 
-    def __init__(self, spark: SparkSession, folder: str, star: StarSchema):
+    def __init__(self, spark: SparkSession, folder: str, open_star: Callable[[], StarSchema]):
         super().__init__(spark, folder)
-        self.star = star
+        self.open_star = open_star
         self.lines = Table(spark, f"{folder}/lines", self._LINES)
         self.quarantine = Table(spark, f"{folder}/quarantine", QUARANTINE)
 
     def store(self, batch: DataFrame, write_id: WriteId) -> None:
+        star = self.open_star()
         carts = reject(
-            look_up_users(batch, self.star.users),
+            look_up_users(batch, star.users),
             F.expr("CASE WHEN id IS NULL THEN 'missing cart id' WHEN user_key IS NULL THEN 'unknown user' END"),
         )
         orders = accepted(carts).selectExpr("pos", "id AS order_id", "user_key", "date(placed_at) AS order_date", "products")
         items = reject(
-            look_up_products(cart_items(with_discounts(orders)), self.star.products),
+            look_up_products(cart_items(with_discounts(orders)), star.products),
             F.expr("CASE WHEN product_key IS NULL THEN 'unknown product' WHEN unit_price IS NULL THEN 'no price' END"),
         )
         dropped = rejected(carts, "carts").union(rejected(items, "items"))
@@ -134,9 +140,9 @@ class DailyCategorySales(StreamJob):
     _MEASURES = ("lines", "units", "gross_amount", "late_lines")
     _SALES = "sale_date date, category string, lines bigint, units bigint, gross_amount decimal(38,2), late_lines bigint"
 
-    def __init__(self, spark: SparkSession, folder: str, dim_product: DataFrame):
+    def __init__(self, spark: SparkSession, folder: str, open_star: Callable[[], StarSchema]):
         super().__init__(spark, folder)
-        self.prices = dim_product.where("price IS NOT NULL").select("product_id", "category", "price")
+        self.open_star = open_star
         self.sales = Table(spark, f"{folder}/sales", self._SALES, keys=self._KEYS)
 
     def store(self, batch: DataFrame, write_id: WriteId) -> None:
@@ -148,7 +154,7 @@ class DailyCategorySales(StreamJob):
                 F.expr("sum(quantity) AS units"),
                 F.expr(f"count_if(fetched_at > placed_at + INTERVAL {LATE_AFTER_HOURS} HOURS) AS late_lines"),
             )
-            .join(self.prices, "product_id")
+            .join(self.open_star().products.where("price IS NOT NULL"), "product_id")
             .selectExpr(*self._KEYS, "lines", "units", "price * units AS gross_amount", "late_lines", "true AS changed")
         )
         totals = (

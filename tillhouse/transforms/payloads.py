@@ -22,6 +22,8 @@ from tillhouse.functions.variants import (
 from tillhouse.operators.constraints import reject
 from tillhouse.transforms.dimensions import clean_products
 
+NOT_AN_OBJECT = "not an object"
+
 _COORDINATES = {"lat": "address.geolocation.lat", "lng": "address.geolocation.long"}
 
 
@@ -63,12 +65,12 @@ def parse_products(elements: DataFrame) -> DataFrame:
 
 
 def parse_carts(elements: DataFrame) -> DataFrame:
-    """The elements that are objects, in the shape of the cart feed. Ids and quantities are null unless integers."""
+    """Screened carts in the shape of the cart feed. Ids and quantities are null unless they are integers."""
 
     def typed(item: Column) -> Column:
         return F.struct(as_integer(item["productId"]).alias("product_id"), as_integer(item["quantity"]).alias("quantity"))
 
-    carts = elements.where(is_object("element")).withColumns(
+    carts = elements.withColumns(
         {
             "id": integer_at("element", "id"),
             "user_id": integer_at("element", "userId"),
@@ -76,12 +78,12 @@ def parse_carts(elements: DataFrame) -> DataFrame:
             "products": F.transform(objects_at("element", "products", "productId", "quantity"), typed),
         }
     )
-    return carts.drop("element")
+    return reject(carts.selectExpr("*", "element AS record"), F.when(~is_object("element"), NOT_AN_OBJECT)).drop("element")
 
 
 def _screen(parsed: DataFrame, id_column: str, numbers_given: dict[str, Column]) -> DataFrame:
     """Reject rows without an id, and those with a number that is given but unreadable. One that isn't given is 0."""
-    without_id = F.when(is_object("element"), f"missing {id_column}").otherwise("not an object")
+    without_id = F.when(is_object("element"), f"missing {id_column}").otherwise(NOT_AN_OBJECT)
     unreadable = (F.when(F.isnull(name) & given, f"unreadable {name}") for name, given in numbers_given.items())
     checked = reject(parsed.selectExpr("*", "element AS record"), F.when(F.isnull(id_column), without_id), *unreadable)
     return checked.fillna(0.0, list(numbers_given)).drop("element")
