@@ -5,8 +5,8 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests.odd_shop import OddShop
-from tests.support import CLUSTER_LIKE, session_settings, write_data_folder
-from tillhouse.session import build_session
+from tests.support import CLUSTER_LIKE, write_data_folder
+from tillhouse.session import build_session, session_settings
 
 
 @pytest.fixture(scope="session")

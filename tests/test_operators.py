@@ -4,7 +4,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, final_plan, frame, session_settings
+from tests.support import assert_same_rows, final_plan, frame
 from tillhouse.operators.asof import as_of_join
 from tillhouse.operators.components import component_roots
 from tillhouse.operators.constraints import accepted, conform, reject_orphans, rejected
@@ -13,6 +13,7 @@ from tillhouse.operators.merge import upsert, with_actions
 from tillhouse.operators.ordering import EVERY_ROW, number_rows, with_running
 from tillhouse.operators.summary import summarize
 from tillhouse.schemas import TableSpec
+from tillhouse.session import session_settings
 
 pytestmark = pytest.mark.usefixtures("like_a_cluster")
 
@@ -35,8 +36,9 @@ def events(spark):
     return frame(spark, "key string, at bigint, value int", rows)
 
 
-def test_sequences_are_gapless_and_ordered(events):
-    numbered = number_rows(events, ["at"], every=EVERY_ROW, positive="value > 0")
+@pytest.mark.parametrize("dense_up_to", [None, 599**5])
+def test_sequences_are_gapless_and_ordered(events, dense_up_to):
+    numbered = number_rows(events, ["at"], {"every": EVERY_ROW, "positive": "value > 0"}, dense_up_to)
     expected = events.selectExpr(
         "*", "row_number() OVER (ORDER BY at)", "IF(value > 0, count_if(value > 0) OVER (ORDER BY at), NULL)"
     )
@@ -45,7 +47,7 @@ def test_sequences_are_gapless_and_ordered(events):
 
 
 def test_identical_rows_get_distinct_numbers_without_an_order(spark):
-    numbered = number_rows(spark.range(100, numPartitions=7).selectExpr("1 AS same"), [], number=EVERY_ROW)
+    numbered = number_rows(spark.range(100, numPartitions=7).selectExpr("1 AS same"), [], {"number": EVERY_ROW})
     assert sorted(row.number for row in numbered.rows.collect()) == list(range(1, 101))
 
 

@@ -4,10 +4,11 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from tests.support import CLUSTER_LIKE, assert_same_rows, session_settings, sql_result
+from tests.support import CLUSTER_LIKE, assert_same_rows, sql_result
 from tillhouse.catalog import all_queries
 from tillhouse.plain_sql import has_statement
 from tillhouse.plans.load import LoadError
+from tillhouse.session import session_settings
 
 QUERIES = all_queries()
 NEED_RECORDS = {

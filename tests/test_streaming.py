@@ -10,8 +10,8 @@ from tillhouse.sources.table import PendingWrite
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.carts import CartFacts, CartSessions, CartVersions, DailyCategorySales
 from tillhouse.streaming.customers import CustomerValues, UserUpserts
-from tillhouse.streaming.job import replay
 from tillhouse.streaming.prices import PriceChanges
+from tillhouse.streaming.replay import replay
 from tillhouse.streaming.responses import ResponseIngest
 
 # Each job's input, and which of its rows arrive in the first of two batches. Where order doesn't matter it is mixed up.

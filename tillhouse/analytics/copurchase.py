@@ -43,21 +43,26 @@ def copurchase_rank(baskets: Baskets, iterations: int = 20, damping: float = 0.8
     products = materialize(_network_products(baskets, pairs), "network")
     size = max(products.count(), 1)
     routes = join_back(_routes(baskets, pairs), products.drop("partners"), ["product_key"])
-    routes = materialize(routes.withColumn("share", F.expr("together / weight")).drop("together", "weight"), "routes")
+    routes = routes.withColumn("share", F.expr("together / weight")).drop("together", "weight")
+    scores_are_small = size <= MAX_BROADCAST_SCORES
+    if scores_are_small:
+        # With the scores sent to routes that lie by destination, an iteration needs no shuffle.
+        routes = routes.repartition(*routes.drop("product_key", "share").columns)
 
     scores = products.selectExpr("product_key", f"1 / {size} AS score")
-    for iteration in range(1, iterations + 1):
-        if size <= MAX_BROADCAST_SCORES:
-            flows = routes.join(F.broadcast(scores), "product_key")
-        else:
-            flows = join_back(routes, scores, ["product_key"])
-        scores = (
-            _delivered(baskets, flows)
-            .groupBy("product_key")
-            .agg(F.expr(f"{(1 - damping) / size}D + {damping}D * sum(flow) AS score"))
-        )
-        if iteration % _ITERATIONS_PER_CHECKPOINT == 0:
-            scores = materialize(scores, "scores")
+    routes.persist()
+    try:
+        for remaining in reversed(range(iterations)):
+            if scores_are_small:
+                flows = routes.join(F.broadcast(scores), "product_key")
+            else:
+                flows = join_back(routes, scores, ["product_key"])
+            new_score = F.expr(f"{(1 - damping) / size}D + {damping}D * sum(flow) AS score")
+            scores = _delivered(baskets, flows).groupBy("product_key").agg(new_score)
+            if remaining % _ITERATIONS_PER_CHECKPOINT == 0:
+                scores = materialize(scores, "scores")
+    finally:
+        routes.unpersist()
     return products.join(scores, "product_key").select("product_key", "partners", "score")
 
 

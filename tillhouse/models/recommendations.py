@@ -30,13 +30,13 @@ def recommend(lines: DataFrame, count: int = 10) -> DataFrame:
     purchases = number_rows(
         first_bought.withColumn("shuffled", F.xxhash64("user_key", "product_key")),
         ["user_key", "first_bought", "shuffled", "product_key"],
-        step=EVERY_ROW,
+        {"step": EVERY_ROW},
     )
     owned = purchases.rows.select("user_key", "product_key")
     shares = owned.groupBy("product_key").agg(
         F.expr(f"count(*) / {purchases.counts['step']} AS share"), F.expr("-count(*) AS falling")
     )
-    popular = number_rows(shares, ["falling", "product_key"], rank=EVERY_ROW)
+    popular = number_rows(shares, ["falling", "product_key"], {"rank": EVERY_ROW})
     customers = owned.groupBy("user_key").agg(F.expr("count(*) AS bought"))
 
     purchase_weights = join_back(owned, customers, ["user_key"])

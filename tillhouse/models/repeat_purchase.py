@@ -1,9 +1,9 @@
 """The chance that a customer buys again."""
 
-from datetime import date, timedelta
+from datetime import date
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,27 +30,29 @@ def repeat_scores(facts: DataFrame, cutoff: date, horizon_days: int = HORIZON_DA
     A logistic regression learns from the customers as they stood one horizon earlier, whose outcomes
     were known by the cutoff. Without both outcomes to learn from, everyone gets the observed rate.
     """
-    visits = materialize(customer_lines(facts).select("user_key", "order_date").distinct(), "visits")
-    examples = materialize(_standing(visits, cutoff - timedelta(horizon_days), horizon_days), "examples")
-    customers = _standing(visits, cutoff, horizon_days)
+    standings = materialize(_standings(facts, cutoff, horizon_days), "standings")
+    standings = standings.withColumn("features", array_to_vector(F.expr(f"array({', '.join(_FEATURES)})")))
+    examples = standings.where("days_earlier > 0").selectExpr("features", "double(bought_again) AS label")
+    customers = standings.where("days_earlier = 0")
 
-    total, returned = examples.selectExpr("count(*)", "count_if(bought_again)").first()
+    total, returned = examples.selectExpr("count(*)", "count_if(label = 1)").first()
     if 0 < returned < total:
-        features = array_to_vector(F.expr(f"array({', '.join(_FEATURES)})"))
-        training = examples.select(features.alias("features"), F.expr("double(bought_again) AS label"))
-        model = LogisticRegression(regParam=0.01, tol=1e-4).fit(training)
-        scored = model.transform(customers.withColumn("features", features))
-        scored = scored.withColumn("probability", vector_to_array("probability")[1])
+        regression = GeneralizedLinearRegression(family="binomial", regParam=0.01, tol=1e-3, predictionCol="probability")
+        scored = regression.fit(examples).transform(customers)
     else:
         scored = customers.withColumn("probability", F.lit((returned + 1) / (total + 2)))
     return scored.select("user_key", "recency_days", "probability", "bought_again")
 
 
-def _standing(visits: DataFrame, day: date, horizon_days: int) -> DataFrame:
-    """Each customer's history as it was on a day, and whether they bought within the horizon after it."""
+def _standings(facts: DataFrame, cutoff: date, horizon_days: int) -> DataFrame:
+    """Each customer's history at the cutoff and one horizon earlier, and whether they bought in the horizon after."""
     return (
-        visits.selectExpr("user_key", f"datediff(DATE'{day}', order_date) AS age")
-        .groupBy("user_key")
+        customer_lines(facts)
+        .select("user_key", "order_date")
+        .distinct()
+        .selectExpr("*", f"explode(array(0, {horizon_days})) AS days_earlier")
+        .selectExpr("*", f"datediff(DATE'{cutoff}', order_date) - days_earlier AS age")
+        .groupBy("user_key", "days_earlier")
         .agg(
             F.expr("min(IF(age >= 0, age, NULL)) AS recency_days"),
             F.expr("max(age) AS tenure_days"),

@@ -1,5 +1,7 @@
 """Merging incoming rows into stored ones, with the keys that a database would generate."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,9 +20,11 @@ def missing_rows(stored: DataFrame, incoming: DataFrame, key: str) -> DataFrame:
     return incoming.join(stored.select(key), key, "left_anti")
 
 
-def with_generated_keys(rows: DataFrame, key: str, after: int, order_by: list[str]) -> DataFrame:
-    """Give the accepted ones of screened rows the gapless keys that follow `after`."""
-    numbered = number_rows(without_accepted_records(rows), order_by, **{key: "reason IS NULL"}).rows
+def with_generated_keys(
+    rows: DataFrame, key: str, after: int, order_by: Sequence[str] = (), dense_up_to: int | None = None
+) -> DataFrame:
+    """Give the accepted ones of screened rows the gapless keys that follow `after`, ordered as by `number_rows`."""
+    numbered = number_rows(without_accepted_records(rows), order_by, {key: "reason IS NULL"}, dense_up_to).rows
     return numbered.withColumn(key, F.expr(f"{key} + {after}"))
 
 
@@ -45,7 +49,8 @@ def changed_rows(stored: DataFrame, incoming: DataFrame, spec: TableSpec) -> Dat
         if name != spec.key
     ]
     changes = _beside_stored(incoming, stored, spec).where("action != 'unchanged'")
-    numbered = number_rows(changes.selectExpr("pos", f"_stored.{spec.key}", *values), ["pos"], _new=f"{spec.key} IS NULL")
+    changes = changes.selectExpr("pos", f"_stored.{spec.key}", *values)
+    numbered = number_rows(changes, ["pos"], {"_new": f"{spec.key} IS NULL"})
     last_key = highest_key(stored, spec.key) if numbered.counts["_new"] else 0
     return numbered.rows.withColumn(spec.key, F.expr(f"coalesce({spec.key}, _new + {last_key})")).select(*spec.columns)
 

@@ -17,28 +17,39 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.scratch import materialize
+from tillhouse.session import shuffle_partitions
 
 EVERY_ROW = "true"
 
+# Ranges that are hashed to partitions even out only if there are several per partition.
+_RANGES_PER_PARTITION = 8
+
 
 class Numbered(NamedTuple):
     rows: DataFrame
     counts: dict[str, int]
 
 
-def number_rows(rows: DataFrame, order_by: Sequence[str], **sequences: str) -> Numbered:
+def number_rows(
+    rows: DataFrame, order_by: Sequence[str], sequences: Mapping[str, str], dense_up_to: int | None = None
+) -> Numbered:
     """Add gapless sequences that count from 1, and tell how long each is.
 
-    Each keyword names a new column and gives the SQL condition of the rows it counts; other rows get
-    null. With an empty `order_by` the rows are numbered as they lie, which needs no shuffle.
+    `sequences` goes from a new column to the SQL condition of the rows it counts; other rows get null.
+    With an empty `order_by` the rows are numbered as they lie, which needs no shuffle. If the first sort
+    column runs evenly from 0 to a known `dense_up_to`, ranges are cut without a pass to sample the rows.
     """
-    ranged = rows.repartitionByRange(*order_by) if order_by else rows
+    if dense_up_to is None:
+        ranged = rows.repartitionByRange(*order_by) if order_by else rows
+        ranged = ranged.withColumn("_range", F.spark_partition_id())
+    else:
+        width = dense_up_to // (_RANGES_PER_PARTITION * shuffle_partitions(rows.sparkSession)) + 1
+        ranged = rows.withColumn("_range", F.expr(f"int({order_by[0]} DIV {width})")).repartition("_range")
     for name, condition in sequences.items():
-        counted_first = [] if condition == EVERY_ROW else [F.expr(f"({condition}) IS NOT TRUE")]
-        if counted_first or order_by:
-            ranged = ranged.sortWithinPartitions(*counted_first, *order_by)
+        counted_first = F.expr(f"_range * 2 + IF({condition}, 0, 1)")
+        ranged = ranged.sortWithinPartitions(counted_first, *order_by)
         ranged = ranged.withColumn(name, F.expr(f"IF({condition}, monotonically_increasing_id(), NULL)"))
-    ranged = materialize(ranged.withColumn("_range", F.spark_partition_id()), "numbered")
+    ranged = materialize(ranged, "numbered")
 
     extents = [F.expr(f"struct(min({name}) AS first, count({name}) AS size) AS {name}") for name in sequences]
     summaries = {row["_range"]: row for row in ranged.groupBy("_range").agg(*extents).collect()}

@@ -1,5 +1,8 @@
 """Jobs that keep customer tables current."""
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -61,7 +64,7 @@ class CustomerValues(AggregatingJob):
     def transform(self, stream: DataFrame) -> DataFrame:
         # Streams have no distinct count, so each order's first appearance joins the lines as a marker row.
         lines = stream.where("user_key IS NOT NULL")
-        new_orders = lines.where("order_id IS NOT NULL").select("user_key", "order_id").dropDuplicates()
+        new_orders = _first_appearances(lines.where("order_id IS NOT NULL").select("user_key", "order_id"))
         return (
             lines.drop("order_id")
             .unionByName(new_orders, allowMissingColumns=True)
@@ -74,3 +77,13 @@ class CustomerValues(AggregatingJob):
                 F.expr("max(order_date) AS last_order"),
             )
         )
+
+
+def _first_appearances(stream: DataFrame) -> DataFrame:
+    """Each distinct row once. A streaming `dropDuplicates` shuffles every copy, so tasks merge theirs first."""
+
+    def merge_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+
+    return stream.mapInArrow(merge_copies, stream.schema).dropDuplicates()

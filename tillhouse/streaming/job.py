@@ -1,15 +1,34 @@
-"""What all streaming jobs share: exactly-once writes, and replaying a stored table as a stream."""
+"""What all streaming jobs share: stored progress and exactly-once writes."""
 
+import threading
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.files import FileSystem
-from tillhouse.scratch import scratch_path, scratch_scope
+from tillhouse.scratch import scratch_scope
+from tillhouse.session import session_settings
 from tillhouse.sources.table import Mode, Table, WriteId
 
+# Without a watermark the state only grows, so on a cluster it belongs on disk and not in the heap.
+_CLUSTER_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+# On a mounted disk the default manager starts several processes per file, and Hadoop adds checksums anyway.
+_MOUNTED_DISK_SETTINGS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+}
+
+_starting = threading.Lock()
+
 
 class StreamJob(ABC):
     """A job that keeps its progress, and by default its tables, under `folder`.
@@ -24,11 +43,16 @@ class StreamJob(ABC):
         self.spark = spark
         self.folder = folder
 
-    def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Go on from the stored progress: at an interval such as '1 minute', or until all that has arrived is done."""
+    def start(self, stream: DataFrame, every: str | None = None, partitions: int | None = None) -> StreamingQuery:
+        """Go on from the stored progress: at an interval such as '1 minute', or until all that has arrived is done.
+
+        `partitions` replaces the session's number of shuffle partitions. State keeps that of the first start.
+        """
         writer = self.transform(stream).writeStream.outputMode(self.output_mode).foreachBatch(self._on_batch)
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-        return writer.option("checkpointLocation", f"{self.folder}/progress").start()
+        # A query takes a copy of the session's settings when it starts.
+        with _starting, session_settings(self.spark, self._settings(partitions)):
+            return writer.option("checkpointLocation", f"{self.folder}/progress").start()
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return stream
@@ -41,6 +65,13 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """What the job has produced from all batches so far."""
 
+    def _settings(self, partitions: int | None) -> dict[str, str]:
+        defaults = {} if self.spark.sparkContext.master.startswith("local") else dict(_CLUSTER_SETTINGS)
+        if FileSystem(self.spark, self.folder).qualify(self.folder).startswith("file:"):
+            defaults |= _MOUNTED_DISK_SETTINGS
+        settings = {name: self.spark.conf.get(name, None) or value for name, value in defaults.items()}
+        return settings | ({"spark.sql.shuffle.partitions": str(partitions)} if partitions else {})
+
     def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
         query_id = self.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
         with scratch_scope(self.spark):
@@ -66,20 +97,3 @@ class AggregatingJob(StreamJob):
 
     def result(self) -> DataFrame:
         return self.table.read()
-
-
-def replay(job: StreamJob, rows: DataFrame, position: str, batches: int = 3) -> DataFrame:
-    """Feed stored rows to a new job in consecutive slices of a numeric column, and return its result.
-
-    The job is stopped after each slice and started again from its stored progress, as on a schedule.
-    """
-    spark = rows.sparkSession
-    folder = scratch_path(spark, "replay")
-    files = FileSystem(spark, folder)
-    ends = rows.agg(F.percentile_approx(position, [(index + 1) / batches for index in range(batches)])).first()[0]
-    slice_no = sum(((F.col(position) > end).cast("int") for end in ends or ()), F.lit(0))
-    rows.withColumn("slice", F.format_string("%06d", slice_no)).write.parquet(f"{folder}/due", partitionBy="slice")
-    for index, name in enumerate(name for name in files.names(f"{folder}/due") if name.startswith("slice=")):
-        files.move(f"{folder}/due/{name}", f"{folder}/inbox/{index}")
-        job.start(spark.readStream.schema(rows.schema).parquet(f"{folder}/inbox/*")).awaitTermination()
-    return job.result()

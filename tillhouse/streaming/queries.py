@@ -3,6 +3,8 @@
 They write to scratch space and return their final result, with amounts as doubles.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.functions.amounts import decimals_as_doubles
@@ -11,8 +13,8 @@ from tillhouse.sources.folder import read_star, read_table
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.carts import CartFacts, CartSessions, CartVersions, DailyCategorySales
 from tillhouse.streaming.customers import CustomerValues, UserUpserts
-from tillhouse.streaming.job import replay
 from tillhouse.streaming.prices import PriceChanges
+from tillhouse.streaming.replay import replay
 from tillhouse.streaming.responses import ResponseIngest
 
 
@@ -24,7 +26,7 @@ def stream_response_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_cart_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn arriving carts into priced order lines against the stored dimensions."""
-    job = CartFacts(spark, scratch_path(spark, "cart_facts"), read_star(spark, data_dir))
+    job = CartFacts(spark, scratch_path(spark, "cart_facts"), partial(read_star, spark, data_dir))
     return decimals_as_doubles(replay(job, read_table(spark, data_dir, "raw_carts"), "pos"))
 
 
@@ -42,7 +44,7 @@ def stream_cart_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_daily_category_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep daily sales per category current as carts arrive."""
-    job = DailyCategorySales(spark, scratch_path(spark, "daily_sales"), read_table(spark, data_dir, "dim_product"))
+    job = DailyCategorySales(spark, scratch_path(spark, "daily_sales"), partial(read_star, spark, data_dir))
     return decimals_as_doubles(replay(job, read_table(spark, data_dir, "raw_carts"), "pos"))
 
 

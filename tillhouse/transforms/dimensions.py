@@ -79,5 +79,5 @@ def current_records(records: DataFrame, spec: TableSpec) -> DataFrame:
 
 def new_dimension(records: DataFrame, spec: TableSpec) -> DataFrame:
     """A dimension built from screened records alone, keyed from 1 in landing order."""
-    keyed = number_rows(current_records(records, spec), ["pos"], **{spec.key: EVERY_ROW})
+    keyed = number_rows(current_records(records, spec), ["pos"], {spec.key: EVERY_ROW})
     return keyed.rows.select(*spec.columns)

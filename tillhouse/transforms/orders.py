@@ -13,6 +13,7 @@ from tillhouse.functions.dates import date_key
 from tillhouse.operators.groups import join_back
 from tillhouse.operators.ordering import EVERY_ROW, number_rows
 from tillhouse.schemas import FACT_ORDERS
+from tillhouse.session import shuffle_partitions
 from tillhouse.transforms.calendar import FIRST_DAY, LAST_DAY
 
 # The equally likely discounts of an order, in percent, and the seed that picks among them.
@@ -82,7 +83,7 @@ def number_carts(carts: DataFrame, dim_user: DataFrame) -> NumberedCarts:
     known user takes up an order number, even if it has no items.
     """
     identified = look_up_users(carts.select("pos", *CART_CONTENT), dim_user)
-    numbered = number_rows(identified, ["pos"], cart_no=EVERY_ROW, order_no="user_key IS NOT NULL")
+    numbered = number_rows(identified, ["pos"], {"cart_no": EVERY_ROW, "order_no": "user_key IS NOT NULL"})
     orders = numbered.rows.where("user_key IS NOT NULL")
     originals = (
         orders.groupBy(*CART_CONTENT)
@@ -99,8 +100,8 @@ def replicate(rows: DataFrame, cycles: int) -> DataFrame:
     """Repeat every row with `cycle` from 0. Rows are spread out first, since few of them can become very many."""
     if cycles == 1:
         return rows.withColumn("cycle", F.lit(0))
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(partitions).selectExpr("*", f"explode(sequence(0, {cycles - 1})) AS cycle")
+    spread = rows.repartition(shuffle_partitions(rows.sparkSession))
+    return spread.selectExpr("*", f"explode(sequence(0, {cycles - 1})) AS cycle")
 
 
 def spread_over_history(rows: DataFrame, carts: NumberedCarts, history: OrderHistory) -> DataFrame:
