@@ -79,7 +79,8 @@ class OddShop:
         price = self.one(*map(Decimal, ["109.95", "2.50", "0", "-3.33", "99999999.99"]))
         category = self.one("Chef'S Tools", "Café & Tea", "Café & Tea ", "")
         rating = self.one(*map(Decimal, ["4.5", "1.1", "3.0"]))
-        return key, product_id, self.one("Mug", "mug", "", "🌿"), price, category, self.one("tea"), "", rating, self.one(7)
+        title = self.one("Mug", "mug", "", "🌿")
+        return key, product_id, title, price, category, self.one("tea"), "", rating, self.one(7)
 
     def line(self):
         day = _FIRST_DAY + timedelta(self.random.randrange(445))
@@ -113,7 +114,7 @@ class OddShop:
         }
         return {
             "id": self.skewed(_USER_IDS),
-            "email": self.one(" Ana@Mail.example\x1f", "1@mail.example", rare=[" " + "e" * 100, "e" * 101]),
+            "email": self.one("\u00a0Ana@Mail.example\x1f", "1@mail.example", rare=[" " + "e" * 100, "e" * 101]),
             "username": self.one("u", "🌿" * 50, rare=["🌿" * 51]),
             "phone": self.one("555-1", ""),
             "name": self.one({"firstname": self.one("ana"), "lastname": self.one("ko")}),
@@ -140,7 +141,8 @@ class OddShop:
 
     def cart_json(self):
         cart_id, user_id, _, items = self.cart()
-        day = self.one("2024-09-29T03:00:00Z", "2024-05-01T09:30:00.25+02:00", rare=["2024-02-30", "soon", "2024-05-01"])
+        odd_days = ["2024-02-30", "soon", "2024-05-01"]
+        day = self.one("2024-09-29T03:00:00Z", "2024-05-01T09:30:00.25+02:00", rare=odd_days)
         products = items and [item and {"productId": item[0], "quantity": item[1]} for item in items]
         return {"id": cart_id, "userId": user_id, "date": day, "products": self.one(products, rare=["none", {}])}
 

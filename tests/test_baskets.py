@@ -41,7 +41,9 @@ def test_best_partners(facts, max_paired_lines):
     assert_same_rows(copurchase.bought_together(Baskets(facts, max_paired_lines)), expected)
 
 
-@pytest.mark.parametrize(("max_paired_lines", "iterations", "max_broadcast"), [(100, 20, 1000), (6, 6, 0), (0, 2, 1000)])
+@pytest.mark.parametrize(
+    ("max_paired_lines", "iterations", "max_broadcast"), [(100, 20, 1000), (6, 6, 0), (0, 2, 1000)]
+)
 def test_page_rank(facts, monkeypatch, max_paired_lines, iterations, max_broadcast):
     monkeypatch.setattr(copurchase, "MAX_BROADCAST_SCORES", max_broadcast)
     weights = defaultdict(dict)
@@ -61,7 +63,10 @@ def test_page_rank(facts, monkeypatch, max_paired_lines, iterations, max_broadca
 @pytest.mark.parametrize(("needed", "max_expanded_size"), [(2, 100), (3, 4)])
 def test_frequent_sets(facts, needed, max_expanded_size):
     counts = Counter(
-        subset for basket in BASKETS for size in range(2, len(basket) + 1) for subset in combinations(sorted(basket), size)
+        subset
+        for basket in BASKETS
+        for size in range(2, len(basket) + 1)
+        for subset in combinations(sorted(basket), size)
     )
     expected = [
         (",".join(map(str, subset)), len(subset), count, count / len(BASKETS))

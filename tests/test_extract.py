@@ -79,12 +79,12 @@ def test_stored_records_keep_their_json_types(spark):
 
 
 def test_landed_records_parse_to_the_extracted_elements(spark, any_dir):
-    def comparable(place, record):
-        return *place, json.dumps(json.loads(record), sort_keys=True)
+    def comparable(row):
+        return *row[:4], json.dumps(json.loads(row[-1]), sort_keys=True)
 
     landed = queries.extract_endpoint_records(spark, any_dir).collect()
     _, expected = sql_result("extracted_elements", any_dir)
-    assert_same_rows([comparable(row[:4], row[-1]) for row in landed], [comparable(row[:4], row[-1]) for row in expected])
+    assert_same_rows(map(comparable, landed), map(comparable, expected))
     for row in landed:
         element = json.loads(row.record)
         given = element.get("id") if isinstance(element, dict) else None

@@ -27,7 +27,8 @@ def evaluate(spark):
 
 
 def test_cents_round_by_exact_binary_value(evaluate):
-    assert evaluate(amounts.round_cents, "double", [2.675, 0.125, 0.375, -2.675, None]) == [2.67, 0.12, 0.38, -2.67, None]
+    cases = {2.675: 2.67, 0.125: 0.12, 0.375: 0.38, -2.675: -2.67, None: None}
+    assert evaluate(amounts.round_cents, "double", cases) == list(cases.values())
 
 
 def test_every_half_cent_rounds_as_in_python(evaluate):
@@ -76,7 +77,7 @@ def test_title_case_is_that_of_python(evaluate, values):
 
 
 @few_examples
-@given(st.lists(st.text("aZÑİ@. \t\n\x1c\x85\xa0 ​　﻿"), min_size=100))
+@given(st.lists(st.text("aZÑİ@. \t\n\x1c\x85\xa0\u2003\u200b\u3000\ufeff"), min_size=100))
 def test_emails_are_cleaned_as_in_python(evaluate, values):
     assert evaluate(text.normalize_email, "string", values) == [value.lower().strip() for value in values]
 
@@ -113,7 +114,8 @@ def test_seeded_choices_are_fixed_and_weighted(evaluate):
 
 def test_only_whole_json_arrays_are_accepted(spark, evaluate):
     variants.allow_repeated_keys(spark)
-    malformed = ["[1", "[1] x", "[1]]", "[1],[2]", "[1]}]", '[1],"b":[2]', "[1,]", "[NaN]", "['a']", "{}", "null", "", None]
+    trailing_junk = ["[1] x", "[1]]", "[1],[2]", "[1]}]", '[1],"b":[2]']
+    malformed = [*trailing_junk, "[1", "[1,]", "[NaN]", "['a']", "{}", "null", "", None]
     cases = {"[]": 0, ' [null, "a", {"k": 1, "k": 2}]\n': 3, **dict.fromkeys(malformed)}
     assert evaluate(variants.json_array_size, "string", cases) == list(cases.values())
 

@@ -214,7 +214,8 @@ def test_daily_totals_are_those_of_the_expanded_lines(spark, odd_dir):
 
 def test_the_default_calendar_and_a_backward_one(spark):
     flags = ("is_weekend", "is_month_start", "is_month_end", "is_quarter_end")
-    assert calendar(spark).selectExpr("count(*)", *(f"count_if({flag})" for flag in flags)).first() == (1169, 334, 39, 38, 12)
+    counts = calendar(spark).selectExpr("count(*)", *(f"count_if({flag})" for flag in flags))
+    assert counts.first() == (1169, 334, 39, 38, 12)
     assert calendar(spark, date(2023, 1, 2), date(2023, 1, 1)).count() == 0
 
 

@@ -87,7 +87,8 @@ def test_repeat_scores_rank_and_are_calibrated(spark, shop_dir):
     assert scores.probability.mean() == pytest.approx(scores.bought_again.mean(), abs=0.1)
     facts = duck(shop_dir).sql("""
         SELECT user_key, min(age) FILTER (age >= 0) AS recency, min(age) < 0
-        FROM (SELECT user_key, max(order_date) OVER () - 180 - order_date AS age FROM fact_orders WHERE user_key IS NOT NULL)
+        FROM (SELECT user_key, max(order_date) OVER () - 180 - order_date AS age
+              FROM fact_orders WHERE user_key IS NOT NULL)
         GROUP BY ALL HAVING recency IS NOT NULL""")
     assert_same_rows(scores.drop(columns="probability").itertuples(index=False), facts.fetchall())
 

@@ -31,7 +31,8 @@ def events(spark):
     """Rows of which most share one key, with long stretches of null values."""
     draw = random.Random(0)
     keys = ["hot"] * 6 + ["a", "z", None]
-    rows = [(draw.choice(keys), step**5, None if 100 < step < 400 else draw.choice([None, 1, -7])) for step in range(600)]
+    values = [None if 100 < step < 400 else draw.choice([None, 1, -7]) for step in range(600)]
+    rows = [(draw.choice(keys), step**5, value) for step, value in enumerate(values)]
     draw.shuffle(rows)
     return frame(spark, "key string, at bigint, value int", rows)
 
@@ -54,8 +55,11 @@ def test_identical_rows_get_distinct_numbers_without_an_order(spark):
 @pytest.mark.parametrize("keys", [[], ["key"]])
 def test_running_values_equal_those_of_a_window(events, keys):
     window = f"{'PARTITION BY key' if keys else ''} ORDER BY at ROWS BETWEEN UNBOUNDED PRECEDING AND"
-    expected = events.selectExpr("*", f"sum(value) OVER ({window} CURRENT ROW)", f"last(value, true) OVER ({window} 1 PRECEDING)")
-    assert_same_rows(with_running(events, keys, ["at"], totals={"total": "value"}, previous={"last": "value"}), expected)
+    expected = events.selectExpr(
+        "*", f"sum(value) OVER ({window} CURRENT ROW)", f"last(value, true) OVER ({window} 1 PRECEDING)"
+    )
+    running = with_running(events, keys, ["at"], totals={"total": "value"}, previous={"last": "value"})
+    assert_same_rows(running, expected)
 
 
 def test_a_hot_group_is_spread_over_several_tasks(events):
@@ -72,7 +76,8 @@ def test_carried_values_keep_their_types(events):
 
 
 def test_as_of_join_takes_the_last_version_at_or_before(spark):
-    versions = frame(spark, "key int, since int, price int", [(1, 10, 5), (1, 20, 6), (2, 0, 9), (None, 0, 1), (1, None, 2)])
+    prices = [(1, 10, 5), (1, 20, 6), (2, 0, 9), (None, 0, 1), (1, None, 2)]
+    versions = frame(spark, "key int, since int, price int", prices)
     times = [(1, 9), (1, 10), (1, 19), (1, None), (3, 50), (None, 50), *[(1, 20)] * 200]
     events = frame(spark, "id int, key int, at int", [(index, *event) for index, event in enumerate(times)])
     joined = as_of_join(events, versions, "key", "at", "since").orderBy("id").collect()
@@ -136,7 +141,8 @@ def test_conforming_rounds_then_checks_limits(spark):
 
 
 def test_a_null_key_is_no_orphan(spark):
-    checked = reject_orphans(frame(spark, "key int", [(1,), (2,), (2,), (None,)]), {"key": frame(spark, "key int", [(1,)])})
+    rows = frame(spark, "key int", [(1,), (2,), (2,), (None,)])
+    checked = reject_orphans(rows, {"key": frame(spark, "key int", [(1,)])})
     assert_same_rows(checked.select("key", "reason"), [(1, None), (2, "unknown key"), (2, "unknown key"), (None, None)])
 
 

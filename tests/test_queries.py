@@ -1,8 +1,15 @@
-"""Every ready-made query runs on ordinary, awkward and empty tables, and agrees with its plain SQL if it has any."""
+"""Every ready-made query runs on ordinary, awkward and empty tables, and agrees with its plain SQL if it has any.
 
+The plans of its result and of its writes are checked for what wouldn't scale.
+"""
+
+import re
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import ContextVar
+from typing import NamedTuple
 
 import pytest
+from pyspark.sql import DataFrame, DataFrameWriter, Row
 
 from tests.support import CLUSTER_LIKE, assert_same_rows, sql_result
 from tillhouse.catalog import all_queries
@@ -18,6 +25,20 @@ NEED_RECORDS = {
     "warehouse_rerun",
     "warehouse_resume_after_stop",
 }
+# The only queries with a window over all rows: one per calendar day, and the ten that a limit has left.
+BOUNDED_WINDOWS = {"daily_revenue_trend", "top_products"}
+
+_plans: ContextVar[list[str]] = ContextVar("plans")
+
+
+class Run(NamedTuple):
+    columns: list[tuple[str, str]]
+    rows: list[Row]
+    plans: str
+
+
+def physical_plan(rows: DataFrame) -> str:
+    return rows._jdf.queryExecution().executedPlan().toString()
 
 
 @pytest.fixture(scope="module", params=["ordinary", "odd", "empty"])
@@ -27,12 +48,21 @@ def runs(request, spark, data_root, odd_dir, empty_dir):
     cases = [item.callspec.params for item in request.session.items if "runs" in item.fixturenames]
 
     def run(name):
+        _plans.set([])
         result = QUERIES[name](spark, data_dir)
-        return result.dtypes, result.collect()
+        return Run(result.dtypes, result.collect(), "".join([*_plans.get(), physical_plan(result)]))
+
+    def write_noting_the_plan(writer, *arguments, **options):
+        _plans.get([]).append(physical_plan(writer._df))
+        write_parquet(writer, *arguments, **options)
 
-    with session_settings(spark, CLUSTER_LIKE if request.param == "odd" else {}):
+    write_parquet = DataFrameWriter.parquet
+    settings = CLUSTER_LIKE if request.param == "odd" else {}
+    with session_settings(spark, settings), pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", write_noting_the_plan)
         pool = ThreadPoolExecutor(max_workers=4)
-        yield data_dir, {case["name"]: pool.submit(run, case["name"]) for case in cases if case["runs"] == request.param}
+        names = [case["name"] for case in cases if case["runs"] == request.param]
+        yield data_dir, {name: pool.submit(run, name) for name in names}
         pool.shutdown(cancel_futures=True)
 
 
@@ -43,7 +73,9 @@ def test_query(runs, name, empty_dir):
         with pytest.raises(LoadError, match="No records"):
             results[name].result()
         return
-    columns, rows = results[name].result()
+    columns, rows, plans = results[name].result()
+    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plans)
+    assert name in BOUNDED_WINDOWS or not re.search(r"Window \[.*\n.*Sort .*\n.*Exchange SinglePartition", plans)
     if has_statement(name):
         expected_columns, expected_rows = sql_result(name, data_dir)
         assert columns == expected_columns

@@ -1,5 +1,5 @@
 from datetime import date, timedelta
-from pathlib import Path
+from operator import itemgetter
 
 import pyarrow.parquet as pq
 import pytest
@@ -8,7 +8,6 @@ from tests.support import assert_same_rows, frame, sql_result
 from tillhouse.plans import exports, monthly_summary
 from tillhouse.reports import dashboard, queries
 from tillhouse.sources.folder import read_star, read_table
-from tillhouse.sources.table import Table
 from tillhouse.star import StarSchema
 
 SORT_COLUMNS = {
@@ -32,15 +31,16 @@ SORT_COLUMNS = {
 def test_reports_are_sorted(spark, odd_dir, like_a_cluster, name):
     report = getattr(queries, name)(spark, odd_dir)
     places = [report.columns.index(column) for column in SORT_COLUMNS[name]]
-    actual, expected = ([[row[place] for place in places] for row in rows] for rows in (report.collect(), sql_result(name, odd_dir)[1]))
-    assert actual == expected
+    _, expected = sql_result(name, odd_dir)
+    assert list(map(itemgetter(*places), report.collect())) == list(map(itemgetter(*places), expected))
 
 
 @pytest.mark.parametrize("limit", [1, 3, 4, 9])
 def test_recent_orders_reach_back_past_lines_without_a_customer(spark, limit):
+    today = date(2023, 1, 1)
     ages_and_users = [(0, 2)] * 20 + [(0, 1), (3, 1), (80, 1), (500, 1), (900, 1)]
     lines = [
-        {"order_line_id": index, "order_id": age, "user_key": user, "product_key": 1, "order_date": date(2023, 1, 1) - timedelta(age)}
+        dict(order_line_id=index, order_id=age, user_key=user, product_key=1, order_date=today - timedelta(age))
         for index, (age, user) in enumerate(ages_and_users)
     ]
     star = StarSchema.of(
@@ -51,24 +51,31 @@ def test_recent_orders_reach_back_past_lines_without_a_customer(spark, limit):
     assert [row.order_id for row in dashboard.recent_orders(star, limit).collect()] == [0, 3, 80, 500, 900][:limit]
 
 
-def test_an_export_replaces_the_last_and_keeps_its_order_in_the_files(spark, odd_dir, data_root, tmp_path, like_a_cluster):
+def test_an_export_replaces_the_last_and_has_sorted_files(spark, odd_dir, data_root, tmp_path, like_a_cluster):
     exports.export_analysis_reports(read_star(spark, odd_dir), str(tmp_path))
     exports.export_analysis_reports(read_star(spark, f"{data_root}/sf0.001"), str(tmp_path))
-    (folder,) = Table(spark, f"{tmp_path}/customer_summary").current_folders()
-    files = sorted(Path(folder).glob("*.parquet"))
+    files = sorted(tmp_path.glob("customer_summary/*.parquet"))
     values = [float(value) for file in files for value in pq.read_table(file)["lifetime_value"].to_pylist()]
     assert len(files) > 1
     assert values == [row[6] for row in sql_result("customer_summary", f"{data_root}/sf0.001")[1]]
 
 
+def test_a_failed_export_leaves_the_last_in_place(spark, tmp_path):
+    exports.export(spark.range(3), str(tmp_path), "numbers")
+    with pytest.raises(Exception, match="disk full"):
+        exports.export(spark.range(5).selectExpr("bigint(raise_error('disk full')) AS id"), str(tmp_path), "numbers")
+    assert [path.name for path in tmp_path.iterdir()] == ["numbers"]
+    assert pq.read_table(tmp_path / "numbers").num_rows == 3
+
+
 def test_display_tables_are_labelled_and_sorted(spark, data_root, tmp_path, like_a_cluster):
     star = read_star(spark, f"{data_root}/sf0.001")
     exports.refresh_dashboard(star, str(tmp_path))
     assert len(list(tmp_path.glob("*_display"))) == 4
-    (folder,) = Table(spark, f"{tmp_path}/customer_values_display").current_folders()
-    shown = [row for file in sorted(Path(folder).glob("*.parquet")) for row in pq.ParquetFile(file).read().to_pylist()]
+    shown = pq.read_table(tmp_path / "customer_values_display").to_pylist()
     assert list(shown[0]) == ["Name", "Email", "City", "Orders", "Units", "LTV ($)", "Last Order"]
-    assert [row["LTV ($)"] for row in shown] == [row.lifetime_value for row in dashboard.customer_values(star).collect()]
+    ranked = dashboard.customer_values(star).collect()
+    assert [row["LTV ($)"] for row in shown] == [row.lifetime_value for row in ranked]
 
 
 def test_a_refresh_rewrites_only_the_months_of_the_batch(spark, odd_dir, tmp_path):

@@ -127,7 +127,9 @@ def identity_groups(star: StarSchema, placeholder_phones: Sequence[str] = PLACEH
 
     roots = component_roots(linked.select("by_email", "by_phone"))
     nodes = linked.selectExpr("user_key", "user_id", "coalesce(by_email, by_phone, user_id) AS node")
-    members = join_back(nodes, roots, ["node"], "left").selectExpr("user_key", "user_id", "coalesce(root, node) AS group_id")
+    members = join_back(nodes, roots, ["node"], "left").selectExpr(
+        "user_key", "user_id", "coalesce(root, node) AS group_id"
+    )
     spending = star.facts.groupBy("user_key").agg(money_sum("revenue").alias("revenue"))
     groups = (
         members.join(spending, "user_key", "left")

@@ -50,7 +50,7 @@ def _catalogue_sales(star: StarSchema, *attributes: str) -> DataFrame:
 
 
 def abc_classes(star: StarSchema, a_percent: int = 80, b_percent: int = 95) -> DataFrame:
-    """Class the catalogue by revenue: 'A' until 80% of it is covered, 'B' until 95%, then 'C'; 'none' without revenue."""
+    """Class products by revenue: 'A' until 80% of it is covered, 'B' until 95%, then 'C'; 'none' without any."""
     ranked = with_running(
         _catalogue_sales(star, "product_id").selectExpr("product_id", "revenue", "-revenue AS falling"),
         partition_by=[],
@@ -131,7 +131,9 @@ def return_rates(star: StarSchema) -> DataFrame:
         F.expr("sum(greatest(quantity, 0)) AS units_bought"), F.expr("-sum(least(quantity, 0)) AS units_returned")
     )
     products = star.with_product(per_product, "product_id", "category")
-    usual = products.groupBy("category").agg(F.expr("try_divide(sum(units_returned), sum(units_bought)) AS category_rate"))
+    usual = products.groupBy("category").agg(
+        F.expr("try_divide(sum(units_returned), sum(units_bought)) AS category_rate")
+    )
     return join_back(products, usual, ["category"]).selectExpr(
         "product_id",
         "category",

@@ -78,5 +78,5 @@ def loose_number_at(value: Column | str, path: str) -> Column:
 
 
 def objects_at(value: Column | str, path: str, *keys: str) -> Column:
-    """An array as structs of the given keys' variants, null for elements that are no objects; null if it is no array."""
+    """An array as structs of the given keys' variants, with null for a non-object; null if it is no array."""
     return _at(value, path, f"array<struct<{', '.join(f'{key}:variant' for key in keys)}>>")

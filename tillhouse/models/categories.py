@@ -37,7 +37,9 @@ def suggest_categories(products: DataFrame, catalogue: DataFrame) -> DataFrame:
 
     words = join_back(_words(products, "product_id"), overall, ["word"], "left_semi")
     lengths = words.groupBy("product_id").agg(F.expr("count(*) AS length"))
-    matches = join_back(words, evidence, ["word"]).groupBy("product_id", "category").agg(F.expr("sum(evidence) AS evidence"))
+    matches = (
+        join_back(words, evidence, ["word"]).groupBy("product_id", "category").agg(F.expr("sum(evidence) AS evidence"))
+    )
     scored = join_back(matches, sizes, ["category"]).join(lengths, "product_id")
     likeliest = [F.expr(f"ln(size) + evidence - length * ln(size + {SMOOTHING_WORDS})").desc(), "category"]
     best = top_per_group(scored, ["product_id"], likeliest, 1).selectExpr("product_id", "category AS _best")

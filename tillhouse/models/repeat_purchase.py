@@ -37,7 +37,9 @@ def repeat_scores(facts: DataFrame, cutoff: date, horizon_days: int = HORIZON_DA
 
     total, returned = examples.selectExpr("count(*)", "count_if(label = 1)").first()
     if 0 < returned < total:
-        regression = GeneralizedLinearRegression(family="binomial", regParam=0.01, tol=1e-3, predictionCol="probability")
+        regression = GeneralizedLinearRegression(
+            family="binomial", regParam=0.01, tol=1e-3, predictionCol="probability"
+        )
         scored = regression.fit(examples).transform(customers)
     else:
         scored = customers.withColumn("probability", F.lit((returned + 1) / (total + 2)))

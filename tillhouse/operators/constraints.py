@@ -70,7 +70,7 @@ def reject_orphans(rows: DataFrame, dimensions: Mapping[str, DataFrame]) -> Data
     """
     marked = rows
     for key, dimension in dimensions.items():
-        missing = orphans(rows.select(key).distinct(), dimension, key)
+        missing = orphan_values(rows, dimension, key)
         marked = join_back(marked, missing.selectExpr(key, f"'unknown {key}' AS _unknown_{key}"), [key], "left")
     return marked.selectExpr(
         *rows.columns,
@@ -100,6 +100,11 @@ def orphans(rows: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
     return rows.where(f"{key} IS NOT NULL").join(dimension.select(key), key, "left_anti")
 
 
+def orphan_values(rows: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
+    """The distinct keys of the `orphans`."""
+    return orphans(rows.select(key).distinct(), dimension, key)
+
+
 def key_violations(rows: DataFrame, key: str, details: Sequence[Column] = ()) -> DataFrame:
     """One row per repeated value of a key and one for its nulls: `rule`, `records` and the `details` aggregates."""
     return (

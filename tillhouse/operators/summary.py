@@ -49,7 +49,10 @@ def summarize(
         )
         keys = ["level", *keys]
     return words.groupBy(*keys).agg(
-        *(F.expr(f"coalesce(sum(IF(_kind = {kind}, bit_count(_bits), 0)), 0) AS {name}") for kind, name in enumerate(distinct)),
+        *(
+            F.expr(f"coalesce(sum(IF(_kind = {kind}, bit_count(_bits), 0)), 0) AS {name}")
+            for kind, name in enumerate(distinct)
+        ),
         *(F.expr(f"{merge}(IF(_kind = 0, {name}, NULL)) AS {name}") for name, (_, merge) in measures.items()),
     )
 

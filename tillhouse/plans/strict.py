@@ -40,7 +40,8 @@ def load_strictly(
         DIM_PRODUCT: (products, lambda: load_dimension(warehouse, DIM_PRODUCT, products)),
         FACT_ORDERS: (screen_lines(lines, known), lambda: append_lines(warehouse, lines)),
     }
-    verdicts = run_together(warehouse.spark, {spec.name: _verdict(rows, spec).first for spec, (rows, _) in steps.items()})
+    checks = {spec.name: _verdict(rows, spec).first for spec, (rows, _) in steps.items()}
+    verdicts = run_together(warehouse.spark, checks)
 
     outcomes, stopped = [], False
     for spec, (_, load) in steps.items():

@@ -8,7 +8,7 @@ from tillhouse.schemas import FACT_ORDERS
 
 
 def mispriced_amounts(facts: DataFrame) -> DataFrame:
-    """Each stored amount that doesn't follow from the line's other stored values. A test with a null input is skipped."""
+    """Each stored amount that doesn't follow from its line's other values. A test with a null input is skipped."""
     expected_discount = discount_amount(F.col("unit_price"), F.col("discount_pct"))
     return (
         facts.withColumn("expected_discount", expected_discount)

@@ -56,4 +56,4 @@ def _count_fields(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                 records.update(set(fields))
         if occurrences:
             columns = zip(*((*field, count, records[field]) for field, count in occurrences.items()))
-            yield pa.record_batch(list(map(pa.array, columns)), ["endpoint", "path", "json_type", "occurrences", "records"])
+            yield pa.record_batch(dict(zip(("endpoint", "path", "json_type", "occurrences", "records"), columns)))

@@ -53,7 +53,11 @@ DISPLAY_LABELS = {
     },
 }
 
-_DISPLAY_RANKING = {"category_performance": "revenue", "product_ranking": "revenue", "customer_values": "lifetime_value"}
+_DISPLAY_RANKING = {
+    "category_performance": "revenue",
+    "product_ranking": "revenue",
+    "customer_values": "lifetime_value",
+}
 
 _LISTING = ("title", "category", "price", "rating", "rating_count")
 

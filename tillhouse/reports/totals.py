@@ -28,7 +28,7 @@ def line_totals(lines: DataFrame, *keys: str, means: Sequence[str] = ()) -> Data
         **{f"{column}_count": F.count(column) for column in means},
     }
     summary = summarize(lines, keys, distinct={"orders": "order_id"}, totals=totals)
-    return summary.withColumns({f"avg_{column}": exact_mean(f"{column}_total", f"{column}_count", 2) for column in means})
+    return summary.withColumns({f"avg_{name}": exact_mean(f"{name}_total", f"{name}_count", 2) for name in means})
 
 
 def product_totals(facts: DataFrame) -> DataFrame:
@@ -42,7 +42,7 @@ def product_totals(facts: DataFrame) -> DataFrame:
 
 
 def product_sales(star: StarSchema, *attributes: str) -> DataFrame:
-    """`units_sold`, `revenue` and `avg_discount` per combination of product attributes. Products equal in them merge."""
+    """`units_sold`, `revenue` and `avg_discount` by product attributes. Products that are equal in them merge."""
     return (
         star.with_product(product_totals(star.facts), *attributes)
         .groupBy(*attributes)

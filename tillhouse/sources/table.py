@@ -3,7 +3,7 @@
 Plain Parquet can't be rewritten while it is read, and shows half of a failed append. Here Spark
 writes each batch to a new folder, and the batch counts once a small version file lists that folder:
 
-    <table>/write=<id>/                Parquet files of one write
+    <table>/_data/write=<id>/          Parquet files of one write
     <table>/_versions/0000000007.json  the schema, the folders that make up the table, who wrote them
 
 A reader keeps the version it opened. Folders that the latest version doesn't list stay in place,
@@ -50,9 +50,11 @@ class Table:
         partition_by: Sequence[str] = (),
     ):
         self.spark = spark
-        self.path = path
-        self.name = path.rpartition("/")[2]
-        self.files = FileSystem(spark, path)
+        self.path = path.rstrip("/")
+        self.name = self.path.rpartition("/")[2]
+        self._files = FileSystem(spark, path)
+        # The underscore keeps a plain Parquet reader of `path` from taking all versions for one table.
+        self._data = f"{self.path}/_data"
         self._empty = {
             "number": -1,
             "schema": schema,
@@ -105,25 +107,25 @@ class Table:
     def unused_folders(self) -> list[str]:
         """Folders of replaced versions and of killed writes. They can go once no reader or writer is active."""
         used = set(self._latest()["folders"])
-        names = self.files.names(self.path)
-        return [f"{self.path}/{name}" for name in names if name.startswith("write=") and name not in used]
+        return [f"{self._data}/{name}" for name in self._files.names(self._data) if name not in used]
 
     def _scan(self, version: dict, *paths: str) -> DataFrame:
         if not version["partition_by"] or not paths:
             return self.spark.read.schema(version["schema"]).parquet(*paths)
-        reader = self.spark.read.schema(f"{version['schema']}, write string").option("basePath", self.path)
+        reader = self.spark.read.schema(f"{version['schema']}, write string").option("basePath", self._data)
         return reader.parquet(*paths).drop("write")
 
     def _paths(self, version: dict) -> list[str]:
-        return [folder if "/" in folder else f"{self.path}/{folder}" for folder in version["folders"]]
+        """A version lists its own folders by name, so that a table can move, and a copy's originals by path."""
+        return [folder if "/" in folder else f"{self._data}/{folder}" for folder in version["folders"]]
 
     def _latest(self) -> dict:
-        newest = self.files.last_match(f"{self.path}/_versions/*.json")
-        return json.loads(self.files.read_text(newest)) if newest else self._empty
+        newest = self._files.last_match(f"{self.path}/_versions/*.json")
+        return json.loads(self._files.read_text(newest)) if newest else self._empty
 
     def _publish(self, changed: dict) -> None:
         number = changed["number"] + 1
-        self.files.create_text(f"{self.path}/_versions/{number:010d}.json", json.dumps({**changed, "number": number}))
+        self._files.create_text(f"{self.path}/_versions/{number:010d}.json", json.dumps({**changed, "number": number}))
 
 
 class PendingWrite:
@@ -135,7 +137,7 @@ class PendingWrite:
     def __init__(self, table: Table):
         self._table = table
         self._base = table._latest()
-        self._folder = table.files.new_folder(table.path, "write=")
+        self._folder = table._files.new_folder(table._data, "write=")
         self._schema = table._empty["schema"]
         self._published = False
 

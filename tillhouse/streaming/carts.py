@@ -10,7 +10,14 @@ from tillhouse.schemas import QUARANTINE
 from tillhouse.sources.table import Table, WriteId, write_in_order
 from tillhouse.star import StarSchema
 from tillhouse.streaming.job import AggregatingJob, StreamJob
-from tillhouse.transforms.orders import CART_CONTENT, cart_items, look_up_products, look_up_users, price_lines, with_discounts
+from tillhouse.transforms.orders import (
+    CART_CONTENT,
+    cart_items,
+    look_up_products,
+    look_up_users,
+    price_lines,
+    with_discounts,
+)
 
 SESSION_GAP_MINUTES = 30
 LATE_AFTER_HOURS = 24
@@ -40,7 +47,9 @@ class CartFacts(StreamJob):
             look_up_users(batch, star.users),
             F.expr("CASE WHEN id IS NULL THEN 'missing cart id' WHEN user_key IS NULL THEN 'unknown user' END"),
         )
-        orders = accepted(carts).selectExpr("pos", "id AS order_id", "user_key", "date(placed_at) AS order_date", "products")
+        orders = accepted(carts).selectExpr(
+            "pos", "id AS order_id", "user_key", "date(placed_at) AS order_date", "products"
+        )
         items = reject(
             look_up_products(cart_items(with_discounts(orders)), star.products),
             F.expr("CASE WHEN product_key IS NULL THEN 'unknown product' WHEN unit_price IS NULL THEN 'no price' END"),
@@ -92,7 +101,8 @@ class CartSessions(AggregatingJob):
     """
 
     _SPELLS = """
-        user_id bigint, slot timestamp_ntz, first_cart timestamp_ntz, last_cart timestamp_ntz, carts bigint, items bigint
+        user_id bigint, slot timestamp_ntz, first_cart timestamp_ntz, last_cart timestamp_ntz,
+        carts bigint, items bigint
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -138,7 +148,9 @@ class DailyCategorySales(StreamJob):
 
     _KEYS = ("sale_date", "category")
     _MEASURES = ("lines", "units", "gross_amount", "late_lines")
-    _SALES = "sale_date date, category string, lines bigint, units bigint, gross_amount decimal(38,2), late_lines bigint"
+    _SALES = """
+        sale_date date, category string, lines bigint, units bigint, gross_amount decimal(38,2), late_lines bigint
+    """
 
     def __init__(self, spark: SparkSession, folder: str, open_star: Callable[[], StarSchema]):
         super().__init__(spark, folder)

@@ -35,16 +35,20 @@ class UserUpserts(StreamJob):
         ends = (
             accepted(batch)
             .groupBy("user_id")
-            .agg(F.expr("min_by(struct(*), pos) AS first"), F.max_by(F.struct(*DIM_USER.updatable), "pos").alias("last"))
+            .agg(
+                F.min_by(F.struct("*"), "pos").alias("first"),
+                F.max_by(F.struct(*DIM_USER.updatable), "pos").alias("last"),
+            )
         )
         incoming = ends.select("first.*", "last").drop(*DIM_USER.updatable).select("*", "last.*").drop("last")
-        run_together(
-            self.spark,
-            {
-                "users": lambda: self.users.write(changed_rows(self.users.read(), incoming, DIM_USER), "upsert", write_id),
-                "quarantine": lambda: self.quarantine.write(rejected(batch, DIM_USER.name), "append", write_id),
-            },
-        )
+
+        def merge() -> None:
+            self.users.write(changed_rows(self.users.read(), incoming, DIM_USER), "upsert", write_id)
+
+        def set_aside() -> None:
+            self.quarantine.write(rejected(batch, DIM_USER.name), "append", write_id)
+
+        run_together(self.spark, {"merge": merge, "set_aside": set_aside})
 
     def result(self) -> DataFrame:
         return self.users.read()

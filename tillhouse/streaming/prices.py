@@ -26,7 +26,8 @@ class PriceChanges(StreamJob):
 
     def transform(self, stream: DataFrame) -> DataFrame:
         listed = stream.where("id IS NOT NULL AND price IS NOT NULL")
-        return listed.select("pos", F.expr("id AS product_id"), "fetched_at", round_cents(F.col("price")).alias("new_price"))
+        new_price = round_cents(F.col("price")).alias("new_price")
+        return listed.select("pos", F.expr("id AS product_id"), "fetched_at", new_price)
 
     def store(self, batch: DataFrame, write_id: WriteId) -> None:
         records = with_running(batch, ["product_id"], ["pos"], previous={"old_price": "new_price"})

@@ -14,7 +14,7 @@ DESCRIPTION_LENGTH = 300
 
 
 def flatten_users(raw_users: DataFrame) -> DataFrame:
-    """User records under dim_user's column names, cleaned but not yet checked. Missing text is '', a missing coordinate 0."""
+    """User records under dim_user's column names, cleaned but not checked. Missing text is '', a missing place 0."""
     flat = screened(raw_users).selectExpr(
         "pos",
         "id AS user_id",

@@ -116,7 +116,7 @@ def spread_over_history(rows: DataFrame, carts: NumberedCarts, history: OrderHis
 
 
 def with_discounts(rows: DataFrame, discounts: DataFrame | None = None) -> DataFrame:
-    """Add each order's `discount_pct`: a repeatable draw, or its entry (else 0) in an (order_id, discount_pct) table."""
+    """Add each order's `discount_pct`: a repeatable draw, or its entry in `discounts`, where no entry means 0."""
     if discounts is None:
         return rows.withColumn("discount_pct", seeded_choice(F.col("order_id"), DISCOUNTS, DISCOUNT_SEED))
     return rows.join(discounts.select("order_id", "discount_pct"), "order_id", "left").fillna(0, ["discount_pct"])

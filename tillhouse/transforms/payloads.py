@@ -68,7 +68,8 @@ def parse_carts(elements: DataFrame) -> DataFrame:
     """Screened carts in the shape of the cart feed. Ids and quantities are null unless they are integers."""
 
     def typed(item: Column) -> Column:
-        return F.struct(as_integer(item["productId"]).alias("product_id"), as_integer(item["quantity"]).alias("quantity"))
+        product_id, quantity = as_integer(item["productId"]), as_integer(item["quantity"])
+        return F.struct(product_id.alias("product_id"), quantity.alias("quantity"))
 
     carts = elements.withColumns(
         {
@@ -78,7 +79,8 @@ def parse_carts(elements: DataFrame) -> DataFrame:
             "products": F.transform(objects_at("element", "products", "productId", "quantity"), typed),
         }
     )
-    return reject(carts.selectExpr("*", "element AS record"), F.when(~is_object("element"), NOT_AN_OBJECT)).drop("element")
+    checked = reject(carts.selectExpr("*", "element AS record"), F.when(~is_object("element"), NOT_AN_OBJECT))
+    return checked.drop("element")
 
 
 def _screen(parsed: DataFrame, id_column: str, numbers_given: dict[str, Column]) -> DataFrame:
