@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tillhouse.analytics.baskets import Baskets
 from tillhouse.operators.groups import join_back, top_per_group
 from tillhouse.scratch import materialize
+from tillhouse.session import partitions_for
 
 # Up to this many scores of 16 bytes each are broadcast; more are joined through a shuffle.
 MAX_BROADCAST_SCORES = 1_000_000
@@ -41,13 +42,14 @@ def copurchase_rank(baskets: Baskets, iterations: int = 20, damping: float = 0.8
     """The `partners` and PageRank `score` of every product that has a partner, weighted by shared baskets."""
     pairs = materialize(baskets.small_pairs(), "pairs")
     products = materialize(_network_products(baskets, pairs), "network")
-    size = max(products.count(), 1)
+    size, total_weight = products.selectExpr("greatest(count(*), 1)", "coalesce(sum(weight), 0)").first()
     routes = join_back(_routes(baskets, pairs), products.drop("partners"), ["product_key"])
     routes = routes.withColumn("share", F.expr("together / weight")).drop("together", "weight")
     scores_are_small = size <= MAX_BROADCAST_SCORES
     if scores_are_small:
         # With the scores sent to routes that lie by destination, an iteration needs no shuffle.
-        routes = routes.repartition(*routes.drop("product_key", "share").columns)
+        destination = routes.drop("product_key", "share").columns
+        routes = routes.repartition(partitions_for(routes.sparkSession, total_weight), *destination)
 
     scores = products.selectExpr("product_key", f"1 / {size} AS score")
     routes.persist()

@@ -37,12 +37,14 @@ def recommend(lines: DataFrame, count: int = 10) -> DataFrame:
         F.expr(f"count(*) / {purchases.counts['step']} AS share"), F.expr("-count(*) AS falling")
     )
     popular = number_rows(shares, ["falling", "product_key"], {"rank": EVERY_ROW})
-    customers = owned.groupBy("user_key").agg(F.expr("count(*) AS bought"))
+    customers = purchases.rows.groupBy("user_key").agg(F.expr("count(*) AS bought"), F.expr("min(step) AS first_step"))
+    history = join_back(purchases.rows, customers, ["user_key"])
 
-    purchase_weights = join_back(owned, customers, ["user_key"])
-    by_taste = purchase_weights.join(materialize(product_links(purchases.rows, popular.rows), "links"), "product_key")
-    # However many of the leading products a customer has, this many of them hold `count` others.
-    leading = customers.selectExpr("user_key", f"explode(sequence(1L, bought + {count})) AS rank")
+    by_taste = history.join(materialize(product_links(purchases.rows, popular.rows), "links"), "product_key")
+    # The `count` most popular products, and one more per purchase, are sure to hold `count` unbought ones.
+    leading = customers.selectExpr("user_key", f"explode(sequence(1L, {count})) AS rank").union(
+        history.selectExpr("user_key", f"{count} + step - first_step + 1")
+    )
     # An endless distaste rules out what a customer has, within the same shuffle.
     scored = (
         by_taste.selectExpr("user_key", "linked_key AS product_key", "share", "strength / bought AS taste")

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.scratch import materialize
-from tillhouse.session import shuffle_partitions
+from tillhouse.session import partitions_for
 
 EVERY_ROW = "true"
 
@@ -43,7 +43,7 @@ def number_rows(
         ranged = rows.repartitionByRange(*order_by) if order_by else rows
         ranged = ranged.withColumn("_range", F.spark_partition_id())
     else:
-        width = dense_up_to // (_RANGES_PER_PARTITION * shuffle_partitions(rows.sparkSession)) + 1
+        width = dense_up_to // (_RANGES_PER_PARTITION * partitions_for(rows.sparkSession, dense_up_to)) + 1
         ranged = rows.withColumn("_range", F.expr(f"int({order_by[0]} DIV {width})")).repartition("_range")
     for name, condition in sequences.items():
         counted_first = F.expr(f"_range * 2 + IF({condition}, 0, 1)")

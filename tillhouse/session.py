@@ -21,6 +21,8 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_MIN_ROWS_PER_PARTITION = 100_000
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session tuned for these jobs. Without `master`, the one given to spark-submit applies."""
@@ -28,8 +30,9 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def shuffle_partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+def partitions_for(spark: SparkSession, row_count: int) -> int:
+    """The session's number of shuffle partitions, or fewer for few rows, where adaptive execution can't merge them."""
+    return min(int(spark.conf.get("spark.sql.shuffle.partitions")), row_count // _MIN_ROWS_PER_PARTITION + 2)
 
 
 @contextmanager

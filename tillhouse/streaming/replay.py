@@ -8,11 +8,9 @@ from pyspark.sql import functions as F
 
 from tillhouse.files import FileSystem
 from tillhouse.scratch import scratch_path, scratch_scope
-from tillhouse.session import run_together, shuffle_partitions
+from tillhouse.session import run_together, partitions_for
 from tillhouse.streaming.job import StreamJob
 
-_MIN_ROWS_PER_PARTITION = 50_000
-
 
 def replay(job: StreamJob, rows: DataFrame, position: str, batches: int = 3) -> DataFrame:
     """Feed all rows to a job in consecutive slices of a never-null numeric column, and return the job's result.
@@ -22,8 +20,6 @@ def replay(job: StreamJob, rows: DataFrame, position: str, batches: int = 3) ->
     spark = rows.sparkSession
     fractions = [(index + 1) / batches for index in range(batches)]
     size, ends = rows.agg(F.count("*"), F.percentile_approx(position, fractions)).first()
-    # Adaptive execution doesn't merge partitions of state, and each costs several files per batch.
-    partitions = min(shuffle_partitions(spark), size // _MIN_ROWS_PER_PARTITION + 2)
     is_past = [F.lit(True), *(F.col(position) > end for end in (ends or [])[:-1]), F.lit(False)]
     slices = {str(index): rows.where(start & ~end) for index, (start, end) in enumerate(pairwise(is_past))}
 
@@ -33,5 +29,5 @@ def replay(job: StreamJob, rows: DataFrame, position: str, batches: int = 3) ->
         for name in slices:
             FileSystem(spark, inbox).move(f"{waiting}/{name}", f"{inbox}/{name}")
             stream = spark.readStream.schema(rows.schema).parquet(f"{inbox}/*")
-            job.start(stream, partitions=partitions).awaitTermination()
+            job.start(stream, partitions=partitions_for(spark, size)).awaitTermination()
     return job.result()

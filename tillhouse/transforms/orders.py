@@ -13,7 +13,7 @@ from tillhouse.functions.dates import date_key
 from tillhouse.operators.groups import join_back
 from tillhouse.operators.ordering import EVERY_ROW, number_rows
 from tillhouse.schemas import FACT_ORDERS
-from tillhouse.session import shuffle_partitions
+from tillhouse.session import partitions_for
 from tillhouse.transforms.calendar import FIRST_DAY, LAST_DAY
 
 # The equally likely discounts of an order, in percent, and the seed that picks among them.
@@ -96,18 +96,18 @@ def number_carts(carts: DataFrame, dim_user: DataFrame) -> NumberedCarts:
     return NumberedCarts(rows, numbered.counts["cart_no"], numbered.counts["order_no"])
 
 
-def replicate(rows: DataFrame, cycles: int) -> DataFrame:
+def replicate(rows: DataFrame, cycles: int, partitions: int) -> DataFrame:
     """Repeat every row with `cycle` from 0. Rows are spread out first, since few of them can become very many."""
     if cycles == 1:
         return rows.withColumn("cycle", F.lit(0))
-    spread = rows.repartition(shuffle_partitions(rows.sparkSession))
-    return spread.selectExpr("*", f"explode(sequence(0, {cycles - 1})) AS cycle")
+    return rows.repartition(partitions).selectExpr("*", f"explode(sequence(0, {cycles - 1})) AS cycle")
 
 
 def spread_over_history(rows: DataFrame, carts: NumberedCarts, history: OrderHistory) -> DataFrame:
     """Repeat rows that derive from numbered carts in every cycle, adding `order_id`, `order_date` and `date_key`."""
     elapsed = f"double(cycle * {carts.slots}L + slot) / double({history.cycles * carts.slots}L)"
-    dated = replicate(rows, history.cycles).selectExpr(
+    partitions = partitions_for(rows.sparkSession, carts.orders * history.cycles)
+    dated = replicate(rows, history.cycles, partitions).selectExpr(
         "*",
         f"cycle * {carts.orders}L + order_no AS order_id",
         f"date_add(DATE'{history.start}', int(floor({elapsed} * {(history.end - history.start).days}))) AS order_date",
