@@ -1,6 +1,10 @@
 import pytest
 
+from tests.support import assert_same_rows, sql_result
 from tillhouse.cli import main
+from tillhouse.functions.amounts import decimals_as_doubles
+from tillhouse.sources.feeds import land_feeds, read_feeds
+from tillhouse.sources.warehouse import Warehouse
 
 
 def test_load_then_ask(spark, data_root, tmp_path, capsys):
@@ -21,3 +25,11 @@ def test_a_query_result_can_be_written(spark, data_root, tmp_path):
 def test_a_mistyped_warehouse_is_not_taken_for_an_empty_one(spark, tmp_path):
     with pytest.raises(SystemExit, match="No warehouse"):
         main(["export", str(tmp_path), f"{tmp_path}/reports"])
+
+
+def test_a_stream_works_off_its_inbox(spark, odd_dir, tmp_path):
+    warehouse = Warehouse(spark, f"{tmp_path}/warehouse").create(copy_of=odd_dir)
+    land_feeds(read_feeds(spark, odd_dir), f"{tmp_path}/landing")
+    main(["stream", warehouse.path, "daily-sales", f"{tmp_path}/landing/carts", "--output", f"{tmp_path}/sales"])
+    sales = decimals_as_doubles(spark.read.parquet(f"{tmp_path}/sales"))
+    assert_same_rows(sales, sql_result("stream_daily_category_sales", odd_dir)[1])

@@ -1,13 +1,17 @@
 """The API answers in these tests, cut-off and garbled ones included, are made up."""
 
 import json
+import subprocess
+import sys
 
 import pytest
+from pyspark import cloudpickle
 
 from tests.support import assert_same_rows, frame, sql_result
 from tillhouse.sources import queries
-from tillhouse.sources.api import LiveApi, RecordedApi, RetryPolicy, page_addresses
+from tillhouse.sources.api import LiveApi, RecordedApi, page_addresses
 from tillhouse.sources.extract import extract, page_report, verbatim_elements
+from tillhouse.sources.fetching import Fetcher, RetryPolicy
 
 # Per page number, what the successive attempts get.
 SCRIPT = {
@@ -26,9 +30,9 @@ REPORT = [
 ]
 
 
-def scripted_api(**options) -> LiveApi:
+def scripted_fetcher(sleep=lambda _: None) -> Fetcher:
     remaining = {str(page): list(answers) for page, answers in SCRIPT.items()}
-    return LiveApi("{page_no}", get=lambda url, timeout: remaining[url].pop(0), **{"sleep": lambda _: None, **options})
+    return Fetcher(get=lambda url, timeout: remaining[url].pop(0), sleep=sleep)
 
 
 def recorded_api(spark) -> RecordedApi:
@@ -43,13 +47,14 @@ def recorded_api(spark) -> RecordedApi:
 @pytest.mark.parametrize(("page", "attempts", "waits"), [(1, 1, []), (4, 2, [2]), (2, 3, [2, 4]), (3, 3, [2, 4])])
 def test_waits_double_between_attempts(page, attempts, waits):
     slept = []
-    assert len(list(scripted_api(sleep=slept.append).attempts(str(page)))) == attempts
+    assert len(list(scripted_fetcher(slept.append).attempts(str(page)))) == attempts
     assert slept == waits
 
 
 @pytest.mark.parametrize("live", [True, False])
 def test_live_and_recorded_fetches_agree(spark, like_a_cluster, live):
-    extraction = extract(scripted_api() if live else recorded_api(spark), page_addresses(spark, {"/users": 5}))
+    api = LiveApi("{page_no}", scripted_fetcher()) if live else recorded_api(spark)
+    extraction = extract(api, page_addresses(spark, {"/users": 5}))
     assert_same_rows(extraction.pages.drop("endpoint", "response_id"), REPORT)
     records = extraction.elements("/users").selectExpr("pos", "to_json(element)")
     assert_same_rows(records, enumerate(['{"id":1}', "null", '{"id":2}', '"deleted"']))
@@ -66,11 +71,16 @@ def test_a_more_patient_policy_reaches_the_fourth_attempt(spark):
 
 def test_real_requests_read_file_addresses(spark, tmp_path):
     (tmp_path / "users-1.json").write_text('[{"id": "é"}]', encoding="utf-8")
-    api = LiveApi(tmp_path.as_uri() + "{endpoint}-{page_no}.json", RetryPolicy(first_wait_seconds=0), connections=2)
+    api = LiveApi(tmp_path.as_uri() + "{endpoint}-{page_no}.json", Fetcher(RetryPolicy(first_wait_seconds=0)))
     pages = extract(api, page_addresses(spark, {"/users": 2})).pages
     assert_same_rows(pages.select("page_no", "outcome", "last_status"), [(1, "ok", 200), (2, "failed", None)])
 
 
+def test_tasks_can_fetch_without_the_package():
+    unpickle = "import pickle, sys; sys.modules['tillhouse'] = None; pickle.load(sys.stdin.buffer)"
+    subprocess.run([sys.executable, "-c", unpickle], input=cloudpickle.dumps(Fetcher().fetch_all), check=True)
+
+
 def test_stored_records_keep_their_json_types(spark):
     elements = [{"id": 7.0, "note": None}, [1.0], "7", '{"a": 1}', 7, 9.0, 1e30, True, None, "null"]
     responses = frame(spark, "api_responses", [{"status": 200, "body": json.dumps(elements)}])

@@ -14,8 +14,9 @@ from tillhouse.plans.load import LoadError, LoadOptions, load_from_api, load_war
 from tillhouse.plans.strict import load_strictly
 from tillhouse.reports import analysis, dashboard
 from tillhouse.schemas import DIM_DATE, DIM_PRODUCT, DIM_USER, FACT_ORDERS, TABLES
-from tillhouse.sources.api import LiveApi, RetryPolicy, page_addresses
+from tillhouse.sources.api import LiveApi, page_addresses
 from tillhouse.sources.feeds import Feeds, land_feeds, read_feeds, read_json_feeds
+from tillhouse.sources.fetching import Fetcher, RetryPolicy
 from tillhouse.sources.folder import read_star, read_table
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.transforms import orders
@@ -179,7 +180,7 @@ def test_loading_from_the_api_over_two_cycles(spark, warehouse, tmp_path):
     ]
     for name, records in {"users": USERS, "products": PRODUCTS, "carts": ["deleted", *carts]}.items():
         (tmp_path / f"{name}-1.json").write_text(json.dumps(records).replace("2.5", '"2.50"'))
-    api = LiveApi(tmp_path.as_uri() + "{endpoint}-{page_no}.json", RetryPolicy(first_wait_seconds=0), connections=2)
+    api = LiveApi(tmp_path.as_uri() + "{endpoint}-{page_no}.json", Fetcher(RetryPolicy(first_wait_seconds=0)))
     pages = page_addresses(spark, {"/users": 1, "/products": 1, "/carts": 2})
 
     report = load_from_api(api, pages, warehouse, OrderHistory(NINE_DAYS.start, NINE_DAYS.end, cycles=2))

@@ -6,6 +6,7 @@ import os
 from collections.abc import Callable, Sequence
 from datetime import date
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.catalog import all_queries
@@ -17,18 +18,35 @@ from tillhouse.session import build_session
 from tillhouse.sources.api import LiveApi, page_addresses
 from tillhouse.sources.database import Database
 from tillhouse.sources.feeds import Feeds, read_feeds
+from tillhouse.sources.folder import SCHEMAS
 from tillhouse.sources.warehouse import Warehouse
+from tillhouse.streaming.carts import CartFacts, CartSessions, CartVersions, DailyCategorySales
+from tillhouse.streaming.customers import CustomerValues, UserUpserts
+from tillhouse.streaming.prices import PriceChanges
+from tillhouse.streaming.responses import ResponseIngest
 from tillhouse.transforms.orders import OrderHistory
 
 Arguments = argparse.Namespace
 
+# Each streaming job's input, and how to make the job from a warehouse and the job's own folder.
+_STREAMS = {
+    "responses": ("api_responses", lambda house, folder: ResponseIngest(house.spark, folder)),
+    "users": ("raw_users", UserUpserts),
+    "price-changes": ("raw_products", lambda house, folder: PriceChanges(house.spark, folder, house.star().products)),
+    "cart-facts": ("raw_carts", lambda house, folder: CartFacts(house.spark, folder, house.star)),
+    "cart-versions": ("raw_carts", lambda house, folder: CartVersions(house.spark, folder)),
+    "cart-sessions": ("raw_carts", lambda house, folder: CartSessions(house.spark, folder)),
+    "daily-sales": ("raw_carts", lambda house, folder: DailyCategorySales(house.spark, folder, house.star)),
+    "customer-values": ("fact_orders", lambda house, folder: CustomerValues(house.spark, folder)),
+}
+
 
 def main(argv: Sequence[str] | None = None) -> None:
     arguments = _parser().parse_args(argv)
     logging.basicConfig(format="%(levelname)s %(message)s")
     try:
         arguments.run(arguments)
-    except (LoadError, FileNotFoundError, ValueError) as error:
+    except (LoadError, AnalysisException, FileNotFoundError, ValueError) as error:
         raise SystemExit(f"tillhouse: {error}") from error
 
 
@@ -46,6 +64,16 @@ def load(arguments: Arguments) -> None:
     _print_report(report)
 
 
+def stream(arguments: Arguments) -> None:
+    """Run a streaming job on the files that arrive in a folder. It keeps its state in <warehouse>/streams/<job>."""
+    warehouse = _existing(arguments)
+    table, new_job = _STREAMS[arguments.job]
+    job = new_job(warehouse, f"{warehouse.path}/streams/{arguments.job}")
+    files = warehouse.spark.readStream.option("maxFilesPerTrigger", arguments.batch_files)
+    job.start(files.load(arguments.inbox, arguments.format, SCHEMAS[table]), arguments.every).awaitTermination()
+    _deliver(job.result(), arguments)
+
+
 def export(arguments: Arguments) -> None:
     """Store the eight analysis reports."""
     stored = exports.export_analysis_reports(_existing(arguments).star(), arguments.output)
@@ -111,7 +139,9 @@ def _parser() -> argparse.ArgumentParser:
     ready_made = add(query)
     ready_made.add_argument("name", choices=all_queries(), metavar="name")
     ready_made.add_argument("data")
-    for command in (ready_made, add(sql, "warehouse", "statement")):
+    streaming = add(stream, "warehouse")
+    _add_stream_options(streaming)
+    for command in (ready_made, streaming, add(sql, "warehouse", "statement")):
         command.add_argument("--output", help="write the whole result to this new Parquet folder")
         command.add_argument("--rows", type=int, default=20, help="otherwise, show this many rows")
     return parser
@@ -131,6 +161,14 @@ def _add_load_options(command: argparse.ArgumentParser) -> None:
     command.add_argument("--load-id", help="run again under the same id to finish a load that stopped")
 
 
+def _add_stream_options(command: argparse.ArgumentParser) -> None:
+    command.add_argument("job", choices=_STREAMS)
+    command.add_argument("inbox")
+    command.add_argument("--format", choices=("json", "parquet"), default="json")
+    command.add_argument("--every", metavar="INTERVAL", help="keep running; otherwise stop once the inbox is done")
+    command.add_argument("--batch-files", type=int, default=1000, help="the most files to take in one batch")
+
+
 def _session() -> SparkSession:
     return SparkSession.getActiveSession() or build_session()
 

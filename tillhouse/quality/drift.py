@@ -9,8 +9,8 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.sources.api import page_elements
 from tillhouse.sources.extract import distinct_responses
+from tillhouse.sources.fetching import page_elements
 
 # Tasks carry this module's code with them, so executors needn't have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

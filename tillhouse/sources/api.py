@@ -4,56 +4,25 @@ Both sources turn a DataFrame of page addresses (`endpoint`, `page_no`) into *re
 request attempt, with `response_id` (rising within a page), `status` (null after a timeout) and `body`.
 """
 
-import json
-import sys
-import time
-import urllib.error
-import urllib.request
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Mapping
 from dataclasses import dataclass
-from functools import reduce
-from http.client import HTTPException
+from functools import partial, reduce
 from typing import Protocol
 
-import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from tillhouse.operators.groups import join_back
 from tillhouse.scratch import materialize
-
-# Tasks carry this module's code with them, so executors needn't have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from tillhouse.sources.fetching import ATTEMPT_SCHEMA, Fetcher, RetryPolicy
 
 PAGE = ["endpoint", "page_no"]
-FIRST_ERROR_STATUS = 400
-
-_ATTEMPT_DDL = "endpoint string, page_no bigint, response_id bigint, status int, body string"
-_ATTEMPT_SCHEMA = pa.schema(
-    {"endpoint": "string", "page_no": "int64", "response_id": "int64", "status": "int32", "body": "string"}
-)
-
-Answer = tuple[int | None, str | None]
-
-
-@dataclass(frozen=True)
-class RetryPolicy:
-    """By default three attempts of up to 10 s each, with waits of 2 s and 4 s between them."""
-
-    attempts: int = 3
-    timeout_seconds: float = 10
-    first_wait_seconds: int = 2
-
-    def wait_after(self, attempt: int) -> int:
-        return self.first_wait_seconds * 2 ** (attempt - 1)
-
-    def total_wait(self, attempts_used: int) -> int:
-        return sum(self.wait_after(attempt) for attempt in range(1, attempts_used))
 
 
 class PageSource(Protocol):
-    policy: RetryPolicy
+    @property
+    def policy(self) -> RetryPolicy: ...
 
     def fetch(self, pages: DataFrame) -> DataFrame: ...
 
@@ -67,32 +36,6 @@ def page_addresses(spark: SparkSession, page_counts: Mapping[str, int]) -> DataF
     return reduce(DataFrame.union, per_endpoint)
 
 
-def page_elements(status: int | None, body: str | None) -> list | None:
-    """The elements of a successful answer: a status below 400 with a well-formed JSON array. Else None."""
-
-    def not_json(constant: str) -> None:
-        raise ValueError(constant)
-
-    if status is None or status >= FIRST_ERROR_STATUS or body is None:
-        return None
-    try:
-        parsed = json.loads(body, parse_constant=not_json)
-    except (ValueError, RecursionError):
-        return None
-    return parsed if isinstance(parsed, list) else None
-
-
-def http_get(url: str, timeout_seconds: float) -> Answer:
-    """One request. A timeout or a broken connection gives no status."""
-    try:
-        with urllib.request.urlopen(url, timeout=timeout_seconds) as response:
-            return response.status or 200, response.read().decode(errors="replace")
-    except urllib.error.HTTPError as error:
-        return error.code, None
-    except (OSError, HTTPException):
-        return None, None
-
-
 @dataclass(frozen=True)
 class LiveApi:
     """Fetches pages on the executors, over at most `connections` at a time.
@@ -101,31 +44,18 @@ class LiveApi:
     """
 
     url_pattern: str
-    policy: RetryPolicy = RetryPolicy()
+    fetcher: Fetcher = Fetcher()
     connections: int = 16
-    get: Callable[[str, float], Answer] = http_get
-    sleep: Callable[[float], None] = time.sleep
+
+    @property
+    def policy(self) -> RetryPolicy:
+        return self.fetcher.policy
 
     def fetch(self, pages: DataFrame) -> DataFrame:
         """The responses are stored at once, so that no later step or retry asks the API again."""
         spread = pages.select(PAGE).repartition(self.connections, *PAGE).distinct()
-        return materialize(spread.mapInArrow(self._fetch_partition, _ATTEMPT_DDL), "responses")
-
-    def attempts(self, url: str) -> Iterator[Answer]:
-        """The answers for one page, up to its first success."""
-        for attempt in range(1, self.policy.attempts + 1):
-            answer = self.get(url, self.policy.timeout_seconds)
-            yield answer
-            if page_elements(*answer) is not None or attempt == self.policy.attempts:
-                return
-            self.sleep(self.policy.wait_after(attempt))
-
-    def _fetch_partition(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for page in batch.to_pylist():
-                answers = enumerate(self.attempts(self.url_pattern.format(**page)), start=1)
-                rows = [{**page, "response_id": n, "status": status, "body": body} for n, (status, body) in answers]
-                yield pa.RecordBatch.from_pylist(rows, _ATTEMPT_SCHEMA)
+        fetch_all = partial(self.fetcher.fetch_all, self.url_pattern)
+        return materialize(spread.mapInArrow(fetch_all, from_arrow_schema(ATTEMPT_SCHEMA)), "responses")
 
 
 @dataclass(frozen=True)

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from tillhouse.functions.variants import allow_repeated_keys, integer_at, is_object, json_array, json_array_size
 from tillhouse.operators.groups import top_per_group
 from tillhouse.operators.ordering import with_running
-from tillhouse.sources.api import FIRST_ERROR_STATUS, PAGE, PageSource, RetryPolicy
+from tillhouse.sources.api import PAGE, PageSource
+from tillhouse.sources.fetching import FIRST_ERROR_STATUS, RetryPolicy
 
 _RESPONSE = [*PAGE, "response_id"]
 _LANDED = "pos bigint, page_no bigint, item_index int, record_id bigint, record string, endpoint string"

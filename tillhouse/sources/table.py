@@ -81,7 +81,8 @@ class Table:
         scan = partial(self._scan, version)
         paths = self._paths(version)
         if not paths:
-            return scan().limit(0)
+            row = F.lit(None).cast(StructType.fromDDL(version["schema"])).alias("row")
+            return self.spark.range(0).select(row).select("row.*").limit(0)
         if not version["keys"] or len(paths) == 1:
             return scan(*paths)
         changes = [scan(path).withColumn("_write", F.lit(index)) for index, path in enumerate(paths[1:])]
@@ -110,7 +111,7 @@ class Table:
         return [f"{self._data}/{name}" for name in self._files.names(self._data) if name not in used]
 
     def _scan(self, version: dict, *paths: str) -> DataFrame:
-        if not version["partition_by"] or not paths:
+        if not version["partition_by"]:
             return self.spark.read.schema(version["schema"]).parquet(*paths)
         reader = self.spark.read.schema(f"{version['schema']}, write string").option("basePath", self._data)
         return reader.parquet(*paths).drop("write")

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from tillhouse.schemas import QUARANTINE
 from tillhouse.scratch import materialize
-from tillhouse.sources.api import FIRST_ERROR_STATUS
 from tillhouse.sources.extract import verbatim_elements, with_record_count
+from tillhouse.sources.fetching import FIRST_ERROR_STATUS
 from tillhouse.sources.table import Table, WriteId, write_in_order
 from tillhouse.streaming.job import StreamJob
 
