@@ -106,5 +106,5 @@ def test_saved_bodies_are_ordered_by_page_number(spark, tmp_path):
     for page, body in {10: "[3]", 9: "[1,\n2]", 11: "[4"}.items():
         (tmp_path / "carts" / f"{page}.json").write_text(body)
     api = RecordedApi.from_files(spark, str(tmp_path))
-    records = extract(api, api.pages()).elements("/carts")
+    records = extract(api, api.pages).elements("/carts")
     assert_same_rows(records.selectExpr("pos", "int(element)"), [(0, 1), (1, 2), (2, 3)])

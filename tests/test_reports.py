@@ -1,4 +1,5 @@
 from datetime import date, timedelta
+from decimal import Decimal
 from operator import itemgetter
 
 import pyarrow.parquet as pq
@@ -92,3 +93,11 @@ def test_a_refresh_rewrites_only_the_months_of_the_batch(spark, odd_dir, tmp_pat
     refreshed = summary.read().collect()
     monthly_summary.refresh_summary(summary, facts, batch)
     assert_same_rows(summary.read(), refreshed)
+
+
+def test_sql_written_for_postgresql_keeps_its_cents(spark, odd_dir):
+    statement = """
+        -- an analyst's query
+        SELECT ROUND(12.567::numeric, 2), 12.56::NUMERIC(3,1), CONCAT(2021, '-', LPAD(3::text, 2, '0')), 'a::text'
+    """
+    assert read_star(spark, odd_dir).sql(statement).first() == (Decimal("12.57"), Decimal("12.6"), "2021-03", "a::text")

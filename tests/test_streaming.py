@@ -79,7 +79,6 @@ def test_dropped_carts_and_items_are_quarantined(spark, odd_dir, new_job):
     carts = read_table(spark, odd_dir, "raw_carts")
     lines = replay(job, carts, "pos", batches=1).count()
     kept = carts.where("id IS NOT NULL").join(read_table(spark, odd_dir, "dim_user"), "user_id")
-    assert dict(job.quarantine.read().groupBy("source").count().collect()) == {
-        "carts": carts.count() - kept.count(),
-        "items": kept.selectExpr("explode(products)").count() - lines,
-    }
+    dropped = dict(job.quarantine.read().groupBy("reason").count().collect())
+    assert dropped["missing cart id"] + dropped["unknown user"] == carts.count() - kept.count()
+    assert dropped["unknown product"] + dropped["no price"] == kept.selectExpr("explode(products)").count() - lines

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.analytics.baskets import Baskets
 from tillhouse.operators.groups import join_back, top_per_group
-from tillhouse.scratch import materialize
+from tillhouse.scratch import cached, materialize
 from tillhouse.session import partitions_for
 
 # Up to this many scores of 16 bytes each are broadcast; more are joined through a shuffle.
@@ -52,8 +52,7 @@ def copurchase_rank(baskets: Baskets, iterations: int = 20, damping: float = 0.8
         routes = routes.repartition(partitions_for(routes.sparkSession, total_weight), *destination)
 
     scores = products.selectExpr("product_key", f"1 / {size} AS score")
-    routes.persist()
-    try:
+    with cached(routes):
         for remaining in reversed(range(iterations)):
             if scores_are_small:
                 flows = routes.join(F.broadcast(scores), "product_key")
@@ -63,8 +62,6 @@ def copurchase_rank(baskets: Baskets, iterations: int = 20, damping: float = 0.8
             scores = _delivered(baskets, flows).groupBy("product_key").agg(new_score)
             if remaining % _ITERATIONS_PER_CHECKPOINT == 0:
                 scores = materialize(scores, "scores")
-    finally:
-        routes.unpersist()
     return products.join(scores, "product_key").select("product_key", "partners", "score")
 
 

@@ -1,12 +1,18 @@
 """Service regions: k-means clusters of the customers' coordinates."""
 
+from functools import partial
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.scratch import cached
+from tillhouse.session import run_together
+
 _POINTS_PER_PARTITION = 250_000
-_SEED = 42
+# One start can end with two regions merged and another split, so the best of several is kept.
+_SEEDS = (1, 2, 3)
 
 
 def located_customers(dim_user: DataFrame) -> DataFrame:
@@ -32,8 +38,11 @@ def region_centres(customers: DataFrame, regions: int = 8) -> list[tuple[float,
         .select(array_to_vector(F.array("lat", "lng")).alias("features"), "count")
     )
     # The default solver fails when there are fewer distinct points than regions.
-    model = KMeans(k=regions, weightCol="count", seed=_SEED, maxIter=300, solver="row").fit(points)
-    return sorted((round(float(lat), 6), round(float(lng), 6)) for lat, lng in model.clusterCenters())
+    starts = [KMeans(k=regions, weightCol="count", seed=seed, maxIter=300, solver="row") for seed in _SEEDS]
+    with cached(points):
+        fitted = run_together(points.sparkSession, {start.uid: partial(start.fit, points) for start in starts})
+    tightest = min(fitted.values(), key=lambda model: model.summary.trainingCost)
+    return sorted((round(float(lat), 6), round(float(lng), 6)) for lat, lng in tightest.clusterCenters())
 
 
 def assign_regions(customers: DataFrame, centres: list[tuple[float, float]]) -> DataFrame:

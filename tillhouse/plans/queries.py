@@ -52,7 +52,7 @@ def warehouse_load_from_api(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load an empty warehouse from the recorded API responses. Returns the stored lines with their shop ids."""
     api = RecordedApi(read_table(spark, data_dir, "api_responses"))
     warehouse = Warehouse.scratch(spark)
-    load_from_api(api, api.pages(), warehouse, _ONE_CYCLE)
+    load_from_api(api, api.pages, warehouse, _ONE_CYCLE)
     star = warehouse.star()
     lines = star.with_product(star.with_user(star.facts, "user_id"), "product_id").select(
         "order_line_id", "order_id", "user_key", "user_id", "product_key", "product_id", "quantity", "unit_price"

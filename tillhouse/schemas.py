@@ -36,6 +36,7 @@ class TableSpec:
         return ", ".join(f"{name} {spark_type(declared)}" for name, declared in self.columns.items())
 
 
+# The columns of the four tables, with the types and limits that they have in a database.
 DIM_DATE = TableSpec(
     "dim_date",
     {

@@ -6,7 +6,7 @@ request attempt, with `response_id` (rising within a page), `status` (null after
 
 from collections.abc import Mapping
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import cached_property, partial, reduce
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -77,8 +77,12 @@ class RecordedApi:
         )
         return cls(responses)
 
+    @cached_property
     def pages(self) -> DataFrame:
+        """The addresses of all recorded pages."""
         return self.responses.select(PAGE).distinct()
 
     def fetch(self, pages: DataFrame) -> DataFrame:
+        if pages is self.pages:
+            return self.responses
         return join_back(self.responses, pages.select(PAGE), PAGE, "left_semi")

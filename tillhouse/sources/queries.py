@@ -12,7 +12,7 @@ def extract_endpoint_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fetch every page with retries, land each endpoint's records as JSON files, and read them back."""
     api = RecordedApi(read_table(spark, data_dir, "api_responses"))
     landing = scratch_path(spark, "landing")
-    extract(api, api.pages()).land(landing)
+    extract(api, api.pages).land(landing)
     return read_landed_records(spark, landing)
 
 

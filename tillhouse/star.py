@@ -1,5 +1,6 @@
 """The four warehouse tables as DataFrames, with the joins that reports share."""
 
+import re
 from collections.abc import Callable
 from functools import cache
 
@@ -8,9 +9,13 @@ from pyspark.sql import DataFrame
 from tillhouse.functions.text import full_name
 from tillhouse.schemas import DIM_DATE, DIM_PRODUCT, DIM_USER, FACT_ORDERS, TABLES
 
+# PostgreSQL's casts with their Spark types. Spark would take `::numeric` to mean whole numbers.
+_CASTS = {"numeric": "decimal(38,12)", "text": "string"}
+_QUOTED_OR_CAST = re.compile(r"""--.*|(['"`])(?:\\.|(?!\1)[^\\])*\1|::\s*(numeric|text)\b(?!\s*\()""", re.IGNORECASE)
+
 
 class StarSchema:
-    """A read-only view of a warehouse. `read` opens a table by name and is called once per table.
+    """A read-only view of a warehouse. `read`, such as `spark.table`, opens a table by name, once each.
 
     The `with_*` joins are inner joins that add only the named attributes. They carry no broadcast
     hint because dimensions grow: Spark broadcasts one only if its size allows.
@@ -55,7 +60,11 @@ class StarSchema:
         return rows.join(users.select("user_key", *attributes), "user_key")
 
     def sql(self, statement: str) -> DataFrame:
-        """Answer a Spark SQL query in which the four tables go by their own names."""
+        """Answer a Spark SQL query in which the four tables go by their own names.
+
+        Queries written for the published database may keep their `::numeric` and `::text` casts.
+        """
         for spec in TABLES:
             self.table(spec.name).createOrReplaceTempView(spec.name)
-        return self.facts.sparkSession.sql(statement)
+        respelled = _QUOTED_OR_CAST.sub(lambda hit: f"::{_CASTS[hit[2].lower()]}" if hit[2] else hit[0], statement)
+        return self.facts.sparkSession.sql(respelled)

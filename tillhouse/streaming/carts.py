@@ -5,8 +5,9 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.operators.constraints import accepted, reject, rejected
+from tillhouse.operators.constraints import accepted, reject, rejected, without_accepted_records
 from tillhouse.schemas import QUARANTINE
+from tillhouse.scratch import cached
 from tillhouse.sources.table import Table, WriteId, write_in_order
 from tillhouse.star import StarSchema
 from tillhouse.streaming.job import AggregatingJob, StreamJob
@@ -43,20 +44,24 @@ class CartFacts(StreamJob):
 
     def store(self, batch: DataFrame, write_id: WriteId) -> None:
         star = self.open_star()
-        carts = reject(
-            look_up_users(batch, star.users),
-            F.expr("CASE WHEN id IS NULL THEN 'missing cart id' WHEN user_key IS NULL THEN 'unknown user' END"),
-        )
-        orders = accepted(carts).selectExpr(
-            "pos", "id AS order_id", "user_key", "date(placed_at) AS order_date", "products"
+        carts = look_up_users(batch, star.users).selectExpr(
+            "pos",
+            "id AS order_id",
+            "user_key",
+            "date(placed_at) AS order_date",
+            "CASE WHEN id IS NULL THEN 'missing cart id' WHEN user_key IS NULL THEN 'unknown user' END AS reason",
+            f"IF(reason IS NULL, NULL, to_json(struct({', '.join(batch.columns)}))) AS cart",
+            # A dropped cart goes on as a single row, so that one pass serves both tables.
+            "IF(reason IS NULL, products, array(NULL)) AS products",
         )
+        items = look_up_products(cart_items(with_discounts(carts)), star.products)
         items = reject(
-            look_up_products(cart_items(with_discounts(orders)), star.products),
+            items.selectExpr("*", "coalesce(cart, to_json(struct(pos, item_index, product_id, quantity))) AS record"),
             F.expr("CASE WHEN product_key IS NULL THEN 'unknown product' WHEN unit_price IS NULL THEN 'no price' END"),
         )
-        dropped = rejected(carts, "carts").union(rejected(items, "items"))
-        lines = price_lines(accepted(items))
-        write_in_order([(self.quarantine, dropped, "append"), (self.lines, lines, "append")], write_id)
+        with cached(without_accepted_records(items).drop("cart")) as checked:
+            dropped, lines = rejected(checked, "carts"), price_lines(accepted(checked))
+            write_in_order([(self.quarantine, dropped, "append"), (self.lines, lines, "append")], write_id)
 
     def result(self) -> DataFrame:
         return self.lines.read()

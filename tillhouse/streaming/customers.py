@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tillhouse.operators.constraints import accepted, rejected, without_accepted_records
 from tillhouse.operators.merge import changed_rows
 from tillhouse.schemas import DIM_USER
+from tillhouse.scratch import cached
 from tillhouse.session import run_together
 from tillhouse.sources.table import Table, WriteId
 from tillhouse.sources.warehouse import Warehouse
@@ -48,7 +49,8 @@ class UserUpserts(StreamJob):
         def set_aside() -> None:
             self.quarantine.write(rejected(batch, DIM_USER.name), "append", write_id)
 
-        run_together(self.spark, {"merge": merge, "set_aside": set_aside})
+        with cached(batch):
+            run_together(self.spark, {"merge": merge, "set_aside": set_aside})
 
     def result(self) -> DataFrame:
         return self.users.read()

@@ -3,12 +3,15 @@
 Whatever they store, such as rejected records, goes to scratch space.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.functions.amounts import decimals_as_doubles
-from tillhouse.operators.constraints import accepted, rejected
+from tillhouse.operators.constraints import accepted, rejected, without_accepted_records
 from tillhouse.schemas import DIM_PRODUCT, DIM_USER, TableSpec
-from tillhouse.scratch import scratch_path
+from tillhouse.scratch import materialize, scratch_path
+from tillhouse.session import run_together
 from tillhouse.sources.extract import distinct_responses, response_elements
 from tillhouse.sources.folder import read_star, read_table
 from tillhouse.sources.table import Table
@@ -18,14 +21,12 @@ from tillhouse.transforms import dimensions, orders, payloads, prices
 
 def build_user_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customer dimension as the user feed alone gives it, keyed in landing order."""
-    records = _quarantining(dimensions.screen_users(read_table(spark, data_dir, "raw_users")), DIM_USER)
-    return decimals_as_doubles(dimensions.new_dimension(records, DIM_USER))
+    return _dimension(dimensions.screen_users(read_table(spark, data_dir, "raw_users")), DIM_USER)
 
 
 def build_product_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """The product dimension as the product feed alone gives it, keyed in landing order."""
-    records = _quarantining(dimensions.screen_products(read_table(spark, data_dir, "raw_products")), DIM_PRODUCT)
-    return decimals_as_doubles(dimensions.new_dimension(records, DIM_PRODUCT))
+    return _dimension(dimensions.screen_products(read_table(spark, data_dir, "raw_products")), DIM_PRODUCT)
 
 
 def parse_user_json(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,11 +84,17 @@ def _elements(spark: SparkSession, data_dir: str, endpoint: str) -> DataFrame:
     return response_elements(distinct_responses(read_table(spark, data_dir, "api_responses"), endpoint))
 
 
-def _quarantining(records: DataFrame, spec: TableSpec) -> DataFrame:
+def _quarantine(records: DataFrame, spec: TableSpec) -> None:
     Warehouse.scratch(records.sparkSession).quarantine.write(rejected(records, spec.name), "append")
-    return records
+
+
+def _dimension(records: DataFrame, spec: TableSpec) -> DataFrame:
+    jobs = {"rows": partial(dimensions.new_dimension, records, spec), "rest": partial(_quarantine, records, spec)}
+    return decimals_as_doubles(run_together(records.sparkSession, jobs)["rows"])
 
 
 def _readable(records: DataFrame, spec: TableSpec) -> DataFrame:
-    fields = [name for name in spec.columns if name != spec.key]
-    return accepted(_quarantining(records, spec)).select("response_id", "item_index", *fields)
+    fields = ["response_id", "item_index", *(name for name in spec.columns if name != spec.key)]
+    parsed = materialize(without_accepted_records(records.select(*fields, "reason", "record")), "parsed")
+    _quarantine(parsed, spec)
+    return accepted(parsed)
