@@ -21,7 +21,7 @@ def basket_lines(facts: DataFrame) -> DataFrame:
 
 
 class Baskets:
-    """`small` has a `products` array per order of bounded size. `large` has the other orders, or is None."""
+    """`small` has each distinct basket of bounded size, as `products` and `copies`. `large` has any others."""
 
     def __init__(self, facts: DataFrame, max_paired_lines: int = MAX_PAIRED_LINES):
         lines = basket_lines(facts)
@@ -30,27 +30,33 @@ class Baskets:
         if not oversized.isEmpty():
             self.large = LargeBaskets(join_back(lines, oversized, ["order_id"], "left_semi"))
             lines = join_back(lines, oversized, ["order_id"], "left_anti")
-        small = lines.groupBy("order_id").agg(F.expr("sort_array(collect_set(product_key)) AS products"))
-        self.small = materialize(small.drop("order_id"), "baskets")
+        small = (
+            lines.groupBy("order_id")
+            .agg(F.expr("sort_array(collect_set(product_key)) AS products"))
+            .groupBy("products")
+            .agg(F.expr("count(*) AS copies"))
+        )
+        self.small = materialize(small, "baskets")
 
     def count(self) -> int:
-        return self.small.count() + (self.large.members.select("order_id").distinct().count() if self.large else 0)
+        small = self.small.selectExpr("coalesce(sum(copies), 0)").first()[0]
+        return small + (self.large.members.select("order_id").distinct().count() if self.large else 0)
 
     def per_product(self) -> DataFrame:
         """The number of `baskets` that hold each product."""
-        holdings = self.small.selectExpr("explode(products) AS product_key")
+        holdings = self.small.selectExpr("explode(products) AS product_key", "copies")
         if self.large:
-            holdings = holdings.union(self.large.members.select("product_key"))
-        return holdings.groupBy("product_key").agg(F.expr("count(*) AS baskets"))
+            holdings = holdings.union(self.large.members.selectExpr("product_key", "1"))
+        return holdings.groupBy("product_key").agg(F.expr("sum(copies) AS baskets"))
 
     def small_pairs(self) -> DataFrame:
         """For a `product_key` and `partner_key`, in both directions: the small baskets that hold them `together`."""
         return (
-            self.small.selectExpr("products", "posexplode(products) AS (index, high)")
-            .selectExpr("high", "explode(slice(products, 1, index)) AS low")
+            self.small.selectExpr("*", "posexplode(products) AS (index, high)")
+            .selectExpr("copies", "high", "explode(slice(products, 1, index)) AS low")
             .groupBy("low", "high")
-            .count()
-            .selectExpr("stack(2, low, high, high, low) AS (product_key, partner_key)", "count AS together")
+            .agg(F.expr("sum(copies) AS together"))
+            .selectExpr("stack(2, low, high, high, low) AS (product_key, partner_key)", "together")
         )
 
 

@@ -21,8 +21,9 @@ def frequent_sets(
     Sets grow by one product per pass, and only from sets that were frequent. Counting is a plain
     aggregation, so it combines before the shuffle and spills, which an FP-tree can't.
 
-    Baskets are cut down to the frequent products first. The few largest may still be huge, so they are
-    only probed for sets found elsewhere. That misses nothing, as they are too few to make a set frequent.
+    Baskets are cut down to the frequent products first, and equal ones are merged. The few largest may
+    still be huge, so they are only probed for sets found elsewhere. That misses nothing, as they are
+    too few to make a set frequent.
     """
     items = materialize(basket_lines(facts).distinct(), "items")
     total = items.selectExpr("count(DISTINCT order_id)").first()[0]
@@ -33,17 +34,28 @@ def frequent_sets(
     oversized = items.groupBy("order_id").count().where(f"count > {max_expanded_size}")
     largest = oversized.orderBy(F.desc("count"), "order_id").take(min(needed - 1, _MAX_PROBED_BASKETS))
     is_probed = F.col("order_id").isin([row.order_id for row in largest])
-    found = items.where(~is_probed).selectExpr("order_id", "array()::array<bigint> AS base", "product_key AS added")
+    siblings = (
+        items.where(~is_probed)
+        .groupBy("order_id")
+        .agg(F.expr("sort_array(collect_list(product_key)) AS endings"))
+        .groupBy("endings")
+        .agg(F.expr("min(order_id) AS order_id"), F.expr("count(*) AS copies"))
+        .withColumn("base", F.array().cast("array<bigint>"))
+    )
 
     levels = []
     # A frequent set of k + 1 products has k + 1 frequent subsets of k.
     while not levels or levels[-1].count() >= len(levels) + 2:
-        candidates = _grown(found)
-        counted = candidates.groupBy(*_SET).agg(F.expr("count(*) AS baskets"))
+        candidates = _combined(materialize(siblings.where("size(endings) > 1"), "siblings"))
+        counted = candidates.groupBy(*_SET).agg(F.expr("sum(copies) AS baskets"))
         if largest:
             counted = _plus_probed(counted.where(f"baskets >= {needed - len(largest)}"), items.where(is_probed))
         levels.append(materialize(counted.where(f"baskets >= {needed}"), "sets"))
-        found = candidates.join(levels[-1], _SET, "left_semi")
+        siblings = (
+            candidates.join(levels[-1], _SET, "left_semi")
+            .groupBy("order_id", "copies", "base")
+            .agg(F.expr("sort_array(collect_list(added)) AS endings"))
+        )
 
     return reduce(DataFrame.union, levels).selectExpr(
         "array_join(concat(base, array(added))::array<string>, ',') AS product_keys",
@@ -53,17 +65,13 @@ def frequent_sets(
     )
 
 
-def _grown(found: DataFrame) -> DataFrame:
-    """Within each basket, combine the frequent sets that differ only in their last product."""
-    siblings = found.groupBy("order_id", "base").agg(F.expr("sort_array(collect_list(added)) AS endings"))
-    return (
-        materialize(siblings.where("size(endings) > 1"), "siblings")
-        .selectExpr("*", "posexplode(endings) AS (index, ending)")
-        .selectExpr(
-            "order_id",
-            "concat(base, array(ending)) AS base",
-            "explode(slice(endings, index + 2, size(endings))) AS added",
-        )
+def _combined(siblings: DataFrame) -> DataFrame:
+    """The next larger sets of a basket, from its frequent ones that share a `base` and differ in their `endings`."""
+    return siblings.selectExpr("*", "posexplode(endings) AS (index, ending)").selectExpr(
+        "order_id",
+        "copies",
+        "concat(base, array(ending)) AS base",
+        "explode(slice(endings, index + 2, size(endings))) AS added",
     )
 
 
