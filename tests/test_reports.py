@@ -5,7 +5,7 @@ from operator import itemgetter
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import assert_same_rows, frame, sql_result
+from tests.support import assert_same_rows, final_plan, frame, sql_result
 from tillhouse.plans import exports, monthly_summary
 from tillhouse.reports import dashboard, queries
 from tillhouse.sources.folder import read_star, read_table
@@ -101,3 +101,13 @@ def test_sql_written_for_postgresql_keeps_its_cents(spark, odd_dir):
         SELECT ROUND(12.567::numeric, 2), 12.56::NUMERIC(3,1), CONCAT(2021, '-', LPAD(3::text, 2, '0')), 'a::text'
     """
     assert read_star(spark, odd_dir).sql(statement).first() == (Decimal("12.57"), Decimal("12.6"), "2021-03", "a::text")
+
+
+def test_a_report_reads_only_the_columns_it_shows(spark, odd_dir):
+    plan = final_plan(dashboard.revenue_trend(read_star(spark, odd_dir)))
+    assert "ReadSchema: struct<order_id:bigint,date_key:bigint,revenue:decimal(12,2)>" in plan
+
+
+def test_recent_orders_filter_the_scan_by_date(spark, data_root):
+    plan = final_plan(dashboard.recent_orders(read_star(spark, f"{data_root}/sf0.01")))
+    assert "PushedFilters: [Or(IsNull(order_date),GreaterThan(order_date," in plan

@@ -59,7 +59,7 @@ def copurchase_rank(baskets: Baskets, iterations: int = 20, damping: float = 0.8
             else:
                 flows = join_back(routes, scores, ["product_key"])
             new_score = F.expr(f"{(1 - damping) / size}D + {damping}D * sum(flow) AS score")
-            scores = _delivered(baskets, flows).groupBy("product_key").agg(new_score)
+            scores = _delivered(baskets, products, flows).groupBy("product_key").agg(new_score)
             if remaining % _ITERATIONS_PER_CHECKPOINT == 0:
                 scores = materialize(scores, "scores")
     return products.join(scores, "product_key").select("product_key", "partners", "score")
@@ -93,12 +93,13 @@ def _routes(baskets: Baskets, pairs: DataFrame) -> DataFrame:
     return pairs.unionByName(through_baskets, allowMissingColumns=True)
 
 
-def _delivered(baskets: Baskets, flows: DataFrame) -> DataFrame:
+def _delivered(baskets: Baskets, products: DataFrame, flows: DataFrame) -> DataFrame:
     """The `flow` of score along each route, at the product where it ends."""
     if not baskets.large:
         return flows.selectExpr("partner_key AS product_key", "score * share AS flow")
     summed = flows.groupBy("partner_key", "order_id").agg(F.expr("sum(score * share) AS flow"))
-    members = baskets.large.members.selectExpr("order_id", "NULL::bigint AS partner_key", "product_key")
-    return join_back(summed, members, ["partner_key", "order_id"], "left").selectExpr(
-        "coalesce(partner_key, product_key) AS product_key", "flow"
+    # With every product as its own recipient the join is an inner one, so a huge basket can be split.
+    recipients = products.selectExpr("product_key", "product_key AS partner_key").unionByName(
+        baskets.large.members, allowMissingColumns=True
     )
+    return join_back(recipients, summed, ["partner_key", "order_id"])

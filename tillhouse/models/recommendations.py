@@ -45,14 +45,13 @@ def recommend(lines: DataFrame, count: int = 10) -> DataFrame:
     leading = customers.selectExpr("user_key", f"explode(sequence(1L, {count})) AS rank").union(
         history.selectExpr("user_key", f"{count} + step - first_step + 1")
     )
-    # An endless distaste rules out what a customer has, within the same shuffle.
+    candidates = by_taste.selectExpr("user_key", "linked_key AS product_key", "share", "strength / bought AS taste")
     scored = (
-        by_taste.selectExpr("user_key", "linked_key AS product_key", "share", "strength / bought AS taste")
-        .union(leading.join(popular.rows, "rank").selectExpr("user_key", "product_key", "share", "0D"))
-        .union(owned.selectExpr("user_key", "product_key", "0D", "double('-infinity')"))
+        candidates.union(leading.join(popular.rows, "rank").selectExpr("user_key", "product_key", "share", "0D"))
+        .unionByName(owned.withColumn("is_owned", F.lit(True)), allowMissingColumns=True)
         .groupBy("user_key", "product_key")
-        .agg(F.expr(f"max(share) + {TASTE_WEIGHT} * sum(taste) AS score"))
-        .where("score > 0")
+        .agg(F.expr(f"max(share) + {TASTE_WEIGHT} * sum(taste) AS score"), F.expr("any(is_owned) AS is_owned"))
+        .where("is_owned IS NOT TRUE")
     )
     best = top_per_group(scored, ["user_key"], [F.desc("score"), "product_key"], count)
     return best.select("user_key", "place", "product_key", "score")

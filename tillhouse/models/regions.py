@@ -11,6 +11,7 @@ from tillhouse.scratch import cached
 from tillhouse.session import run_together
 
 _POINTS_PER_PARTITION = 250_000
+_MIN_PARTITIONS = 8
 # One start can end with two regions merged and another split, so the best of several is kept.
 _SEEDS = (1, 2, 3)
 
@@ -33,7 +34,7 @@ def region_centres(customers: DataFrame, regions: int = 8) -> list[tuple[float,
     points = (
         customers.groupBy("lat", "lng")
         .count()
-        .repartition(count // _POINTS_PER_PARTITION + 4, "lat", "lng")
+        .repartition(max(count // _POINTS_PER_PARTITION, _MIN_PARTITIONS), "lat", "lng")
         .sortWithinPartitions("lat", "lng")
         .select(array_to_vector(F.array("lat", "lng")).alias("features"), "count")
     )

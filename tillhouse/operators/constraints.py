@@ -5,13 +5,14 @@ they came from, as a struct, variant or JSON text. Nothing is dropped until `acc
 """
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.amounts import decimal_text
-from tillhouse.operators.groups import join_back
 from tillhouse.schemas import TableSpec, max_length, spark_type
+from tillhouse.scratch import materialize
 
 
 def _conversions(rows: DataFrame, spec: TableSpec) -> dict[str, Column]:
@@ -19,7 +20,7 @@ def _conversions(rows: DataFrame, spec: TableSpec) -> dict[str, Column]:
     conversions = {}
     for name, actual in rows.dtypes:
         declared = spark_type(spec.columns.get(name, actual))
-        if actual == "string" != declared:
+        if actual == "string" and declared != "string":
             conversions[name] = decimal_text(F.col(name)).try_cast(declared)
         elif actual != declared:
             conversions[name] = F.expr(f"try_cast({name} AS {declared})")
@@ -65,13 +66,18 @@ def conform(rows: DataFrame, spec: TableSpec) -> DataFrame:
 def reject_orphans(rows: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFrame:
     """Start screening by rejecting rows with a non-null key that its dimension lacks.
 
-    The rows meet only the missing keys. These are usually few enough to be broadcast, however large
-    the dimensions are.
+    The missing keys are found and stored first. They are usually few enough for Spark to broadcast,
+    and then the rows aren't shuffled at all, however large the dimensions are.
     """
+    per_dimension = (
+        orphans(rows.select(key).distinct(), dimension, key).selectExpr(f"{key} AS value", f"'unknown {key}' AS reason")
+        for key, dimension in dimensions.items()
+    )
+    missing = materialize(reduce(DataFrame.union, per_dimension), "missing_keys")
     marked = rows
-    for key, dimension in dimensions.items():
-        missing = orphan_values(rows, dimension, key)
-        marked = join_back(marked, missing.selectExpr(key, f"'unknown {key}' AS _unknown_{key}"), [key], "left")
+    for key in dimensions:
+        unknown = missing.where(f"reason = 'unknown {key}'").toDF(key, f"_unknown_{key}")
+        marked = marked.join(unknown, key, "left")
     return marked.selectExpr(
         *rows.columns,
         f"coalesce({', '.join(f'_unknown_{key}' for key in dimensions)}) AS reason",
@@ -100,11 +106,6 @@ def orphans(rows: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
     return rows.where(f"{key} IS NOT NULL").join(dimension.select(key), key, "left_anti")
 
 
-def orphan_values(rows: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
-    """The distinct keys of the `orphans`."""
-    return orphans(rows.select(key).distinct(), dimension, key)
-
-
 def key_violations(rows: DataFrame, key: str, details: Sequence[Column] = ()) -> DataFrame:
     """One row per repeated value of a key and one for its nulls: `rule`, `records` and the `details` aggregates."""
     return (

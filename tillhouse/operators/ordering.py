@@ -49,8 +49,11 @@ def number_rows(
         counted_first = F.expr(f"_range * 2 + IF({condition}, 0, 1)")
         ranged = ranged.sortWithinPartitions(counted_first, *order_by)
         ranged = ranged.withColumn(name, F.expr(f"IF({condition}, monotonically_increasing_id(), NULL)"))
-    ranged = materialize(ranged, "numbered")
+    return _close_gaps(materialize(ranged, "numbered"), list(sequences))
 
+
+def _close_gaps(ranged: DataFrame, sequences: Sequence[str]) -> Numbered:
+    """Shift numbers that are consecutive within each range, so that every range goes on where the last one ended."""
     extents = [F.expr(f"struct(min({name}) AS first, count({name}) AS size) AS {name}") for name in sequences]
     summaries = {row["_range"]: row for row in ranged.groupBy("_range").agg(*extents).collect()}
     counts, numbers = {}, {}
@@ -61,7 +64,7 @@ def number_rows(
             first, size = summaries[index][name]
             shifts[index] = counts[name] + 1 - (first or 0)
             counts[name] += size
-        numbers[name] = F.expr(f"{name} + from_json('{shifts}', 'array<bigint>')[_range]")
+        numbers[name] = F.expr(f"{name} + array({', '.join(f'{shift}L' for shift in shifts)})[_range]")
     return Numbered(ranged.withColumns(numbers).drop("_range"), counts)
 
 
@@ -76,7 +79,8 @@ def with_running(
     """Add running values per group, in ascending `order_by` with nulls first, however large a group is.
 
     Both mappings go from a new column to an SQL expression. `totals` sums it up to and including
-    the row. `previous` gives its last non-null value before the row.
+    the row. `previous` gives its last non-null value before the row. Rows that tie in `order_by` come
+    in any order.
     """
     totals, previous = totals or {}, previous or {}
     window = Window.partitionBy("_range", *partition_by).orderBy(*order_by)

@@ -1,14 +1,15 @@
 """A load without quarantine, in which one bad row rejects its whole table, as a database's constraints would."""
 
 from datetime import date
-from functools import reduce
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tillhouse.operators.constraints import conform
 from tillhouse.plans.tables import append_lines, load_calendar, load_dimension, screen_lines
 from tillhouse.schemas import DIM_DATE, DIM_PRODUCT, DIM_USER, FACT_ORDERS, TableSpec
+from tillhouse.scratch import scratch_scope
 from tillhouse.session import run_together
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.star import StarSchema
@@ -34,17 +35,28 @@ def load_strictly(
     days = calendar(warehouse.spark, start, end)
     users, products = screen_users(raw_users), screen_products(raw_products)
     known = StarSchema.of(dim_date=stored.dates.union(days), dim_user=stored.users, dim_product=stored.products)
-    steps = {
-        DIM_DATE: (conform(days, DIM_DATE), lambda: load_calendar(warehouse, start, end)),
-        DIM_USER: (users, lambda: load_dimension(warehouse, DIM_USER, users)),
-        DIM_PRODUCT: (products, lambda: load_dimension(warehouse, DIM_PRODUCT, products)),
-        FACT_ORDERS: (screen_lines(lines, known), lambda: append_lines(warehouse, lines)),
-    }
-    checks = {spec.name: _verdict(rows, spec).first for spec, (rows, _) in steps.items()}
-    verdicts = run_together(warehouse.spark, checks)
 
+    def judge_lines() -> Row:
+        with scratch_scope(warehouse.spark):
+            return _verdict(screen_lines(lines, known), FACT_ORDERS)
+
+    verdicts = run_together(
+        warehouse.spark,
+        {
+            DIM_DATE.name: partial(_verdict, conform(days, DIM_DATE), DIM_DATE),
+            DIM_USER.name: partial(_verdict, users, DIM_USER),
+            DIM_PRODUCT.name: partial(_verdict, products, DIM_PRODUCT),
+            FACT_ORDERS.name: judge_lines,
+        },
+    )
+    loads = {
+        DIM_DATE: partial(load_calendar, warehouse, start, end),
+        DIM_USER: partial(load_dimension, warehouse, DIM_USER, users),
+        DIM_PRODUCT: partial(load_dimension, warehouse, DIM_PRODUCT, products),
+        FACT_ORDERS: partial(append_lines, warehouse, lines),
+    }
     outcomes, stopped = [], False
-    for spec, (_, load) in steps.items():
+    for spec, load in loads.items():
         incoming, offending = verdicts[spec.name]
         status = "skipped" if stopped else "rejected" if offending else "loaded"
         stopped = status != "loaded"
@@ -62,9 +74,9 @@ def load_strictly(
     return reduce(DataFrame.union, outcomes)
 
 
-def _verdict(rows: DataFrame, spec: TableSpec) -> DataFrame:
+def _verdict(rows: DataFrame, spec: TableSpec) -> Row:
     """Count screened rows and the offending ones. All records of a repeated id offend."""
     if spec.natural_key is None:
-        return rows.selectExpr("count(*)", "count(reason)")
+        return rows.selectExpr("count(*)", "count(reason)").first()
     per_id = rows.groupBy(spec.natural_key).agg(F.expr("count(*) AS records"), F.expr("count(reason) AS refused"))
-    return per_id.selectExpr("coalesce(sum(records), 0)", "coalesce(sum(IF(records > 1, records, refused)), 0)")
+    return per_id.selectExpr("coalesce(sum(records), 0)", "coalesce(sum(IF(records > 1, records, refused)), 0)").first()

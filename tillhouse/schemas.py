@@ -31,6 +31,10 @@ class TableSpec:
     def key(self) -> str:
         return next(iter(self.columns))
 
+    @property
+    def unique_keys(self) -> tuple[str, ...]:
+        return (self.key, self.natural_key) if self.natural_key else (self.key,)
+
     @property
     def ddl(self) -> str:
         return ", ".join(f"{name} {spark_type(declared)}" for name, declared in self.columns.items())

@@ -23,7 +23,7 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-_MIN_ROWS_PER_PARTITION = 100_000
+_ROWS_PER_PARTITION = 100_000
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -33,8 +33,9 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 
 def partitions_for(spark: SparkSession, row_count: int) -> int:
-    """The session's number of shuffle partitions, or fewer for few rows, where adaptive execution can't merge them."""
-    return min(int(spark.conf.get("spark.sql.shuffle.partitions")), row_count // _MIN_ROWS_PER_PARTITION + 2)
+    """A partition count for where adaptive execution can't choose: from one per core up to the session's setting."""
+    wanted = max(spark.sparkContext.defaultParallelism, row_count // _ROWS_PER_PARTITION)
+    return min(wanted, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
 @contextmanager
