@@ -82,3 +82,16 @@ def test_dropped_carts_and_items_are_quarantined(spark, odd_dir, new_job):
     dropped = dict(job.quarantine.read().groupBy("reason").count().collect())
     assert dropped["missing cart id"] + dropped["unknown user"] == carts.count() - kept.count()
     assert dropped["unknown product"] + dropped["no price"] == kept.selectExpr("explode(products)").count() - lines
+
+
+def test_a_cluster_keeps_state_on_disk_and_the_session_stays_as_it_was(spark, odd_dir, tmp_path, monkeypatch, new_job):
+    monkeypatch.setattr(spark.sparkContext, "master", "yarn")
+    carts, settings = read_table(spark, odd_dir, "raw_carts"), spark.conf.getAll
+    carts.write.parquet(f"{tmp_path}/inbox")
+    job = new_job("stream_cart_dedup")
+    query = job.start(spark.readStream.schema(carts.schema).parquet(f"{tmp_path}/inbox"), "1 second", partitions=2)
+    query.processAllAvailable()
+    query.stop()
+    assert any(name.startswith("rocksdb") for name in query.lastProgress.stateOperators[0].customMetrics)
+    assert spark.conf.getAll == settings
+    assert_same_rows(job.result(), sql_result("stream_cart_dedup", odd_dir)[1])

@@ -15,7 +15,7 @@ from tillhouse.plans.load import LoadError, LoadOptions, LoadReport, load_from_a
 from tillhouse.plans.publish import control_totals, publish_warehouse
 from tillhouse.schemas import FACT_ORDERS, TABLES
 from tillhouse.session import build_session
-from tillhouse.sources.api import LiveApi, page_addresses
+from tillhouse.sources.api import LiveApi, RecordedApi, page_addresses
 from tillhouse.sources.database import Database
 from tillhouse.sources.feeds import Feeds, read_feeds
 from tillhouse.sources.folder import SCHEMAS
@@ -59,6 +59,9 @@ def load(arguments: Arguments) -> None:
     if arguments.api:
         pages = page_addresses(spark, {f"/{name}": count for name, count in zip(Feeds._fields, arguments.pages)})
         report = load_from_api(LiveApi(arguments.api), pages, warehouse, history, options)
+    elif arguments.saved:
+        api = RecordedApi.from_files(spark, arguments.saved)
+        report = load_from_api(api, api.pages, warehouse, history, options)
     else:
         report = load_warehouse(arguments.json or read_feeds(spark, arguments.data), warehouse, history, options)
     _print_report(report)
@@ -152,6 +155,7 @@ def _add_load_options(command: argparse.ArgumentParser) -> None:
     source.add_argument("--json", metavar="FOLDER", help="JSON Lines in users/, products/ and carts/")
     source.add_argument("--data", metavar="FOLDER", help="a data folder with the three raw feeds")
     source.add_argument("--api", metavar="URL", help="such as 'https://shop.example{endpoint}?page={page_no}'")
+    source.add_argument("--saved", metavar="FOLDER", help="saved API answers, as <endpoint>/<page number>.json")
     command.add_argument("--pages", type=int, nargs=3, default=[1, 1, 1], metavar=("USERS", "PRODUCTS", "CARTS"))
     command.add_argument("--copy-of", metavar="FOLDER", help="start a new warehouse from a data folder's tables")
     command.add_argument("--start", type=date.fromisoformat, default=OrderHistory.start)
