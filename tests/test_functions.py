@@ -114,6 +114,7 @@ def test_seeded_choices_are_fixed_and_weighted(evaluate):
 
 def test_only_whole_json_arrays_are_accepted(spark, evaluate):
     variants.allow_repeated_keys(spark)
+    # The broken texts are made up for the test.
     trailing_junk = ["[1] x", "[1]]", "[1],[2]", "[1]}]", '[1],"b":[2]']
     malformed = [*trailing_junk, "[1", "[1,]", "[NaN]", "['a']", "{}", "null", "", None]
     cases = {"[]": 0, ' [null, "a", {"k": 1, "k": 2}]\n': 3, **dict.fromkeys(malformed)}

@@ -76,12 +76,12 @@ def test_carried_values_keep_their_types(events):
 
 
 def test_as_of_join_takes_the_last_version_at_or_before(spark):
-    prices = [(1, 10, 5), (1, 20, 6), (2, 0, 9), (None, 0, 1), (1, None, 2)]
+    prices = [(1, 10, 5), (1, 20, 6), (2, 0, 9), (2, None, 2), (None, 0, 1)]
     versions = frame(spark, "key int, since int, price int", prices)
-    times = [(1, 9), (1, 10), (1, 19), (1, None), (3, 50), (None, 50), *[(1, 20)] * 200]
+    times = [(1, 9), (1, 10), (1, 19), (1, None), (2, None), (2, -1), (2, 0), (3, 50), (None, 50), *[(1, 20)] * 200]
     events = frame(spark, "id int, key int, at int", [(index, *event) for index, event in enumerate(times)])
     joined = as_of_join(events, versions, "key", "at", "since").orderBy("id").collect()
-    assert [row.price for row in joined] == [None, 5, 5, None, None, None, *[6] * 200]
+    assert [row.price for row in joined] == [None, 5, 5, None, 2, 2, 9, None, None, *[6] * 200]
 
 
 def test_distinct_counts_are_exact_for_any_ids(spark):

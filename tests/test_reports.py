@@ -61,6 +61,13 @@ def test_an_export_replaces_the_last_and_has_sorted_files(spark, odd_dir, data_r
     assert values == [row[6] for row in sql_result("customer_summary", f"{data_root}/sf0.001")[1]]
 
 
+def test_order_details_are_split_by_year_and_keep_undated_lines(spark, odd_dir, tmp_path):
+    exports.export_order_details(read_star(spark, odd_dir), str(tmp_path))
+    stored = spark.read.parquet(f"{tmp_path}/order_details")
+    assert {row.order_year for row in stored.collect()} == {None, 2021, 2022, 2023}
+    assert "PartitionFilters: [isnotnull(order_year" in final_plan(stored.where("order_year = 2022"))
+
+
 def test_a_failed_export_leaves_the_last_in_place(spark, tmp_path):
     exports.export(spark.range(3), str(tmp_path), "numbers")
     with pytest.raises(Exception, match="disk full"):

@@ -8,14 +8,14 @@ from tillhouse.operators.ordering import with_running
 def as_of_join(events: DataFrame, versions: DataFrame, key: str, event_time: str, version_time: str) -> DataFrame:
     """Add to each event the columns of its key's last version at or before `event_time`.
 
-    They are null if there is none, or if the event has no key or time. `versions` has at most one
-    row per key and time.
+    They are null if there is none. `versions` has at most one row per key and time. A null time comes
+    before all others, so a version without one is the key's default, also for events without a time.
 
     Events and versions are sorted into one timeline along which the versions are carried forward.
     A range join would compare every event of a best seller with every one of its versions.
     """
     details = [name for name in versions.columns if name != key]
-    version_rows = versions.dropna(subset=[key, version_time]).selectExpr(
+    version_rows = versions.dropna(subset=[key]).selectExpr(
         key, f"{version_time} AS _time", "false AS _is_event", f"struct({', '.join(details)}) AS _version"
     )
     # The salt lets a flood of events with one key and time be cut into several ranges.

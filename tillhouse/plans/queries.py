@@ -15,7 +15,6 @@ from tillhouse.operators.merge import highest_key
 from tillhouse.plans import exports, monthly_summary, publish, tables
 from tillhouse.plans.load import LoadOptions, load_from_api, load_warehouse
 from tillhouse.plans.strict import load_strictly
-from tillhouse.reports.dashboard import order_details
 from tillhouse.schemas import DIM_DATE, DIM_PRODUCT, DIM_USER, DIMENSIONS, FACT_ORDERS, TABLES
 from tillhouse.scratch import scratch_path
 from tillhouse.sources.api import RecordedApi
@@ -161,8 +160,8 @@ def monthly_summary_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_details_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store all lines with their customer and product as one wide table, and read it back."""
-    details = order_details(read_star(spark, data_dir))
-    return decimals_as_doubles(exports.export(details, scratch_path(spark, "exports"), "order_details"))
+    details = exports.export_order_details(read_star(spark, data_dir), scratch_path(spark, "exports"))
+    return decimals_as_doubles(details.drop("order_year"))
 
 
 def analysis_reports_export(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -46,8 +46,11 @@ def item_prices(raw_carts: DataFrame, raw_products: DataFrame) -> DataFrame:
     """Each item of a listed product, with the price when its cart was placed and the latest price."""
     listed = listings(raw_products)
     latest = listed.groupBy("product_id").agg(F.expr("max_by(price, listed_at) AS price_now"))
+    # The latest price rides on every version, and on a default one, so the items need no second join.
+    versions = join_back(listed, latest, ["product_id"]).unionByName(latest, allowMissingColumns=True)
     items = cart_items(raw_carts.select("pos", "placed_at", "products"))
-    priced = as_of_join(items, listed, "product_id", event_time="placed_at", version_time="listed_at")
-    return join_back(priced, latest, ["product_id"]).selectExpr(
-        "pos", "item_index", "product_id", "quantity", "listed_at", "price AS price_then", "price_now"
+    return (
+        as_of_join(items, versions, "product_id", event_time="placed_at", version_time="listed_at")
+        .where("price_now IS NOT NULL")
+        .selectExpr("pos", "item_index", "product_id", "quantity", "listed_at", "price AS price_then", "price_now")
     )
