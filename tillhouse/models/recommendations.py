@@ -23,6 +23,8 @@ DAMPING = 50
 # The weight of a customer's own taste against general popularity.
 TASTE_WEIGHT = 3
 
+_BLOCK = 4096
+
 
 def recommend(lines: DataFrame, count: int = 10) -> DataFrame:
     """For each customer in the lines, the `count` best products that the customer hasn't bought."""
@@ -59,10 +61,16 @@ def recommend(lines: DataFrame, count: int = 10) -> DataFrame:
 
 def product_links(purchases: DataFrame, popular: DataFrame) -> DataFrame:
     """Each product's strongest links: products in its company clearly more often than their popularity explains."""
-    earlier = purchases.selectExpr("user_key", "product_key AS linked_key", "step")
+    # Windows run over blocks of steps, which bounds them for the guest account. The last steps of a block
+    # are repeated in the next, as its lead-in.
+    window = "OVER (PARTITION BY user_key, block ORDER BY step)"
+    earlier = ", ".join(f"lag(product_key, {distance}) {window}" for distance in range(1, CONTEXT + 1))
     sightings = (
-        purchases.selectExpr("user_key", "product_key", f"explode(sequence(step - {CONTEXT}, step - 1)) AS step")
-        .join(earlier, ["user_key", "step"])
+        purchases.selectExpr("*", f"explode(sequence(step DIV {_BLOCK}, (step + {CONTEXT}) DIV {_BLOCK})) AS block")
+        .selectExpr("*", f"array({earlier}) AS earlier")
+        .where(f"block = step DIV {_BLOCK}")
+        .selectExpr("product_key", "explode(earlier) AS linked_key")
+        .where("linked_key IS NOT NULL")
         .selectExpr("stack(2, product_key, linked_key, linked_key, product_key) AS (product_key, linked_key)")
         .groupBy("product_key", "linked_key")
         .agg(F.expr("count(*) AS seen"))
