@@ -2,14 +2,13 @@
 
 A window puts each of its partitions into one task: all rows for a global order, and a third of them
 for a hot key. These operators instead cut the sorted rows into even ranges, work inside each range,
-and then correct every range by what precedes it. Only one summary row per range is collected.
+and then correct every range by what precedes it, which takes at most two summary rows per range.
 
 The ranges are written to scratch before they are summarised. Range bounds come from a sample, so
 only the written copy guarantees that rows and summaries agree, whichever tasks are retried.
 """
 
 from collections.abc import Mapping, Sequence
-from itertools import pairwise
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -55,17 +54,19 @@ def number_rows(
 def _close_gaps(ranged: DataFrame, sequences: Sequence[str]) -> Numbered:
     """Shift numbers that are consecutive within each range, so that every range goes on where the last one ended."""
     extents = [F.expr(f"struct(min({name}) AS first, count({name}) AS size) AS {name}") for name in sequences]
-    summaries = {row["_range"]: row for row in ranged.groupBy("_range").agg(*extents).collect()}
-    counts, numbers = {}, {}
-    for name in sequences:
-        counts[name] = 0
-        shifts = [0] * (max(summaries, default=0) + 1)
-        for index in sorted(summaries):
-            first, size = summaries[index][name]
-            shifts[index] = counts[name] + 1 - (first or 0)
+    summaries = sorted(ranged.groupBy("_range").agg(*extents).collect())
+    counts = dict.fromkeys(sequences, 0)
+    shifts: dict[str, list[int]] = {f"_shift_{name}": [] for name in sequences}
+    for summary in summaries:
+        for name in sequences:
+            first, size = summary[name]
+            shifts[f"_shift_{name}"].append(counts[name] + 1 - (first or 0))
             counts[name] += size
-        numbers[name] = F.expr(f"{name} + array({', '.join(f'{shift}L' for shift in shifts)})[_range]")
-    return Numbered(ranged.withColumns(numbers).drop("_range"), counts)
+    columns = {"_range": [summary["_range"] for summary in summaries], **shifts}
+    per_range = pa.table({name: pa.array(values, pa.int64()) for name, values in columns.items()})
+    shifted = ranged.join(F.broadcast(ranged.sparkSession.createDataFrame(per_range)), "_range")
+    numbers = {name: F.expr(f"{name} + _shift_{name}") for name in sequences}
+    return Numbered(shifted.withColumns(numbers).drop(*columns), counts)
 
 
 def with_running(
@@ -92,50 +93,32 @@ def with_running(
         "_ends_group": F.lead(F.lit(True)).over(window).isNull(),
     }
     ranged = rows.repartitionByRange(*partition_by, *order_by).withColumn("_range", F.spark_partition_id())
-    ranged = materialize(ranged.withColumns(within_range), "running")
-
-    carried = _carried_into_ranges(ranged, partition_by, totals, previous)
-    if carried is not None:
-        carry = carried.selectExpr("struct(*) AS _carry")
-        continues = " AND ".join(f"{name} <=> _carry.{name}" for name in ("_range", *partition_by))
-        ranged = ranged.join(F.broadcast(carry), F.expr(continues), "left").withColumns(
-            {
-                **{name: _plus_carry(name).cast(ranged.schema[name].dataType) for name in totals},
-                **{name: F.expr(f"coalesce({name}, _carry.{name})") for name in previous},
-            }
-        )
-    return ranged.drop("_range", "_ends_group", "_carry")
+    group = F.struct(*partition_by) if partition_by else F.lit(0)
+    ranged = materialize(ranged.withColumns({**within_range, "_group": group}), "running")
+
+    carry = _carried_into_ranges(ranged, totals, previous).selectExpr("struct(*) AS _carry")
+    continues = F.expr("_range = _carry._range AND _group = _carry._group")
+    corrected = {
+        **{name: _plus_carry(name).cast(ranged.schema[name].dataType) for name in totals},
+        **{name: F.expr(f"coalesce({name}, _carry.{name})") for name in previous},
+    }
+    joined = ranged.join(F.broadcast(carry), continues, "left")
+    return joined.withColumns(corrected).drop("_range", "_group", "_ends_group", "_carry")
 
 
 def _plus_carry(name: str) -> Column:
     return F.expr(f"coalesce({name} + _carry.{name}, {name}, _carry.{name})")
 
 
-def _carried_into_ranges(
-    ranged: DataFrame, partition_by: Sequence[str], totals: Mapping[str, str], previous: Mapping[str, str]
-) -> DataFrame | None:
-    """One row per range but the first: the group that is open at its start, with that group's values so far."""
+def _carried_into_ranges(ranged: DataFrame, totals: Mapping[str, str], previous: Mapping[str, str]) -> DataFrame:
+    """The first and last group of every range, with their values over the earlier ranges. No others span ranges."""
     at_group_ends = ranged.where("_ends_group").selectExpr(
-        "_range",
-        *partition_by,
-        *totals,
-        *(f"coalesce({value}, {name}) AS {name}" for name, value in previous.items()),
+        "_range", "_group", *totals, *(f"coalesce({value}, {name}) AS {name}" for name, value in previous.items())
     )
-    last_group = F.max_by(F.struct("*"), F.struct("_range", *partition_by)).alias("last")
-    ends = at_group_ends.groupBy("_range").agg(last_group).select("last.*")
-    table = ends.toArrow()
-
-    carried: list[dict] = []
-    for end, following in pairwise(table.sort_by("_range").to_pylist()):
-        state = {**end, "_range": following["_range"]}
-        if carried and all(carried[-1][key] == end[key] for key in partition_by):
-            for name in (*totals, *previous):
-                earlier = carried[-1][name]
-                if state[name] is None:
-                    state[name] = earlier
-                elif name in totals and earlier is not None:
-                    state[name] += earlier
-        carried.append(state)
-    if not carried:
-        return None
-    return ranged.sparkSession.createDataFrame(pa.Table.from_pylist(carried, table.schema), ends.schema)
+    outermost = F.expr("array_distinct(array(min_by(struct(*), _group), max_by(struct(*), _group))) AS outermost")
+    earlier = Window.partitionBy("_group").orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    carried = {
+        **{name: F.sum(name).over(earlier) for name in totals},
+        **{name: F.last(name, ignorenulls=True).over(earlier) for name in previous},
+    }
+    return at_group_ends.groupBy("_range").agg(outermost).selectExpr("inline(outermost)").withColumns(carried)

@@ -61,6 +61,16 @@ def materialize(rows: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def materialize_and_release(rows: DataFrame, name: str) -> DataFrame:
+    """Like `materialize`, and free the disk that the finished shuffles take before the next large step begins.
+
+    Spark drops a shuffle's files once its plan is garbage collected, which otherwise can take half an hour.
+    """
+    stored = materialize(rows, name)
+    rows.sparkSession._jvm.System.gc()
+    return stored
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache rows for the block. Their lineage stays, so what a lost executor held is computed again."""

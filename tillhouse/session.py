@@ -32,10 +32,15 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The session's full partition count, for steps whose work is far larger than their input."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def partitions_for(spark: SparkSession, row_count: int) -> int:
     """A partition count for where adaptive execution can't choose: from one per core up to the session's setting."""
     wanted = max(spark.sparkContext.defaultParallelism, row_count // _ROWS_PER_PARTITION)
-    return min(wanted, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return min(wanted, shuffle_partitions(spark))
 
 
 @contextmanager
