@@ -151,8 +151,8 @@ def _greedily_matched(words: str, others: str) -> str:
     return let({"pairs": with_successors(others)}, matched)
 
 
-def _partner_sizes(contents: DataFrame, percent: int, nodes: DataFrame) -> DataFrame:
-    sized = nodes.join(contents.selectExpr("node", "bigint(length(content)) AS size"), "node")
+def _partner_sizes(contents: DataFrame, percent: int, members: DataFrame) -> DataFrame:
+    sized = members.join(contents.selectExpr("node", "bigint(length(content)) AS size"), "node")
     return sized.selectExpr("*", f"({percent} * size + 99) DIV 100 AS smallest", f"100 * size DIV {percent} AS largest")
 
 

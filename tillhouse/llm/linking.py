@@ -26,13 +26,14 @@ def crowded_buckets(items: DataFrame) -> DataFrame:
 
 
 def linked_groups(
-    members: DataFrame, contents: DataFrame, similar: str, partner_sizes: Callable[[DataFrame], DataFrame]
+    members: DataFrame, contents: DataFrame, similar: str, narrow: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
     """Each linked `node` with its `root`, the lowest node of its group. Roots themselves are left out.
 
     `members` comes from `crowded_buckets`, and `contents` holds their `content`. `similar` is the SQL condition on
-    `content` and `other_content` that makes a link. `partner_sizes` takes nodes with their roots so far and adds
-    `size`, and the `smallest` and `largest` size that a similar one among them, under another root, can have.
+    `content` and `other_content` that makes a link. `narrow` takes the members that the pivots left unsettled, with
+    their roots. It returns them with a `size`, and the `smallest` and `largest` size of a partner in that bucket.
+    It may deal them to finer buckets, as long as every similar pair from different groups fits in one of them.
     """
 
     def confirmed(pairs: DataFrame) -> DataFrame:
@@ -45,8 +46,7 @@ def linked_groups(
     unsettled = materialize(_in_mixed_buckets(followers, roots), "unsettled")
     if unsettled.isEmpty():
         return roots
-    sized = partner_sizes(unsettled.select("node", "root").distinct()).where("smallest <= largest").drop("root")
-    links = materialize(confirmed(_pairs_across_groups(materialize(unsettled.join(sized, "node"), "sized"))), "links")
+    links = materialize(confirmed(_pairs_across_groups(materialize(narrow(unsettled), "narrowed"))), "links")
     return roots if links.isEmpty() else component_roots(roots.union(links))
 
 
@@ -58,22 +58,23 @@ def _with_pivots(members: DataFrame) -> DataFrame:
 
 
 def _in_mixed_buckets(followers: DataFrame, roots: DataFrame) -> DataFrame:
-    """The followers in buckets that still hold several groups. A `stray` is outside the bucket's largest group."""
+    """The followers, with their roots, in the buckets where they still form several groups."""
     placed = followers.where("crowd > 2").join(roots, "node", "left")
     placed = placed.selectExpr("bucket", "node", "coalesce(root, node) AS root")
-    groups = placed.groupBy("bucket", "root").count()
-    mixed = groups.groupBy("bucket").agg(F.expr("count(*) AS groups"), F.expr("max(struct(count, root)).root AS main"))
-    return join_back(placed, mixed.where("groups > 1"), ["bucket"]).selectExpr(
-        "bucket", "node", "root", "root != main AS stray"
-    )
+    mixed = placed.groupBy("bucket").agg(F.expr("min(root) != max(root) AS mixed")).where("mixed")
+    return join_back(placed, mixed, ["bucket"], "left_semi")
 
 
 def _pairs_across_groups(members: DataFrame) -> DataFrame:
-    """Pair strays with the members of fitting size in other groups, in tiles that spread over all tasks."""
+    """Pair each *stray*, a member outside its bucket's largest group, with those of fitting size in other groups.
+
+    The members of one size are cut into bounded tiles, which spread over all tasks.
+    """
+    groups = members.groupBy("bucket", "root").count()
+    mains = groups.groupBy("bucket").agg(F.expr("max(struct(count, root)).root AS main"))
+    members = materialize(join_back(members, mains, ["bucket"]).withColumn("stray", F.expr("root != main")), "strays")
     shelves = members.groupBy("bucket", "size").agg(F.expr(f"ceil(count(*) / {_TILE_MEMBERS}) AS tiles"))
-    residents = join_back(members, shelves, ["bucket", "size"]).selectExpr(
-        "*", "pmod(xxhash64(node), tiles) AS tile"
-    )
+    residents = join_back(members, shelves, ["bucket", "size"]).selectExpr("*", "pmod(xxhash64(node), tiles) AS tile")
     visitors = (
         join_back(members.where("stray").selectExpr("bucket", "struct(*) AS visitor"), shelves, ["bucket"])
         .where("size BETWEEN visitor.smallest AND visitor.largest")

@@ -12,7 +12,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.llm.batches import Ragged, chain_hashes, map_texts, matrix_rows, scramble, spread, word_hashes
@@ -111,7 +111,7 @@ def _with_leaders(docs: DataFrame, hashing: MinMaxHashing) -> DataFrame:
 
     shared, sizes = "bigint(size(array_intersect(content, other_content)))", "size(content) + size(other_content)"
     similar = f"{100 + hashing.percent} * {shared} >= {hashing.percent}L * ({sizes})"
-    roots = linked_groups(members, sets, similar, partial(_partner_sizes, sets, hashing.percent))
+    roots = linked_groups(members, sets, similar, partial(_by_rarest_shingles, sets, hashing.percent))
 
     placed = firsts.join(roots, "node", "left").selectExpr("digest", "key", "coalesce(root, node) AS root")
     leaders = join_back(placed.drop("key"), placed.groupBy("root").agg(F.expr("min(key) AS leader")), ["root"])
@@ -139,20 +139,18 @@ def _full_sets(hashing: MinMaxHashing, batch: pa.RecordBatch, texts: Ragged) ->
     return {"node": batch["node"], "content": Ragged(sets.values.view(np.int64), sets.offsets).as_lists()}
 
 
-def _partner_sizes(sets: DataFrame, percent: int, nodes: DataFrame) -> DataFrame:
-    """Bound the size of a node's partners by how many of its shingles occur in any other group at all.
+def _by_rarest_shingles(sets: DataFrame, percent: int, members: DataFrame) -> DataFrame:
+    """Deal nodes to one bucket for each of their rarest shingles (the positional filter of Xiao et al., 2008).
 
-    This rules out, in linear time, documents that only share boilerplate, and copies that were edited too much.
+    Two sets share no more than what is left of either from their rarest common shingle on. That loses no link, and
+    rules out documents that share only boilerplate, and copies that were edited too much, without pairing them.
     """
-    shingles = nodes.join(sets, "node").selectExpr(
-        "node", "root", "size(content) AS size", "explode(content) AS shingle"
-    )
-    crossing = shingles.groupBy("shingle").agg(F.expr("min(root) != max(root) AS crosses")).where("crosses")
-    shared = join_back(shingles, crossing, ["shingle"]).groupBy("node", "root", "size").count()
-    return shared.selectExpr(
-        "node",
-        "root",
-        "size",
-        f"({percent}L * size + 99) DIV 100 AS smallest",
-        f"{100 + percent} * count DIV {percent} - size AS largest",
+    shingles = sets.join(members.select("node", "root").distinct(), "node").selectExpr(
+        "node", "root", "size(content) AS size", "explode(content) AS bucket"
     )
+    holders = shingles.groupBy("bucket").agg(F.expr("count(*) AS holders"), F.expr("min(root) != max(root) AS crosses"))
+    left = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("holders"), "bucket"))
+    ranked = join_back(shingles, holders.where("crosses"), ["bucket"]).withColumn("left", left)
+    smallest, largest = f"({percent}L * size + 99) DIV 100", f"{100 + percent}L * left DIV {percent} - size"
+    bounded = ranked.selectExpr("bucket", "node", "root", "size", f"{smallest} AS smallest", f"{largest} AS largest")
+    return bounded.where("smallest <= largest")
