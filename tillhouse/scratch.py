@@ -9,6 +9,7 @@ from contextvars import ContextVar
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.files import FileSystem, OwnFolder
+from tillhouse.session import session_settings
 
 _open_scope: ContextVar[OwnFolder | None] = ContextVar("scratch_scope", default=None)
 
@@ -64,11 +65,10 @@ def materialize(rows: DataFrame, name: str) -> DataFrame:
 def materialize_and_release(rows: DataFrame, name: str) -> DataFrame:
     """Like `materialize`, and free the disk that the finished shuffles take before the next large step begins.
 
-    Spark drops a shuffle's files once its plan is garbage collected, which otherwise can take half an hour.
+    By default Spark keeps a shuffle's files until its plan is garbage collected, which can take half an hour.
     """
-    stored = materialize(rows, name)
-    rows.sparkSession._jvm.System.gc()
-    return stored
+    with session_settings(rows.sparkSession, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
+        return materialize(rows, name)
 
 
 @contextmanager
