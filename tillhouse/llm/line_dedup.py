@@ -20,11 +20,15 @@ from tillhouse.llm.linking import crowded_buckets, linked_groups
 from tillhouse.scratch import materialize_and_release
 
 _LINE_WORD = r"\p{IsAlnum}+"
-_LOOK_AHEAD_WORDS = 16
+_MANY_WORDS = 100
+_LOOK_AHEAD_WORDS = 12
 _FINGERPRINT_BITS = 60
 # One 64-bit sum counts the votes for three bits at once, each in a lane that is wide enough for a million words.
 _LANE_BITS = 20
 _LANES = sum(1 << bit for bit in range(0, _FINGERPRINT_BITS, _LANE_BITS))
+# Before that, the votes of a few words are tallied within one row, in lanes of four bits.
+_VOTERS_PER_ROW = 12
+_NIBBLES = sum(1 << bit for bit in range(0, _FINGERPRINT_BITS, 4))
 
 
 @dataclass(frozen=True)
@@ -61,15 +65,17 @@ def remove_repeated_lines(docs: DataFrame, matching: LineMatching = LineMatching
     buckets = F.array(*(F.expr(f"xxhash64({mask}L, fingerprint & {mask}L)") for mask in matching.bucket_masks()))
     forms = materialize_and_release(_fingerprints(texts), "line-forms").withColumn("buckets", buckets)
     members = crowded_buckets(forms)
-    contents = materialize_and_release(_contents(texts, forms.join(members, "node", "left_semi")), "candidate-lines")
+    candidates = forms.join(members.hint("shuffle_hash"), "node", "left_semi")
+    contents = materialize_and_release(_contents(texts, candidates), "candidate-lines")
     roots = linked_groups(members, contents, _similar(percent), partial(_partner_sizes, contents, percent))
 
     # Listing the lines that stay, instead of those that go, needs no join on a line that millions of texts share.
-    grouped = forms.join(roots.union(roots.select("root", "root").distinct()), "node", "left")
+    grouped = forms.join(roots.union(roots.select("root", "root").distinct()).hint("shuffle_hash"), "node", "left")
     firsts = grouped.where("root IS NOT NULL").groupBy("root").agg(F.expr("min(first) AS first")).select("first.*")
     staying = grouped.where("root IS NULL").select("first.*").union(firsts)
     per_document = staying.groupBy("key").agg(F.expr("collect_list(line_no) AS firsts"))
-    return _rebuild(texts.join(materialize_and_release(per_document, "first-lines"), "key", "left"))
+    per_document = materialize_and_release(per_document, "first-lines")
+    return _rebuild(texts.join(per_document.hint("shuffle_hash"), "key", "left"))
 
 
 def _words(line: str) -> str:
@@ -80,16 +86,28 @@ def _fingerprints(texts: DataFrame) -> DataFrame:
     """One `node` per distinct form, with its `fingerprint` and `first` occurrence. Forms travel as 128-bit digests."""
     lines = texts.selectExpr("key.*", r"posexplode(split(text, '\n')) AS (line_no, line)")
     place, digest = ["doc_id", "text_hash", "line_no"], ["digest_low", "digest_high"]
-    words = (
+    voters = range(_VOTERS_PER_ROW)
+    hashed = (
         lines.selectExpr(*place, f"explode(array({_words('line')})) AS words")
         .selectExpr("*", "xxhash64(words) AS digest_low", "xxhash64(1, words) AS digest_high")
-        .selectExpr(*place, *digest, "explode(array_distinct(words)) AS word")
-        .withColumn("hash", F.xxhash64("word"))
+        .selectExpr(*place, *digest, "explode(array(array_distinct(words))) AS words")
+        .where("size(words) > 0")
+        .selectExpr("*", f"explode(sequence(0, size(words) - 1, {_VOTERS_PER_ROW})) AS at")
+        .selectExpr("*", *(f"IF(at + {i} < size(words), xxhash64(words[at + {i}]), 0) AS hash_{i}" for i in voters))
     )
-    votes = words.groupBy(*place).agg(
-        F.expr("count(*) AS voters"),
-        *(F.max(half).alias(half) for half in digest),
-        *(F.expr(f"sum(shiftright(hash, {bit}) & {_LANES}L) AS votes_{bit}") for bit in range(_LANE_BITS)),
+    tallies = {
+        f"tally_{bit}": F.expr(" + ".join(f"(shiftright(hash_{i}, {bit}) & {_NIBBLES}L)" for i in voters))
+        for bit in range(4)
+    }
+    widened = (f"shiftright(tally_{bit % 4}, {bit - bit % 4}) & {15 * _LANES}L" for bit in range(_LANE_BITS))
+    votes = (
+        hashed.withColumns(tallies)
+        .groupBy(*place)
+        .agg(
+            F.expr("max(size(words)) AS voters"),
+            *(F.max(half).alias(half) for half in digest),
+            *(F.expr(f"sum({lanes}) AS votes_{bit}") for bit, lanes in enumerate(widened)),
+        )
     )
     # With this head start, the top bit of a lane is set exactly if more than half of the words voted for it.
     head_start = f"({1 << _LANE_BITS - 1} - 1 - voters DIV 2) * {_LANES}L"
@@ -110,13 +128,15 @@ def _contents(texts: DataFrame, forms: DataFrame) -> DataFrame:
     """The text of the given forms, taken from their first occurrences. Only the few candidates ever need it."""
     wanted = forms.groupBy("first.key").agg(F.expr("collect_list(struct(node, first.line_no)) AS wanted"))
     picked = f"transform(wanted, it -> struct(it.node, concat_ws(' ', {_words('lines[it.line_no]')}) AS content))"
-    return texts.join(wanted, "key").select(F.inline(F.expr(let({"lines": r"split(text, '\n')"}, picked))))
+    holders = texts.join(wanted.hint("shuffle_hash"), "key")
+    return holders.select(F.inline(F.expr(let({"lines": r"split(text, '\n')"}, picked))))
 
 
 def _similar(percent: int) -> str:
-    """Whether the edit distance is within the budget. That takes quadratic time, so two exact shortcuts come first.
+    """Whether the edit distance is within the budget. That takes quadratic time, so exact shortcuts come first.
 
-    Words that both forms begin or end with cost nothing, and a quick alignment of the rest may be cheap enough.
+    The lengths may differ too much. Words that both forms begin or end with cost nothing. And where much is left,
+    a quick alignment may already be cheap enough.
     """
 
     def common(left: str, right: str) -> str:
@@ -124,18 +144,17 @@ def _similar(percent: int) -> str:
 
     budget = f"int({100 - percent}L * greatest(length(content), length(other_content)) DIV 100)"
     one, other = "concat_ws(' ', one, '')", "concat_ws(' ', other, '')"
-    return let(
-        {
-            "these": "split(content, ' ')",
-            "those": "split(other_content, ' ')",
-            "head": common("these", "those"),
-            "tail": f"least({common('reverse(these)', 'reverse(those)')}, size(these) - head, size(those) - head)",
-            "one": "slice(these, head + 1, size(these) - head - tail)",
-            "other": "slice(those, head + 1, size(those) - head - tail)",
-        },
-        f"length({one}) + length({other}) - 2 * {_greedily_matched('one', 'other')} <= {budget} "
-        f"OR levenshtein({one}, {other}, {budget}) >= 0",
-    )
+    trimmed = {
+        "these": "split(content, ' ')",
+        "those": "split(other_content, ' ')",
+        "head": common("these", "those"),
+        "tail": f"least({common('reverse(these)', 'reverse(those)')}, size(these) - head, size(those) - head)",
+        "one": "slice(these, head + 1, size(these) - head - tail)",
+        "other": "slice(those, head + 1, size(those) - head - tail)",
+    }
+    quick = f"length({one}) + length({other}) - 2 * {_greedily_matched('one', 'other')} <= {budget}"
+    aligned = f"size(one) > {_MANY_WORDS} AND {quick} OR levenshtein({one}, {other}, {budget}) >= 0"
+    return f"IF(abs(length(content) - length(other_content)) <= {budget}, {let(trimmed, aligned)}, false)"
 
 
 def _greedily_matched(words: str, others: str) -> str:
@@ -144,10 +163,12 @@ def _greedily_matched(words: str, others: str) -> str:
     def with_successors(array: str) -> str:
         return f"transform({array}, (word, i) -> concat_ws(' ', word, get({array}, i + 1)))"
 
-    ahead = f"int(array_position(slice(pairs, state.next, {_LOOK_AHEAD_WORDS}), pair))"
+    # Not a slice, which would copy the whole array for every word.
+    tries = (f"WHEN get(pairs, state.next + {skipped}) THEN {skipped + 1}" for skipped in range(_LOOK_AHEAD_WORDS))
+    ahead = f"CASE pair {' '.join(tries)} ELSE 0 END"
     moved = "struct(state.next + ahead AS next, state.matched + IF(ahead > 0, instr(pair || ' ', ' '), 0) AS matched)"
     step = f"(state, pair) -> {let({'ahead': ahead}, moved)}"
-    matched = f"aggregate({with_successors(words)}, struct(1 AS next, 0 AS matched), {step}).matched"
+    matched = f"aggregate({with_successors(words)}, struct(0 AS next, 0 AS matched), {step}).matched"
     return let({"pairs": with_successors(others)}, matched)
 
 
@@ -157,8 +178,10 @@ def _partner_sizes(contents: DataFrame, percent: int, members: DataFrame) -> Dat
 
 
 def _rebuild(texts: DataFrame) -> DataFrame:
-    wordless = f"array_compact(transform(lines, (line, i) -> IF(line RLIKE r'{_LINE_WORD}', NULL, i)))"
-    staying = f"transform(sort_array(concat({wordless}, coalesce(firsts, array()))), i -> lines[i])"
+    firsts = "coalesce(firsts, array())"
+    others = f"array_except(transform(lines, (line, i) -> i), {firsts})"
+    wordless = f"filter({others}, i -> lines[i] NOT RLIKE r'{_LINE_WORD}')"
+    staying = f"transform(sort_array(concat({firsts}, {wordless})), i -> lines[i])"
     lines = rf"IF({TEXT} = '', array(), split(text, '\n'))"
     parts = let({"lines": lines}, f"struct(size(lines) AS count, {staying} AS kept)")
     return texts.selectExpr("key.doc_id", "text IS NULL AS missing", f"inline(array({parts}))").selectExpr(
