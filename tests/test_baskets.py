@@ -1,15 +1,18 @@
-"""Basket analyses against brute force, with the size limits set so that some or all baskets count as large."""
+"""Basket analyses against brute force, with blocks so small that some or all baskets are split."""
 
 import random
 from collections import Counter, defaultdict
 from itertools import combinations, permutations
 
+import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, frame
 from tillhouse.analytics import copurchase
 from tillhouse.analytics.baskets import Baskets
 from tillhouse.analytics.bundles import frequent_sets
+from tillhouse.operators.pairs import pairs_within
 
 _draw = random.Random(0)
 BASKETS = [
@@ -29,8 +32,8 @@ def facts(spark):
     return frame(spark, "order_id bigint, product_key bigint", lines + odd_lines)
 
 
-@pytest.mark.parametrize("max_paired_lines", [100, 6, 0])
-def test_best_partners(facts, max_paired_lines):
+@pytest.mark.parametrize("block_rows", [100, 6, 1])
+def test_best_partners(facts, block_rows):
     held = Counter(product for basket in BASKETS for product in basket)
     expected = []
     for product in held:
@@ -38,13 +41,13 @@ def test_best_partners(facts, max_paired_lines):
         for place, (negated, partner) in enumerate(ranked[:5], start=1):
             confidence = -negated / held[product]
             expected.append((product, place, partner, -negated, confidence, confidence * len(BASKETS) / held[partner]))
-    assert_same_rows(copurchase.bought_together(Baskets(facts, max_paired_lines)), expected)
+    assert_same_rows(copurchase.bought_together(Baskets(facts, block_rows)), expected)
 
 
 @pytest.mark.parametrize(
-    ("max_paired_lines", "iterations", "max_broadcast"), [(100, 20, 1000), (6, 6, 0), (0, 2, 1000)]
+    ("block_rows", "iterations", "max_broadcast"), [(100, 20, 1000), (6, 6, 0), (1, 2, 1000)]
 )
-def test_page_rank(facts, monkeypatch, max_paired_lines, iterations, max_broadcast):
+def test_page_rank(facts, monkeypatch, block_rows, iterations, max_broadcast):
     monkeypatch.setattr(copurchase, "MAX_BROADCAST_SCORES", max_broadcast)
     weights = defaultdict(dict)
     for (product, partner), count in PAIRS.items():
@@ -56,12 +59,12 @@ def test_page_rank(facts, monkeypatch, max_paired_lines, iterations, max_broadca
             product: 0.15 / len(weights) + 0.85 * sum(units[partner] * count for partner, count in partners.items())
             for product, partners in weights.items()
         }
-    ranked = copurchase.copurchase_rank(Baskets(facts, max_paired_lines), iterations)
+    ranked = copurchase.copurchase_rank(Baskets(facts, block_rows), iterations)
     assert_same_rows(ranked, [(product, len(weights[product]), score) for product, score in scores.items()])
 
 
-@pytest.mark.parametrize(("needed", "max_expanded_size"), [(2, 100), (3, 4)])
-def test_frequent_sets(facts, needed, max_expanded_size):
+@pytest.mark.parametrize(("needed", "block_rows"), [(2, 100), (3, 4)])
+def test_frequent_sets(facts, needed, block_rows):
     counts = Counter(
         subset
         for basket in BASKETS
@@ -73,7 +76,7 @@ def test_frequent_sets(facts, needed, max_expanded_size):
         for subset, count in counts.items()
         if count >= needed
     ]
-    assert_same_rows(frequent_sets(facts, needed, max_expanded_size=max_expanded_size), expected)
+    assert_same_rows(frequent_sets(facts, needed, block_rows=block_rows), expected)
 
 
 def test_orders_that_hold_a_whole_catalogue_are_not_paired(spark):
@@ -87,3 +90,28 @@ def test_orders_that_hold_a_whole_catalogue_are_not_paired(spark):
     ranked = copurchase.copurchase_rank(baskets, iterations=1)
     assert_same_rows(ranked.groupBy("partners").count(), [(49_999, 50_000), (74_999, 25_000)])
     assert_same_rows(frequent_sets(huge.union(usual)), [("0,9", 2, 5, 5 / 6)])
+
+
+def test_many_large_overlapping_baskets(spark):
+    holds = np.random.default_rng(0).random((16, 700)) < 0.8
+    facts = frame(spark, "order_id bigint, product_key bigint", np.argwhere(holds).tolist())
+    together = holds.T.astype(int) @ holds * (1 - np.eye(700, dtype=int))
+    baskets = Baskets(facts)
+    expected = [(one, partner) for one in range(700) for partner in np.argsort(-together[one], kind="stable")[:5]]
+    assert_same_rows(copurchase.bought_together(baskets).select("product_key", "partner_key"), expected)
+    assert_same_rows(baskets.partner_counts(), zip(range(700), (together > 0).sum(axis=1), together.sum(axis=1)))
+
+
+def test_more_large_baskets_than_a_frequent_set_needs(spark):
+    """The rows and columns of a grid make every product frequent, but no two of them share two baskets."""
+    grid = spark.range(3600).selectExpr("stack(2, id DIV 60, id, 100 + id % 60, id) AS (order_id, product_key)")
+    facts = grid.union(frame(spark, "order_id bigint, product_key bigint", [(-1, 0), (-1, 1), (-1, 2), (-1, 61)]))
+    found = frequent_sets(facts, min_baskets=2, block_rows=16).select("product_keys", "baskets")
+    assert_same_rows(found, [(keys, 2) for keys in ("0,1", "0,2", "1,2", "1,61", "0,1,2")])
+
+
+def test_no_task_pairs_most_of_one_huge_basket(spark):
+    basket = spark.range(0, 2000, 1, 1).selectExpr("1 AS order_id", "2000 AS size", "id")
+    pairs = pairs_within(basket, basket.withColumnRenamed("id", "partner"), ["order_id"])
+    per_task = [row["count"] for row in pairs.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 2000**2 and max(per_task) < 2000**2 / 3

@@ -1,114 +1,49 @@
 """How often two products share a basket, the set of distinct products of one order.
 
-Pairs are listed only within baskets of bounded size, so each line yields a bounded number of them. A
-larger order (a bulk import, a default order id) may hold the whole catalogue; `LargeBaskets` accounts
-for those exactly without listing their pairs.
+An order (a bulk import, a default order id) may hold the whole catalogue, so baskets of all sizes are handled in
+one way that lists as few pairs as it can. Products that lie in the same baskets have one *profile* and are treated
+as one. A profile's largest basket is its *anchor*. Everything in the anchor is a partner anyway, so the anchor is
+only ever probed. The profile's other baskets are listed in blocks that spread over all tasks, and never stored.
 """
 
-from functools import cached_property
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.groups import join_back, top_per_group
+from tillhouse.operators.pairs import BLOCK_ROWS, pairs_within
 from tillhouse.scratch import materialize
 
-MAX_PAIRED_LINES = 512
-
 
-def basket_lines(facts: DataFrame) -> DataFrame:
-    return facts.where("order_id IS NOT NULL AND product_key IS NOT NULL").select("order_id", "product_key")
+def basket_items(facts: DataFrame) -> DataFrame:
+    return facts.where("order_id IS NOT NULL AND product_key IS NOT NULL").select("order_id", "product_key").distinct()
 
 
 class Baskets:
-    """`small` has each distinct basket of bounded size, as `products` and `copies`. `large` has any others."""
-
-    def __init__(self, facts: DataFrame, max_paired_lines: int = MAX_PAIRED_LINES):
-        lines = basket_lines(facts)
-        oversized = materialize(lines.groupBy("order_id").count().where(f"count > {max_paired_lines}"), "oversized")
-        self.large = None
-        if not oversized.isEmpty():
-            self.large = LargeBaskets(join_back(lines, oversized, ["order_id"], "left_semi"))
-            lines = join_back(lines, oversized, ["order_id"], "left_anti")
-        small = (
-            lines.groupBy("order_id")
-            .agg(F.expr("sort_array(collect_set(product_key)) AS products"))
-            .groupBy("products")
-            .agg(F.expr("count(*) AS copies"))
-        )
-        self.small = materialize(small, "baskets")
-
-    def count(self) -> int:
-        small = self.small.selectExpr("coalesce(sum(copies), 0)").first()[0]
-        return small + (self.large.members.select("order_id").distinct().count() if self.large else 0)
-
-    def per_product(self) -> DataFrame:
-        """The number of `baskets` that hold each product."""
-        holdings = self.small.selectExpr("explode(products) AS product_key", "copies")
-        if self.large:
-            holdings = holdings.union(self.large.members.selectExpr("product_key", "1"))
-        return holdings.groupBy("product_key").agg(F.expr("sum(copies) AS baskets"))
+    """`members` has every basket's products, with its `size`. `block_rows` only shapes the tasks, never the results."""
 
-    def small_pairs(self) -> DataFrame:
-        """For a `product_key` and `partner_key`, in both directions: the small baskets that hold them `together`."""
-        return (
-            self.small.selectExpr("*", "posexplode(products) AS (index, high)")
-            .selectExpr("copies", "high", "explode(slice(products, 1, index)) AS low")
-            .groupBy("low", "high")
-            .agg(F.expr("sum(copies) AS together"))
-            .selectExpr("stack(2, low, high, high, low) AS (product_key, partner_key)", "together")
-        )
-
-
-class LargeBaskets:
-    """Overlaps within baskets too large to pair.
-
-    Products that lie in the same large baskets have one *profile* and are treated as one. A profile's
-    largest basket is its *anchor*. Everything in the anchor is a partner anyway, so the anchor is only
-    ever probed; just the profile's other baskets are listed.
-    """
-
-    def __init__(self, lines: DataFrame):
-        items = lines.distinct()
+    def __init__(self, facts: DataFrame, block_rows: int = BLOCK_ROWS):
+        items = basket_items(facts)
         sizes = items.groupBy("order_id").agg(F.expr("count(*) AS size"))
         self.members = materialize(join_back(items, sizes, ["order_id"]), "members")
-
-    @cached_property
-    def _profiles(self) -> DataFrame:
         profiles = self.members.groupBy("product_key").agg(
             F.expr("array(bit_xor(xxhash64(1, order_id)), bit_xor(xxhash64(2, order_id))) AS profile"),
             F.expr("max_by(order_id, (size, order_id)) AS anchor"),
             F.expr("max(size) AS anchor_size"),
+            F.expr("count(*) AS baskets"),
+            F.expr("sum(size - 1) AS weight"),
         )
-        return materialize(profiles, "profiles")
-
-    @cached_property
-    def _beyond_anchor(self) -> DataFrame:
-        """Per profile, the products in its other baskets: in how many they are, and whether also in its anchor."""
-        others = (
-            self.members.join(self._profiles, "product_key")
-            .where("order_id != anchor")
-            .select("profile", "anchor", "order_id")
-            .distinct()
-        )
-        partners = others.join(self.members.selectExpr("order_id", "product_key AS partner_key"), "order_id")
-        counted = partners.groupBy("profile", "anchor", "partner_key").agg(F.expr("count(*) AS in_others"))
-        return materialize(self._probe_anchor(counted).drop("anchor"), "overlaps")
+        self._profiles = materialize(profiles, "profiles")
+        self._block_rows = block_rows
 
-    def _probe_anchor(self, rows: DataFrame) -> DataFrame:
-        held = self.members.selectExpr("order_id AS anchor", "product_key AS partner_key", "1 AS in_anchor")
-        return rows.join(held, ["anchor", "partner_key"], "left").fillna(0, ["in_anchor"])
+    def count(self) -> int:
+        return self.members.select("order_id").distinct().count()
 
-    def with_shared(self, pairs: DataFrame) -> DataFrame:
-        """Add to product pairs the number of large baskets that they have `shared`."""
-        return (
-            self._probe_anchor(pairs.join(self._profiles, "product_key", "left"))
-            .join(self._beyond_anchor.drop("in_anchor"), ["profile", "partner_key"], "left")
-            .selectExpr(*pairs.columns, "in_anchor + coalesce(in_others, 0) AS shared")
-        )
+    def per_product(self) -> DataFrame:
+        """The number of `baskets` that hold each product."""
+        return self._profiles.select("product_key", "baskets")
 
     def best_partners(self, count: int) -> DataFrame:
-        """At least the `count` partners of each product with the most large baskets `together`, ties to lower keys."""
+        """At least the `count` partners of each product with the most baskets `together`, ties to lower keys."""
         # One more than asked for, because a product is among the partners of its own profile.
         lowest = top_per_group(self.members, ["order_id"], ["product_key"], count + 1)
         from_anchor = (
@@ -117,19 +52,38 @@ class LargeBaskets:
             .join(lowest, "order_id")
             .selectExpr("profile", "product_key AS partner_key", "1L AS together")
         )
+        order = [F.desc("together"), "partner_key"]
+        from_others = self._beyond_anchor().selectExpr("profile", "partner_key", "in_anchor + in_others AS together")
         candidates = (
-            self._beyond_anchor.selectExpr("profile", "partner_key", "in_anchor + in_others AS together")
+            top_per_group(from_others, ["profile"], order, count + 1)
+            .drop("place")
             .union(from_anchor)
             .groupBy("profile", "partner_key")
             .agg(F.expr("max(together) AS together"))
         )
-        best = top_per_group(candidates, ["profile"], [F.desc("together"), "partner_key"], count + 1)
-        pairs = join_back(self._profiles, best, ["profile"]).where("product_key != partner_key")
+        pairs = join_back(self._profiles, candidates, ["profile"]).where("product_key != partner_key")
         return pairs.select("product_key", "partner_key", "together")
 
     def partner_counts(self) -> DataFrame:
-        """The number of `partners` with which each product shares a large basket."""
-        outside = self._beyond_anchor.where("in_anchor = 0").groupBy("profile").count()
+        """Each product's number of `partners`, and its `weight`: the baskets it shares, summed over them."""
+        outside = self._beyond_anchor().where("in_anchor = 0").groupBy("profile").count()
         return join_back(self._profiles, outside, ["profile"], "left").selectExpr(
-            "product_key", "anchor_size - 1 + coalesce(count, 0) AS partners"
+            "product_key", "anchor_size - 1 + coalesce(count, 0) AS partners", "weight"
+        )
+
+    def _beyond_anchor(self) -> DataFrame:
+        """Per profile, the products in its other baskets: in how many they are, and whether also in its anchor."""
+        others = (
+            self.members.join(self._profiles, "product_key")
+            .where("order_id != anchor")
+            .select("profile", "anchor", "order_id", "size")
+            .distinct()
+        )
+        partners = self.members.withColumnRenamed("product_key", "partner_key")
+        counted = (
+            pairs_within(others, partners, ["order_id"], self._block_rows)
+            .groupBy("profile", "anchor", "partner_key")
+            .agg(F.expr("count(*) AS in_others"))
         )
+        held = partners.selectExpr("order_id AS anchor", "partner_key", "1 AS in_anchor")
+        return counted.join(held, ["anchor", "partner_key"], "left").fillna(0, ["in_anchor"])

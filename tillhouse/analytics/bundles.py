@@ -5,59 +5,42 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.analytics.baskets import MAX_PAIRED_LINES, basket_lines
+from tillhouse.analytics.baskets import basket_items
+from tillhouse.operators.groups import join_back
+from tillhouse.operators.pairs import BLOCK_ROWS, pairs_within
 from tillhouse.scratch import materialize
 
-_MAX_PROBED_BASKETS = 32
 # A set is its highest product, `added`, and the sorted others, `base`.
 _SET = ["base", "added"]
+_SIBLINGS = ["order_id", "base"]
 
 
 def frequent_sets(
-    facts: DataFrame, min_baskets: int = 5, one_in: int = 10_000, max_expanded_size: int = MAX_PAIRED_LINES
+    facts: DataFrame, min_baskets: int = 5, one_in: int = 10_000, block_rows: int = BLOCK_ROWS
 ) -> DataFrame:
     """All sets of two or more products that at least `min_baskets`, and one in `one_in`, of the baskets contain.
 
     Sets grow by one product per pass, and only from sets that were frequent. Counting is a plain
-    aggregation, so it combines before the shuffle and spills, which an FP-tree can't.
-
-    Baskets are cut down to the frequent products first, and equal ones are merged. The few largest may
-    still be huge, so they are only probed for sets found elsewhere. That misses nothing, as they are
-    too few to make a set frequent.
+    aggregation, so it combines before the shuffle and spills, which an FP-tree can't. No basket is
+    gathered in one row: its frequent sets are paired in blocks, whatever its size.
     """
-    items = materialize(basket_lines(facts).distinct(), "items")
+    items = materialize(basket_items(facts), "items")
     total = items.selectExpr("count(DISTINCT order_id)").first()[0]
     needed = max(min_baskets, -(-total // one_in))
-    common = materialize(items.groupBy("product_key").count().where(f"count >= {needed}"), "common")
-    items = items.join(common, "product_key", "left_semi")
 
-    oversized = items.groupBy("order_id").count().where(f"count > {max_expanded_size}")
-    largest = oversized.orderBy(F.desc("count"), "order_id").take(min(needed - 1, _MAX_PROBED_BASKETS))
-    is_probed = F.col("order_id").isin([row.order_id for row in largest])
-    siblings = (
-        items.where(~is_probed)
-        .groupBy("order_id")
-        .agg(F.expr("sort_array(collect_list(product_key)) AS endings"))
-        .groupBy("endings")
-        .agg(F.expr("min(order_id) AS order_id"), F.expr("count(*) AS copies"))
-        .withColumn("base", F.array().cast("array<bigint>"))
-    )
+    def frequent(candidates: DataFrame) -> DataFrame:
+        counted = candidates.groupBy(*_SET).agg(F.expr("count(*) AS baskets"))
+        return materialize(counted.where(f"baskets >= {needed}"), "sets")
 
-    levels = []
+    candidates = items.selectExpr("order_id", "array()::array<bigint> AS base", "product_key AS added")
+    levels = [frequent(candidates)]
     # A frequent set of k + 1 products has k + 1 frequent subsets of k.
-    while not levels or levels[-1].count() >= len(levels) + 2:
-        candidates = _combined(materialize(siblings.where("size(endings) > 1"), "siblings"))
-        counted = candidates.groupBy(*_SET).agg(F.expr("sum(copies) AS baskets"))
-        if largest:
-            counted = _plus_probed(counted.where(f"baskets >= {needed - len(largest)}"), items.where(is_probed))
-        levels.append(materialize(counted.where(f"baskets >= {needed}"), "sets"))
-        siblings = (
-            candidates.join(levels[-1], _SET, "left_semi")
-            .groupBy("order_id", "copies", "base")
-            .agg(F.expr("sort_array(collect_list(added)) AS endings"))
-        )
+    while levels[-1].count() > len(levels):
+        candidates = _combined(candidates.join(levels[-1], _SET, "left_semi"), block_rows)
+        levels.append(frequent(candidates))
 
-    return reduce(DataFrame.union, levels).selectExpr(
+    sets = reduce(DataFrame.union, levels).where("size(base) > 0")
+    return sets.selectExpr(
         "array_join(concat(base, array(added))::array<string>, ',') AS product_keys",
         "size(base) + 1 AS set_size",
         "baskets",
@@ -65,24 +48,13 @@ def frequent_sets(
     )
 
 
-def _combined(siblings: DataFrame) -> DataFrame:
-    """The next larger sets of a basket, from its frequent ones that share a `base` and differ in their `endings`."""
-    return siblings.selectExpr("*", "posexplode(endings) AS (index, ending)").selectExpr(
-        "order_id",
-        "copies",
-        "concat(base, array(ending)) AS base",
-        "explode(slice(endings, index + 2, size(endings))) AS added",
-    )
-
-
-def _plus_probed(counted: DataFrame, probed_items: DataFrame) -> DataFrame:
-    """Add to each set's count the probed baskets that contain it."""
-    containing = (
-        counted.selectExpr(*_SET, "explode(concat(base, array(added))) AS product_key")
-        .join(probed_items, "product_key")
-        .groupBy(*_SET, "order_id")
-        .count()
-        .where("count > size(base)")
-        .selectExpr(*_SET, "1L AS baskets")
+def _combined(held: DataFrame, block_rows: int) -> DataFrame:
+    """The next larger sets of each basket, from every two of its frequent ones that share a `base`."""
+    held = materialize(held, "held")
+    sizes = held.groupBy(*_SIBLINGS).agg(F.expr("count(*) AS size")).where("size > 1")
+    siblings = materialize(join_back(held, sizes, _SIBLINGS), "siblings")
+    return (
+        pairs_within(siblings.withColumnRenamed("added", "lower"), siblings, _SIBLINGS, block_rows)
+        .where("lower < added")
+        .selectExpr("order_id", "concat(base, array(lower)) AS base", "added")
     )
-    return counted.union(containing).groupBy(*_SET).agg(F.expr("sum(baskets) AS baskets"))

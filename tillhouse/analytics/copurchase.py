@@ -5,8 +5,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.analytics.baskets import Baskets
 from tillhouse.operators.groups import join_back, top_per_group
-from tillhouse.scratch import cached, materialize
-from tillhouse.session import partitions_for
+from tillhouse.scratch import materialize
 
 # Up to this many scores of 16 bytes each are broadcast; more are joined through a shuffle.
 MAX_BROADCAST_SCORES = 1_000_000
@@ -15,17 +14,7 @@ _ITERATIONS_PER_CHECKPOINT = 5
 
 def bought_together(baskets: Baskets, count: int = 5) -> DataFrame:
     """Each product's most frequent partners, ties to the lower key, with confidence and lift."""
-    pairs = baskets.small_pairs()
-    if baskets.large:
-        # A partner from no small basket can place only if it leads on the large baskets alone.
-        pairs = (
-            baskets.large.with_shared(pairs)
-            .selectExpr("product_key", "partner_key", "together + shared AS together")
-            .union(baskets.large.best_partners(count))
-            .groupBy("product_key", "partner_key")
-            .agg(F.expr("max(together) AS together"))
-        )
-    best = top_per_group(pairs, ["product_key"], [F.desc("together"), "partner_key"], count)
+    best = top_per_group(baskets.best_partners(count), ["product_key"], [F.desc("together"), "partner_key"], count)
     held = baskets.per_product()
     best = join_back(best.join(held, "product_key"), held.toDF("partner_key", "partner_baskets"), ["partner_key"])
     return best.selectExpr(
@@ -39,67 +28,27 @@ def bought_together(baskets: Baskets, count: int = 5) -> DataFrame:
 
 
 def copurchase_rank(baskets: Baskets, iterations: int = 20, damping: float = 0.85) -> DataFrame:
-    """The `partners` and PageRank `score` of every product that has a partner, weighted by shared baskets."""
-    pairs = materialize(baskets.small_pairs(), "pairs")
-    products = materialize(_network_products(baskets, pairs), "network")
-    size, total_weight = products.selectExpr("greatest(count(*), 1)", "coalesce(sum(weight), 0)").first()
-    routes = join_back(_routes(baskets, pairs), products.drop("partners"), ["product_key"])
-    routes = routes.withColumn("share", F.expr("together / weight")).drop("together", "weight")
-    scores_are_small = size <= MAX_BROADCAST_SCORES
-    if scores_are_small:
-        # With the scores sent to routes that lie by destination, an iteration needs no shuffle.
-        destination = routes.drop("product_key", "share").columns
-        routes = routes.repartition(partitions_for(routes.sparkSession, total_weight), *destination)
+    """The `partners` and PageRank `score` of every product that has a partner, weighted by shared baskets.
 
-    scores = products.selectExpr("product_key", f"1 / {size} AS score")
-    with cached(routes):
-        for remaining in reversed(range(iterations)):
-            if scores_are_small:
-                flows = routes.join(F.broadcast(scores), "product_key")
-            else:
-                flows = join_back(routes, scores, ["product_key"])
-            new_score = F.expr(f"{(1 - damping) / size}D + {damping}D * sum(flow) AS score")
-            scores = _delivered(baskets, products, flows).groupBy("product_key").agg(new_score)
-            if remaining % _ITERATIONS_PER_CHECKPOINT == 0:
-                scores = materialize(scores, "scores")
-    return products.join(scores, "product_key").select("product_key", "partners", "score")
-
-
-def _network_products(baskets: Baskets, pairs: DataFrame) -> DataFrame:
-    """Each product that has a partner, with their number and its total `weight`."""
-    if not baskets.large:
-        parts = pairs.selectExpr("product_key", "1 AS partners", "together AS weight")
-    else:
-        parts = (
-            baskets.large.with_shared(pairs)
-            .selectExpr("product_key", "int(shared = 0) AS partners", "together AS weight")
-            .union(baskets.large.partner_counts().selectExpr("product_key", "partners", "0"))
-            .union(baskets.large.members.selectExpr("product_key", "0", "size - 1"))
-        )
-    totals = parts.groupBy("product_key").agg(F.expr("sum(partners) AS partners"), F.expr("sum(weight) AS weight"))
-    return totals.where("weight > 0")
-
-
-def _routes(baskets: Baskets, pairs: DataFrame) -> DataFrame:
-    """Where a product sends its score: to a partner, or into a large basket.
-
-    A large basket hands all it gets to each of its members, so a member takes its own part off again.
+    Scores flow through the baskets instead of along pairs, so an iteration is linear in the order lines. A basket
+    hands all that it gets to each of its members, and a member takes its own part off again.
     """
-    if not baskets.large:
-        return pairs
-    through_baskets = baskets.large.members.selectExpr(
-        "product_key", "stack(2, NULL, 1L, order_id, product_key, -1L, NULL) AS (partner_key, together, order_id)"
+    products = materialize(baskets.partner_counts().where("weight > 0"), "network")
+    size = max(products.count(), 1)
+    members = baskets.members.where("size > 1").join(products, "product_key")
+    # A product's own part goes through a stop that only it draws from, so each step reads the scores once.
+    own_stops = products.join(members.groupBy("product_key").count(), "product_key").selectExpr(
+        "product_key", "true AS is_own", "product_key AS stop", "-count / weight AS share"
     )
-    return pairs.unionByName(through_baskets, allowMissingColumns=True)
-
+    routes = own_stops.union(members.selectExpr("product_key", "false", "order_id", "1 / weight"))
+    routes, stop = materialize(routes, "routes"), ["is_own", "stop"]
 
-def _delivered(baskets: Baskets, products: DataFrame, flows: DataFrame) -> DataFrame:
-    """The `flow` of score along each route, at the product where it ends."""
-    if not baskets.large:
-        return flows.selectExpr("partner_key AS product_key", "score * share AS flow")
-    summed = flows.groupBy("partner_key", "order_id").agg(F.expr("sum(score * share) AS flow"))
-    # With every product as its own recipient the join is an inner one, so a huge basket can be split.
-    recipients = products.selectExpr("product_key", "product_key AS partner_key").unionByName(
-        baskets.large.members, allowMissingColumns=True
-    )
-    return join_back(recipients, summed, ["partner_key", "order_id"])
+    scores = products.selectExpr("product_key", f"1 / {size} AS score")
+    for remaining in reversed(range(iterations)):
+        sent = join_back(routes, F.broadcast(scores) if size <= MAX_BROADCAST_SCORES else scores, ["product_key"])
+        flows = sent.groupBy(*stop).agg(F.expr("sum(score * share) AS flow"))
+        new_score = F.expr(f"{(1 - damping) / size}D + {damping}D * sum(flow) AS score")
+        scores = join_back(routes, flows, stop).groupBy("product_key").agg(new_score)
+        if remaining % _ITERATIONS_PER_CHECKPOINT == 0:
+            scores = materialize(scores, "scores")
+    return products.join(scores, "product_key").select("product_key", "partners", "score")
