@@ -7,6 +7,7 @@ from itertools import islice
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, duck, frame
 from tillhouse.models import categories, demand, queries, regions, repeat_purchase
@@ -79,6 +80,14 @@ def test_recommendations_beat_the_most_popular_products(spark, shop_dir):
     assert hits > 1.1 * popular_hits
 
 
+def test_lines_after_the_cutoff_change_no_recommendation(spark, data_root, tmp_path):
+    facts = read_table(spark, f"{data_root}/sf0.001", "fact_orders").dropna(subset=["user_key", "product_key"])
+    cutoff = facts.selectExpr("max(order_date) - 180").first()[0]
+    altered = facts.withColumn("product_key", F.expr(f"IF(order_date > DATE'{cutoff}', 1, product_key)"))
+    altered.write.parquet(f"{tmp_path}/fact_orders.parquet")
+    assert_same_rows(*(queries.customer_recommendations(spark, path) for path in (tmp_path, f"{data_root}/sf0.001")))
+
+
 def test_repeat_scores_rank_and_are_calibrated(spark, shop_dir):
     scores = queries.repeat_purchase_scores(spark, shop_dir).toPandas()
     returned = scores.bought_again.sum()

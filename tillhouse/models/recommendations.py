@@ -1,86 +1,65 @@
-"""Personal recommendations from what customers buy at around the same time.
+"""Personal recommendations from taste segments.
 
-A product's score for a customer is its share of all purchases, raised by how much more than that it
-accompanies the customer's own products. Factor models score every customer against every product.
-Here only linked products can outrank the most popular ones, so the exact best few cost work in
-proportion to the purchases.
+Implicit matrix factorisation places every customer by all their purchases, and k-means groups the customers by
+that taste. A product's score is its share of the purchases in the customer's segment, drawn towards its share of
+all purchases where the segment says little. Each segment has one ranking of all products, so a customer's exact
+best few cost work in proportion to their purchases. No step pairs purchases or leaves any out.
 """
 
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.feature import Normalizer
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.groups import join_back, top_per_group
-from tillhouse.operators.ordering import EVERY_ROW, number_rows
+from tillhouse.operators.ordering import EVERY_ROW, number_rows, with_running
 from tillhouse.scratch import materialize
+from tillhouse.session import partitions_for
 
-# How many of a customer's preceding new products count as the company of a purchase.
-CONTEXT = 4
-# The model keeps this many links per product, each seen at least MIN_SIGHTINGS times.
-LINKS_PER_PRODUCT = 10
-MIN_SIGHTINGS = 3
-# Imaginary neutral sightings that damp the links of rarely bought products.
-DAMPING = 50
-# The weight of a customer's own taste against general popularity.
-TASTE_WEIGHT = 3
 
-_BLOCK = 4096
+def recommend(lines: DataFrame, count: int = 10, segments: int = 16, smoothing: float = 1.0) -> DataFrame:
+    """For each customer in the lines, the `count` best products that the customer hasn't bought.
 
+    Every segment starts with `smoothing` imaginary purchases per product, dealt by general popularity.
+    """
+    purchases = lines.select("user_key", "product_key").distinct()
+    purchases = materialize(with_running(purchases, ["user_key"], ["product_key"], totals={"step": "1"}), "purchases")
+    total = purchases.count()
+    if not total:
+        return purchases.selectExpr("user_key", "0 AS place", "product_key", "0D AS score")
+    products = number_rows(purchases.groupBy("product_key").count(), ["product_key"], {"item": EVERY_ROW})
+    customers = taste_segments(purchases, products.rows, segments, partitions_for(lines.sparkSession, total))
+    history = purchases.join(customers, "user_key")
 
-def recommend(lines: DataFrame, count: int = 10) -> DataFrame:
-    """For each customer in the lines, the `count` best products that the customer hasn't bought."""
-    first_bought = lines.groupBy("user_key", "product_key").agg(F.expr("min(order_date) AS first_bought"))
-    purchases = number_rows(
-        first_bought.withColumn("shuffled", F.xxhash64("user_key", "product_key")),
-        ["user_key", "first_bought", "shuffled", "product_key"],
-        {"step": EVERY_ROW},
+    prior = products.rows.selectExpr(
+        f"explode(sequence(0, {segments - 1})) AS segment",
+        "product_key",
+        f"count * {smoothing * products.counts['item'] / total}D AS weight",
     )
-    owned = purchases.rows.select("user_key", "product_key")
-    shares = owned.groupBy("product_key").agg(
-        F.expr(f"count(*) / {purchases.counts['step']} AS share"), F.expr("-count(*) AS falling")
-    )
-    popular = number_rows(shares, ["falling", "product_key"], {"rank": EVERY_ROW})
-    customers = purchases.rows.groupBy("user_key").agg(F.expr("count(*) AS bought"), F.expr("min(step) AS first_step"))
-    history = join_back(purchases.rows, customers, ["user_key"])
+    evidence = prior.union(history.selectExpr("segment", "product_key", "1D"))
+    weights = materialize(evidence.groupBy("segment", "product_key").agg(F.expr("sum(weight) AS weight")), "weights")
+    totals = weights.groupBy("segment").agg(F.expr("sum(weight) AS total"))
+    shares = weights.join(F.broadcast(totals), "segment").selectExpr("*", "-weight AS falling")
+    rankings = with_running(shares, ["segment"], ["falling", "product_key"], totals={"rank": "1"})
 
-    by_taste = history.join(materialize(product_links(purchases.rows, popular.rows), "links"), "product_key")
-    # The `count` most popular products, and one more per purchase, are sure to hold `count` unbought ones.
-    leading = customers.selectExpr("user_key", f"explode(sequence(1L, {count})) AS rank").union(
-        history.selectExpr("user_key", f"{count} + step - first_step + 1")
-    )
-    candidates = by_taste.selectExpr("user_key", "linked_key AS product_key", "share", "strength / bought AS taste")
-    scored = (
-        candidates.union(leading.join(popular.rows, "rank").selectExpr("user_key", "product_key", "share", "0D"))
-        .unionByName(owned.withColumn("is_owned", F.lit(True)), allowMissingColumns=True)
-        .groupBy("user_key", "product_key")
-        .agg(F.expr(f"max(share) + {TASTE_WEIGHT} * sum(taste) AS score"), F.expr("any(is_owned) AS is_owned"))
-        .where("is_owned IS NOT TRUE")
+    # A segment's first `count` products, and one more per purchase, are sure to hold `count` unbought ones.
+    leading = customers.selectExpr("user_key", "segment", f"explode(sequence(1L, {count})) AS rank").union(
+        history.selectExpr("user_key", "segment", f"{count} + step")
     )
-    best = top_per_group(scored, ["user_key"], [F.desc("score"), "product_key"], count)
-    return best.select("user_key", "place", "product_key", "score")
+    unbought = leading.join(rankings, ["segment", "rank"]).join(purchases, ["user_key", "product_key"], "left_anti")
+    best = top_per_group(unbought, ["user_key"], ["rank"], count)
+    return best.selectExpr("user_key", "place", "product_key", "weight / total AS score")
 
 
-def product_links(purchases: DataFrame, popular: DataFrame) -> DataFrame:
-    """Each product's strongest links: products in its company clearly more often than their popularity explains."""
-    # Windows run over blocks of steps, which bounds them for the guest account. The last steps of a block
-    # are repeated in the next, as its lead-in.
-    window = "OVER (PARTITION BY user_key, block ORDER BY step)"
-    earlier = ", ".join(f"lag(product_key, {distance}) {window}" for distance in range(1, CONTEXT + 1))
-    sightings = (
-        purchases.selectExpr("*", f"explode(sequence(step DIV {_BLOCK}, (step + {CONTEXT}) DIV {_BLOCK})) AS block")
-        .selectExpr("*", f"array({earlier}) AS earlier")
-        .where(f"block = step DIV {_BLOCK}")
-        .selectExpr("product_key", "explode(earlier) AS linked_key")
-        .where("linked_key IS NOT NULL")
-        .selectExpr("stack(2, product_key, linked_key, linked_key, product_key) AS (product_key, linked_key)")
-        .groupBy("product_key", "linked_key")
-        .agg(F.expr("count(*) AS seen"))
-    )
-    company = sightings.groupBy("product_key").agg(F.expr("sum(seen) AS company"))
-    links = (
-        join_back(sightings.where(f"seen >= {MIN_SIGHTINGS}"), company, ["product_key"])
-        .join(popular.selectExpr("product_key AS linked_key", "share"), "linked_key")
-        .where("seen - company * share > 2 * sqrt(company * share)")
-        .selectExpr("*", f"(seen - company * share) / (company + {DAMPING}) AS strength")
-    )
-    strongest = top_per_group(links, ["product_key"], [F.desc("strength"), "linked_key"], LINKS_PER_PRODUCT)
-    return strongest.select("product_key", "linked_key", "share", "strength")
+def taste_segments(purchases: DataFrame, products: DataFrame, segments: int, blocks: int) -> DataFrame:
+    """Each `user_key` with its `segment`. `products` numbers the product keys as `item`, since ALS takes no longs."""
+    users = number_rows(purchases.where("step = 1").select("user_key"), ["user_key"], {"user": EVERY_ROW}).rows
+    ratings = purchases.join(users, "user_key").join(products, "product_key").selectExpr("user", "item", "1 AS rating")
+    factorisation = ALS(rank=segments, implicitPrefs=True, alpha=10, regParam=0.1, maxIter=8, seed=0)
+    factors = factorisation.setNumBlocks(blocks).fit(materialize(ratings, "ratings")).userFactors
+    vectors = factors.select(F.col("id").alias("user"), array_to_vector("features").alias("taste"))
+    tastes = materialize(Normalizer(inputCol="taste", outputCol="features").transform(vectors).drop("taste"), "tastes")
+    placed = KMeans(k=segments, predictionCol="segment", seed=0, solver="row").fit(tastes).transform(tastes)
+    return materialize(placed.join(users, "user").select("user_key", "segment"), "segments")
