@@ -7,7 +7,7 @@ import pytest
 
 from tests.support import assert_same_rows, final_plan, frame, sql_result
 from tillhouse.plans import exports, monthly_summary
-from tillhouse.reports import dashboard, queries
+from tillhouse.reports import analysis, dashboard, queries
 from tillhouse.sources.folder import read_star, read_table
 from tillhouse.star import StarSchema
 
@@ -110,11 +110,58 @@ def test_sql_written_for_postgresql_keeps_its_cents(spark, odd_dir):
     assert read_star(spark, odd_dir).sql(statement).first() == (Decimal("12.57"), Decimal("12.6"), "2021-03", "a::text")
 
 
+def test_casts_are_found_beside_comments_and_in_their_long_form(spark, odd_dir):
+    statement = "SELECT /* analyst's */ ROUND(12.567::numeric, 2), ROUND(CAST(12.567 AS numeric), 2), '{x}';"
+    assert read_star(spark, odd_dir).sql(statement).first() == (Decimal("12.57"), Decimal("12.57"), "{x}")
+
+
+def test_sql_leaves_the_callers_views_alone(spark, odd_dir):
+    session = spark.newSession()
+    session.range(1).createTempView("dim_user")
+    star = read_star(session, odd_dir)
+    assert star.sql("WITH known AS (SELECT user_key FROM dim_user) SELECT * FROM known").count() == star.users.count()
+    assert session.table("dim_user").columns == ["id"]
+
+
+@pytest.mark.parametrize("sign", [1, -1])
+def test_a_mean_just_under_half_a_cent_is_rounded_once(spark, sign):
+    """100,000 lines of 10.01 and 100,001 of 10.00 have a mean of 10.004999975."""
+    amount = f"decimal({sign}) * IF(id < 100000, 10.01, 10.00)"
+
+    def table(name, count, *values):
+        return spark.range(count).selectExpr(*values).to(frame(spark, name, []).schema)
+
+    keys = ("id AS order_id", "id AS user_key", "0 AS date_key", "int(id < 10000) AS product_key")
+    star = StarSchema.of(
+        fact_orders=table("fact_orders", 200_001, *keys, f"{amount} AS revenue", f"{amount} AS unit_price"),
+        dim_date=table("dim_date", 1, "id AS date_key", "2023 AS year", "1 AS month"),
+        dim_user=table("dim_user", 200_001, "id AS user_key", "id AS user_id"),
+        dim_product=table("dim_product", 2, "id AS product_key", "4.0 + id * 0.1 AS rating"),
+    )
+    means = (
+        analysis.monthly_revenue(star).first().avg_line_revenue,
+        analysis.yearly_revenue(star).first().avg_order_revenue,
+        analysis.category_revenue(star).first().avg_price,
+        dashboard.store_kpis(star).first().avg_line_revenue,
+        dashboard.customer_kpis(dashboard.customer_values(star)).first().avg_lifetime_value,
+    )
+    assert set(means) == {10 * sign}
+    assert dashboard.category_performance(star).first().avg_rating == 4
+
+
 def test_a_report_reads_only_the_columns_it_shows(spark, odd_dir):
     plan = final_plan(dashboard.revenue_trend(read_star(spark, odd_dir)))
     assert "ReadSchema: struct<order_id:bigint,date_key:bigint,revenue:decimal(12,2)>" in plan
 
 
-def test_recent_orders_filter_the_scan_by_date(spark, data_root):
-    plan = final_plan(dashboard.recent_orders(read_star(spark, f"{data_root}/sf0.01")))
+def test_recent_orders_filter_the_scan_by_date(spark, data_root, monkeypatch):
+    newest_lines, tries = dashboard.newest_lines, []
+
+    def noted(*arguments, **options):
+        tries.append(newest_lines(*arguments, **options))
+        return tries[-1]
+
+    monkeypatch.setattr(dashboard, "newest_lines", noted)
+    dashboard.recent_orders(read_star(spark, f"{data_root}/sf0.01"))
+    plan = final_plan(tries[-1])
     assert "PushedFilters: [Or(IsNull(order_date),GreaterThan(order_date," in plan

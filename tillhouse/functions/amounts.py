@@ -48,11 +48,15 @@ def money_sum(column: str, times: str = "1") -> Column:
 
 
 def exact_mean(total: Column | str, count: Column | str, places: int) -> Column:
-    """A decimal total over a count, rounded once, halves away from zero; null for a count of 0.
+    """A total of at most two places over a count, rounded once, halves away from zero; null for a count of 0.
 
-    `round(avg(x))` would round twice, because `avg` already rounds decimals.
+    Spark rounds every decimal quotient, so rounding an `avg` or a division would round twice. This divides
+    whole numbers instead.
     """
-    return F.round(F.try_divide(total, count), places)
+    total, count = (F.col(value) if isinstance(value, str) else value for value in (total, count))
+    scaled = total.cast("decimal(27,2)") * 10**places
+    steps = F.call_function("div", 2 * F.abs(scaled) + count, 2 * F.nullif(count, F.lit(0)))
+    return steps * F.signum(total).cast("bigint") * F.lit(Decimal(1).scaleb(-places))
 
 
 def decimal_text(text: Column) -> Column:

@@ -1,5 +1,7 @@
 """The datasets behind the dashboard's overview, product, customer and order pages."""
 
+from datetime import date, timedelta
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -172,13 +174,20 @@ def recent_orders(star: StarSchema, limit: int = RECENT_LINES) -> DataFrame:
     Joining the whole fact would be a waste for so few lines. So the last few days are tried first,
     with a date filter that reaches the scan, and the period widens only while it has too few lines.
     """
-    lines = order_details(star)
     last_day = star.facts.agg(F.max("order_date")).first()[0]
     for days in (3, 90) if last_day else ():
-        latest = lines.where(f"order_date IS NULL OR order_date > date_sub(DATE'{last_day}', {days})")
-        if latest.count() >= limit:
-            lines = latest
-            break
+        found = newest_lines(star, limit, after=last_day - timedelta(days))
+        rows = found.toArrow()
+        if len(rows) == limit:
+            return found.sparkSession.createDataFrame(rows, found.schema)
+    return newest_lines(star, limit)
+
+
+def newest_lines(star: StarSchema, limit: int, after: date | None = None) -> DataFrame:
+    """As `recent_orders`, among the lines that are undated or later than a day."""
+    lines = order_details(star)
+    if after:
+        lines = lines.where(f"order_date IS NULL OR order_date > DATE'{after}'")
     newest_first = lines.orderBy(F.desc_nulls_first("order_date"), F.desc_nulls_first("order_id"), "order_line_id")
     return newest_first.limit(limit).drop("order_line_id", "city")
 

@@ -9,9 +9,12 @@ from pyspark.sql import DataFrame
 from tillhouse.functions.text import full_name
 from tillhouse.schemas import DIM_DATE, DIM_PRODUCT, DIM_USER, FACT_ORDERS, TABLES
 
-# PostgreSQL's casts with their Spark types. Spark would take `::numeric` to mean whole numbers.
+# PostgreSQL's casts with their Spark types. Spark would take `numeric` to mean whole numbers.
 _CASTS = {"numeric": "decimal(38,12)", "text": "string"}
-_QUOTED_OR_CAST = re.compile(r"""--.*|(['"`])(?:\\.|(?!\1)[^\\])*\1|::\s*(numeric|text)\b(?!\s*\()""", re.IGNORECASE)
+_COMMENT_OR_QUOTED = r"""--[^\n]*|/\*.*?\*/|(?P<quote>['"`])(?:\\.|(?!(?P=quote))[^\\])*(?P=quote)"""
+_GAP = r"(?:\s|--[^\n]*|/\*.*?\*/)*+"
+_CAST = rf"(?P<lead>::{_GAP}|\bAS\b{_GAP}(?=numeric{_GAP}\)))(?P<type>numeric|text)\b(?!{_GAP}\()"
+_QUOTED_OR_CAST = re.compile(f"{_COMMENT_OR_QUOTED}|{_CAST}", re.IGNORECASE | re.DOTALL)
 
 
 class StarSchema:
@@ -62,9 +65,13 @@ class StarSchema:
     def sql(self, statement: str) -> DataFrame:
         """Answer a Spark SQL query in which the four tables go by their own names.
 
-        Queries written for the published database may keep their `::numeric` and `::text` casts.
+        Queries written for the published database may keep their casts to `numeric` and their `::text`.
+        The session's own views are left alone, even those of the same names.
         """
-        for spec in TABLES:
-            self.table(spec.name).createOrReplaceTempView(spec.name)
-        respelled = _QUOTED_OR_CAST.sub(lambda hit: f"::{_CASTS[hit[2].lower()]}" if hit[2] else hit[0], statement)
-        return self.facts.sparkSession.sql(respelled)
+        respelled = _QUOTED_OR_CAST.sub(
+            lambda hit: hit["lead"] + _CASTS[hit["type"].lower()] if hit["type"] else hit[0], statement
+        )
+        query = respelled.rstrip("; \t\r\n").replace("{", "{{").replace("}", "}}")
+        tables = {spec.name: self.table(spec.name) for spec in TABLES}
+        names = ", ".join(f"{name} AS (SELECT * FROM {{{name}}})" for name in tables)
+        return self.facts.sparkSession.sql(f"WITH {names} (\n{query}\n)", **tables)
