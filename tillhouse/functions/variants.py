@@ -4,12 +4,15 @@ A struct schema can't tell an absent key from an explicit null, nor 7 from "7".
 absent key is SQL null, while an explicit null is a value of its own.
 """
 
+import uuid
+
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.amounts import decimal_text
 
-_END_MARKER = "end of the parsed text"
+# Keys of the envelope around a parsed text. No text can close the envelope early without knowing them.
+_ELEMENTS, _END_MARKER = uuid.uuid4().hex, uuid.uuid4().hex
 
 
 def allow_repeated_keys(spark: SparkSession) -> None:
@@ -21,12 +24,13 @@ def json_array(text: Column | str, element_type: str = "variant") -> Column:
     """The elements of a well-formed JSON array, null where they aren't of the type; null for any other text.
 
     Spark's parser stops after the first complete value and would accept `[1] junk`. Parsing the
-    text inside an envelope that ends in a marker proves that all of it was read.
+    text inside an envelope that ends in a marker proves that all of it was read. The parser takes
+    1,000 levels of nesting, of which the envelope uses two.
     """
-    envelope = F.try_parse_json(F.concat(F.lit('[{"elements":'), text, F.lit(f',"{_END_MARKER}":[]}}]')))
+    envelope = F.try_parse_json(F.concat(F.lit(f'[{{"{_ELEMENTS}":'), text, F.lit(f',"{_END_MARKER}":[]}}]')))
     parsed = envelope.try_cast(f"array<map<string, array<{element_type}>>>")
     intact = F.filter(parsed, lambda members: (F.size(members) == 2) & F.map_contains_key(members, _END_MARKER))
-    return F.get(intact, 0)["elements"]
+    return F.get(intact, 0)[_ELEMENTS]
 
 
 def json_array_size(text: Column | str) -> Column:

@@ -1,59 +1,48 @@
 """Schema drift: which JSON paths and types the API really sends."""
 
-import sys
-from collections import Counter
-from collections.abc import Iterator
+from functools import reduce
 
-import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.sources.extract import distinct_responses
-from tillhouse.sources.fetching import page_elements
+from tillhouse.scratch import materialize
+from tillhouse.sources.extract import distinct_responses, response_elements
 
-# Tasks carry this module's code with them, so executors needn't have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+_RECORD = ["endpoint", "page_no", "response_id", "item_index"]
+_LEVELS_PER_PASS = 6
 
-_JSON_TYPES = {dict: "object", list: "array", str: "string", int: "number", float: "number", bool: "boolean"}
-_COUNTS = "endpoint string, path string, json_type string, occurrences bigint, records bigint"
+_JSON_TYPE = """
+    CASE WHEN members IS NOT NULL THEN 'object' WHEN items IS NOT NULL THEN 'array'
+    ELSE coalesce(map('STRING', 'string', 'BOOLEAN', 'boolean', 'VOID', 'null')[schema_of_variant(value)], 'number') END
+"""
 
 
 def field_profile(responses: DataFrame) -> DataFrame:
     """Per endpoint, path (such as '$.products[].quantity') and JSON type: its values, and the records holding one.
 
-    No column expression descends to an unknown depth, so tasks walk the bodies in Python. They count
-    as they go, and only the counts are shuffled.
+    Values are opened level by level, a few levels per pass, until no object or array is left.
     """
-    return (
-        distinct_responses(responses)
-        .select("endpoint", "status", "body")
-        .mapInArrow(_count_fields, _COUNTS)
-        .groupBy("endpoint", "path", "json_type")
-        .agg(F.expr("sum(occurrences) AS occurrences"), F.expr("sum(records) AS records"))
+    elements = response_elements(distinct_responses(responses))
+    pending = elements.selectExpr(*_RECORD, "'$' AS path", "string(NULL) AS json_type", "element AS value")
+    passes = []
+    while not passes or not pending.isEmpty():
+        for _ in range(_LEVELS_PER_PASS):
+            pending = _open_level(pending)
+        passes.append(materialize(pending, "fields"))
+        pending = passes[-1].where("json_type IS NULL")
+    fields = reduce(DataFrame.union, (rows.drop("value") for rows in passes)).where("json_type IS NOT NULL")
+    return fields.groupBy("endpoint", "path", "json_type").agg(
+        F.expr("count(*) AS occurrences"), F.count_distinct(*_RECORD[1:]).alias("records")
     )
 
 
-def _fields(endpoint: str, element: object) -> Iterator[tuple[str, str, str]]:
-    pending = [("$", element)]
-    while pending:
-        path, value = pending.pop()
-        yield endpoint, path, _JSON_TYPES.get(type(value), "null")
-        if isinstance(value, dict):
-            pending.extend((f"{path}.{key}", child) for key, child in value.items())
-        elif isinstance(value, list):
-            pending.extend((f"{path}[]", child) for child in value)
-
-
-def _count_fields(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        occurrences, records = Counter(), Counter()
-        for cells in zip(*batch.columns):
-            endpoint, status, body = (cell.as_py() for cell in cells)
-            for element in page_elements(status, body) or ():
-                fields = list(_fields(endpoint, element))
-                occurrences.update(fields)
-                records.update(set(fields))
-        if occurrences:
-            columns = zip(*((*field, count, records[field]) for field, count in occurrences.items()))
-            yield pa.record_batch(dict(zip(("endpoint", "path", "json_type", "occurrences", "records"), columns)))
+def _open_level(fields: DataFrame) -> DataFrame:
+    """Give each unvisited `value` its `json_type`, and add its children as unvisited rows."""
+    opened = fields.selectExpr(
+        "*", "try_cast(value AS map<string, variant>) AS members", "try_cast(value AS array<variant>) AS items"
+    )
+    itself = f"struct(path, coalesce(json_type, {_JSON_TYPE}) AS json_type, NULL::variant AS value)"
+    child = "struct({} AS path, string(NULL) AS json_type, {} AS value)".format
+    members = f"""transform(map_entries(members), member -> {child("path || '.' || member.key", "member.value")})"""
+    items = f"""transform(items, item -> {child("path || '[]'", "item")})"""
+    return opened.selectExpr(*_RECORD, f"inline(concat(array({itself}), coalesce({members}, {items}, array())))")

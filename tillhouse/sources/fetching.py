@@ -17,6 +17,8 @@ from pyspark import cloudpickle
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 FIRST_ERROR_STATUS = 400
+# The deepest body that Spark can parse afterwards. Anything deeper counts as malformed everywhere.
+MAX_NESTING = 998
 ATTEMPT_SCHEMA = pa.schema(
     {"endpoint": "string", "page_no": "int64", "response_id": "int64", "status": "int32", "body": "string"}
 )
@@ -53,7 +55,15 @@ def page_elements(status: int | None, body: str | None) -> list | None:
         parsed = json.loads(body, parse_constant=not_json)
     except (ValueError, RecursionError):
         return None
-    return parsed if isinstance(parsed, list) else None
+    return parsed if isinstance(parsed, list) and _nesting(parsed) <= MAX_NESTING else None
+
+
+def _nesting(value: object) -> int:
+    depth, level = 0, [value]
+    while containers := [item for item in level if isinstance(item, list | dict)]:
+        level = [child for item in containers for child in (item.values() if isinstance(item, dict) else item)]
+        depth += 1
+    return depth
 
 
 def http_get(url: str, timeout_seconds: float) -> Answer:
