@@ -72,12 +72,15 @@ def revenue_bridge(star: StarSchema) -> DataFrame:
 
     For products sold in both years, `volume_effect` values the extra units at the earlier mean price,
     and `price_effect` is the rest. `range_effect` comes from products sold in only one of the years.
-    Returns are left out.
+    That includes categories that were launched or ended. Every year after the first is bridged, and
+    `is_partial` if the sales don't span all of it and of the year before. Returns are left out.
     """
-    sales = (
-        star.facts.where("quantity > 0 AND revenue IS NOT NULL AND order_date IS NOT NULL")
-        .groupBy("product_key", F.expr("year(order_date) AS sold_in"))
-        .agg(F.expr("sum(quantity) AS units"), money_sum("revenue").alias("revenue"))
+    lines = star.facts.where("quantity > 0 AND revenue IS NOT NULL AND order_date IS NOT NULL")
+    days = lines.agg(F.min("order_date"), F.max("order_date")).first()
+    first_day, last_day = (F.lit(day).cast("date") for day in days)
+    is_partial = (first_day > F.expr("make_date(year - 1, 1, 1)")) | (last_day < F.expr("make_date(year, 12, 31)"))
+    sales = lines.groupBy("product_key", F.expr("year(order_date) AS sold_in")).agg(
+        F.expr("sum(quantity) AS units"), money_sum("revenue").alias("revenue")
     )
     # Each year's sales appear twice: in their own year, and as the base of the next.
     paired = (
@@ -99,6 +102,7 @@ def revenue_bridge(star: StarSchema) -> DataFrame:
             F.expr("sum(now - prior * growth) AS price_effect"),
             F.expr("sum(IF(growth IS NULL, now - prior, 0)) AS range_effect"),
         )
-        .where("prior_revenue != 0 AND revenue != 0")
+        .where(F.col("year").between(F.year(first_day) + 1, F.year(last_day)))
         .fillna(0, ["volume_effect", "price_effect"])
+        .withColumn("is_partial", is_partial)
     )

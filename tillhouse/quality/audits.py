@@ -46,12 +46,14 @@ def repeated_lines(facts: DataFrame) -> DataFrame:
 
 
 def conflicting_orders(facts: DataFrame) -> DataFrame:
-    """Order ids that stand for several purchases, each a customer on a day, which the reports count as one order.
+    """Order ids that stand for several customers or several days, which the reports count as one order.
 
-    Every load numbers its orders from 1, so appending a second load causes this.
+    Every load numbers its orders from 1, so appending a second load causes this. A missing customer or
+    date proves nothing, but its line's other field still counts. `purchases` counts the distinct
+    combinations of customer and day, incomplete ones too.
     """
     purchases = (
-        facts.where("order_id IS NOT NULL AND user_key IS NOT NULL AND order_date IS NOT NULL")
+        facts.where("order_id IS NOT NULL")
         .groupBy("order_id", "user_key", "order_date")
         .agg(money_sum("revenue").alias("revenue"))
     )
@@ -59,10 +61,10 @@ def conflicting_orders(facts: DataFrame) -> DataFrame:
         purchases.groupBy("order_id")
         .agg(
             F.expr("count(*) AS purchases"),
-            F.expr("min(user_key) != max(user_key) AS several_customers"),
+            F.expr("(min(user_key) != max(user_key)) IS TRUE AS several_customers"),
             F.expr("min(order_date) AS first_date"),
             F.expr("max(order_date) AS last_date"),
             F.expr("sum(revenue) AS revenue"),
         )
-        .where("purchases > 1")
+        .where("several_customers OR first_date != last_date")
     )
