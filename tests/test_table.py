@@ -99,3 +99,13 @@ def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_root(SimpleNamespace(conf={}, sparkContext=context))
+
+
+def test_the_latest_of_many_versions_is_found_in_few_look_ups(spark, table, monkeypatch):
+    for number in range(-1, 99):
+        table._publish({**table._empty, "number": number, "writers": {"job": number + 1}})
+    reopened, asked = Table(spark, table.path), []
+    exists = reopened._files.exists
+    monkeypatch.setattr(reopened._files, "exists", lambda path: asked.append(path) or exists(path))
+    assert reopened.has(WriteId("job", 99)) and not reopened.has(WriteId("job", 100))
+    assert len(asked) <= 15

@@ -25,11 +25,6 @@ class FileSystem:
             return []
         return sorted(status.getPath().getName() for status in self._fs.listStatus(self._path(folder)))
 
-    def last_match(self, pattern: str) -> str | None:
-        """The last path, in name order, that matches a glob."""
-        matches = self._fs.globStatus(self._path(pattern))
-        return matches[len(matches) - 1].getPath().toString() if matches else None
-
     def read_text(self, path: str) -> str:
         stream = self._fs.open(self._path(path))
         try:

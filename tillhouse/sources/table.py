@@ -55,6 +55,7 @@ class Table:
         self._files = FileSystem(spark, path)
         # The underscore keeps a plain Parquet reader of `path` from taking all versions for one table.
         self._data = f"{self.path}/_data"
+        self._last_seen = -1
         self._empty = {
             "number": -1,
             "schema": schema,
@@ -89,6 +90,12 @@ class Table:
         newest = latest_per_key(reduce(DataFrame.union, changes), version["keys"], "_write").drop("_write")
         return join_back(scan(paths[0]), newest.select(version["keys"]), version["keys"], "left_anti").union(newest)
 
+    def highest(self, column: str) -> int:
+        """The maximum of a column that upserts never change, or 0. It needs no merging of the table's folders."""
+        version = self._latest()
+        paths = self._paths(version)
+        return self._scan(version, *paths).selectExpr(f"coalesce(max({column}), 0)").first()[0] if paths else 0
+
     def has(self, write_id: WriteId | None) -> bool:
         return write_id is not None and self._latest()["writers"].get(write_id.writer, -1) >= write_id.batch
 
@@ -120,13 +127,22 @@ class Table:
         """A version lists its own folders by name, so that a table can move, and a copy's originals by path."""
         return [folder if "/" in folder else f"{self._data}/{folder}" for folder in version["folders"]]
 
+    def _version_file(self, number: int) -> str:
+        return f"{self.path}/_versions/{number:010d}.json"
+
     def _latest(self) -> dict:
-        newest = self._files.last_match(f"{self.path}/_versions/*.json")
-        return json.loads(self._files.read_text(newest)) if newest else self._empty
+        """Versions have no gaps, so the newest is found by doubling and halving steps from the last one seen."""
+        number, step, rising = self._last_seen, 1, True
+        while step:
+            found = self._files.exists(self._version_file(number + step))
+            number, rising = number + step * found, rising and found
+            step = step * 2 if rising else step // 2
+        self._last_seen = number
+        return json.loads(self._files.read_text(self._version_file(number))) if number >= 0 else self._empty
 
     def _publish(self, changed: dict) -> None:
         number = changed["number"] + 1
-        self._files.create_text(f"{self.path}/_versions/{number:010d}.json", json.dumps({**changed, "number": number}))
+        self._files.create_text(self._version_file(number), json.dumps({**changed, "number": number}))
 
 
 class PendingWrite:
