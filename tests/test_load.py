@@ -11,6 +11,7 @@ from tests.support import assert_same_rows, frame, sql_result
 from tillhouse.functions.amounts import decimals_as_doubles
 from tillhouse.plans import tables
 from tillhouse.plans.load import LoadError, LoadOptions, load_from_api, load_warehouse
+from tillhouse.plans.outcomes import quarantine_summary
 from tillhouse.plans.strict import load_strictly
 from tillhouse.reports import analysis, dashboard
 from tillhouse.schemas import DIM_DATE, DIM_PRODUCT, DIM_USER, FACT_ORDERS, TABLES
@@ -94,10 +95,40 @@ def test_files_have_the_declared_types(spark, loaded):
 def test_bad_rows_are_quarantined_with_a_reason(loaded):
     assert_same_rows(
         loaded[0].quarantine.read().drop("record"),
-        [("dim_user", "missing user_id"), ("dim_product", "unfit price"), ("fact_orders", "unfit quantity")],
+        [
+            ("dim_user", "missing user_id"),
+            ("dim_product", "unfit price"),
+            ("carts", "unknown user"),
+            ("fact_orders", "unknown product"),
+            ("fact_orders", "unfit quantity"),
+        ],
     )
 
 
+def test_every_input_row_is_stored_or_accounted_for(spark, loaded):
+    assert_same_rows(
+        quarantine_summary(loaded[0], feeds_of(spark)),
+        [
+            ("users", "missing_id", 1, 3, 4),
+            ("products", "unfit_price", 1, 3, 4),
+            ("carts", "unknown_user", 1, 1, 4),
+            ("lines", "unknown_product", 1, 2, 6),
+            ("lines", "unfit_quantity", 1, 3, 6),
+        ],
+    )
+
+
+def test_each_load_adds_its_report_and_writes_only_changed_rows(spark, warehouse):
+    load_warehouse(feeds_of(spark), warehouse, NINE_DAYS, LoadOptions(load_id="first"))
+    users = [{"id": 3, "phone": "555-0101"}, USERS[0], {"id": 50}]
+    load_warehouse(feeds_of(spark, users, carts=CARTS[:1]), warehouse, NINE_DAYS, LoadOptions(load_id="second"))
+    columns = ("load_id", "status", "line_items", "dates_added", "users_inserted", "users_updated", "products_inserted")
+    expected = [("first", "WARN", 4, 9, 3, 0, 3), ("second", "OK", 2, 0, 1, 1, 0)]
+    assert_same_rows(warehouse.load_reports.read().select(*columns), expected)
+    written = spark.read.parquet(warehouse.table(DIM_USER).current_folders()[-1])
+    assert_same_rows(written.select("user_id"), [(3,), (50,)])
+
+
 def test_checks_only_warn_and_the_fact_comes_last(loaded):
     report = loaded[1]
     assert [check.check_name for check in report.checks if check.status == "WARN"] == ["Zero quantity rows"]
@@ -191,7 +222,8 @@ def test_loading_from_the_api_over_two_cycles(spark, warehouse, tmp_path):
     )
     assert_same_rows(warehouse.read(DIM_USER).select("user_id", "username"), [(7, ""), (3, ""), (9, None)])
     reasons = {row.reason for row in warehouse.quarantine.read().collect()}
-    assert reasons == {"all attempts failed", "not an object", "missing user_id", "unfit price", "unfit quantity"}
+    unreadable = {"all attempts failed", "not an object", "missing user_id"}
+    assert reasons == unreadable | {"unfit price", "unfit quantity", "unknown user", "unknown product"}
 
 
 def test_feeds_survive_landing_as_json(spark, odd_dir, tmp_path):

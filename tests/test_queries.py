@@ -22,6 +22,9 @@ NEED_RECORDS = {
     "warehouse_first_load",
     "warehouse_incremental_load",
     "warehouse_load_from_api",
+    "warehouse_full_history_load",
+    "load_quality_report",
+    "quarantine_summary",
     "warehouse_rerun",
     "warehouse_resume_after_stop",
 }

@@ -20,6 +20,7 @@ from tillhouse.sources.database import Database
 from tillhouse.sources.feeds import Feeds, read_feeds
 from tillhouse.sources.folder import SCHEMAS
 from tillhouse.sources.warehouse import Warehouse
+from tillhouse.star import StarSchema
 from tillhouse.streaming.carts import CartFacts, CartSessions, CartVersions, DailyCategorySales
 from tillhouse.streaming.customers import CustomerValues, UserUpserts
 from tillhouse.streaming.prices import PriceChanges
@@ -77,36 +78,47 @@ def stream(arguments: Arguments) -> None:
     _deliver(job.result(), arguments)
 
 
+def retry(arguments: Arguments) -> None:
+    """Try the cart-facts stream's quarantine again with the current dimensions, and show the recovered lines."""
+    warehouse = _existing(arguments)
+    job = CartFacts(warehouse.spark, f"{warehouse.path}/streams/cart-facts", warehouse.star)
+    _deliver(job.retry_quarantine(), arguments)
+
+
+def loads(arguments: Arguments) -> None:
+    """Show the stored report of every load."""
+    _deliver(_existing(arguments).load_reports.read(), arguments)
+
+
 def export(arguments: Arguments) -> None:
-    """Store the eight analysis reports."""
-    stored = exports.export_analysis_reports(_existing(arguments).star(), arguments.output)
+    """Store the eight analysis reports. The warehouse is a folder or a JDBC address."""
+    stored = exports.export_analysis_reports(_reported(arguments), arguments.output)
     exports.export_totals(stored, "report").show(truncate=False)
 
 
 def dashboard(arguments: Arguments) -> None:
-    """Store the datasets and display tables of the dashboard."""
-    stored = exports.refresh_dashboard(_existing(arguments).star(), arguments.output)
+    """Store the datasets and display tables of the dashboard. The warehouse is a folder or a JDBC address."""
+    stored = exports.refresh_dashboard(_reported(arguments), arguments.output)
     exports.export_totals(stored, "dataset").show(truncate=False)
 
 
 def publish(arguments: Arguments) -> None:
     """Copy the warehouse to a database. The login is read from DATABASE_USER and DATABASE_PASSWORD."""
     warehouse = _existing(arguments)
-    login = {name: os.environ.get(f"DATABASE_{name.upper()}") for name in ("user", "password")}
-    database = Database(warehouse.spark, arguments.url, {name: value for name, value in login.items() if value})
-    publish_warehouse(warehouse.star(), database)
+    database = _database(arguments.url)
+    publish_warehouse(warehouse.star(), database, replace_facts=arguments.replace_facts)
     control_totals(database.star()).show(truncate=False)
 
 
 def sql(arguments: Arguments) -> None:
-    """Answer a Spark SQL query over the four tables."""
-    _deliver(_existing(arguments).star().sql(arguments.statement), arguments)
+    """Answer a Spark SQL query over the four tables. The warehouse is a folder or a JDBC address."""
+    _deliver(_reported(arguments).sql(arguments.statement), arguments)
 
 
 def unused(arguments: Arguments) -> None:
     """List the warehouse's folders that no current table needs, for a retention job."""
     warehouse = _existing(arguments)
-    for table in (*map(warehouse.table, TABLES), warehouse.quarantine):
+    for table in (*map(warehouse.table, TABLES), warehouse.quarantine, warehouse.load_reports):
         for folder in table.unused_folders():
             print(folder)
 
@@ -136,7 +148,8 @@ def _parser() -> argparse.ArgumentParser:
     _add_load_options(add(load, "warehouse"))
     add(export, "warehouse", "output")
     add(dashboard, "warehouse", "output")
-    add(publish, "warehouse", "url")
+    publishing = add(publish, "warehouse", "url")
+    publishing.add_argument("--replace-facts", action="store_true", help="needed after a load overwrote the fact")
     add(unused, "warehouse")
     add(queries)
     ready_made = add(query)
@@ -144,7 +157,8 @@ def _parser() -> argparse.ArgumentParser:
     ready_made.add_argument("data")
     streaming = add(stream, "warehouse")
     _add_stream_options(streaming)
-    for command in (ready_made, streaming, add(sql, "warehouse", "statement")):
+    upkeep = (add(loads, "warehouse"), add(retry, "warehouse"))
+    for command in (ready_made, streaming, add(sql, "warehouse", "statement"), *upkeep):
         command.add_argument("--output", help="write the whole result to this new Parquet folder")
         command.add_argument("--rows", type=int, default=20, help="otherwise, show this many rows")
     return parser
@@ -184,6 +198,17 @@ def _existing(arguments: Arguments) -> Warehouse:
     return warehouse
 
 
+def _database(url: str) -> Database:
+    login = {name: os.environ.get(f"DATABASE_{name.upper()}") for name in ("user", "password")}
+    return Database(_session(), url, {name: value for name, value in login.items() if value})
+
+
+def _reported(arguments: Arguments) -> StarSchema:
+    if arguments.warehouse.startswith("jdbc:"):
+        return _database(arguments.warehouse).snapshot()
+    return _existing(arguments).star()
+
+
 def _deliver(result: DataFrame, arguments: Arguments) -> None:
     if arguments.output:
         result.write.parquet(arguments.output)

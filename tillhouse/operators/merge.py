@@ -1,13 +1,25 @@
 """Merging incoming rows into stored ones, with the keys that a database would generate."""
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.constraints import without_accepted_records
-from tillhouse.operators.ordering import number_rows
+from tillhouse.operators.ordering import EVERY_ROW, number_rows
 from tillhouse.schemas import TableSpec
+from tillhouse.scratch import materialize
+
+MAX_BROADCAST_KEYS = 2_000_000
+
+
+class Changes(NamedTuple):
+    inserted: DataFrame
+    updated: DataFrame
+
+    def rows(self) -> DataFrame:
+        return self.inserted.union(self.updated)
 
 
 def highest_key(stored: DataFrame, key: str) -> int:
@@ -36,12 +48,18 @@ def _beside_stored(rows: DataFrame, stored: DataFrame, spec: TableSpec) -> DataF
     return rows.join(known, spec.natural_key, "left").withColumn("action", F.expr(action))
 
 
-def changed_rows(stored: DataFrame, incoming: DataFrame, spec: TableSpec) -> DataFrame:
+def matching_rows(stored: DataFrame, incoming: DataFrame, key: str) -> DataFrame:
+    """The stored rows whose key comes in. After counting few enough keys, the stored rows aren't shuffled at all."""
+    keys = incoming.select(key)
+    return stored.join(F.broadcast(keys) if keys.count() <= MAX_BROADCAST_KEYS else keys, key, "left_semi")
+
+
+def changed_rows(stored: DataFrame, incoming: DataFrame, spec: TableSpec, last_key: int) -> Changes:
     """The table rows that an upsert inserts or updates.
 
     `incoming` has one row per natural key, and its `pos`. A match keeps its stored key and takes only
-    the updatable columns, even where they are null. New ids are keyed after the stored maximum in
-    `pos` order, so facts that point at a key never change their meaning.
+    the updatable columns, even where they are null. New ids are keyed after `last_key` in `pos` order,
+    so facts that point at a key never change their meaning.
     """
     values = [
         name if name in spec.updatable else f"IF(_stored IS NULL, {name}, _stored.{name}) AS {name}"
@@ -49,18 +67,19 @@ def changed_rows(stored: DataFrame, incoming: DataFrame, spec: TableSpec) -> Dat
         if name != spec.key
     ]
     changes = _beside_stored(incoming, stored, spec).where("action != 'unchanged'")
-    changes = changes.selectExpr("pos", f"_stored.{spec.key}", *values)
-    numbered = number_rows(changes, ["pos"], {"_new": f"{spec.key} IS NULL"})
-    last_key = highest_key(stored, spec.key) if numbered.counts["_new"] else 0
-    return numbered.rows.withColumn(spec.key, F.expr(f"coalesce({spec.key}, _new + {last_key})")).select(*spec.columns)
+    changes = materialize(changes.selectExpr("pos", f"_stored.{spec.key}", *values), "changes")
+    updated = changes.where(f"{spec.key} IS NOT NULL")
+    numbered = number_rows(changes.where(f"{spec.key} IS NULL"), ["pos"], {spec.key: EVERY_ROW})
+    inserted = numbered.rows.withColumn(spec.key, F.expr(f"{spec.key} + {last_key}"))
+    return Changes(inserted.select(*spec.columns), updated.select(*spec.columns))
 
 
 def upsert(stored: DataFrame, incoming: DataFrame, spec: TableSpec) -> DataFrame:
     """The whole table once `changed_rows` are applied. Nothing is deleted."""
-    changes = changed_rows(stored, incoming, spec)
-    return stored.join(changes, spec.key, "left_anti").unionByName(changes)
+    changes = changed_rows(stored, incoming, spec, highest_key(stored, spec.key))
+    return stored.join(changes.updated, spec.key, "left_anti").unionByName(changes.rows())
 
 
 def with_actions(before: DataFrame, after: DataFrame, spec: TableSpec) -> DataFrame:
-    """The table after an upsert, each row marked 'inserted', 'updated' or 'unchanged'."""
+    """Rows of the table after an upsert, each marked 'inserted', 'updated' or 'unchanged'."""
     return _beside_stored(after, before, spec).select(*spec.columns, "action")

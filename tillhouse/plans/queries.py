@@ -4,24 +4,28 @@ Each works on a scratch warehouse, empty or a copy of the folder's, and returns
 amounts as doubles. The data folder itself is never changed.
 """
 
-from contextlib import suppress
+from contextlib import AbstractContextManager, nullcontext, suppress
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions.amounts import decimals_as_doubles
+from tillhouse.functions.amounts import decimals_as_doubles, money_sum
 from tillhouse.operators.merge import highest_key
-from tillhouse.plans import exports, monthly_summary, publish, tables
+from tillhouse.operators.summary import summarize
+from tillhouse.plans import exports, monthly_summary, outcomes, publish, tables
 from tillhouse.plans.load import LoadOptions, load_from_api, load_warehouse
 from tillhouse.plans.strict import load_strictly
+from tillhouse.reports.queries import QUARTERLY_CITY_SALES
 from tillhouse.schemas import DIM_DATE, DIM_PRODUCT, DIM_USER, DIMENSIONS, FACT_ORDERS, TABLES
-from tillhouse.scratch import scratch_path
+from tillhouse.scratch import materialize, scratch_path
 from tillhouse.sources.api import RecordedApi
 from tillhouse.sources.database import Database
 from tillhouse.sources.feeds import land_feeds, read_feeds
 from tillhouse.sources.folder import read_star, read_table
+from tillhouse.sources.table import WriteId
 from tillhouse.sources.warehouse import Warehouse
+from tillhouse.streaming.carts import CartFacts
 from tillhouse.transforms.dimensions import screen_products, screen_users
 from tillhouse.transforms.orders import OrderHistory
 
@@ -47,6 +51,51 @@ def warehouse_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return decimals_as_doubles(warehouse.read(FACT_ORDERS).where(f"order_line_id > {last_id}"))
 
 
+def warehouse_full_history_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the feeds into an empty warehouse with the default of 100 cycles. Returns the stored totals per month."""
+    warehouse = Warehouse.scratch(spark)
+    load_warehouse(_landed_feeds(spark, data_dir), warehouse)
+    months = summarize(
+        warehouse.read(FACT_ORDERS).withColumn("month_start", F.trunc("order_date", "month")),
+        ["month_start"],
+        distinct={"orders": "order_id", "customers": "user_key", "products": "product_key"},
+        totals={
+            "lines": F.count("*"),
+            "units": F.sum("quantity"),
+            "discounts": money_sum("discount_amt"),
+            "revenue": money_sum("revenue"),
+        },
+        lowest={"first_line_id": "order_line_id"},
+        highest={"last_line_id": "order_line_id", "last_order_id": "order_id"},
+    )
+    counts, ids = ("lines", "orders", "customers", "products"), ("first_line_id", "last_line_id", "last_order_id")
+    return decimals_as_doubles(months.select("month_start", *counts, *ids, "units", "discounts", "revenue"))
+
+
+def load_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the feeds on top of the stored warehouse. Returns the report that the load stored."""
+    warehouse = _copy(spark, data_dir)
+    load_warehouse(read_feeds(spark, data_dir), warehouse, _ONE_CYCLE)
+    return decimals_as_doubles(warehouse.load_reports.read().drop("load_id"))
+
+
+def quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the feeds into an empty warehouse. Returns how many rows it refused, by source and reason."""
+    warehouse = Warehouse.scratch(spark)
+    load_warehouse(_landed_feeds(spark, data_dir), warehouse, _ONE_CYCLE)
+    return outcomes.quarantine_summary(warehouse, read_feeds(spark, data_dir))
+
+
+def quarantine_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the carts' lines, let the dimensions catch up, and retry what was refused. Returns the recovered lines."""
+    warehouse, feeds = _copy(spark, data_dir), read_feeds(spark, data_dir)
+    job = CartFacts(spark, scratch_path(spark, "cart-facts"), warehouse.star)
+    job.store(feeds.carts, WriteId("feed"))
+    tables.load_dimension(warehouse, DIM_USER, screen_users(feeds.users))
+    tables.load_dimension(warehouse, DIM_PRODUCT, screen_products(feeds.products))
+    return decimals_as_doubles(job.retry_quarantine())
+
+
 def warehouse_load_from_api(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load an empty warehouse from the recorded API responses. Returns the stored lines with their shop ids."""
     api = RecordedApi(read_table(spark, data_dir, "api_responses"))
@@ -117,11 +166,22 @@ def warehouse_strict_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def warehouse_database_load(spark: SparkSession, data_dir: str, url: str | None = None) -> DataFrame:
     """Publish the warehouse to a JDBC `url` or an in-memory database, the dimensions twice. Returns its totals."""
-    database = Database(spark, url) if url else Database.embedded(spark)
-    star = read_star(spark, data_dir)
-    publish.publish_warehouse(star, database)
-    publish.publish_warehouse(star, database, DIMENSIONS)
-    return decimals_as_doubles(publish.control_totals(database.star()))
+    with _database(spark, url) as database:
+        star = read_star(spark, data_dir)
+        publish.publish_warehouse(star, database)
+        publish.publish_warehouse(star, database, DIMENSIONS)
+        return decimals_as_doubles(materialize(publish.control_totals(database.star()), "totals"))
+
+
+def database_reports_export(spark: SparkSession, data_dir: str, url: str | None = None) -> DataFrame:
+    """Publish the warehouse, and export all reports, datasets and one SQL query from the database. Returns totals."""
+    with _database(spark, url) as database:
+        publish.publish_warehouse(read_star(spark, data_dir), database)
+        star = database.snapshot()
+    output = scratch_path(spark, "exports")
+    stored = exports.export_analysis_reports(star, output) | exports.refresh_dashboard(star, output)
+    stored["adhoc_star_sql"] = exports.export(star.sql(QUARTERLY_CITY_SALES), output, "adhoc_star_sql")
+    return decimals_as_doubles(exports.export_totals(stored, "report"))
 
 
 def load_date_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -180,6 +240,10 @@ def _copy(spark: SparkSession, data_dir: str) -> Warehouse:
     return Warehouse.scratch(spark).create(copy_of=data_dir)
 
 
+def _database(spark: SparkSession, url: str | None) -> AbstractContextManager[Database]:
+    return nullcontext(Database(spark, url)) if url else Database.embedded(spark)
+
+
 def _landed_feeds(spark: SparkSession, data_dir: str) -> str:
     landing = scratch_path(spark, "landing")
     land_feeds(read_feeds(spark, data_dir), landing)

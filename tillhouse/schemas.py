@@ -152,3 +152,11 @@ INPUTS = {
 }
 
 QUARANTINE = "source string, reason string, record string"
+
+# One row per load: its checks, the summary of the lines it stored, and what it changed in the dimensions.
+LOAD_REPORT = """
+    load_id string, status string, negative_revenue bigint, zero_quantity bigint, missing_user_keys bigint,
+    missing_product_keys bigint, missing_date_keys bigint, line_items bigint, orders bigint, users bigint,
+    products bigint, total_revenue decimal(32,2), avg_order_value double, first_date date, last_date date,
+    dates_added bigint, users_inserted bigint, users_updated bigint, products_inserted bigint, products_updated bigint
+"""

@@ -1,8 +1,8 @@
-"""The stored warehouse: the four tables of the star schema and the quarantine, under one folder."""
+"""The stored warehouse: the four tables of the star schema, the quarantine and the load reports, under one folder."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.schemas import QUARANTINE, TABLES, TableSpec
+from tillhouse.schemas import LOAD_REPORT, QUARANTINE, TABLES, TableSpec
 from tillhouse.scratch import scratch_path
 from tillhouse.sources.folder import table_path
 from tillhouse.sources.table import Table
@@ -14,6 +14,7 @@ class Warehouse:
         self.spark = spark
         self.path = path
         self.quarantine = Table(spark, f"{path}/quarantine", QUARANTINE)
+        self.load_reports = Table(spark, f"{path}/load_reports", LOAD_REPORT)
         self._tables = {
             spec.name: Table(spark, f"{path}/{spec.name}", spec.ddl, [spec.natural_key] if spec.natural_key else [])
             for spec in TABLES

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.operators.constraints import accepted, reject, rejected, without_accepted_records
-from tillhouse.schemas import QUARANTINE
+from tillhouse.schemas import INPUTS, QUARANTINE
 from tillhouse.scratch import cached
 from tillhouse.sources.table import Table, WriteId, write_in_order
 from tillhouse.star import StarSchema
@@ -43,28 +43,47 @@ class CartFacts(StreamJob):
         self.quarantine = Table(spark, f"{folder}/quarantine", QUARANTINE)
 
     def store(self, batch: DataFrame, write_id: WriteId) -> None:
+        with cached(self._screened_items(batch.withColumn("first_index", F.lit(0)))) as checked:
+            dropped, lines = rejected(checked, "carts"), price_lines(accepted(checked))
+            write_in_order([(self.quarantine, dropped, "append"), (self.lines, lines, "append")], write_id)
+
+    def retry_quarantine(self) -> DataFrame:
+        """Try the quarantine again with the current dimensions, while the stream is stopped. Returns the new lines.
+
+        Afterwards the quarantine holds only what still fails, with its current reason. Lines are published first and
+        never twice, so a retry that was interrupted can simply be run again.
+        """
+        shape = f"{INPUTS['raw_carts']}, first_index int"
+        waiting = self.quarantine.read().select(F.inline(F.array(F.from_json("record", shape))))
+        with cached(self._screened_items(waiting)) as checked:
+            lines = price_lines(accepted(checked)).join(self.lines.read(), ["pos", "item_index"], "left_anti")
+            writes = [(self.lines, lines, "append"), (self.quarantine, rejected(checked, "carts"), "overwrite")]
+            return write_in_order(writes)[0]
+
+    def result(self) -> DataFrame:
+        return self.lines.read()
+
+    def _screened_items(self, carts: DataFrame) -> DataFrame:
+        """A dropped item is recorded as its cart with that item alone, and `first_index` says where it stood."""
         star = self.open_star()
-        carts = look_up_users(batch, star.users).selectExpr(
-            "pos",
+        header = ", ".join(name for name in carts.columns if name not in ("products", "first_index"))
+        orders = look_up_users(carts, star.users).selectExpr(
+            "* EXCEPT (products)",
             "id AS order_id",
-            "user_key",
             "date(placed_at) AS order_date",
             "CASE WHEN id IS NULL THEN 'missing cart id' WHEN user_key IS NULL THEN 'unknown user' END AS reason",
-            f"IF(reason IS NULL, NULL, to_json(struct({', '.join(batch.columns)}))) AS cart",
+            f"IF(reason IS NULL, NULL, to_json(struct({header}, products, first_index))) AS cart",
             # A dropped cart goes on as a single row, so that one pass serves both tables.
             "IF(reason IS NULL, products, array(NULL)) AS products",
         )
-        items = look_up_products(cart_items(with_discounts(carts)), star.products)
+        items = look_up_products(cart_items(with_discounts(orders)), star.products)
+        items = items.withColumn("item_index", F.expr("first_index + item_index"))
+        alone = f"struct({header}, array(struct(product_id, quantity)) AS products, item_index AS first_index)"
         items = reject(
-            items.selectExpr("*", "coalesce(cart, to_json(struct(pos, item_index, product_id, quantity))) AS record"),
+            items.selectExpr("*", f"coalesce(cart, IF(unit_price IS NULL, to_json({alone}), NULL)) AS record"),
             F.expr("CASE WHEN product_key IS NULL THEN 'unknown product' WHEN unit_price IS NULL THEN 'no price' END"),
         )
-        with cached(without_accepted_records(items).drop("cart")) as checked:
-            dropped, lines = rejected(checked, "carts"), price_lines(accepted(checked))
-            write_in_order([(self.quarantine, dropped, "append"), (self.lines, lines, "append")], write_id)
-
-    def result(self) -> DataFrame:
-        return self.lines.read()
+        return without_accepted_records(items).drop("cart")
 
 
 class CartVersions(AggregatingJob):

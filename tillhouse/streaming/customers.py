@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.operators.constraints import accepted, rejected, without_accepted_records
-from tillhouse.operators.merge import changed_rows
+from tillhouse.operators.merge import changed_rows, matching_rows
 from tillhouse.schemas import DIM_USER
 from tillhouse.scratch import cached
 from tillhouse.session import run_together
@@ -44,7 +44,9 @@ class UserUpserts(StreamJob):
         incoming = ends.select("first.*", "last").drop(*DIM_USER.updatable).select("*", "last.*").drop("last")
 
         def merge() -> None:
-            self.users.write(changed_rows(self.users.read(), incoming, DIM_USER), "upsert", write_id)
+            known = matching_rows(self.users.read(), accepted(batch), "user_id")
+            changes = changed_rows(known, incoming, DIM_USER, self.users.highest(DIM_USER.key))
+            self.users.write(changes.rows(), "upsert", write_id)
 
         def set_aside() -> None:
             self.quarantine.write(rejected(batch, DIM_USER.name), "append", write_id)

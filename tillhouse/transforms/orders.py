@@ -43,6 +43,7 @@ class NumberedCarts(NamedTuple):
     rows: DataFrame
     slots: int
     orders: int
+    of_unknown_users: DataFrame
 
 
 def cart_items(carts: DataFrame) -> DataFrame:
@@ -93,7 +94,8 @@ def number_carts(carts: DataFrame, dim_user: DataFrame) -> NumberedCarts:
     rows = join_back(orders, originals, CART_CONTENT, "left").selectExpr(
         "pos", "user_key", "products", "order_no", "coalesce(original_no, cart_no) - 1 AS slot"
     )
-    return NumberedCarts(rows, numbered.counts["cart_no"], numbered.counts["order_no"])
+    strangers = numbered.rows.where("user_key IS NULL").select("pos", *CART_CONTENT)
+    return NumberedCarts(rows, numbered.counts["cart_no"], numbered.counts["order_no"], strangers)
 
 
 def replicate(rows: DataFrame, cycles: int, partitions: int) -> DataFrame:
@@ -140,16 +142,25 @@ def _sellable_items(carts: NumberedCarts, dim_product: DataFrame) -> DataFrame:
     return look_up_products(cart_items(carts.rows), dim_product).where("unit_price IS NOT NULL")
 
 
+def unsellable_items(carts: NumberedCarts, dim_product: DataFrame) -> DataFrame:
+    """The items of known users' carts that give no line, once each, as screened rows."""
+    items = look_up_products(cart_items(carts.rows), dim_product).where("unit_price IS NULL")
+    return items.selectExpr(
+        "IF(product_key IS NULL, 'unknown product', 'no price') AS reason",
+        "struct(pos, item_index, user_key, product_id, quantity) AS record",
+    )
+
+
 def order_lines(
     carts: NumberedCarts, dim_product: DataFrame, history: OrderHistory, discounts: DataFrame | None = None
 ) -> DataFrame:
-    """The fact's columns but its line id, and `item_index`: one row per cycle and item whose product has a price.
+    """The fact's columns but its line id, with `pos` and `item_index`: one row per cycle and item with a price.
 
     Products are looked up once, before the cycles multiply the rows. No column limit is applied yet.
     """
     lines = spread_over_history(_sellable_items(carts, dim_product), carts, history)
     columns = [name for name in FACT_ORDERS.columns if name != FACT_ORDERS.key]
-    return price_lines(with_discounts(lines, discounts)).select("item_index", *columns)
+    return price_lines(with_discounts(lines, discounts)).select("pos", "item_index", *columns)
 
 
 def daily_order_totals(carts: NumberedCarts, dim_product: DataFrame, history: OrderHistory) -> DataFrame:

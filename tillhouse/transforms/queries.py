@@ -1,6 +1,6 @@
 """The transforms over the feeds and responses in a data folder, with amounts as doubles.
 
-Whatever they store, such as rejected records, goes to scratch space.
+Rejected records go to the `quarantine` table that the caller passes, or else to scratch space.
 """
 
 from functools import partial
@@ -19,24 +19,24 @@ from tillhouse.sources.warehouse import Warehouse
 from tillhouse.transforms import dimensions, orders, payloads, prices
 
 
-def build_user_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
+def build_user_dimension(spark: SparkSession, data_dir: str, quarantine: Table | None = None) -> DataFrame:
     """The customer dimension as the user feed alone gives it, keyed in landing order."""
-    return _dimension(dimensions.screen_users(read_table(spark, data_dir, "raw_users")), DIM_USER)
+    return _dimension(dimensions.screen_users(read_table(spark, data_dir, "raw_users")), DIM_USER, quarantine)
 
 
-def build_product_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
+def build_product_dimension(spark: SparkSession, data_dir: str, quarantine: Table | None = None) -> DataFrame:
     """The product dimension as the product feed alone gives it, keyed in landing order."""
-    return _dimension(dimensions.screen_products(read_table(spark, data_dir, "raw_products")), DIM_PRODUCT)
+    return _dimension(dimensions.screen_products(read_table(spark, data_dir, "raw_products")), DIM_PRODUCT, quarantine)
 
 
-def parse_user_json(spark: SparkSession, data_dir: str) -> DataFrame:
+def parse_user_json(spark: SparkSession, data_dir: str, quarantine: Table | None = None) -> DataFrame:
     """Every readable user in the /users responses, flattened."""
-    return _readable(payloads.parse_users(_elements(spark, data_dir, "/users")), DIM_USER)
+    return _readable(payloads.parse_users(_elements(spark, data_dir, "/users")), DIM_USER, quarantine)
 
 
-def parse_product_json(spark: SparkSession, data_dir: str) -> DataFrame:
+def parse_product_json(spark: SparkSession, data_dir: str, quarantine: Table | None = None) -> DataFrame:
     """Every readable product in the /products responses, flattened."""
-    return _readable(payloads.parse_products(_elements(spark, data_dir, "/products")), DIM_PRODUCT)
+    return _readable(payloads.parse_products(_elements(spark, data_dir, "/products")), DIM_PRODUCT, quarantine)
 
 
 def parse_cart_json(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,17 +84,20 @@ def _elements(spark: SparkSession, data_dir: str, endpoint: str) -> DataFrame:
     return response_elements(distinct_responses(read_table(spark, data_dir, "api_responses"), endpoint))
 
 
-def _quarantine(records: DataFrame, spec: TableSpec) -> None:
-    Warehouse.scratch(records.sparkSession).quarantine.write(rejected(records, spec.name), "append")
+def _quarantine(records: DataFrame, spec: TableSpec, quarantine: Table | None) -> None:
+    (quarantine or Warehouse.scratch(records.sparkSession).quarantine).write(rejected(records, spec.name), "append")
 
 
-def _dimension(records: DataFrame, spec: TableSpec) -> DataFrame:
-    jobs = {"rows": partial(dimensions.new_dimension, records, spec), "rest": partial(_quarantine, records, spec)}
+def _dimension(records: DataFrame, spec: TableSpec, quarantine: Table | None) -> DataFrame:
+    jobs = {
+        "rows": partial(dimensions.new_dimension, records, spec),
+        "rest": partial(_quarantine, records, spec, quarantine),
+    }
     return decimals_as_doubles(run_together(records.sparkSession, jobs)["rows"])
 
 
-def _readable(records: DataFrame, spec: TableSpec) -> DataFrame:
+def _readable(records: DataFrame, spec: TableSpec, quarantine: Table | None) -> DataFrame:
     fields = ["response_id", "item_index", *(name for name in spec.columns if name != spec.key)]
     parsed = materialize(without_accepted_records(records.select(*fields, "reason", "record")), "parsed")
-    _quarantine(parsed, spec)
+    _quarantine(parsed, spec, quarantine)
     return accepted(parsed)
