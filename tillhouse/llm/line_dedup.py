@@ -20,8 +20,7 @@ from tillhouse.llm.linking import crowded_buckets, linked_groups
 from tillhouse.scratch import materialize_and_release
 
 _LINE_WORD = r"\p{IsAlnum}+"
-_MANY_WORDS = 100
-_LOOK_AHEAD_WORDS = 12
+_LOOK_AHEAD_WORDS = 5
 _FINGERPRINT_BITS = 60
 # One 64-bit sum counts the votes for three bits at once, each in a lane that is wide enough for a million words.
 _LANE_BITS = 20
@@ -83,14 +82,17 @@ def _words(line: str) -> str:
 
 
 def _fingerprints(texts: DataFrame) -> DataFrame:
-    """One `node` per distinct form, with its `fingerprint` and `first` occurrence. Forms travel as 128-bit digests."""
+    """One `node` per distinct form, with its `fingerprint` and `first` occurrence.
+
+    No text is shuffled: forms count as equal if they agree in the fingerprint and in a 64-bit digest.
+    """
     lines = texts.selectExpr("key.*", r"posexplode(split(text, '\n')) AS (line_no, line)")
-    place, digest = ["doc_id", "text_hash", "line_no"], ["digest_low", "digest_high"]
+    place = ["doc_id", "text_hash", "line_no"]
     voters = range(_VOTERS_PER_ROW)
     hashed = (
         lines.selectExpr(*place, f"explode(array({_words('line')})) AS words")
-        .selectExpr("*", "xxhash64(words) AS digest_low", "xxhash64(1, words) AS digest_high")
-        .selectExpr(*place, *digest, "explode(array(array_distinct(words))) AS words")
+        .selectExpr("*", "xxhash64(words) AS digest")
+        .selectExpr(*place, "digest", "explode(array(array_distinct(words))) AS words")
         .where("size(words) > 0")
         .selectExpr("*", f"explode(sequence(0, size(words) - 1, {_VOTERS_PER_ROW})) AS at")
         .selectExpr("*", *(f"IF(at + {i} < size(words), xxhash64(words[at + {i}]), 0) AS hash_{i}" for i in voters))
@@ -105,7 +107,7 @@ def _fingerprints(texts: DataFrame) -> DataFrame:
         .groupBy(*place)
         .agg(
             F.expr("max(size(words)) AS voters"),
-            *(F.max(half).alias(half) for half in digest),
+            F.expr("max(digest) AS digest"),
             *(F.expr(f"sum({lanes}) AS votes_{bit}") for bit, lanes in enumerate(widened)),
         )
     )
@@ -118,7 +120,7 @@ def _fingerprints(texts: DataFrame) -> DataFrame:
     first = f"struct({key_from('doc_id', 'text_hash')} AS key, line_no)"
     return (
         votes.withColumn("head_start", F.expr(head_start))
-        .groupBy(*digest, F.expr(majorities).alias("fingerprint"))
+        .groupBy("digest", F.expr(majorities).alias("fingerprint"))
         .agg(F.expr(f"min({first}) AS first"))
         .selectExpr("monotonically_increasing_id() AS node", "first", "fingerprint")
     )
@@ -135,8 +137,8 @@ def _contents(texts: DataFrame, forms: DataFrame) -> DataFrame:
 def _similar(percent: int) -> str:
     """Whether the edit distance is within the budget. That takes quadratic time, so exact shortcuts come first.
 
-    The lengths may differ too much. Words that both forms begin or end with cost nothing. And where much is left,
-    a quick alignment may already be cheap enough.
+    The lengths may differ too much. Words that both forms begin or end with cost nothing. And a quick alignment of
+    the rest may already be cheap enough.
     """
 
     def common(left: str, right: str) -> str:
@@ -152,24 +154,24 @@ def _similar(percent: int) -> str:
         "one": "slice(these, head + 1, size(these) - head - tail)",
         "other": "slice(those, head + 1, size(those) - head - tail)",
     }
-    quick = f"length({one}) + length({other}) - 2 * {_greedily_matched('one', 'other')} <= {budget}"
-    aligned = f"size(one) > {_MANY_WORDS} AND {quick} OR levenshtein({one}, {other}, {budget}) >= 0"
+    aligned = f"{_greedy_distance('one', 'other')} <= {budget} OR levenshtein({one}, {other}, {budget}) >= 0"
     return f"IF(abs(length(content) - length(other_content)) <= {budget}, {let(trimmed, aligned)}, false)"
 
 
-def _greedily_matched(words: str, others: str) -> str:
-    """The characters of a common subsequence, in which each word meets the next equal one with the same successor."""
-
-    def with_successors(array: str) -> str:
-        return f"transform({array}, (word, i) -> concat_ws(' ', word, get({array}, i + 1)))"
-
-    # Not a slice, which would copy the whole array for every word.
-    tries = (f"WHEN get(pairs, state.next + {skipped}) THEN {skipped + 1}" for skipped in range(_LOOK_AHEAD_WORDS))
-    ahead = f"CASE pair {' '.join(tries)} ELSE 0 END"
-    moved = "struct(state.next + ahead AS next, state.matched + IF(ahead > 0, instr(pair || ' ', ' '), 0) AS matched)"
-    step = f"(state, pair) -> {let({'ahead': ahead}, moved)}"
-    matched = f"aggregate({with_successors(words)}, struct(0 AS next, 0 AS matched), {step}).matched"
-    return let({"pairs": with_successors(others)}, matched)
+def _greedy_distance(words: str, others: str) -> str:
+    """An upper bound on the edit distance: match each word to the next equal one, and rewrite what lies between."""
+    steps, skipped = [], "0"
+    for ahead in range(_LOOK_AHEAD_WORDS):
+        other = f"get({others}, state.next + {ahead})"
+        matched = f"state.next + {ahead + 1} AS next, 0 AS open, state.cost + greatest(state.open, {skipped}) AS cost"
+        steps.append(f"WHEN {other} THEN struct({matched})")
+        skipped += f" + length({other}) + 1"
+    unmatched = "struct(state.next AS next, state.open + length(word) + 1 AS open, state.cost AS cost)"
+    rest = f"length(concat_ws(' ', slice({others}, state.next + 1, size({others})), ''))"
+    return f"""aggregate(
+        {words}, struct(0 AS next, 0 AS open, 0 AS cost),
+        (state, word) -> CASE word {" ".join(steps)} ELSE {unmatched} END,
+        state -> state.cost + greatest(state.open, {rest}))"""
 
 
 def _partner_sizes(contents: DataFrame, percent: int, members: DataFrame) -> DataFrame:
