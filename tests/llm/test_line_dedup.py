@@ -19,6 +19,7 @@ ROWS = [
     # The same words in another order: an equal fingerprint, but no similar line.
     *((40 + n, " ".join(sorted(LONG_LINE.split(), reverse=n % 2)[n // 2 :])) for n in range(6)),
     (None, "accept all cookies"),
+    *[(50, f"{prose(2, 20)}\n{prose(50, 20)}")] * 3,
     *ODD_ROWS,
 ]
 

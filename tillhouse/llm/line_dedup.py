@@ -106,7 +106,7 @@ def _fingerprints(texts: DataFrame) -> DataFrame:
         hashed.withColumns(tallies)
         .groupBy(*place)
         .agg(
-            F.expr("max(size(words)) AS voters"),
+            F.expr(f"sum(least(size(words) - at, {_VOTERS_PER_ROW})) AS voters"),
             F.expr("max(digest) AS digest"),
             *(F.expr(f"sum({lanes}) AS votes_{bit}") for bit, lanes in enumerate(widened)),
         )

@@ -3,7 +3,7 @@
 A token folder holds two Parquet tables, so that Spark commits it on any file system and retried tasks leave
 nothing behind. A row of `segments` has a run of whole documents: their ids and token counts, and their tokens as
 the `blocks` that `pfor` describes. Its `offset` counts the tokens before it in its `part`, which is one range of
-document ids. `parts` has the position in the stream at which each part starts, and is written last.
+document ids. `parts` has the positions in the stream between which each part lies, and is written last.
 """
 
 from collections.abc import Iterator
@@ -22,7 +22,7 @@ from tillhouse.llm.pfor import pack, unpack
 from tillhouse.llm.tokenizing import TextEncoder
 
 _SEGMENTS = "part long, offset long, n_tokens long, doc_ids array<long>, doc_tokens array<long>, blocks binary"
-_PARTS = "part long, part_start long"
+_PARTS = "part long, part_start long, part_end long"
 _SEGMENT_TOKENS = 1 << 16
 _SLICE_BYTES = 3 << 20
 
@@ -46,33 +46,40 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, end_id: int, p
     encoder.destroy()
 
     # One row per task that wrote, whatever the size of the corpus.
-    written = spark.read.schema(_SEGMENTS).parquet(f"{path}/segments")
-    sizes = written.groupBy("part").agg(F.expr("sum(n_tokens) AS size")).toArrow().sort_by("part")
-    tokens = sizes["size"].to_numpy()
-    parts = pa.table({"part": sizes["part"], "part_start": np.cumsum(tokens) - tokens})
+    sizes = _segments(spark, path).groupBy("part").agg(F.expr("sum(n_tokens) AS size")).toArrow().sort_by("part")
+    bounds = np.cumsum([0, *sizes["size"].to_pylist()])
+    parts = pa.table({"part": sizes["part"], "part_start": bounds[:-1], "part_end": bounds[1:]})
     spark.createDataFrame(parts).coalesce(1).write.parquet(f"{path}/parts")
 
 
 def read_tokens(spark: SparkSession, path: str) -> DataFrame:
     """Every stored `doc_id` with its `start` in the stream, and its `ids` as little-endian 32-bit values."""
-    segments = _placed_segments(spark, path).select("start", "doc_ids", "doc_tokens", "blocks")
-    return segments.mapInArrow(_unpack_documents, "doc_id long, start long, ids binary")
+    segments = _segments(spark, path).join(F.broadcast(_parts(spark, path)), "part")
+    placed = segments.selectExpr("part_start + offset AS start", "doc_ids", "doc_tokens", "blocks")
+    return placed.mapInArrow(_unpack_documents, "doc_id long, start long, ids binary")
 
 
 def read_token_range(spark: SparkSession, path: str, start: int, stop: int) -> np.ndarray:
-    """The ids from `start` up to `stop` in the stream, such as one training sequence. Only their blocks are decoded."""
-    touched = _placed_segments(spark, path).where(f"start < {stop} AND start + n_tokens > {start}")
-    parts = [
-        unpack(blocks, max(start - first, 0), stop - first)
-        for first, blocks in sorted(touched.select("start", "blocks").collect())
-    ]
-    return np.concatenate([np.empty(0, np.uint32), *parts])
-
-
-def _placed_segments(spark: SparkSession, path: str) -> DataFrame:
-    parts = F.broadcast(spark.read.schema(_PARTS).parquet(f"{path}/parts"))
-    segments = spark.read.schema(_SEGMENTS).parquet(f"{path}/segments")
-    return segments.join(parts, "part").withColumn("start", F.expr("part_start + offset"))
+    """The ids from `start` up to `stop` in the stream, such as one training sequence.
+
+    Only their parts are read, and only their blocks decoded.
+    """
+    touched = _parts(spark, path).where(f"part_start < {stop} AND part_end > {start}")
+    pieces = [np.empty(0, np.uint32)]
+    for part, part_start, _ in sorted(touched.collect()):
+        low, high = start - part_start, stop - part_start
+        segments = _segments(spark, path).where(f"part = {part} AND offset < {high} AND offset + n_tokens > {low}")
+        for offset, blocks in sorted(segments.select("offset", "blocks").collect()):
+            pieces.append(unpack(blocks, max(low - offset, 0), high - offset))
+    return np.concatenate(pieces)
+
+
+def _segments(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema(_SEGMENTS).parquet(f"{path}/segments")
+
+
+def _parts(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema(_PARTS).parquet(f"{path}/parts")
 
 
 def _pack_part(
