@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.groups import join_back, top_per_group
 from tillhouse.operators.ordering import EVERY_ROW, number_rows, with_running
-from tillhouse.scratch import materialize
+from tillhouse.scratch import cached, materialize
 from tillhouse.session import partitions_for
 
 
@@ -54,12 +54,21 @@ def recommend(lines: DataFrame, count: int = 10, segments: int = 16, smoothing:
 
 
 def taste_segments(purchases: DataFrame, products: DataFrame, segments: int, blocks: int) -> DataFrame:
-    """Each `user_key` with its `segment`. `products` numbers the product keys as `item`, since ALS takes no longs."""
+    """Each `user_key` with its `segment`. `products` numbers the product keys as `item`, since ALS takes no longs.
+
+    Both fits depend on how their rows lie, so the rows are laid out by their values and reruns agree.
+    """
     users = number_rows(purchases.where("step = 1").select("user_key"), ["user_key"], {"user": EVERY_ROW}).rows
     ratings = purchases.join(users, "user_key").join(products, "product_key").selectExpr("user", "item", "1 AS rating")
     factorisation = ALS(rank=segments, implicitPrefs=True, alpha=10, regParam=0.1, maxIter=8, seed=0)
-    factors = factorisation.setNumBlocks(blocks).fit(materialize(ratings, "ratings")).userFactors
+    with cached(_laid_out(ratings, blocks, "user", "item")) as ratings:
+        factors = factorisation.setNumBlocks(blocks).fit(ratings).userFactors
     vectors = factors.select(F.col("id").alias("user"), array_to_vector("features").alias("taste"))
     tastes = materialize(Normalizer(inputCol="taste", outputCol="features").transform(vectors).drop("taste"), "tastes")
-    placed = KMeans(k=segments, predictionCol="segment", seed=0, solver="row").fit(tastes).transform(tastes)
-    return materialize(placed.join(users, "user").select("user_key", "segment"), "segments")
+    with cached(_laid_out(tastes, blocks, "user")) as points:
+        clusters = KMeans(k=segments, predictionCol="segment", seed=0, solver="row").fit(points)
+    return materialize(clusters.transform(tastes).join(users, "user").select("user_key", "segment"), "segments")
+
+
+def _laid_out(rows: DataFrame, partitions: int, *keys: str) -> DataFrame:
+    return rows.repartition(partitions, *keys).sortWithinPartitions(*keys)
