@@ -62,6 +62,9 @@ def _close_gaps(ranged: DataFrame, sequences: Sequence[str]) -> Numbered:
             first, size = summary[name]
             shifts[f"_shift_{name}"].append(counts[name] + 1 - (first or 0))
             counts[name] += size
+    if len(summaries) == 1:
+        numbers = {name: F.col(name) + shifts[f"_shift_{name}"][0] for name in sequences}
+        return Numbered(ranged.withColumns(numbers).drop("_range"), counts)
     columns = {"_range": [summary["_range"] for summary in summaries], **shifts}
     per_range = pa.table({name: pa.array(values, pa.int64()) for name, values in columns.items()})
     shifted = ranged.join(F.broadcast(ranged.sparkSession.createDataFrame(per_range)), "_range")
