@@ -98,5 +98,14 @@ def test_the_shortcuts_never_change_a_verdict(spark):
     assert [row[0] for row in verdicts] == list(map(similar, pairs))
 
 
+def test_a_row_that_is_repeated_very_often_still_hides_its_line_elsewhere(spark):
+    line = prose(7, 400, per_line=400)
+    repeats = spark.range(25_000).selectExpr("1L AS doc_id", f"'{line}' AS text")
+    quoting = f"{line}\nits own line\n{line} {line.split()[0]}"
+    docs = repeats.union(frame(spark, "doc_id long, text string", [(2, quoting)]))
+    counted = remove_repeated_lines(docs).groupBy("doc_id", "text").count()
+    assert_same_rows(counted, [(1, line, 25_000), (2, "its own line", 1)])
+
+
 def test_an_empty_corpus(spark):
     assert remove_repeated_lines(corpus(spark, [])).collect() == []

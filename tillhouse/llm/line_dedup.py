@@ -17,9 +17,11 @@ from pyspark.sql import functions as F
 from tillhouse.llm.arrays import let
 from tillhouse.llm.documents import KEY, TEXT, key_from
 from tillhouse.llm.linking import crowded_buckets, linked_groups
+from tillhouse.operators.groups import join_back
 from tillhouse.scratch import materialize_and_release
 
-_LINE_WORD = r"\p{IsAlnum}+"
+# Naming the ASCII letters first spares most characters a look-up in the Unicode tables.
+_LINE_WORD = r"[a-z\p{IsAlnum}]++"
 _LOOK_AHEAD_WORDS = 5
 _FINGERPRINT_BITS = 60
 # One 64-bit sum counts the votes for three bits at once, each in a lane that is wide enough for a million words.
@@ -67,14 +69,8 @@ def remove_repeated_lines(docs: DataFrame, matching: LineMatching = LineMatching
     candidates = forms.join(members.hint("shuffle_hash"), "node", "left_semi")
     contents = materialize_and_release(_contents(texts, candidates), "candidate-lines")
     roots = linked_groups(members, contents, _similar(percent), partial(_partner_sizes, contents, percent))
-
-    # Listing the lines that stay, instead of those that go, needs no join on a line that millions of texts share.
-    grouped = forms.join(roots.union(roots.select("root", "root").distinct()).hint("shuffle_hash"), "node", "left")
-    firsts = grouped.where("root IS NOT NULL").groupBy("root").agg(F.expr("min(first) AS first")).select("first.*")
-    staying = grouped.where("root IS NULL").select("first.*").union(firsts)
-    per_document = staying.groupBy("key").agg(F.expr("collect_list(line_no) AS firsts"))
-    per_document = materialize_and_release(per_document, "first-lines")
-    return _rebuild(texts.join(per_document.hint("shuffle_hash"), "key", "left"))
+    staying = materialize_and_release(_staying_lines(forms, contents, roots), "first-lines")
+    return _rebuild(texts.join(staying.hint("shuffle_hash"), "key", "left"))
 
 
 def _words(line: str) -> str:
@@ -84,18 +80,20 @@ def _words(line: str) -> str:
 def _fingerprints(texts: DataFrame) -> DataFrame:
     """One `node` per distinct form, with its `fingerprint` and `first` occurrence.
 
-    No text is shuffled: forms count as equal if they agree in the fingerprint and in a 64-bit digest.
+    Forms count as equal if they agree in the fingerprint and in a 64-bit digest. Repeats of a row are merged first:
+    their votes would overflow the lanes, and that shuffle leaves the rows where the votes need none of their own.
     """
-    lines = texts.selectExpr("key.*", r"posexplode(split(text, '\n')) AS (line_no, line)")
+    documents = texts.select("key.doc_id", "key.text_hash", "text").dropDuplicates(["doc_id", "text_hash"])
+    lines = documents.selectExpr("doc_id", "text_hash", r"posexplode(split(text, '\n')) AS (line_no, line)")
     place = ["doc_id", "text_hash", "line_no"]
     voters = range(_VOTERS_PER_ROW)
     hashed = (
-        lines.selectExpr(*place, f"explode(array({_words('line')})) AS words")
-        .selectExpr("*", "xxhash64(words) AS digest")
-        .selectExpr(*place, "digest", "explode(array(array_distinct(words))) AS words")
+        lines.selectExpr(*place, f"transform({_words('line')}, word -> xxhash64(word)) AS hashes")
+        .selectExpr("*", "xxhash64(hashes) AS digest")
+        .selectExpr(*place, "digest", "explode(array(array_distinct(hashes))) AS words")
         .where("size(words) > 0")
         .selectExpr("*", f"explode(sequence(0, size(words) - 1, {_VOTERS_PER_ROW})) AS at")
-        .selectExpr("*", *(f"IF(at + {i} < size(words), xxhash64(words[at + {i}]), 0) AS hash_{i}" for i in voters))
+        .selectExpr("*", *(f"IF(at + {i} < size(words), words[at + {i}], 0) AS hash_{i}" for i in voters))
     )
     tallies = {
         f"tally_{bit}": F.expr(" + ".join(f"(shiftright(hash_{i}, {bit}) & {_NIBBLES}L)" for i in voters))
@@ -127,11 +125,34 @@ def _fingerprints(texts: DataFrame) -> DataFrame:
 
 
 def _contents(texts: DataFrame, forms: DataFrame) -> DataFrame:
-    """The text of the given forms, taken from their first occurrences. Only the few candidates ever need it."""
-    wanted = forms.groupBy("first.key").agg(F.expr("collect_list(struct(node, first.line_no)) AS wanted"))
-    picked = f"transform(wanted, it -> struct(it.node, concat_ws(' ', {_words('lines[it.line_no]')}) AS content))"
-    holders = texts.join(wanted.hint("shuffle_hash"), "key")
-    return holders.select(F.inline(F.expr(let({"lines": r"split(text, '\n')"}, picked))))
+    """The given forms, once each, with the `content` of their first occurrences. Only the few candidates need it."""
+    wanted = _per_document(forms, "collect_list(struct(node, first.line_no)) AS wanted")
+    picked = "transform(wanted, it -> struct(it.node, it.line_no, lines[it.line_no] AS line))"
+    return (
+        texts.join(wanted.hint("shuffle_hash"), "key")
+        .select("key", F.inline(F.expr(let({"lines": r"split(text, '\n')"}, picked))))
+        .selectExpr("node", "struct(key, line_no) AS first", f"concat_ws(' ', {_words('line')}) AS content")
+        .distinct()
+    )
+
+
+def _staying_lines(forms: DataFrame, candidates: DataFrame, roots: DataFrame) -> DataFrame:
+    """Per document, as `firsts`, the first occurrences of forms that no other form of their group precedes.
+
+    Listing the lines that stay, instead of those that go, needs no join on a line that millions of texts share.
+    """
+    grouped = candidates.select("node", "first").join(roots.union(roots.select("root", "root").distinct()), "node")
+    earliest = grouped.groupBy("root").agg(F.expr("min(first) AS earliest"))
+    preceded = join_back(grouped, earliest, ["root"]).where("first != earliest")
+    marked = forms.selectExpr("first", "false AS preceded").union(preceded.selectExpr("first", "true"))
+    numbers = "collect_list(first.line_no)"
+    return _per_document(marked, f"array_except({numbers}, {numbers} FILTER (WHERE preceded)) AS firsts")
+
+
+def _per_document(forms: DataFrame, aggregate: str) -> DataFrame:
+    """Aggregate forms by the `key` of their first occurrence. Its plain fields sort much faster than the struct."""
+    grouped = forms.groupBy("first.key.text_hash", "first.key.doc_id").agg(F.expr(aggregate))
+    return grouped.withColumn("key", F.expr(key_from("doc_id", "text_hash"))).drop("doc_id", "text_hash")
 
 
 def _similar(percent: int) -> str:
