@@ -1,6 +1,8 @@
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from tests.support import assert_same_rows, frame
@@ -67,6 +69,28 @@ def test_upserts_replace_by_key_and_are_folded_in_time(spark, tmp_path, rows, mo
     assert_same_rows(keyed.read(), [(1, "d"), (2, None), (3, "c"), (None, "b")])
 
 
+def test_the_highest_key_spans_all_writes_and_passes_over_empty_ones(table, rows):
+    assert table.highest("id") == table.write(rows(), "append").highest("id") == 0
+    assert table.write(rows((2**40, "a"), (-1, "b")), "append").write(rows((7, "c")), "append").highest("id") == 2**40
+    assert table.write(rows((None, "d")), "append").highest("id") == 2**40
+
+
+def test_the_highest_key_reads_no_rows(spark, tmp_path, table):
+    original = tmp_path / "original.parquet"
+    pq.write_table(pa.table({"id": [3, 9, 4], "name": list("abc")}), original)
+    # The first page is corrupted on purpose, so only the footer can give the answer.
+    content = original.read_bytes()
+    original.write_bytes(content[:4] + b"\xff" * 32 + content[36:])
+    assert table.create([str(original)]).highest("id") == 9
+    assert spark.conf.get("spark.sql.parquet.aggregatePushdown") == "false"
+
+
+def test_the_highest_key_of_files_without_statistics(tmp_path, table):
+    original = str(tmp_path / "original.parquet")
+    pq.write_table(pa.table({"id": [3, 9, 4], "name": list("abc")}), original, write_statistics=False)
+    assert table.create([original]).highest("id") == 9
+
+
 def test_upserts_need_keys(table, rows):
     with pytest.raises(ValueError, match="upsert"):
         table.write(rows((1, "a")), "upsert")

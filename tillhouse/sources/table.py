@@ -24,6 +24,7 @@ from pyspark.sql.types import StructType
 from tillhouse.files import FileSystem
 from tillhouse.operators.groups import join_back, latest_per_key
 from tillhouse.session import run_together
+from tillhouse.sources.statistics import stored_maximum
 
 Mode = Literal["append", "overwrite", "upsert"]
 
@@ -91,10 +92,10 @@ class Table:
         return join_back(scan(paths[0]), newest.select(version["keys"]), version["keys"], "left_anti").union(newest)
 
     def highest(self, column: str) -> int:
-        """The maximum of a column that upserts never change, or 0. It needs no merging of the table's folders."""
+        """The maximum of a column that upserts never change, or 0. It is taken from the files' statistics."""
         version = self._latest()
         paths = self._paths(version)
-        return self._scan(version, *paths).selectExpr(f"coalesce(max({column}), 0)").first()[0] if paths else 0
+        return (stored_maximum(self.spark, paths, version["schema"], column) or 0) if paths else 0
 
     def has(self, write_id: WriteId | None) -> bool:
         return write_id is not None and self._latest()["writers"].get(write_id.writer, -1) >= write_id.batch
