@@ -107,5 +107,12 @@ def test_a_row_that_is_repeated_very_often_still_hides_its_line_elsewhere(spark)
     assert_same_rows(counted, [(1, line, 25_000), (2, "its own line", 1)])
 
 
+def test_of_equal_texts_only_the_lowest_id_keeps_its_worded_lines(spark):
+    text, unnamed = f"{prose(3, 20)}\n---\n{prose(4, 20)}", prose(5, 20)
+    rows = [(None, text), (7, text), (-2, text), (3, text), (None, unnamed)]
+    expected = [(None, "---"), (7, "---"), (-2, text), (3, "---"), (None, unnamed)]
+    assert_same_rows(remove_repeated_lines(corpus(spark, rows)).select("doc_id", "text"), expected)
+
+
 def test_an_empty_corpus(spark):
     assert remove_repeated_lines(corpus(spark, [])).collect() == []

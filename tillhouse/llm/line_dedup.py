@@ -80,12 +80,15 @@ def _words(line: str) -> str:
 def _fingerprints(texts: DataFrame) -> DataFrame:
     """One `node` per distinct form, with its `fingerprint` and `first` occurrence.
 
-    Forms count as equal if they agree in the fingerprint and in a 64-bit digest. Repeats of a row are merged first:
-    their votes would overflow the lanes, and that shuffle leaves the rows where the votes need none of their own.
+    Forms count as equal if they agree in the fingerprint and in a 64-bit digest, and texts if they agree in 96 bits.
+    Only the first copy of a text can hold a first occurrence, so the others are never read. The shuffle that finds
+    it also leaves the rows where the votes need none of their own.
     """
-    documents = texts.select("key.doc_id", "key.text_hash", "text").dropDuplicates(["doc_id", "text_hash"])
-    lines = documents.selectExpr("doc_id", "text_hash", r"posexplode(split(text, '\n')) AS (line_no, line)")
-    place = ["doc_id", "text_hash", "line_no"]
+    originals = texts.groupBy("key.text_hash", F.crc32("text").alias("text_crc32")).agg(
+        F.expr("min(key.doc_id) AS doc_id"), F.expr("any_value(text) AS text")
+    )
+    lines = originals.selectExpr("*", r"posexplode(split(text, '\n')) AS (line_no, line)")
+    place = ["doc_id", "text_hash", "text_crc32", "line_no"]
     voters = range(_VOTERS_PER_ROW)
     hashed = (
         lines.selectExpr(*place, f"transform({_words('line')}, word -> xxhash64(word)) AS hashes")
