@@ -7,13 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.operators.constraints import accepted, rejected, without_accepted_records
-from tillhouse.operators.merge import changed_rows, matching_rows
+from tillhouse.operators.merge import changed_rows
 from tillhouse.schemas import DIM_USER
 from tillhouse.scratch import cached
 from tillhouse.session import run_together
 from tillhouse.sources.table import Table, WriteId
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.job import AggregatingJob, StreamJob
+from tillhouse.streaming.lookups import current_matches
 from tillhouse.transforms.dimensions import screen_users
 
 
@@ -44,7 +45,7 @@ class UserUpserts(StreamJob):
         incoming = ends.select("first.*", "last").drop(*DIM_USER.updatable).select("*", "last.*").drop("last")
 
         def merge() -> None:
-            known = matching_rows(self.users.read(), accepted(batch), "user_id")
+            known = current_matches(self.users, DIM_USER.ddl, accepted(batch), "user_id")
             changes = changed_rows(known, incoming, DIM_USER, self.users.highest(DIM_USER.key))
             self.users.write(changes.rows(), "upsert", write_id)
 

@@ -4,9 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.amounts import round_cents
+from tillhouse.operators.merge import matching_rows
 from tillhouse.operators.ordering import with_running
 from tillhouse.sources.table import Table, WriteId, write_in_order
 from tillhouse.streaming.job import StreamJob
+from tillhouse.streaming.lookups import current_matches
 
 
 class PriceChanges(StreamJob):
@@ -17,12 +19,13 @@ class PriceChanges(StreamJob):
     """
 
     _EVENTS = "pos bigint, product_id bigint, fetched_at timestamp_ntz, old_price double, new_price double"
+    _LAST_PRICES = "product_id bigint, last_price double"
 
     def __init__(self, spark: SparkSession, folder: str, dim_product: DataFrame):
         super().__init__(spark, folder)
         self.stored_prices = dim_product.selectExpr("product_id", "double(price) AS stored_price")
         self.events = Table(spark, f"{folder}/events", self._EVENTS)
-        self.last_prices = Table(spark, f"{folder}/last_prices", "product_id bigint, last_price double", ["product_id"])
+        self.last_prices = Table(spark, f"{folder}/last_prices", self._LAST_PRICES, ["product_id"])
 
     def transform(self, stream: DataFrame) -> DataFrame:
         listed = stream.where("id IS NOT NULL AND price IS NOT NULL")
@@ -30,15 +33,16 @@ class PriceChanges(StreamJob):
         return listed.select("pos", F.expr("id AS product_id"), "fetched_at", new_price)
 
     def store(self, batch: DataFrame, write_id: WriteId) -> None:
-        records = with_running(batch, ["product_id"], ["pos"], previous={"old_price": "new_price"})
+        key = "product_id"
+        records = with_running(batch, [key], ["pos"], previous={"old_price": "new_price"})
+        firsts = records.where("old_price IS NULL")
         first_in_batch = (
-            records.where("old_price IS NULL")
-            .join(self.last_prices.read(), "product_id", "left")
-            .join(self.stored_prices, "product_id", "left")
+            firsts.join(current_matches(self.last_prices, self._LAST_PRICES, firsts, key), key, "left")
+            .join(matching_rows(self.stored_prices, firsts, key), key, "left")
             .withColumn("old_price", F.expr("coalesce(last_price, stored_price)"))
         )
         events = records.union(first_in_batch.select(records.columns)).where("old_price != new_price")
-        latest = records.groupBy("product_id").agg(F.expr("max_by(new_price, pos) AS last_price"))
+        latest = records.groupBy(key).agg(F.expr("max_by(new_price, pos) AS last_price"))
         # Events come first: a repeated batch must still find the prices from before it.
         write_in_order([(self.events, events, "append"), (self.last_prices, latest, "upsert")], write_id)
 
