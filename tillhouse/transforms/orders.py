@@ -38,11 +38,15 @@ class OrderHistory:
 
 
 class NumberedCarts(NamedTuple):
-    """`rows` are the carts of known users, with `user_key`, `order_no` (from 1) and a date `slot` (from 0)."""
+    """`rows` are the carts of known users, with `user_key`, `order_no` (from 1) and a date `slot` (from 0).
+
+    `of_known_users` are the same carts without the slot, which takes a search for copies among all of them.
+    """
 
     rows: DataFrame
     slots: int
     orders: int
+    of_known_users: DataFrame
     of_unknown_users: DataFrame
 
 
@@ -95,7 +99,7 @@ def number_carts(carts: DataFrame, dim_user: DataFrame) -> NumberedCarts:
         "pos", "user_key", "products", "order_no", "coalesce(original_no, cart_no) - 1 AS slot"
     )
     strangers = numbered.rows.where("user_key IS NULL").select("pos", *CART_CONTENT)
-    return NumberedCarts(rows, numbered.counts["cart_no"], numbered.counts["order_no"], strangers)
+    return NumberedCarts(rows, numbered.counts["cart_no"], numbered.counts["order_no"], orders, strangers)
 
 
 def replicate(rows: DataFrame, cycles: int, partitions: int) -> DataFrame:
@@ -144,7 +148,7 @@ def _sellable_items(carts: NumberedCarts, dim_product: DataFrame) -> DataFrame:
 
 def unsellable_items(carts: NumberedCarts, dim_product: DataFrame) -> DataFrame:
     """The items of known users' carts that give no line, once each, as screened rows."""
-    items = look_up_products(cart_items(carts.rows), dim_product).where("unit_price IS NULL")
+    items = look_up_products(cart_items(carts.of_known_users), dim_product).where("unit_price IS NULL")
     return items.selectExpr(
         "IF(product_key IS NULL, 'unknown product', 'no price') AS reason",
         "struct(pos, item_index, user_key, product_id, quantity) AS record",
