@@ -1,14 +1,15 @@
 import random
 import re
+from functools import cache
 from itertools import combinations
 
 import numpy as np
 import pytest
-import xxhash
 
 from tests.llm.corpora import ODD_ROWS, corpus, prose, reworded
 from tests.llm.groups import lowest_connected
 from tests.support import assert_same_rows, frame
+from tillhouse.llm import segment_filter
 from tillhouse.llm.line_dedup import _similar, remove_repeated_lines
 
 LONG_LINE = prose(1, 120, per_line=120)
@@ -28,12 +29,6 @@ def form_of(line):
     return " ".join(re.findall(r"[^\W_]+", line.lower()))
 
 
-def buckets_of(form):
-    hashes = [xxhash.xxh64_intdigest(word.encode(), 42) for word in set(form.split())]
-    bits = [2 * sum(value >> bit & 1 for value in hashes) > len(hashes) for bit in range(60)]
-    return combinations([(start, *bits[start : start + 15]) for start in range(0, 60, 15)], 2)
-
-
 def edit_distance(left, right):
     columns, letters = np.arange(len(right) + 1), np.array(list(right))
     costs = columns
@@ -43,19 +38,30 @@ def edit_distance(left, right):
     return costs[-1]
 
 
-def similar(pair):
-    return 100 * edit_distance(*pair) <= 15 * max(map(len, pair))
+@cache
+def trigrams(form):
+    return {form[at : at + 3] for at in range(len(form) - 2)}
+
+
+def similar(pair, percent=85):
+    """An edit changes the length by at most one and spoils at most three trigrams, which rules out most pairs."""
+    shorter, longer = sorted(map(len, pair))
+    budget = (100 - percent) * longer // 100
+    if longer - shorter > budget or len(trigrams(pair[0]) - trigrams(pair[1])) > 3 * budget:
+        return False
+    return edit_distance(*pair) <= budget
+
+
+def mistyped(line, edits, change):
+    """A deliberately corrupted copy, made up for the test. Its edits are spread evenly, to spoil the most words."""
+    places = {(2 * edit + 1) * len(line) // (2 * edits) for edit in range(edits)}
+    return "".join(change.format(letter) if at in places else letter for at, letter in enumerate(line))
 
 
 def brute_force(rows):
     documents = sorted({row[:2] for row in rows}, key=lambda row: (row[0] is None, row[0] or 0))
     forms = {form_of(line) for _, text in documents for line in (text or "").split("\n")} - {""}
-    buckets = {}
-    for form in sorted(forms):
-        for bucket in buckets_of(form):
-            buckets.setdefault(bucket, []).append(form)
-    pairs = {pair for members in buckets.values() for pair in combinations(members, 2)}
-    group_of = lowest_connected(forms, list(filter(similar, pairs)))
+    group_of = lowest_connected(forms, list(filter(similar, combinations(sorted(forms), 2))))
     seen, results = set(), {}
     for doc_id, text in documents:
         lines, kept = text.split("\n") if text else [], []
@@ -88,6 +94,34 @@ def test_most_reworded_lines_go(result):
     assert sum(row.n_removed for row in result if row.doc_id in range(10, 30)) > 10
 
 
+def test_lines_with_typos_all_over_go_up_to_the_limit(spark):
+    rows = []
+    for seed, words in enumerate([2, 3, 5, 10, 20, 40, 100]):
+        line = form_of(prose(200 + seed, words, per_line=words))
+        limit = 15 * len(line) // 100
+        copies = [mistyped(line, limit, change) for change in ("7", "", "{}8")] + [mistyped(line, limit + 1, "9")]
+        rows += [(10 * seed + n, text) for n, text in enumerate([line, *copies])]
+    result = remove_repeated_lines(corpus(spark, rows)).collect()
+    assert_same_rows(result, brute_force(rows))
+    assert {row.n_removed for row in result if row.doc_id % 10 == 1} == {1}
+    assert {row.n_removed for row in result if row.doc_id % 10 == 4} == {0}
+
+
+@pytest.mark.parametrize("percent", [50, 85, 97])
+def test_the_segment_filter_loses_no_similar_pair(spark, like_a_cluster, monkeypatch, percent):
+    monkeypatch.setattr(segment_filter, "_TILE_CHARACTERS", 500)
+    draw, lines = random.Random(percent), set()
+    for size in [*range(1, 30), 40, 47, 60, 100, 140, 300, 900]:
+        line, limit = "".join(draw.choices("abcdé語𠀀", k=size)), (100 - percent) * size // 100
+        lines |= {line, line[limit:], line[: size - limit], "x" * (limit // 2) + line[: size - limit // 2]}
+        lines |= {mistyped(line, limit, change) for change in ("x", "", "{}x")}
+    lines = sorted(lines)
+    strings = frame(spark, "node long, root long, content string", [(n, n, line) for n, line in enumerate(lines)])
+    pairs = segment_filter.possible_pairs(strings, percent).collect()
+    found = {(lines[min(row[:2])], lines[max(row[:2])]) for row in pairs}
+    assert found >= {pair for pair in combinations(lines, 2) if similar(pair, percent)} != set()
+
+
 def test_the_shortcuts_never_change_a_verdict(spark):
     draw, pairs = random.Random(0), []
     for _ in range(1500):

@@ -3,8 +3,9 @@
 Lines are compared in a normal form: their runs of letters and digits, in lower case, joined by spaces. Each form
 gets a 60-bit SimHash of its distinct words (Charikar, 2002), which is cut into blocks. By the pigeonhole principle,
 fingerprints that differ in few bits agree in all but as many blocks, so every choice of the agreeing blocks is a
-bucket (Manku et al., 2007). Forms that share a bucket are linked if their edit similarity is high enough, and
-every connected group keeps its first occurrence.
+bucket (Manku et al., 2007). Forms that share a bucket are linked if their edit similarity is high enough. That
+cheaply gathers crowds of close copies, but misses most pairs near the limit, so a lossless segment filter then finds
+all links between the groups. Every connected group keeps its first occurrence, as if all pairs had been compared.
 """
 
 from dataclasses import dataclass
@@ -16,7 +17,8 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import let
 from tillhouse.llm.documents import KEY, TEXT, key_from
-from tillhouse.llm.linking import crowded_buckets, linked_groups
+from tillhouse.llm.linking import crowded_buckets, linked_groups, merged_groups, with_roots
+from tillhouse.llm.segment_filter import possible_pairs
 from tillhouse.operators.groups import join_back
 from tillhouse.scratch import materialize_and_release
 
@@ -36,8 +38,8 @@ _NIBBLES = sum(1 << bit for bit in range(0, _FINGERPRINT_BITS, 4))
 class LineMatching:
     """Forms are similar if at most `100 - percent` percent of the longer one must be edited.
 
-    They are compared if their fingerprints differ in at most `differing` of the `blocks`: always if they differ in
-    that many bits, and often beyond. More blocks make the buckets more selective, for corpora of billions of lines.
+    Those whose fingerprints differ in at most `differing` of the `blocks` are compared first. These two settings
+    change only the cost, never the result. More blocks make the buckets more selective.
     """
 
     percent: int = 85
@@ -66,9 +68,10 @@ def remove_repeated_lines(docs: DataFrame, matching: LineMatching = LineMatching
     buckets = F.array(*(F.expr(f"xxhash64({mask}L, fingerprint & {mask}L)") for mask in matching.bucket_masks()))
     forms = materialize_and_release(_fingerprints(texts), "line-forms").withColumn("buckets", buckets)
     members = crowded_buckets(forms)
-    candidates = forms.join(members.hint("shuffle_hash"), "node", "left_semi")
-    contents = materialize_and_release(_contents(texts, candidates), "candidate-lines")
-    roots = linked_groups(members, contents, _similar(percent), partial(_partner_sizes, contents, percent))
+    contents = materialize_and_release(_contents(texts, forms), "line-contents")
+    close = materialize_and_release(contents.join(members.hint("shuffle_hash"), "node", "left_semi"), "close-lines")
+    roots = linked_groups(members, close, _similar(percent), partial(_partner_sizes, close, percent))
+    roots = merged_groups(roots, possible_pairs(with_roots(contents, roots), percent), contents, _similar(percent))
     staying = materialize_and_release(_staying_lines(forms, contents, roots), "first-lines")
     return _rebuild(texts.join(staying.hint("shuffle_hash"), "key", "left"))
 
@@ -128,7 +131,7 @@ def _fingerprints(texts: DataFrame) -> DataFrame:
 
 
 def _contents(texts: DataFrame, forms: DataFrame) -> DataFrame:
-    """The given forms, once each, with the `content` of their first occurrences. Only the few candidates need it."""
+    """The given forms, once each, with the `content` of their first occurrences."""
     wanted = _per_document(forms, "collect_list(struct(node, first.line_no)) AS wanted")
     picked = "transform(wanted, it -> struct(it.node, it.line_no, lines[it.line_no] AS line))"
     return (

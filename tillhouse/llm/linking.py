@@ -6,6 +6,7 @@ that are still in different groups are compared, and only where their sizes allo
 """
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -35,12 +36,7 @@ def linked_groups(
     their roots. It returns them with a `size`, and the `smallest` and `largest` size of a partner in that bucket.
     It may deal them to finer buckets, as long as every similar pair from different groups fits in one of them.
     """
-
-    def confirmed(pairs: DataFrame) -> DataFrame:
-        # A pivot is a hot key. Joining it last lets adaptive execution see, and split, the bytes that it draws.
-        others = contents.selectExpr("node AS other", "content AS other_content")
-        return pairs.distinct().join(contents, "node").join(others, "other").where(similar).select("node", "other")
-
+    confirmed = partial(_confirmed, contents, similar)
     followers = materialize(_with_pivots(members).where("node != pivot"), "followers")
     roots = component_roots(confirmed(followers.selectExpr("node", "pivot AS other")))
     unsettled = materialize(_in_mixed_buckets(followers, roots), "unsettled")
@@ -50,6 +46,36 @@ def linked_groups(
     return roots if links.isEmpty() else component_roots(roots.union(links))
 
 
+def merged_groups(roots: DataFrame, pairs: DataFrame, contents: DataFrame, similar: str) -> DataFrame:
+    """The `roots` after also linking those `pairs` of `node` and `other` that are similar.
+
+    Each node's pair with the most `hits` goes first. Of the rest, only those still in different groups are compared.
+    """
+    tasks = shuffle_partitions(pairs.sparkSession)
+
+    def merged(roots: DataFrame, pairs: DataFrame) -> DataFrame:
+        # Pairs are small but slow to compare, so adaptive execution would give them too few tasks.
+        links = materialize_and_release(_confirmed(contents, similar, pairs.repartition(tasks, "node")), "links")
+        return roots if links.isEmpty() else component_roots(roots.union(links))
+
+    likeliest = pairs.groupBy("node").agg(F.expr("max(struct(hits, other)).other AS other"))
+    roots = merged(roots, likeliest)
+    rest = with_roots(pairs.join(likeliest, ["node", "other"], "left_anti"), roots)
+    rest = rest.join(roots.selectExpr("node AS other", "root AS other_root"), "other", "left")
+    return merged(roots, rest.where("root != coalesce(other_root, other)").select("node", "other"))
+
+
+def with_roots(items: DataFrame, roots: DataFrame) -> DataFrame:
+    """The items with the `root` of their `node`. An unlinked node is its own root."""
+    return items.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+
+
+def _confirmed(contents: DataFrame, similar: str, pairs: DataFrame) -> DataFrame:
+    # A pivot is a hot key. Joining it last lets adaptive execution see, and split, the bytes that it draws.
+    others = contents.selectExpr("node AS other", "content AS other_content")
+    return pairs.distinct().join(contents, "node").join(others, "other").where(similar).select("node", "other")
+
+
 def _with_pivots(members: DataFrame) -> DataFrame:
     """A bucket's pivot is its member with the most company overall, which tends to be the original of its copies."""
     company = members.groupBy("node").agg(F.expr("sum(crowd) AS company"))
