@@ -58,6 +58,16 @@ def test_search_equals_full_alignment(seed, monkeypatch):
     assert index.search([text.encode() for text in texts]).tolist() == expected != []
 
 
+def test_a_quote_of_one_window_is_found_wherever_it_starts():
+    passage = "".join(random.Random(0).choices("abcdefghijklmnop", k=120))
+    # Deliberately corrupted quotes, made up for the test. Each uses up all three edits.
+    windows = [passage[start : start + 50] for start in range(71)]
+    quotes = ["".join("x" if at in (12, 25, 38) else letter for at, letter in enumerate(text)) for text in windows]
+    found = PassageIndex([passage.encode()], MatchRule()).search([quote.encode() for quote in quotes])
+    assert len(set(found[:, 0])) == len(quotes)
+    assert found.tolist() == [[start, start, 3] for start in range(71)]
+
+
 def test_repetitive_texts_are_searched_in_portions():
     index = PassageIndex([b"a" * 120], MatchRule())
     assert len(index.search([b"a" * 5000])) == index.window_counts[0]

@@ -30,11 +30,12 @@ class MatchRule:
     Both are compared in lower case, with every run of punctuation and white space as one space. Windows have
     `window` characters and start every `stride`; the last one ends with the passage. A shorter passage is one
     window, with a budget that shrinks in proportion. Below `shortest` characters a match would be chance.
+    A `stride` above 1 skips windows, and is sure to find only quotes of `window + stride - 1` characters or more.
     """
 
     window: int = 50
     edits: int = 3
-    stride: int = 5
+    stride: int = 1
     gram: int = 10
     shortest: int = 20
 
@@ -51,7 +52,7 @@ class MatchRule:
 
 
 class PassageIndex:
-    """The windows and q-grams of a set of passages. It takes about 20 bytes per character and up to 90 MB more."""
+    """The windows and q-grams of a set of passages. It takes about 40 bytes per character and up to 90 MB more."""
 
     def __init__(self, passages: Sequence[bytes], rule: MatchRule):
         self._rule = rule
