@@ -5,6 +5,7 @@ from datetime import date
 from decimal import Decimal
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.support import assert_same_rows, frame, sql_result
@@ -279,3 +280,35 @@ def test_a_strict_load_ends_at_the_first_offending_table(spark, warehouse, produ
     report = load_strictly(warehouse, feeds.users, feeds.products, lines, NINE_DAYS.start, NINE_DAYS.end).collect()
     assert [row.status for row in report] == ["loaded", "loaded", *statuses]
     assert [row.rows_after for row in report] == [9, 3, *rows_after]
+
+
+def test_the_lines_of_many_cycles_are_written_only_to_the_fact(spark, warehouse, tmp_path, monkeypatch):
+    scratch, copies = tmp_path / "scratch", []
+    monkeypatch.setattr("tillhouse.scratch.shared_root", lambda _: str(scratch))
+
+    def count_scratch_rows(_):
+        copies.append(sum(pq.read_metadata(path).num_rows for path in scratch.rglob("*.parquet")))
+
+    feeds = feeds_of(spark, carts=[(7, [(10, quantity) for quantity in range(1, 51)])])
+    history = OrderHistory(NINE_DAYS.start, NINE_DAYS.end)
+    load_warehouse(feeds, warehouse, history, LoadOptions(on_published=count_scratch_rows))
+    stored = warehouse.read(FACT_ORDERS).select("order_line_id", "order_id", "quantity")
+    assert_same_rows(stored, [(line + 1, line // 50 + 1, line % 50 + 1) for line in range(5000)])
+    assert 0 < max(copies) < 500
+
+
+def test_line_ids_stay_gapless_where_only_some_discounts_fit(spark, monkeypatch):
+    monkeypatch.setattr("tillhouse.operators.ordering._REPEATED_BLOCK_ROWS", 2)
+    prices = [(10, 1, Decimal("2.50")), (20, 2, Decimal("99999999.99"))]
+    products = frame(spark, "product_id bigint, product_key bigint, price decimal(10,2)", prices)
+    baskets = [[(20, 110), (10, 40_000), (10, 1)], [], [(20, 120), (77, 1), (10, 2), (10, 3)], [(20, 101)]]
+    feed = feeds_of(spark, carts=[(7, items) for items in baskets]).carts
+    carts = orders.number_carts(feed, frame(spark, "user_id bigint, user_key bigint", [(7, 1)]))
+    history = OrderHistory(cycles=20)
+    drawn = orders.with_discounts(spark.range(1, 81).toDF("order_id"))
+    derived, in_order = (orders.fact_lines(carts, products, history, 500, given) for given in (None, drawn))
+    facts = derived.facts.collect()
+    assert 60 < len(facts) < 120
+    assert sorted(row.order_line_id for row in facts) == list(range(501, 501 + len(facts)))
+    assert_same_rows(facts, in_order.facts)
+    assert_same_rows(*(lines.refused.select("reason", "record") for lines in (derived, in_order)))
