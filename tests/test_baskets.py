@@ -1,6 +1,7 @@
 """Basket analyses against brute force, with blocks so small that some or all baskets are split."""
 
 import random
+import re
 from collections import Counter, defaultdict
 from itertools import combinations, permutations
 
@@ -8,11 +9,12 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, frame
+from tests.support import assert_same_rows, final_plan, frame
 from tillhouse.analytics import copurchase
 from tillhouse.analytics.baskets import Baskets
 from tillhouse.analytics.bundles import frequent_sets
 from tillhouse.operators.pairs import pairs_within
+from tillhouse.scratch import materialize
 
 _draw = random.Random(0)
 BASKETS = [
@@ -115,3 +117,25 @@ def test_no_task_pairs_most_of_one_huge_basket(spark):
     pairs = pairs_within(basket, basket.withColumnRenamed("id", "partner"), ["order_id"])
     per_task = [row["count"] for row in pairs.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(per_task) == 2000**2 and max(per_task) < 2000**2 / 3
+
+
+@pytest.mark.parametrize("max_broadcast", [1000, 0])
+def test_page_rank_iterations_leave_the_baskets_in_place(facts, like_a_cluster, monkeypatch, max_broadcast):
+    plans = []
+
+    def recording(rows, name):
+        if name == "scores":
+            plans.append(final_plan(rows).rpartition("\n+- == Initial Plan ==")[0])
+        return materialize(rows, name)
+
+    monkeypatch.setattr(copurchase, "materialize", recording)
+    monkeypatch.setattr(copurchase, "MAX_BROADCAST_SCORES", max_broadcast)
+    copurchase.copurchase_rank(Baskets(facts), iterations=2)
+    assert set(re.findall(r"Exchange hashpartitioning\((\w+)", "".join(plans))) == {"product_key"}
+
+
+def test_bulk_baskets_rank_like_resident_ones(facts, monkeypatch):
+    baskets = Baskets(facts)
+    expected = copurchase.copurchase_rank(baskets, iterations=3).collect()
+    monkeypatch.setattr(copurchase, "_LARGEST_RESIDENT_BASKET", 7)
+    assert_same_rows(copurchase.copurchase_rank(baskets, iterations=3), expected)

@@ -26,13 +26,16 @@ class Baskets:
         sizes = items.groupBy("order_id").agg(F.expr("count(*) AS size"))
         self.members = materialize(join_back(items, sizes, ["order_id"]), "members")
         profiles = self.members.groupBy("product_key").agg(
-            F.expr("array(bit_xor(xxhash64(1, order_id)), bit_xor(xxhash64(2, order_id))) AS profile"),
+            F.expr("array(bit_xor(xxhash64(1, order_id)), bit_xor(xxhash64(2, order_id))) AS digest"),
             F.expr("max_by(order_id, (size, order_id)) AS anchor"),
             F.expr("max(size) AS anchor_size"),
             F.expr("count(*) AS baskets"),
             F.expr("sum(size - 1) AS weight"),
         )
-        self._profiles = materialize(profiles, "profiles")
+        profiles = materialize(profiles, "digests")
+        # Every pair carries its profile, and a product's key is a far shorter name for it than the digest.
+        names = profiles.groupBy("digest").agg(F.expr("min(product_key) AS profile"))
+        self._profiles = materialize(join_back(profiles, names, ["digest"]).drop("digest"), "profiles")
         self._block_rows = block_rows
 
     def count(self) -> int:
@@ -65,23 +68,46 @@ class Baskets:
         return pairs.select("product_key", "partner_key", "together")
 
     def partner_counts(self) -> DataFrame:
-        """Each product's number of `partners`, and its `weight`: the baskets it shares, summed over them."""
-        outside = self._beyond_anchor().where("in_anchor = 0").groupBy("profile").count()
+        """Each product's number of `partners`, and its `weight`: the baskets it shares, summed over them.
+
+        Partners only have to be told apart, so 64 neighbouring keys share a row, as the bits of one word.
+        """
+        words = self.members.selectExpr(
+            "order_id", "size", "shiftright(product_key, 6) AS word", "shiftleft(1L, int(product_key & 63)) AS bits"
+        ).where("size > 1")
+        met = (
+            pairs_within(self._other_baskets().where("size > 1"), words, ["order_id"], self._block_rows)
+            .groupBy("profile", "anchor", "word")
+            .agg(F.expr("bit_or(bits) AS met"))
+        )
+        anchors = self._profiles.selectExpr("anchor AS order_id")
+        held = (
+            words.join(anchors, "order_id", "left_semi")
+            .groupBy(F.col("order_id").alias("anchor"), "word")
+            .agg(F.expr("bit_or(bits) AS held"))
+        )
+        outside = (
+            met.join(held, ["anchor", "word"], "left")
+            .groupBy("profile")
+            .agg(F.expr("sum(bit_count(met & ~coalesce(held, 0))) AS count"))
+        )
         return join_back(self._profiles, outside, ["profile"], "left").selectExpr(
             "product_key", "anchor_size - 1 + coalesce(count, 0) AS partners", "weight"
         )
 
-    def _beyond_anchor(self) -> DataFrame:
-        """Per profile, the products in its other baskets: in how many they are, and whether also in its anchor."""
-        others = (
-            self.members.join(self._profiles, "product_key")
+    def _other_baskets(self) -> DataFrame:
+        """Each profile's baskets but its anchor. They are those of the product that it is named after."""
+        return (
+            self.members.join(self._profiles.where("product_key = profile"), "product_key")
             .where("order_id != anchor")
             .select("profile", "anchor", "order_id", "size")
-            .distinct()
         )
+
+    def _beyond_anchor(self) -> DataFrame:
+        """Per profile, the products in its other baskets: in how many they are, and whether also in its anchor."""
         partners = self.members.withColumnRenamed("product_key", "partner_key")
         counted = (
-            pairs_within(others, partners, ["order_id"], self._block_rows)
+            pairs_within(self._other_baskets(), partners, ["order_id"], self._block_rows)
             .groupBy("profile", "anchor", "partner_key")
             .agg(F.expr("count(*) AS in_others"))
         )

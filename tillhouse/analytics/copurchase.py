@@ -5,11 +5,14 @@ from pyspark.sql import functions as F
 
 from tillhouse.analytics.baskets import Baskets
 from tillhouse.operators.groups import join_back, top_per_group
-from tillhouse.scratch import materialize
+from tillhouse.scratch import cached, materialize
+from tillhouse.session import session_settings
 
 # Up to this many scores of 16 bytes each are broadcast; more are joined through a shuffle.
 MAX_BROADCAST_SCORES = 1_000_000
 _ITERATIONS_PER_CHECKPOINT = 5
+_MEMBERS_PER_SHARD = 8_000_000
+_LARGEST_RESIDENT_BASKET = 10_000
 
 
 def bought_together(baskets: Baskets, count: int = 5) -> DataFrame:
@@ -32,23 +35,52 @@ def copurchase_rank(baskets: Baskets, iterations: int = 20, damping: float = 0.8
 
     Scores flow through the baskets instead of along pairs, so an iteration is linear in the order lines. A basket
     hands all that it gets to each of its members, and a member takes its own part off again.
+
+    The baskets are dealt to *shards* once and stay there. An iteration moves only one score per product and shard,
+    and one sum back. Baskets that are too large for one task are summed through a shuffle instead.
     """
-    products = materialize(baskets.partner_counts().where("weight > 0"), "network")
+    spark = baskets.members.sparkSession
+    members = baskets.members.where(f"size BETWEEN 2 AND {_LARGEST_RESIDENT_BASKET}")
+    bulk = baskets.members.where(f"size > {_LARGEST_RESIDENT_BASKET}")
+    has_bulk = not bulk.isEmpty()
+    shards = max(spark.sparkContext.defaultParallelism, members.count() // _MEMBERS_PER_SHARD + 1)
+    members = members.selectExpr(f"int(pmod(xxhash64(order_id), {shards})) AS shard", "order_id", "product_key")
+    homes = members.select("product_key", "shard").distinct().groupBy("product_key")
+    homes = homes.agg(F.expr("collect_list(shard) AS shards"))
+    products = materialize(baskets.partner_counts().where("weight > 0").join(homes, "product_key", "left"), "network")
     size = max(products.count(), 1)
-    members = baskets.members.where("size > 1").join(products, "product_key")
-    # A product's own part goes through a stop that only it draws from, so each step reads the scores once.
-    own_stops = products.join(members.groupBy("product_key").count(), "product_key").selectExpr(
-        "product_key", "true AS is_own", "product_key AS stop", "-count / weight AS share"
-    )
-    routes = own_stops.union(members.selectExpr("product_key", "false", "order_id", "1 / weight"))
-    routes, stop = materialize(routes, "routes"), ["is_own", "stop"]
 
     scores = products.selectExpr("product_key", f"1 / {size} AS score")
-    for remaining in reversed(range(iterations)):
-        sent = join_back(routes, F.broadcast(scores) if size <= MAX_BROADCAST_SCORES else scores, ["product_key"])
-        flows = sent.groupBy(*stop).agg(F.expr("sum(score * share) AS flow"))
-        new_score = F.expr(f"{(1 - damping) / size}D + {damping}D * sum(flow) AS score")
-        scores = join_back(routes, flows, stop).groupBy("product_key").agg(new_score)
-        if remaining % _ITERATIONS_PER_CHECKPOINT == 0:
-            scores = materialize(scores, "scores")
+    new_score = F.expr(f"{(1 - damping) / size}D + {damping}D * sum(flow) AS score")
+    with (
+        session_settings(spark, {"spark.sql.requireAllClusterKeysForCoPartition": "false"}),
+        cached(members.repartitionById(shards, "shard").sortWithinPartitions("shard", "order_id")) as residents,
+    ):
+        # Spark plans with the layout of a cache only once it is filled.
+        residents.count()
+        for remaining in reversed(range(iterations)):
+            shares = products.join(scores, "product_key").selectExpr("product_key", "shards", "score / weight AS share")
+            flows = _resident_flows(residents, shares, shards, broadcast=size <= MAX_BROADCAST_SCORES)
+            if has_bulk:
+                flows = flows.union(_bulk_flows(bulk, shares))
+            scores = flows.groupBy("product_key").agg(new_score)
+            # With bulk baskets an iteration reads the scores several times, which would multiply a longer plan.
+            if has_bulk or remaining % _ITERATIONS_PER_CHECKPOINT == 0:
+                scores = materialize(scores, "scores")
     return products.join(scores, "product_key").select("product_key", "partners", "score")
+
+
+def _resident_flows(residents: DataFrame, shares: DataFrame, shards: int, broadcast: bool) -> DataFrame:
+    """The `flow` that each member gets from the rest of its basket. The members are neither moved nor sorted."""
+    if broadcast:
+        sent = residents.join(F.broadcast(shares.drop("shards")), "product_key")
+    else:
+        delivered = shares.selectExpr("explode(shards) AS shard", "product_key", "share")
+        sent = residents.join(delivered.repartitionById(shards, "shard").hint("shuffle_hash"), ["shard", "product_key"])
+    return sent.selectExpr("product_key", "sum(share) OVER (PARTITION BY shard, order_id) - share AS flow")
+
+
+def _bulk_flows(members: DataFrame, shares: DataFrame) -> DataFrame:
+    sent = members.join(shares, "product_key")
+    totals = sent.groupBy("order_id").agg(F.expr("sum(share) AS total"))
+    return join_back(sent, totals, ["order_id"]).selectExpr("product_key", "total - share AS flow")
