@@ -165,3 +165,8 @@ def test_recent_orders_filter_the_scan_by_date(spark, data_root, monkeypatch):
     dashboard.recent_orders(read_star(spark, f"{data_root}/sf0.01"))
     plan = final_plan(tries[-1])
     assert "PushedFilters: [Or(IsNull(order_date),GreaterThan(order_date," in plan
+
+
+def test_city_sales_dont_sort_the_lines_where_they_count_distinct_values(spark, odd_dir, like_a_cluster):
+    plan = final_plan(queries.adhoc_star_sql(spark, odd_dir))
+    assert "ShuffledHashJoin [user_key" in plan and "Sort [user_key" not in plan

@@ -7,8 +7,11 @@ from tillhouse.functions.amounts import decimals_as_doubles
 from tillhouse.reports import analysis, dashboard
 from tillhouse.sources.folder import read_star
 
+# The hint streams the lines past a slice of the customers. A merge join would hold them all, sorted, in the same
+# task that keeps the distinct values.
 QUARTERLY_CITY_SALES = """
-    SELECT year, quarter, city,
+    SELECT /*+ SHUFFLE_HASH(dim_user) */
+           year, quarter, city,
            count(DISTINCT order_id) AS orders,
            count(DISTINCT user_key) AS customers,
            count(DISTINCT category) AS categories,
