@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, duck, frame
-from tillhouse.models import categories, demand, queries, regions, repeat_purchase
+from tillhouse.models import categories, demand, queries, recommendations, regions, repeat_purchase
 from tillhouse.sources.folder import read_star, read_table
 
 
@@ -158,3 +158,34 @@ def test_products_without_known_words_get_the_commonest_category(spark):
     for catalogue, expected in ((filed, ["Tools", "Tea", "Tea"]), (filed[3:], [None] * 3)):
         suggested = categories.suggest_categories(products, frame(spark, schema, catalogue)).orderBy("product_id")
         assert [row.suggested_category for row in suggested.collect()] == expected
+
+
+def test_factor_blocks_dont_multiply_with_the_partitions(spark, monkeypatch):
+    blocks, fit = [], recommendations.ALS.fit
+
+    def recording(self, ratings):
+        blocks.extend([self.getNumUserBlocks(), self.getNumItemBlocks()])
+        return fit(self, ratings)
+
+    monkeypatch.setattr(recommendations.ALS, "fit", recording)
+    monkeypatch.setattr(recommendations, "partitions_for", lambda *_: 12)
+    recommendations.recommend(spark.range(60).selectExpr("id % 20 AS user_key", "id % 7 AS product_key"))
+    assert blocks == [4, 4]
+    assert [recommendations.factor_blocks(10**power, 200) for power in (7, 8, 9)] == [4, 4, 32]
+
+
+def test_lists_are_the_exact_best_unbought_products_of_a_segment(spark, monkeypatch):
+    owned = {user: {product for product in range(7) if user >> product & 1} for user in [*range(1, 100), 127]}
+    customers = [(user, 0, len(products)) for user, products in owned.items()]
+    one_segment = frame(spark, "user_key bigint, segment int, bought bigint", customers)
+    monkeypatch.setattr(recommendations, "taste_segments", lambda *_: one_segment)
+    purchases = [(user, product) for user, products in owned.items() for product in products]
+    buyers = Counter(product for _, product in purchases)
+    ranking = sorted(buyers, key=lambda product: (-buyers[product], product))
+    expected = [
+        (user, place, product)
+        for user, products in owned.items()
+        for place, product in enumerate([key for key in ranking if key not in products][:2], start=1)
+    ]
+    lists = recommendations.recommend(frame(spark, "user_key bigint, product_key bigint", purchases), count=2)
+    assert_same_rows(lists.drop("score"), expected)

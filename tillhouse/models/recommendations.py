@@ -18,20 +18,22 @@ from tillhouse.operators.ordering import EVERY_ROW, number_rows, with_running
 from tillhouse.scratch import cached, materialize
 from tillhouse.session import partitions_for
 
+_USUAL_FACTOR_BLOCKS = 4
+_PURCHASES_PER_FACTOR_BLOCK = 32_000_000
+
 
 def recommend(lines: DataFrame, count: int = 10, segments: int = 16, smoothing: float = 1.0) -> DataFrame:
     """For each customer in the lines, the `count` best products that the customer hasn't bought.
 
     Every segment starts with `smoothing` imaginary purchases per product, dealt by general popularity.
     """
-    purchases = lines.select("user_key", "product_key").distinct()
-    purchases = materialize(with_running(purchases, ["user_key"], ["product_key"], totals={"step": "1"}), "purchases")
+    purchases = materialize(lines.select("user_key", "product_key").distinct(), "purchases")
     total = purchases.count()
     if not total:
         return purchases.selectExpr("user_key", "0 AS place", "product_key", "0D AS score")
     products = number_rows(purchases.groupBy("product_key").count(), ["product_key"], {"item": EVERY_ROW})
-    customers = taste_segments(purchases, products.rows, segments, partitions_for(lines.sparkSession, total))
-    history = purchases.join(customers, "user_key")
+    customers = taste_segments(purchases, products.rows, segments, total)
+    history = materialize(purchases.join(customers, "user_key"), "history")
 
     prior = products.rows.selectExpr(
         f"explode(sequence(0, {segments - 1})) AS segment",
@@ -45,29 +47,50 @@ def recommend(lines: DataFrame, count: int = 10, segments: int = 16, smoothing:
     rankings = with_running(shares, ["segment"], ["falling", "product_key"], totals={"rank": "1"})
 
     # A segment's first `count` products, and one more per purchase, are sure to hold `count` unbought ones.
+    # Only the purchases among those can push a recommendation down the ranking.
+    in_the_way = history.join(rankings, ["segment", "product_key"]).where(f"rank <= {count} + bought")
+    in_the_way = with_running(
+        materialize(in_the_way.select("user_key", "segment", "rank"), "in-the-way"),
+        ["user_key"],
+        ["rank"],
+        totals={"step": "1"},
+    ).where(f"rank - step < {count}")
     leading = customers.selectExpr("user_key", "segment", f"explode(sequence(1L, {count})) AS rank").union(
-        history.selectExpr("user_key", "segment", f"{count} + step")
+        in_the_way.selectExpr("user_key", "segment", f"{count} + step")
     )
-    unbought = leading.join(rankings, ["segment", "rank"]).join(purchases, ["user_key", "product_key"], "left_anti")
+    unbought = leading.join(in_the_way, ["user_key", "rank"], "left_anti").join(rankings, ["segment", "rank"])
     best = top_per_group(unbought, ["user_key"], ["rank"], count)
     return best.selectExpr("user_key", "place", "product_key", "weight / total AS score")
 
 
-def taste_segments(purchases: DataFrame, products: DataFrame, segments: int, blocks: int) -> DataFrame:
-    """Each `user_key` with its `segment`. `products` numbers the product keys as `item`, since ALS takes no longs.
+def taste_segments(purchases: DataFrame, products: DataFrame, segments: int, total: int) -> DataFrame:
+    """Each `user_key` with its `segment`, and how many of the `total` purchases it has `bought`.
 
-    Both fits depend on how their rows lie, so the rows are laid out by their values and reruns agree.
+    `products` numbers the product keys as `item`, since ALS takes no longs. Both fits depend on how their rows lie,
+    so the rows are laid out by their values and reruns agree.
     """
-    users = number_rows(purchases.where("step = 1").select("user_key"), ["user_key"], {"user": EVERY_ROW}).rows
+    partitions = partitions_for(purchases.sparkSession, total)
+    buyers = materialize(purchases.groupBy("user_key").agg(F.expr("count(*) AS bought")), "buyers")
+    users = number_rows(buyers, ["user_key"], {"user": EVERY_ROW}).rows
     ratings = purchases.join(users, "user_key").join(products, "product_key").selectExpr("user", "item", "1 AS rating")
     factorisation = ALS(rank=segments, implicitPrefs=True, alpha=10, regParam=0.1, maxIter=8, seed=0)
-    with cached(_laid_out(ratings, blocks, "user", "item")) as ratings:
-        factors = factorisation.setNumBlocks(blocks).fit(ratings).userFactors
+    with cached(_laid_out(ratings, partitions, "user", "item")) as ratings:
+        factors = factorisation.setNumBlocks(factor_blocks(total, partitions)).fit(ratings).userFactors
     vectors = factors.select(F.col("id").alias("user"), array_to_vector("features").alias("taste"))
     tastes = materialize(Normalizer(inputCol="taste", outputCol="features").transform(vectors).drop("taste"), "tastes")
-    with cached(_laid_out(tastes, blocks, "user")) as points:
+    with cached(_laid_out(tastes, partitions, "user")) as points:
         clusters = KMeans(k=segments, predictionCol="segment", seed=0, solver="row").fit(points)
-    return materialize(clusters.transform(tastes).join(users, "user").select("user_key", "segment"), "segments")
+    customers = clusters.transform(tastes).join(users, "user")
+    return materialize(customers.select("user_key", "segment", "bought"), "segments")
+
+
+def factor_blocks(purchases: int, partitions: int) -> int:
+    """Few blocks, and more only where one would outgrow a task's memory.
+
+    Every iteration sends each factor to all blocks that use it. If the blocks multiplied along with the customers
+    and products, the shuffle would grow with both.
+    """
+    return max(min(partitions, _USUAL_FACTOR_BLOCKS), -(-purchases // _PURCHASES_PER_FACTOR_BLOCK))
 
 
 def _laid_out(rows: DataFrame, partitions: int, *keys: str) -> DataFrame:
