@@ -122,6 +122,30 @@ def test_the_segment_filter_loses_no_similar_pair(spark, like_a_cluster, monkeyp
     assert found >= {pair for pair in combinations(lines, 2) if similar(pair, percent)} != set()
 
 
+def test_waves_find_the_same_pairs_and_each_shuffles_a_bounded_share(spark, monkeypatch):
+    draw = random.Random(0)
+    lines = ["".join(draw.choices("abcdefgh", k=60)) for _ in range(100)]
+    lines += [mistyped(line, 9, "x") for line in lines]
+    strings = frame(spark, "node long, root long, content string", [(n, n, line) for n, line in enumerate(lines)])
+    # Which segments are rarest depends on the tiles, so both runs use the same ones.
+    monkeypatch.setattr(segment_filter, "_TILE_CHARACTERS", 1400)
+    monkeypatch.setattr(segment_filter, "_TILES_PER_PARTY", 100)
+    at_once = segment_filter.possible_pairs(strings, 85).collect()
+    assert {row[:2] for row in at_once} >= {(n, n + 100) for n in range(100)}
+
+    pieces, shuffled = segment_filter._pieces, []
+
+    def counting(rows, step):
+        shuffled.append(rows.count())
+        return pieces(rows, step)
+
+    monkeypatch.setattr(segment_filter, "_pieces", counting)
+    monkeypatch.setattr(segment_filter, "_TILES_PER_PARTY", 8)
+    monkeypatch.setattr(segment_filter, "_LEAST_WAVE_CHARACTERS", 36_000)
+    assert_same_rows(segment_filter.possible_pairs(strings, 85), at_once)
+    assert max(shuffled) <= 3 * len(lines) < sum(shuffled)
+
+
 def test_the_shortcuts_never_change_a_verdict(spark):
     draw, pairs = random.Random(0), []
     for _ in range(1500):
