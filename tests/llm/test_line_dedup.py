@@ -1,7 +1,9 @@
 import random
 import re
+import time
 from functools import cache
 from itertools import combinations
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -10,7 +12,9 @@ from tests.llm.corpora import ODD_ROWS, corpus, prose, reworded
 from tests.llm.groups import lowest_connected
 from tests.support import assert_same_rows, frame
 from tillhouse.llm import segment_filter
-from tillhouse.llm.line_dedup import _similar, remove_repeated_lines
+from tillhouse.llm.documents import KEY
+from tillhouse.llm.line_dedup import _contents, _fingerprints, _similar, remove_repeated_lines
+from tillhouse.scratch import materialize
 
 LONG_LINE = prose(1, 120, per_line=120)
 ROWS = [
@@ -146,6 +150,56 @@ def test_waves_find_the_same_pairs_and_each_shuffles_a_bounded_share(spark, monk
     assert max(shuffled) <= 3 * len(lines) < sum(shuffled)
 
 
+@pytest.mark.parametrize("percent", [70, 85, 95])
+def test_edits_at_random_places_lose_no_pair_whatever_the_groups(spark, percent):
+    draw, rows = random.Random(percent), []
+    for n in range(600):
+        # Deliberately corrupted copies, made up for the test.
+        line = draw.choices("abcdefghijklmnopqrstuvwxyzé語𠀀", k=draw.randint(20, 160))
+        copy = list(line)
+        for _ in range((100 - percent) * len(line) // 100):
+            at = draw.randrange(len(copy))
+            copy[at : at + 1] = draw.choice([[], ["7"], ["8", copy[at]]])
+        rows += [(n, n if n % 2 else 0, "".join(line)), (1000 + n, 1000 + n if n % 3 else 1000, "".join(copy))]
+    pairs = segment_filter.possible_pairs(frame(spark, "node long, root long, content string", rows), percent).collect()
+    root_of = {node: root for node, root, _ in rows}
+    assert {tuple(sorted(row[:2])) for row in pairs} >= {(n, 1000 + n) for n in range(600)}
+    assert all(root_of[row.node] != root_of[row.other] for row in pairs)
+
+
+def test_lines_that_share_only_scattered_segments_are_not_paired(spark):
+    draw, letters = random.Random(0), [chr(0x4E00 + n) for n in range(5000)]
+    lines = ["".join(f"word{n:02}" + "".join(draw.choices(letters, k=6)) for n in range(30)) for _ in range(100)]
+    lines.append(mistyped(lines[0], 54, "x"))
+    strings = frame(spark, "node long, root long, content string", [(n, n, line) for n, line in enumerate(lines)])
+    assert [row[:2] for row in segment_filter.possible_pairs(strings, 85).collect()] == [(0, 100)]
+
+
+def test_the_text_is_shuffled_once_to_pick_its_lines(spark, like_a_cluster):
+    texts = materialize(corpus(spark, ROWS), "documents").selectExpr(f"{KEY} AS key", "text")
+    forms = materialize(_fingerprints(texts), "forms")
+    contents = _contents(texts, forms)
+    plan = spark._jvm.PythonSQLUtils.explainString(contents._jdf.queryExecution(), "formatted")
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan)
+    assert len([columns for columns in shuffled if not re.search("buf#|wanted#", columns)]) == 1
+    assert contents.count() == forms.count()
+
+
+def test_no_finished_shuffle_stays_on_disk(spark):
+    folders = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager().localDirsString()
+
+    def shuffle_files():
+        return {path for folder in folders for path in Path(folder).rglob("shuffle_*.data")}
+
+    before = shuffle_files()
+    remove_repeated_lines(corpus(spark, ROWS))
+    # Spark removes the files in the background.
+    deadline = time.monotonic() + 10
+    while shuffle_files() - before and time.monotonic() < deadline:
+        time.sleep(0.1)
+    assert shuffle_files() <= before
+
+
 def test_the_shortcuts_never_change_a_verdict(spark):
     draw, pairs = random.Random(0), []
     for _ in range(1500):
