@@ -175,6 +175,50 @@ def test_lines_that_share_only_scattered_segments_are_not_paired(spark):
     assert [row[:2] for row in segment_filter.possible_pairs(strings, 85).collect()] == [(0, 100)]
 
 
+def test_a_line_visits_only_tiles_that_could_hold_a_partner(spark, monkeypatch):
+    draw, letters = random.Random(0), [chr(0x4E00 + n) for n in range(5000)]
+    lines = ["".join(draw.choices(letters, k=size)) for size in range(128, 148) for _ in range(5)]
+    lines += [mistyped(line, 19, "x") for line in lines]
+    strings = frame(spark, "node long, root long, content string", [(n, n, line) for n, line in enumerate(lines)])
+    pairs, visits = segment_filter._pairs, []
+
+    def counting(residents, visitors):
+        visits.append(visitors.count())
+        return pairs(residents, visitors)
+
+    monkeypatch.setattr(segment_filter, "_pairs", counting)
+    monkeypatch.setattr(segment_filter, "_TILE_CHARACTERS", sum(map(len, lines)) // 10)
+    monkeypatch.setattr(segment_filter, "_LEAST_WAVE_CHARACTERS", 80_000)
+    found = segment_filter.possible_pairs(strings, 85).select("node", "other")
+    assert_same_rows(found, [(n, n + 100) for n in range(100)])
+    assert sum(visits) <= 7 * len(lines)
+
+
+def test_lines_whose_shared_passage_has_moved_too_far_from_an_end_are_not_paired(spark):
+    letters = "".join(chr(0x4E00 + n) for n in range(2000))
+    shared, (a, b, c, d) = letters[:60], (letters[at : at + 360] for at in range(400, 2000, 400))
+    lines = [shared + a, b[:30] + shared + b[30:], c + shared, d[30:] + shared + d[:30], letters[100:160] + a]
+    strings = frame(spark, "node long, root long, content string", [(n, n, line) for n, line in enumerate(lines)])
+    assert [row[:2] for row in segment_filter.possible_pairs(strings, 85).collect()] == [(0, 4)]
+
+
+@pytest.mark.parametrize("percent", [70, 85, 95])
+def test_edits_that_move_a_line_as_far_as_they_can_lose_no_pair(spark, percent):
+    draw, letters, rows = random.Random(percent), [chr(0x4E00 + n) for n in range(5000)], []
+    for n in range(1000):
+        # Deliberately corrupted copies, made up for the test. Each end gets one kind of edit, evenly spaced.
+        line = draw.choices(letters, k=draw.randint(20, 500))
+        copy, budget = list(line), (100 - percent) * len(line) // 100
+        step, leading = draw.choice([1, len(line) // (budget + 4)]), draw.randint(0, budget)
+        for places in range(0, leading * step, step), range(-1, (leading - budget) * step - 1, -step):
+            change = draw.choice(["", "x{}", "{}x"])
+            for at in places:
+                copy[at] = change.format(line[at])
+        rows += [(n, n, "".join(line)), (1000 + n, 1000 + n, "".join(copy))]
+    pairs = segment_filter.possible_pairs(frame(spark, "node long, root long, content string", rows), percent).collect()
+    assert {tuple(sorted(row[:2])) for row in pairs} >= {(n, 1000 + n) for n in range(1000)}
+
+
 def test_the_text_is_shuffled_once_to_pick_its_lines(spark, like_a_cluster):
     texts = materialize(corpus(spark, ROWS), "documents").selectExpr(f"{KEY} AS key", "text")
     forms = materialize(_fingerprints(texts), "forms")
