@@ -2,18 +2,20 @@
 
 import io
 import math
-from collections.abc import Iterable, Mapping, Sequence
-from contextlib import redirect_stdout
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+import pytest
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tillhouse.plain_sql import statement
+from tillhouse.session import session_settings
 from tillhouse.sources.folder import SCHEMAS
 
 # Plan small inputs as if they were large: many partitions, and nothing small enough to broadcast.
@@ -85,3 +87,23 @@ def final_plan(rows: DataFrame) -> str:
     with redirect_stdout(io.StringIO()) as output:
         rows.explain()
     return output.getvalue()
+
+
+@contextmanager
+def recorded_plans(spark: SparkSession) -> Iterator[list[str]]:
+    """The physical plans, with whole paths, of all that is collected or written as Parquet inside the block."""
+    plans, frames = [], type(spark.range(0))
+    collect, write = frames.collect, DataFrameWriter.parquet
+
+    def noted(rows: DataFrame) -> DataFrame:
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return rows
+
+    def noted_write(writer: DataFrameWriter, *arguments, **options) -> None:
+        noted(writer._df)
+        write(writer, *arguments, **options)
+
+    with session_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}), pytest.MonkeyPatch.context() as patch:
+        patch.setattr(frames, "collect", lambda rows: collect(noted(rows)))
+        patch.setattr(DataFrameWriter, "parquet", noted_write)
+        yield plans

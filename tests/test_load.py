@@ -8,7 +8,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import assert_same_rows, frame, sql_result
+from tests.support import assert_same_rows, frame, recorded_plans, sql_result
 from tillhouse.functions.amounts import decimals_as_doubles
 from tillhouse.plans import tables
 from tillhouse.plans.load import LoadError, LoadOptions, load_from_api, load_warehouse
@@ -312,3 +312,36 @@ def test_line_ids_stay_gapless_where_only_some_discounts_fit(spark, monkeypatch)
     assert sorted(row.order_line_id for row in facts) == list(range(501, 501 + len(facts)))
     assert_same_rows(facts, in_order.facts)
     assert_same_rows(*(lines.refused.select("reason", "record") for lines in (derived, in_order)))
+
+
+def test_a_load_unpacks_its_carts_once_and_audits_its_lines_in_two_scans(spark, warehouse):
+    with recorded_plans(spark) as plans:
+        load_warehouse(feeds_of(spark), warehouse, NINE_DAYS)
+    assert "".join(plans).count("Generate posexplode(products") == 1
+    assert "".join(plans).count("fact_orders/_data") == 2
+
+
+@pytest.mark.parametrize(("cycles", "given_discounts"), [(1, False), (3, False), (3, True)])
+def test_items_without_a_price_are_quarantined_once_as_they_came(spark, warehouse, options, cycles, given_discounts):
+    unpriced = frame(spark, "dim_product", [{"product_key": 1, "product_id": 5}])
+    warehouse.table(DIM_PRODUCT).write(unpriced, "overwrite")
+    cart = (7, [(77, 40_000), (10, 1), None, (5, None)])
+    feeds = feeds_of(spark, USERS[:1], PRODUCTS[:2], [cart, cart, (7, []), (7, None)])
+    history = OrderHistory(NINE_DAYS.start, NINE_DAYS.end, cycles)
+    load_warehouse(feeds, warehouse, history, options if given_discounts else LoadOptions())
+
+    items = [
+        ("unknown product", '"item_index":0,"user_key":1,"product_id":77,"quantity":40000'),
+        ("unknown product", '"item_index":2,"user_key":1,"quantity":1'),
+        ("no price", '"item_index":3,"user_key":1,"product_id":5,"quantity":1'),
+    ]
+    expected = [("fact_orders", reason, f'{{"pos":{pos},{fields}}}') for pos in (0, 1) for reason, fields in items]
+    assert_same_rows(warehouse.quarantine.read(), expected)
+    stored = warehouse.read(FACT_ORDERS).select("order_line_id", "order_id")
+    assert_same_rows(stored, [(2 * cycle + no, 4 * cycle + no) for cycle in range(cycles) for no in (1, 2)])
+
+
+def test_a_load_without_any_line_reports_no_violations(spark, warehouse):
+    report = load_warehouse(feeds_of(spark, carts=[(7, [(77, 0)]), (None, [(10, 0)])]), warehouse, NINE_DAYS)
+    assert [check[1:] for check in report.checks] == [(0, "OK")] * 5
+    assert report.summary == (0, 0, 0, 0, 0, None, None, None)

@@ -47,6 +47,13 @@ def test_sequences_are_gapless_and_ordered(events, dense_up_to):
     assert numbered.counts == {"every": 600, "positive": events.where("value > 0").count()}
 
 
+def test_uncounted_rows_are_stored_at_the_end_of_their_file(spark):
+    numbered = number_rows(spark.range(5000), ["id"], {"number": "id % 7 > 0"}, dense_up_to=5000).rows
+    files = numbered.selectExpr("number", "monotonically_increasing_id() AS at", "input_file_name() AS file")
+    apart = F.expr("max(IF(number IS NOT NULL, at, NULL)) < min(IF(number IS NULL, at, NULL)) AS apart")
+    assert {row.apart for row in files.groupBy("file").agg(apart).collect()} == {True}
+
+
 def test_identical_rows_get_distinct_numbers_without_an_order(spark):
     numbered = number_rows(spark.range(100, numPartitions=7).selectExpr("1 AS same"), [], {"number": EVERY_ROW})
     assert sorted(row.number for row in numbered.rows.collect()) == list(range(1, 101))

@@ -12,6 +12,15 @@ def test_each_check_counts_only_its_own_offence(spark):
     assert [row[1:] for row in warnings] == [(1, "WARN"), (1, "WARN"), (2, "WARN"), (0, "OK"), (0, "OK")]
 
 
+def test_the_summary_counts_the_same_violations_as_the_checks(spark):
+    rows = [{}, {"order_id": 1, "user_key": 1, "revenue": -1.0}, *[{"order_id": 99, "date_key": 1, "quantity": 0}] * 3]
+    lines = frame(spark, "fact_orders_staging", rows)
+    *summary, violations = checks.line_summary(lines, with_violations=True).first()
+    assert violations == [1, 3, 4, 5, 2]
+    assert tuple(summary) == checks.line_summary(lines).first()
+    assert checks.line_warnings(lines, violations).collect() == checks.line_warnings(lines).collect()
+
+
 def test_repeated_null_and_unknown_keys_are_found(spark):
     star = StarSchema.of(
         dim_date=frame(spark, "dim_date", [{"date_key": 1}]),
