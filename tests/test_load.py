@@ -8,9 +8,9 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import assert_same_rows, frame, recorded_plans, sql_result
+from tests.support import assert_same_rows, frame, recorded_plans, sql_result, write_data_folder
 from tillhouse.functions.amounts import decimals_as_doubles
-from tillhouse.plans import tables
+from tillhouse.plans import queries, tables
 from tillhouse.plans.load import LoadError, LoadOptions, load_from_api, load_warehouse
 from tillhouse.plans.outcomes import quarantine_summary
 from tillhouse.plans.strict import load_strictly
@@ -345,3 +345,40 @@ def test_a_load_without_any_line_reports_no_violations(spark, warehouse):
     report = load_warehouse(feeds_of(spark, carts=[(7, [(77, 0)]), (None, [(10, 0)])]), warehouse, NINE_DAYS)
     assert [check[1:] for check in report.checks] == [(0, "OK")] * 5
     assert report.summary == (0, 0, 0, 0, 0, None, None, None)
+
+
+def test_a_restart_neither_copies_parquet_feeds_nor_merges_stored_dimensions(spark, warehouse, tmp_path, monkeypatch):
+    scratch, intermediates = tmp_path / "scratch", set()
+    monkeypatch.setattr("tillhouse.scratch.shared_root", lambda _: str(scratch))
+
+    def stop(name):
+        if name == DIM_PRODUCT.name:
+            raise InterruptedError
+
+    def note_intermediates(_):
+        intermediates.update(path.parent.name.partition("-")[0] for path in scratch.rglob("*.parquet"))
+
+    in_memory = feeds_of(spark, USERS * 2, PRODUCTS * 2, [*CARTS, *CARTS, (None, [(10, 1)]), (7, None), (7, [None])])
+    for name, feed in in_memory._asdict().items():
+        feed.write.parquet(f"{tmp_path}/raw_{name}.parquet")
+    feeds = read_feeds(spark, str(tmp_path))
+    with pytest.raises(InterruptedError):
+        load_warehouse(feeds, warehouse, NINE_DAYS, LoadOptions(load_id="night", on_published=stop))
+    resumed = load_warehouse(feeds, warehouse, NINE_DAYS, LoadOptions(load_id="night", on_published=note_intermediates))
+    assert intermediates == {"days", "numbered"}
+
+    whole = Warehouse(spark, str(tmp_path / "whole"))
+    report = load_warehouse(in_memory, whole, NINE_DAYS, LoadOptions(load_id="night"))
+    assert (resumed.checks, resumed.summary) == (report.checks, report.summary)
+    for spec in TABLES:
+        assert_same_rows(warehouse.read(spec), whole.read(spec))
+    assert_same_rows(warehouse.quarantine.read(), whole.quarantine.read())
+    assert_same_rows(warehouse.load_reports.read(), whole.load_reports.read())
+
+
+@pytest.mark.parametrize(("line_ids", "counts"), [([], (0, 0, 0)), ([None, -1, 63, 63, 64], (5, 5, 3))])
+def test_a_rehearsed_restart_counts_null_repeated_and_no_line_ids(spark, tmp_path, line_ids, counts):
+    feeds = {f"raw_{name}": [{"pos": 0, "id": 1}] for name in Feeds._fields}
+    data_dir = write_data_folder(tmp_path, {**feeds, "fact_orders": [{"order_line_id": key} for key in line_ids]})
+    dimensions = [("dim_date", 0, 1169, 1169), ("dim_user", 0, 1, 1), ("dim_product", 0, 1, 1)]
+    assert_same_rows(queries.warehouse_resume_after_stop(spark, data_dir), [*dimensions, ("fact_orders", *counts)])

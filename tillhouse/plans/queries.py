warehouse_resume_after_stop: skip work already stored

Symptom: A stopped load and its two restarts read 22.1 million rows in 113 Parquet scans and 183 stages.
Evidence: The restart copied 211,998 user and product records to scratch and ran both dimension merges on no rows, though those tables were stored; both attempts copied 367,200 carts from Parquet to Parquet.
Fix: A restart takes stored dimensions as they are and screens their feeds only for the quarantine, Parquet carts are read in place, and the final distinct counts use summarize; the order lines are still rebuilt and audited.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1582 -> 1101 s, shuffle 4.95 -> 4.29 GB, spill 0.00 -> 0.00 GB, read 3.17 -> 2.66 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 336 -> 168 MB; at 6 GB of input CPU 5621 -> 4312 s, shuffle 30.25 -> 26.20 GB, spill 1.75 -> 0.05 GB, read 18.86 -> 15.67 GB, longest task 22 -> 25 s, peak JVM execution memory of a task 1208 -> 1208 MB; with hot keys, at 1 GB of input CPU 1372 -> 1498 s, shuffle 4.95 -> 4.30 GB, spill 0.00 -> 0.00 GB, read 3.18 -> 2.67 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 336 -> 168 MB.

@@ -153,11 +153,13 @@ def warehouse_resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame
 
     before, after = read_star(spark, data_dir), Warehouse(spark, path).star()
     per_table = (
-        after.table(spec.name).agg(
+        summarize(
+            after.table(spec.name), keys=[], distinct={"distinct_keys": spec.key}, totals={"rows_after": F.count("*")}
+        ).select(
             F.lit(spec.name).alias("table_name"),
             _row_count(before.table(spec.name)).alias("rows_before"),
-            F.expr("count(*) AS rows_after"),
-            F.expr(f"count(DISTINCT {spec.key}) AS distinct_keys"),
+            F.expr("coalesce(rows_after, 0) AS rows_after"),
+            "distinct_keys",
         )
         for spec in TABLES
     )
