@@ -139,3 +139,33 @@ def test_bulk_baskets_rank_like_resident_ones(facts, monkeypatch):
     expected = copurchase.copurchase_rank(baskets, iterations=3).collect()
     monkeypatch.setattr(copurchase, "_LARGEST_RESIDENT_BASKET", 7)
     assert_same_rows(copurchase.copurchase_rank(baskets, iterations=3), expected)
+
+
+def test_pairs_are_not_shuffled_again_to_look_them_up_in_anchors(facts, like_a_cluster):
+    plan = final_plan(copurchase.bought_together(Baskets(facts)))
+    assert not re.search(r"Exchange hashpartitioning\(anchor#\w+, partner", plan)
+
+
+@pytest.mark.parametrize(("seed", "count", "block_rows"), [(0, 1, 100), (1, 3, 12), (2, 5, 4)])
+def test_partners_among_look_alike_products_and_baskets_of_equal_size(spark, seed, count, block_rows):
+    draw = random.Random(seed)
+    keys = iter(draw.sample(range(-200, 200), 400))
+    kits = [[next(keys) for _ in range(draw.choice([1, 1, 1, 2, 8]))] for _ in range(40)]
+    orders = [[key for kit in draw.sample(kits, draw.randint(1, 4)) for key in kit] for _ in range(45)]
+    lines = [(order, key) for order, basket in enumerate(orders) for key in basket]
+    odd_lines = [*lines[::3], *[(None, lines[0][1]), (0, None), (99, None)] * 20]
+    baskets = Baskets(frame(spark, "order_id bigint, product_key bigint", lines + odd_lines), block_rows)
+
+    ranked = defaultdict(list)
+    for (key, partner), together in Counter(pair for basket in orders for pair in permutations(basket, 2)).items():
+        ranked[key].append((-together, partner))
+    expected = [(key, partner, -negated) for key in ranked for negated, partner in sorted(ranked[key])[:count]]
+    best = copurchase.bought_together(baskets, count)
+    assert_same_rows(best.select("product_key", "partner_key", "together"), expected)
+    assert baskets.count() == len(orders)
+
+
+@pytest.mark.parametrize(("lines", "count"), [([], 0), ([(None, 1), (None, 2), (1, None)], 0), ([(1, 5)] * 3, 1)])
+def test_lines_that_make_no_pair(spark, lines, count):
+    baskets = Baskets(frame(spark, "order_id bigint, product_key bigint", lines), block_rows=2)
+    assert (baskets.count(), copurchase.bought_together(baskets).collect()) == (count, [])

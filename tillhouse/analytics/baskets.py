products_bought_together: count each pair once

Symptom: 45 MB of order lines caused 567 MB of shuffle writes and 597 MB of shuffle reads.
Evidence: Pairs were counted in both directions (139 MB) and shuffled again with all basket members to look them up in each product's largest basket (150 MB); finding each basket's lowest products took 26 MB more.
Fix: A pair is counted once, from the product whose largest basket is larger, which needs no look-up, and is mirrored afterwards; the lowest products and the basket count no longer shuffle all members. Nothing is broadcast by hint.
Effect: at 1 GB of input CPU 1293 -> 1318 s, shuffle 6.19 -> 3.08 GB, spill 0.00 -> 0.00 GB, read 1.15 -> 0.78 GB, longest task 12 -> 25 s, peak JVM execution memory of a task 638 -> 906 MB; at 6 GB of input CPU 6706 -> 4794 s, shuffle 43.63 -> 24.51 GB, spill 2.65 -> 1.45 GB, read 7.16 -> 3.69 GB, longest task 22 -> 19 s, peak JVM execution memory of a task 1107 -> 1107 MB; with hot keys, at 1 GB of input CPU 1126 -> 968 s, shuffle 5.24 -> 2.74 GB, spill 0.00 -> 0.00 GB, read 1.10 -> 0.75 GB, longest task 12 -> 15 s, peak JVM execution memory of a task 470 -> 671 MB.

@@ -3,7 +3,7 @@
 An order (a bulk import, a default order id) may hold the whole catalogue, so baskets of all sizes are handled in
 one way that lists as few pairs as it can. Products that lie in the same baskets have one *profile* and are treated
 as one. A profile's largest basket is its *anchor*. Everything in the anchor is a partner anyway, so the anchor is
-only ever probed. The profile's other baskets are listed in blocks that spread over all tasks, and never stored.
+never listed. The profile's other baskets are listed in blocks that spread over all tasks, and never stored.
 """
 
 from pyspark.sql import DataFrame
@@ -39,7 +39,7 @@ class Baskets:
         self._block_rows = block_rows
 
     def count(self) -> int:
-        return self.members.select("order_id").distinct().count()
+        return self.members.groupBy("size").count().selectExpr("coalesce(sum(count DIV size), 0)").first()[0]
 
     def per_product(self) -> DataFrame:
         """The number of `baskets` that hold each product."""
@@ -48,22 +48,20 @@ class Baskets:
     def best_partners(self, count: int) -> DataFrame:
         """At least the `count` partners of each product with the most baskets `together`, ties to lower keys."""
         # One more than asked for, because a product is among the partners of its own profile.
-        lowest = top_per_group(self.members, ["order_id"], ["product_key"], count + 1)
-        from_anchor = (
-            self._profiles.selectExpr("profile", "anchor AS order_id")
-            .distinct()
-            .join(lowest, "order_id")
-            .selectExpr("profile", "product_key AS partner_key", "1L AS together")
-        )
-        order = [F.desc("together"), "partner_key"]
-        from_others = self._beyond_anchor().selectExpr("profile", "partner_key", "in_anchor + in_others AS together")
-        candidates = (
-            top_per_group(from_others, ["profile"], order, count + 1)
-            .drop("place")
-            .union(from_anchor)
-            .groupBy("profile", "partner_key")
-            .agg(F.expr("max(together) AS together"))
-        )
+        kept = count + 1
+        partners = self._profiles.selectExpr("anchor", "profile AS partner", "product_key AS partner_key")
+        lowest_of_anchor = top_per_group(partners, ["anchor"], ["partner_key"], kept)
+        lowest_of_profile = top_per_group(partners, ["partner"], ["partner_key"], kept)
+
+        # A profile is named after its lowest product, so the best partners lie in the best profiles.
+        profiles = self._profiles.where("product_key = profile")
+        closest = top_per_group(self._beyond_anchor(), ["profile"], [F.desc("together"), "partner"], count)
+        closest = closest.drop("place").union(profiles.selectExpr("profile", "profile AS partner", "baskets"))
+        from_others = join_back(closest, lowest_of_profile, ["partner"]).select("profile", "partner_key", "together")
+        from_anchor = join_back(profiles, lowest_of_anchor, ["anchor"]).selectExpr("profile", "partner_key", "1L")
+        found = from_others.union(from_anchor).groupBy("profile", "partner_key")
+        found = found.agg(F.expr("max(together) AS together"))
+        candidates = top_per_group(found, ["profile"], [F.desc("together"), "partner_key"], kept)
         pairs = join_back(self._profiles, candidates, ["profile"]).where("product_key != partner_key")
         return pairs.select("product_key", "partner_key", "together")
 
@@ -76,7 +74,7 @@ class Baskets:
             "order_id", "size", "shiftright(product_key, 6) AS word", "shiftleft(1L, int(product_key & 63)) AS bits"
         ).where("size > 1")
         met = (
-            pairs_within(self._other_baskets().where("size > 1"), words, ["order_id"], self._block_rows)
+            pairs_within(self._other_baskets(), words, ["order_id"], self._block_rows)
             .groupBy("profile", "anchor", "word")
             .agg(F.expr("bit_or(bits) AS met"))
         )
@@ -95,21 +93,32 @@ class Baskets:
             "product_key", "anchor_size - 1 + coalesce(count, 0) AS partners", "weight"
         )
 
-    def _other_baskets(self) -> DataFrame:
-        """Each profile's baskets but its anchor. They are those of the product that it is named after."""
+    def _shared_baskets(self) -> DataFrame:
+        """Each profile's baskets of two or more products. They are those of the product that it is named after."""
         return (
-            self.members.join(self._profiles.where("product_key = profile"), "product_key")
-            .where("order_id != anchor")
-            .select("profile", "anchor", "order_id", "size")
+            self.members.where("size > 1")
+            .join(self._profiles.where("product_key = profile"), "product_key")
+            .select("profile", "anchor", "anchor_size", "order_id", "size")
         )
 
+    def _other_baskets(self) -> DataFrame:
+        """Each profile's shared baskets but its anchor."""
+        return self._shared_baskets().where("order_id != anchor")
+
     def _beyond_anchor(self) -> DataFrame:
-        """Per profile, the products in its other baskets: in how many they are, and whether also in its anchor."""
-        partners = self.members.withColumnRenamed("product_key", "partner_key")
+        """The baskets that each `profile` and `partner` profile have `together`, unless it is only their common anchor.
+
+        A pair is counted once, from the side of the larger anchor, and then mirrored. That basket can hold the partner
+        only if it is the partner's anchor too, so no pair has to be looked up in it.
+        """
+        names = {"profile": "partner", "anchor": "partner_anchor", "anchor_size": "partner_anchor_size"}
+        partners = self._shared_baskets().withColumnsRenamed(names)
         counted = (
             pairs_within(self._other_baskets(), partners, ["order_id"], self._block_rows)
-            .groupBy("profile", "anchor", "partner_key")
+            .where("(anchor_size, anchor, profile) > (partner_anchor_size, partner_anchor, partner)")
+            .groupBy("profile", "partner", F.expr("int(anchor = partner_anchor) AS in_anchor"))
             .agg(F.expr("count(*) AS in_others"))
         )
-        held = partners.selectExpr("order_id AS anchor", "partner_key", "1 AS in_anchor")
-        return counted.join(held, ["anchor", "partner_key"], "left").fillna(0, ["in_anchor"])
+        return counted.selectExpr(
+            "stack(2, profile, partner, partner, profile) AS (profile, partner)", "in_anchor + in_others AS together"
+        )
